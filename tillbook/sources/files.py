@@ -1,0 +1,47 @@
+"""The few file operations that table bookkeeping needs, on any file system Spark can write to."""
+
+import posixpath
+import uuid
+from contextlib import closing
+
+from pyspark.sql import SparkSession
+
+
+class FileSystem:
+    """The Hadoop file system that holds ``path``."""
+
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._system = self._path(path).getFileSystem(spark._jsc.hadoopConfiguration())
+
+    def exists(self, path: str) -> bool:
+        """Whether a file or folder is there."""
+        return self._system.exists(self._path(path))
+
+    def qualified(self, path: str) -> str:
+        """The path with its scheme and from the root, so that it means the same in every session."""
+        return self._system.makeQualified(self._path(path)).toString()
+
+    def names(self, folder: str) -> list[str]:
+        """The sorted names in a folder, hidden ones left out; none if the folder is absent."""
+        if not self.exists(folder):
+            return []
+        names = (entry.getPath().getName() for entry in self._system.listStatus(self._path(folder)))
+        return sorted(name for name in names if not name.startswith((".", "_")))
+
+    def read_text(self, path: str) -> str:
+        """The content of a small UTF-8 file."""
+        with closing(self._system.open(self._path(path))) as stream:
+            return bytes(stream.readAllBytes()).decode()
+
+    def create_text(self, path: str, text: str) -> None:
+        """Make a new file appear whole or not at all."""
+        draft = self._path(f"{posixpath.dirname(path)}/.{uuid.uuid4().hex}")
+        with closing(self._system.create(draft)) as stream:
+            stream.write(bytearray(text.encode()))
+        if self.exists(path) or not self._system.rename(draft, self._path(path)):
+            raise FileExistsError(f"{path} was written by another job")
+
+    def delete(self, folder: str) -> None:
+        """Remove a folder and what it holds."""
+        self._system.delete(self._path(folder), True)

@@ -1,0 +1,76 @@
+"""Publishing tables by name in the Spark catalog."""
+
+import re
+import zlib
+from collections.abc import Mapping
+
+from pyspark.sql import DataFrame, SparkSession
+
+from tillbook.session import run_together
+from tillbook.sources.files import FileSystem
+from tillbook.sources.stored import MissingTableError, StoredTable
+
+
+class Warehouse:
+    """A folder of stored tables that SQL users see as the external tables of one database.
+
+    The folder is the record: any session can open it, whether or not it shares a metastore with
+    the one that published. The database is named after the folder unless a name is given.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, database: str | None = None) -> None:
+        self.spark = spark
+        self.folder = FileSystem(spark, folder).qualified(folder)
+        self.database = _checked(database or f"tillbook_{zlib.crc32(self.folder.encode()):08x}")
+        self._registered: set[str] = set()
+
+    def publish(self, tables: Mapping[str, DataFrame | str]) -> None:
+        """Create or replace tables from computed rows or from Parquet paths, which are not copied.
+
+        The names in the catalog move to the new data only after every table has been written.
+        """
+        stored = {name: self._stored(name) for name in tables}
+
+        def write(name: str) -> None:
+            source = tables[name]
+            if isinstance(source, DataFrame):
+                stored[name].replace(source)
+            else:
+                stored[name].adopt(source)
+
+        run_together(self.spark, write, tables)
+        self._register(stored)
+
+    def open(self, *names: str) -> dict[str, DataFrame]:
+        """The named tables, read through the catalog. Fails, naming them, if any was never published."""
+        stored = {name: self._stored(name) for name in names if name not in self._registered}
+        if missing := [name for name, table in stored.items() if not table.exists]:
+            raise MissingTableError(
+                f"The warehouse at {self.folder} lacks {', '.join(missing)}. Build it with 'tillbook refresh'."
+            )
+        self._register(stored)
+        return {name: self.spark.table(f"{self.database}.{name}") for name in names}
+
+    def table(self, name: str) -> DataFrame:
+        """One table, as ``open`` gives it."""
+        return self.open(name)[name]
+
+    def _stored(self, name: str) -> StoredTable:
+        return StoredTable(self.spark, f"{self.folder}/{_checked(name)}")
+
+    def _register(self, tables: Mapping[str, StoredTable]) -> None:
+        if not self.spark.catalog.databaseExists(self.database):
+            location = f"{self.folder}/_database".replace("\\", "\\\\").replace("'", "\\'")
+            self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.database} LOCATION '{location}'")
+        for name, table in tables.items():
+            self.spark.sql(f"DROP TABLE IF EXISTS {self.database}.{name}")
+            self.spark.catalog.createTable(
+                f"{self.database}.{name}", table.location, "parquet", table.read().schema
+            )
+            self._registered.add(name)
+
+
+def _checked(name: str) -> str:
+    if not re.fullmatch(r"[A-Za-z][A-Za-z0-9_]*", name):
+        raise ValueError(f"{name!r} is not a valid name: use a letter, then letters, digits and underscores")
+    return name
