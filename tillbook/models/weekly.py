@@ -1,0 +1,67 @@
+"""Weekly sales per product with store price levels and seasons taken out: the ground for pricing models."""
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from tillbook.functions.measures import sums
+from tillbook.functions.text import comparable
+from tillbook.models.stores import price_index
+from tillbook.operators.joins import lookup
+from tillbook.plans.star import dim_product
+from tillbook.sources.scratch import stage
+
+# A family's own season counts as much as the chain's once it normally sells this many units a week.
+_SEASON_UNITS = 50
+
+
+def product_days(lines: DataFrame, sales: DataFrame, *amounts: str) -> DataFrame:
+    """Paid ``lines`` out of ``sales``, summed per product and day together with their ``amounts``.
+
+    ``level_dollars`` is what they would have brought at the chain's price level, so that a day on which
+    only a cheap store sold the product does not look like a price cut.
+    """
+    levels = price_index(sales, iterations=2).drop("n_brands")
+    return (
+        lookup(lines, levels, "store", keys_from=sales)
+        .groupBy("brand", "sales_date")
+        .agg(
+            F.count("*").alias("lines"),
+            F.sum("sales_quantity").alias("units"),
+            F.expr("sum(sales_quantity * sales_price / coalesce(price_index, 1)) AS level_dollars"),
+            *sums(*amounts),
+        )
+    )
+
+
+def with_families(weeks: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Add each product's ``family``, such as vodka or rosé, and its ``shelf``: the family in one bottle size.
+
+    The family is the last word of the description. Products that are not listed or described have neither.
+    """
+    family = F.nullif(F.substring_index(comparable("description"), " ", -1), F.lit(""))
+    shelf = F.concat(family, F.lit(" "), comparable("size"))
+    return weeks.join(dim_product(catalog).select("brand", family.alias("family"), shelf.alias("shelf")), "brand", "left")
+
+
+def with_season(weeks: DataFrame) -> DataFrame:
+    """Add ``season`` to product weeks: how the rest of the family sold that week, relative to normal.
+
+    Only weeks flagged ``is_regular`` count, both for the season and for a product's ``normal_units``.
+    A product's own sales are left out, and a small family leans on the season of the whole chain.
+    """
+    regular = F.when(F.col("is_regular"), F.col("units"))
+    weeks = stage(
+        weeks.withColumn("normal_units", F.avg(regular).over(Window.partitionBy("brand"))).selectExpr(
+            "*", "IF(is_regular, units, 0) AS seen", "IF(is_regular, normal_units, 0) AS expected"
+        )
+    )
+    joined = weeks
+    for name, keys in (("family", ["family", "week_start"]), ("chain", ["week_start"])):
+        totals = weeks.groupBy(*keys).agg(*(F.sum(part).alias(f"{name}_{part}") for part in ("seen", "expected")))
+        joined = lookup(joined, totals, keys, keys_from=weeks)
+
+    def index(name: str, fallback: str) -> str:
+        seen, expected = (f"coalesce({name}_{part} - {part}, 0)" for part in ("seen", "expected"))
+        return f"({seen} + {_SEASON_UNITS} * {fallback}) / ({expected} + {_SEASON_UNITS})"
+
+    return joined.selectExpr(*weeks.columns, f"{index('family', index('chain', '1'))} AS season").drop("seen", "expected")
