@@ -18,6 +18,7 @@ from tillbook.reports.dashboard import Dashboard
 from tillbook.reports.rankings import MEASURES, SUBJECTS, TOP_N
 from tillbook.reports.scopes import Scope
 from tillbook.session import build_session
+from tillbook.sources.exports import Dialect
 from tillbook.sources.schemas import SOURCES
 from tillbook.sources.stored import MissingTableError
 from tillbook.streaming.sales import live_bronze
@@ -47,7 +48,7 @@ def _refresh(options: argparse.Namespace) -> None:
         options.output_dir,
         calendar,
         database=options.database,
-        multiline=options.multiline,
+        dialect=Dialect(options.multiline, options.date_format),
     )
 
 
@@ -121,6 +122,7 @@ def _parser() -> argparse.ArgumentParser:
 
     refresh = add(_refresh, "input_dir", "output_dir", parents=[calendar, database])
     refresh.add_argument("--multiline", action="store_true", help="allow line breaks inside quoted fields")
+    refresh.add_argument("--date-format", metavar="PATTERN", help="how dates are written (yyyy-MM-dd)")
 
     report = add(_report, "output_dir", parents=[database])
     report.add_argument("--stores", nargs="+", type=int, default=(), help="store numbers (all)")

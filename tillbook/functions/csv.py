@@ -2,9 +2,12 @@
 
 from pyspark.sql.types import DataType, DateType, DoubleType, IntegralType, StringType
 
+from tillbook.functions.text import WHITE_SPACE, clean_sql
+
 # Spark's casts also accept '2016' as a date and '1d' or '0x1p3' as numbers, so the shape is checked first.
+# More than 308 digits before the point would overflow a double.
 _INTEGER = "[+-]?[0-9]+"
-_DECIMAL = "[+-]?(?:[0-9]+[.]?[0-9]*|[.][0-9]+)"
+_DECIMAL = "[+-]?(?:[0-9]{1,308}(?:[.][0-9]*)?|[.][0-9]+)"
 _FLOAT = f"{_DECIMAL}(?:[eE][+-]?[0-9]+)?|NaN|[+-]?Infinity"
 _DATE = "(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
 
@@ -20,26 +23,24 @@ def split_record_sql(record: str) -> str:
     return f"""IF(contains({record}, '"'), transform({fields}, field -> {unquoted}), split({record}, ','))"""
 
 
-def typed_sql(text: str, data_type: DataType, *, scientific: bool = False) -> str:
-    """The value that the cleaned ``text`` spells, or null if it is not a plain value of ``data_type``.
+def typed_sql(field: str, data_type: DataType, *, scientific: bool = False) -> str:
+    """The cleaned, typed value of a raw ``field``: null for a null token and for anything not of the type.
 
     ``scientific`` also admits what programs print for doubles: exponents, NaN and Infinity.
     """
     if isinstance(data_type, StringType):
-        return text
-    value = f"try_cast({text} AS {data_type.simpleString()})"
+        return clean_sql(field)
+    shape = rf"r'^(?:{_shape(data_type, scientific)})\z'"
+    # Numbers and dates are hardly ever padded, so a field is trimmed only if it does not fit as it is.
+    plain = f"IF({field} RLIKE {shape}, {field}, regexp_substr(btrim({field}, '{WHITE_SPACE}'), {shape}))"
+    return f"try_cast({plain} AS {data_type.simpleString()})"
+
+
+def _shape(data_type: DataType, scientific: bool) -> str:
     if isinstance(data_type, IntegralType):
-        is_plain = _matches(text, _INTEGER)
-    elif isinstance(data_type, DateType):
-        is_plain = _matches(text, _DATE)
-    elif isinstance(data_type, DoubleType) and scientific:
-        is_plain = _matches(text, _FLOAT)
-    elif isinstance(data_type, DoubleType):
-        is_plain = f"{_matches(text, _DECIMAL)} AND abs({value}) < double('Infinity')"
-    else:
-        raise TypeError(f"A CSV column cannot be declared as {data_type.simpleString()}")
-    return f"IF({is_plain}, {value}, NULL)"
-
-
-def _matches(text: str, pattern: str) -> str:
-    return f"{text} RLIKE '^(?:{pattern})$'"
+        return _INTEGER
+    if isinstance(data_type, DoubleType):
+        return _FLOAT if scientific else _DECIMAL
+    if isinstance(data_type, DateType):
+        return _DATE
+    raise TypeError(f"A CSV column cannot be declared as {data_type.simpleString()}")

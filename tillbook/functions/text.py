@@ -12,8 +12,9 @@ NULL_TOKENS = ("", "None", "NULL", "null")
 
 # The code points with the Unicode property White_Space.
 WHITE_SPACE = (
-    "\t\n\v\f\r \u0085             "
-    "    　"
+    "\t\n\v\f\r \x85\xa0\u1680"
+    "\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
+    "\u2028\u2029\u202f\u205f\u3000"
 )
 
 
@@ -22,6 +23,11 @@ def quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
+def literal(text: str) -> str:
+    """A string constant as SQL text."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
 def trim_sql(text: str) -> str:
     """``text`` without Unicode white space at either end.
 
@@ -34,10 +40,15 @@ def trim_sql(text: str) -> str:
     return f"IF({is_done}, {bare}, btrim({text}, '{WHITE_SPACE}'))"
 
 
+def has_value_sql(text: str) -> str:
+    """True unless ``text`` is null or exactly a null token."""
+    tokens = ", ".join(map(literal, NULL_TOKENS))
+    return f"{text} NOT IN ({tokens})"
+
+
 def clean_sql(text: str) -> str:
     """Null if ``text`` is exactly a null token, otherwise ``text`` trimmed."""
-    tokens = ", ".join(f"'{token}'" for token in NULL_TOKENS)
-    return f"IF({text} IN ({tokens}), NULL, {trim_sql(text)})"
+    return f"IF({has_value_sql(text)}, {trim_sql(text)}, NULL)"
 
 
 def clean_text(rows: DataFrame) -> DataFrame:

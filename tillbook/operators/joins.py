@@ -1,50 +1,59 @@
 """Joins that stay balanced when one key holds a large share of the rows."""
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, MapType, StringType, StructType
 
+from tillbook.operators.sizes import broadcast_threshold, estimated_bytes, fits_broadcast
 from tillbook.sources.scratch import checkpoint
 
-# The most that is ever broadcast after being measured, in uncompressed bytes.
-BROADCAST_LIMIT = 128 * 2**20
-
 # Any key beyond the most frequent 200 holds under 0.5% of the rows; adaptive execution splits those.
 _HOT_KEYS = 200
 _HOT_KEY_SAMPLE = 0.01
 
 
+@dataclass(frozen=True)
+class LookupTable:
+    """The smaller side of a join, and whether it has been shown to be small enough to broadcast."""
+
+    rows: DataFrame
+    is_small: bool
+
+    @classmethod
+    def of(cls, rows: DataFrame) -> "LookupTable":
+        """Check the size of ``rows`` once, for any number of joins.
+
+        They are small if their input is within ``spark.sql.autoBroadcastJoinThreshold``. Spark cannot
+        foresee how far filters and aggregates shrink a larger input, so such rows are computed once
+        and measured. A threshold of -1 rules out any broadcast.
+        """
+        threshold = broadcast_threshold(rows.sparkSession)
+        if threshold <= 0:
+            return cls(rows, is_small=False)
+        if estimated_bytes(rows) <= threshold:
+            return cls(rows, is_small=True)
+        computed = checkpoint(rows)
+        return cls(computed, fits_broadcast(computed))
+
+
 def lookup(
     rows: DataFrame,
-    table: DataFrame,
+    table: DataFrame | LookupTable,
     on: str | Sequence[str],
     how: str = "left",
     *,
     keys_from: DataFrame | None = None,
 ) -> DataFrame:
-    """Join many ``rows`` to a smaller ``table`` by broadcast if its size allows, else by ``salted_join``.
-
-    The table is broadcast if its input is within ``spark.sql.autoBroadcastJoinThreshold``. Spark
-    cannot foresee how far filters and aggregates shrink a larger input, so such a table is computed
-    once, measured, and broadcast if within ``BROADCAST_LIMIT``. A threshold of -1 turns both off.
-    """
+    """Join many ``rows`` to a smaller ``table`` by broadcast if its size allows, else by ``salted_join``."""
     keys = [on] if isinstance(on, str) else list(on)
-    threshold = _broadcast_threshold(rows.sparkSession)
-    fits = _estimated_bytes(table) <= threshold
-    if not fits and threshold > 0:
-        table = checkpoint(table)
-        fits = fits_broadcast(table)
-    if fits:
-        return rows.join(F.broadcast(table), keys, how)
-    return salted_join(rows, table, keys, how, keys_from=keys_from)
-
-
-def fits_broadcast(table: DataFrame) -> bool:
-    """Whether broadcasts are allowed and the table, which this measures in a job, is small enough."""
-    return _broadcast_threshold(table.sparkSession) > 0 and _measured_bytes(table) <= BROADCAST_LIMIT
+    if isinstance(table, DataFrame):
+        table = LookupTable.of(table)
+    if table.is_small:
+        return rows.join(F.broadcast(table.rows), keys, how)
+    return salted_join(rows, table.rows, keys, how, keys_from=keys_from)
 
 
 def salted_join(
@@ -91,20 +100,3 @@ def stack(*frames: DataFrame) -> DataFrame:
     Stacking and grouping does the work of a many-way outer join in one pre-aggregated shuffle.
     """
     return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), frames)
-
-
-def _broadcast_threshold(spark: SparkSession) -> int:
-    return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-
-
-def _estimated_bytes(table: DataFrame) -> int:
-    return int(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
-
-
-def _measured_bytes(table: DataFrame) -> int:
-    """Eight bytes for each row and each field, plus the length of text and nested values."""
-    row_bytes = F.lit(8 * (len(table.columns) + 1))
-    for column in table.schema:
-        if isinstance(column.dataType, (StringType, ArrayType, MapType, StructType)):
-            row_bytes += F.coalesce(F.octet_length(F.col(column.name).cast("string")), F.lit(0))
-    return table.agg(F.sum(row_bytes)).first()[0] or 0

@@ -5,14 +5,16 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.operators.joins import lookup
-from tillbook.sources.scratch import stage
+from tillbook.operators.joins import LookupTable, lookup
 
 # The values of ``cost_source``.
 FROM_PURCHASES = "purchases_avg"
 FROM_CATALOG = "catalog_brand"
 MISSING = "missing"
 
+# Units without a price count as free.
+_RECEIPT_VALUES = {"total_quantity": "quantity", "goods_cost": "coalesce(purchase_price, 0) * quantity"}
+
 
 def receipts(purchases: DataFrame) -> DataFrame:
     """The purchase lines that brought units of a known item into stock."""
@@ -20,11 +22,14 @@ def receipts(purchases: DataFrame) -> DataFrame:
 
 
 def receipt_totals() -> list[Column]:
-    """The aggregates ``total_quantity`` and ``goods_cost``. Units without a price count as free."""
-    return [
-        F.sum("quantity").alias("total_quantity"),
-        F.expr("sum(coalesce(purchase_price, 0) * quantity) AS goods_cost"),
-    ]
+    """The aggregates ``total_quantity`` and ``goods_cost`` of receipts."""
+    return [F.expr(f"sum({value}) AS {name}") for name, value in _RECEIPT_VALUES.items()]
+
+
+def receipt_values(purchases: DataFrame) -> DataFrame:
+    """What each receipt adds to the ``receipt_totals`` of its ``inventory_id``."""
+    values = (f"{value} AS {name}" for name, value in _RECEIPT_VALUES.items())
+    return receipts(purchases).selectExpr("inventory_id", *values)
 
 
 def purchase_cost(purchases: DataFrame) -> DataFrame:
@@ -42,26 +47,28 @@ def catalog_cost(catalog: DataFrame) -> DataFrame:
     )
 
 
+def product_costs(catalog: DataFrame) -> DataFrame:
+    """Just ``cost_catalog`` per ``brand``, for joining."""
+    return catalog_cost(catalog).drop("n_listings")
+
+
 def with_catalog_cost(rows: DataFrame, catalog: DataFrame, keys_from: DataFrame | None = None) -> DataFrame:
     """Add ``cost_catalog`` to rows that have a ``brand``."""
-    return lookup(rows, catalog_cost(catalog).drop("n_listings"), "brand", keys_from=keys_from)
+    return lookup(rows, product_costs(catalog), "brand", keys_from=keys_from)
 
 
 @dataclass(frozen=True)
 class UnitCosts:
     """Both sources of cost: ``cost_purch`` per ``inventory_id`` and ``cost_catalog`` per ``brand``."""
 
-    by_item: DataFrame
-    by_product: DataFrame
+    by_item: LookupTable
+    by_product: LookupTable
 
     @classmethod
     def of(cls, purchases: DataFrame, catalog: DataFrame) -> "UnitCosts":
         """The costs that follow from all purchases and the catalog."""
-        return cls(purchase_cost(purchases).drop("total_quantity"), catalog_cost(catalog).drop("n_listings"))
-
-    def computed(self) -> "UnitCosts":
-        """The same costs, worked out once for a job that uses them again and again."""
-        return UnitCosts(stage(self.by_item), stage(self.by_product))
+        by_item = purchase_cost(purchases).drop("total_quantity")
+        return cls(LookupTable.of(by_item), LookupTable.of(product_costs(catalog)))
 
     def resolve(self, rows: DataFrame, keys_from: DataFrame | None = None) -> DataFrame:
         """Add ``cost_unit`` and ``cost_source``, from whichever of a row's two ids finds a cost.

@@ -1,87 +1,113 @@
 """Keeping the fact current month by month.
 
 An item's cost is its average over all purchases, so a new delivery can change the profit of lines
-that were loaded long ago. Each load therefore restates the stored months that hold such lines.
+that were loaded long ago. A load therefore also restates the stored months that hold such lines.
 """
 
+from collections.abc import Sequence
+from dataclasses import dataclass
 from datetime import date
+from functools import partial
+from itertools import zip_longest
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.functions.calendar import TRADING_YEAR, Calendar, month_start
 from tillbook.functions.measures import sums
-from tillbook.operators.joins import lookup, stack
-from tillbook.plans.costing import FROM_PURCHASES, UnitCosts, catalog_cost, receipt_totals, receipts
+from tillbook.operators.joins import LookupTable, lookup, stack
+from tillbook.plans.costing import FROM_PURCHASES, UnitCosts, product_costs, receipt_values
 from tillbook.plans.silver import COSTING_COLUMNS, enrich_sales, with_profit
 from tillbook.plans.star import fact_sales
+from tillbook.session import run_together
 from tillbook.sources.scratch import stage
 from tillbook.sources.stored import UNDATED, StoredTable, by_month
 
-# On the cost table, the number of its latest merge; on the fact, the latest merge that it reflects.
-_COST_MERGE = "cost_merge"
+# What a fact row holds once its item has a purchase cost.
+_AT_PURCHASE_COST = {
+    "total_cost": "cost_purch * sales_quantity",
+    "cost_source": f"'{FROM_PURCHASES}'",
+    "is_cost_missing": "false",
+}
+
+
+@dataclass(frozen=True)
+class Batch:
+    """Sales and purchases that are loaded together, under a name that no other batch has."""
+
+    name: str
+    sales: DataFrame
+    purchases: DataFrame
+
+
+def monthly_batches(sales: DataFrame, purchases: DataFrame) -> list[Batch]:
+    """A batch for each month with sales or deliveries, oldest first and undated rows last.
+
+    A month is taken to be complete when it is first loaded; rows that come later need a batch of their own.
+    """
+    dates = sales.select(month_start("sales_date")).union(purchases.select(month_start("receiving_date")))
+    months = sorted((month for (month,) in dates.distinct().collect()), key=lambda month: month or date.max)
+    return [
+        Batch(
+            f"{month:%Y-%m}" if month else UNDATED,
+            _in_month(sales, "sales_date", month),
+            _in_month(purchases, "receiving_date", month),
+        )
+        for month in months
+    ]
 
 
 class IncrementalFact:
     """A stored fact, split by month, and the stored purchase totals per item that it is costed from.
 
-    Both tables mark a load in the same step that stores its rows, so a load can be repeated, or
-    resumed after a stop between the two, without losing or doubling anything.
+    Both tables mark a batch by name in the same step that stores its rows, so a load can be repeated,
+    or resumed after a stop between the two, without losing or doubling anything.
     """
 
     def __init__(self, catalog: DataFrame, output_dir: str, calendar: Calendar = TRADING_YEAR) -> None:
         spark = catalog.sparkSession
         self.item_costs = StoredTable(spark, f"{output_dir}/silver/item_costs")
         self.fact = StoredTable(spark, f"{output_dir}/gold/monthly_fact", by_month(calendar.day_of("date_fk")))
-        self._catalog_costs = stage(catalog_cost(catalog).drop("n_listings"))
+        self._by_product = LookupTable.of(stage(product_costs(catalog)))
         self._calendar = calendar
 
-    def load_months(self, sales: DataFrame, purchases: DataFrame) -> None:
-        """Load every month that is not loaded yet, oldest first and undated rows last."""
-        dates = sales.select(month_start("sales_date")).union(purchases.select(month_start("receiving_date")))
-        months = sorted(month for (month,) in dates.distinct().collect() if month)
-        for month in (*months, None):
-            name = f"{month:%Y-%m}" if month else UNDATED
-            self.load(name, _in_month(sales, "sales_date", month), _in_month(purchases, "receiving_date", month))
-
-    def load(self, name: str, sales: DataFrame, purchases: DataFrame) -> None:
-        """Apply one batch of sales and purchases, unless a batch of this name has been applied."""
-        loaded = {f"load {name}": 1}
-        if not loaded.items() <= self.item_costs.marks.items():
-            merge = self.item_costs.marks.get(_COST_MERGE, 0) + 1
-            self.item_costs.replace(self._merged_costs(purchases, merge), {**loaded, _COST_MERGE: merge})
-        if loaded.items() <= self.fact.marks.items():
-            return
-
-        by_item = self.item_costs.read().select("inventory_id", "cost_purch")
-        lines = enrich_sales(sales.select(*COSTING_COLUMNS), UnitCosts(by_item, self._catalog_costs))
+    def load(self, batches: Sequence[Batch]) -> None:
+        """Apply, in order, the batches whose names have not been applied yet.
+
+        A batch's purchases move the costs before its sales are added. When several are waiting, earlier
+        lines are restated once, with the last of them, rather than rewritten again after each.
+        """
+        waiting = [batch for batch in batches if batch.name not in self.fact.marks]
+        for batch, following in zip_longest(waiting, waiting[1:]):
+            self._merge_purchases(batch)
+            steps = [partial(self._add_sales, batch, self._current_costs(), restate=following is None)]
+            if following:
+                steps.append(partial(self._merge_purchases, following))
+            run_together(self.fact.spark, lambda step: step(), steps)
+
+    def _merge_purchases(self, batch: Batch) -> None:
+        if batch.name not in self.item_costs.marks:
+            stored = [self.item_costs.read()] if self.item_costs.exists else []
+            values = stack(*stored, receipt_values(batch.purchases))
+            totals = values.groupBy("inventory_id").agg(*sums("total_quantity", "goods_cost"))
+            self.item_costs.replace(totals, {batch.name: 1})
+
+    def _current_costs(self) -> LookupTable:
+        totals = self.item_costs.read()
+        return LookupTable.of(totals.selectExpr("inventory_id", "goods_cost / total_quantity AS cost_purch"))
+
+    def _add_sales(self, batch: Batch, by_item: LookupTable, restate: bool) -> None:
+        lines = enrich_sales(batch.sales.selectExpr(*COSTING_COLUMNS), UnitCosts(by_item, self._by_product))
         rows = fact_sales(lines, self._calendar)
-        if stale := self._stale_months():
+        stale = self._stale_months(by_item) if restate and self.fact.exists else []
+        if stale:
             rows = stack(rows, _restated(self.fact.read(stale), by_item))
-        self.fact.replace_parts(stale, rows, {**loaded, _COST_MERGE: self.item_costs.marks[_COST_MERGE]})
-
-    def _merged_costs(self, purchases: DataFrame, merge: int) -> DataFrame:
-        """The stored totals plus the new purchases; ``moved_in`` is the last merge to change the cost."""
-        added = receipts(purchases).groupBy("inventory_id").agg(*receipt_totals())
-        totals = added.selectExpr("*", "double(NULL) AS cost_purch", "int(NULL) AS moved_in")
-        if self.item_costs.exists:
-            totals = (
-                stack(self.item_costs.read(), totals)
-                .groupBy("inventory_id")
-                .agg(*sums("total_quantity", "goods_cost"), *(F.max(c).alias(c) for c in ("cost_purch", "moved_in")))
-            )
-        cost = "goods_cost / total_quantity"
-        return totals.withColumns(
-            {"cost_purch": F.expr(cost), "moved_in": F.expr(f"IF({cost} <=> cost_purch, moved_in, {merge})")}
-        )
+        self.fact.replace_parts(stale, rows, {batch.name: 1})
 
-    def _stale_months(self) -> list[str]:
-        """The stored months with a line whose cost has moved since the fact was last written."""
-        if not self.fact.exists:
-            return []
-        moved = self.item_costs.read().filter(f"moved_in > {self.fact.marks[_COST_MERGE]}")
-        items = moved.selectExpr("inventory_id AS inventory_fk")
-        return self.fact.parts_of(lookup(self.fact.read(), items, "inventory_fk", "left_semi"))
+    def _stale_months(self, by_item: LookupTable) -> list[str]:
+        """The stored months with a line that is no longer at its item's purchase cost."""
+        differs = " OR ".join(f"{name} IS DISTINCT FROM {value}" for name, value in _AT_PURCHASE_COST.items())
+        return self.fact.parts_of(_with_cost(self.fact.read(), by_item, "inner").filter(differs))
 
 
 def _in_month(rows: DataFrame, day: str, month: date | None) -> DataFrame:
@@ -91,13 +117,11 @@ def _in_month(rows: DataFrame, day: str, month: date | None) -> DataFrame:
     return rows.filter(f"{day} BETWEEN DATE '{month}' AND last_day(DATE '{month}')")
 
 
-def _restated(fact: DataFrame, by_item: DataFrame) -> DataFrame:
+def _with_cost(fact: DataFrame, by_item: LookupTable, how: str) -> DataFrame:
+    return lookup(fact.selectExpr("*", "inventory_fk AS inventory_id"), by_item, "inventory_id", how)
+
+
+def _restated(fact: DataFrame, by_item: LookupTable) -> DataFrame:
     """Fact rows at their item's current purchase cost. Rows of items never bought stay as they are."""
-    costed = lookup(fact, by_item.withColumnRenamed("inventory_id", "inventory_fk"), "inventory_fk")
-    changes = {
-        "total_cost": "cost_purch * sales_quantity",
-        "cost_source": f"'{FROM_PURCHASES}'",
-        "is_cost_missing": "false",
-    }
-    changed = {name: F.expr(f"IF(cost_purch IS NULL, {name}, {value})") for name, value in changes.items()}
-    return with_profit(costed.withColumns(changed)).drop("cost_purch")
+    changes = {name: F.expr(f"IF(cost_purch IS NULL, {name}, {value})") for name, value in _AT_PURCHASE_COST.items()}
+    return with_profit(_with_cost(fact, by_item, "left").withColumns(changes)).selectExpr(*fact.columns)

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillbook.functions.calendar import TRADING_YEAR, Calendar
 from tillbook.plans import bronze, catalog_feed, costing, refresh, silver, star
 from tillbook.plans.corrections import CorrectedSales
-from tillbook.plans.incremental import IncrementalFact
+from tillbook.plans.incremental import IncrementalFact, monthly_batches
 from tillbook.sources.folder import DataFolder
 from tillbook.sources.schemas import SOURCES
 from tillbook.sources.scratch import new_folder
@@ -21,19 +21,18 @@ def ingest_csv(
 ) -> DataFrame:
     """Load one source's delivered CSV files into bronze, refusing any file with a bad line."""
     output_dir = output_dir or new_folder(spark)
-    bronze.load_files(DataFolder(spark, data_dir).raw("csv_lines"), source, SOURCES[source], output_dir)
+    bronze.load_files(DataFolder(spark, data_dir).deliveries(), source, SOURCES[source], output_dir)
     return bronze.bronze_table(spark, output_dir, source).read().drop("undeclared")
 
 
 def ingest_all(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Load the delivered CSV files of all six sources into bronze and report what each file gave."""
-    return bronze.load_all_files(DataFolder(spark, data_dir).raw("csv_lines"), output_dir or new_folder(spark))
+    return bronze.load_all_files(DataFolder(spark, data_dir).deliveries(), output_dir or new_folder(spark))
 
 
 def csv_quarantine(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Load the good lines of all deliveries and set each bad one aside for its sender to fix."""
-    lines = DataFolder(spark, data_dir).raw("csv_lines")
-    return bronze.quarantine_lines(lines, output_dir or new_folder(spark))
+    return bronze.quarantine_lines(DataFolder(spark, data_dir).deliveries(), output_dir or new_folder(spark))
 
 
 def flag_sales(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,16 +63,16 @@ def cost_source_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def enrich_sales(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Replace the silver table: every sales line with flags, unit cost and gross and net profit."""
+    data = DataFolder(spark, data_dir)
     table = refresh.silver_table(spark, output_dir or new_folder(spark))
-    return table.replace(silver.costed_sales(DataFolder(spark, data_dir)))
+    return table.replace(silver.enrich_sales(data.spread_sales(), silver.costs_of(data)))
 
 
 def fact_sales(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, calendar: Calendar = TRADING_YEAR
 ) -> DataFrame:
     """Replace the sales fact: one row per line with foreign keys, profit measures and flags."""
-    table = refresh.fact_table(spark, output_dir or new_folder(spark))
-    return table.replace(star.fact_sales(silver.costed_sales(DataFolder(spark, data_dir)), calendar))
+    return refresh.build_fact(DataFolder(spark, data_dir), output_dir or new_folder(spark), calendar).read(spark)
 
 
 def dim_product(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -111,7 +110,7 @@ def incremental_fact_load(
     """Load the months not yet in the fact, restating lines whose cost moves, and give control totals."""
     data = DataFolder(spark, data_dir)
     target = IncrementalFact(data.catalog, output_dir or new_folder(spark), calendar)
-    target.load_months(data.sales, data.purchases)
+    target.load(monthly_batches(data.sales, data.purchases))
     return star.control_totals(target.fact.read(), calendar, "cost_source").drop("revenue_gross")
 
 
@@ -119,7 +118,7 @@ def sales_corrections_merge(spark: SparkSession, data_dir: str, output_dir: str
     """Merge re-sent and late store days into the stored sales, and total each store day."""
     data = DataFolder(spark, data_dir)
     stored = CorrectedSales(spark, output_dir or new_folder(spark))
-    stored.seed(data.sales)
+    stored.seed(data.spread_sales())
     stored.merge(data.table("sales_corrections"))
     return bronze.store_day_totals(stored.table.read(), "delivery_id")
 

@@ -4,34 +4,30 @@ import logging
 from collections.abc import Collection, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tillbook.functions.calendar import TRADING_YEAR, Calendar
 from tillbook.operators.joins import stack
+from tillbook.operators.sizes import estimated_bytes
 from tillbook.plans import star
-from tillbook.plans.bronze import store_bronze
+from tillbook.plans.bronze import load_exports
 from tillbook.plans.costing import UnitCosts, cost_basis, cost_source_counts
-from tillbook.plans.silver import costed_sales, enrich_sales
-from tillbook.session import run_together
-from tillbook.sources.exports import find_export, read_export
+from tillbook.plans.silver import costs_of, enrich_sales
+from tillbook.sources.exports import PLAIN_CSV, Dialect
 from tillbook.sources.folder import DataFolder
-from tillbook.sources.schemas import SOURCES
 from tillbook.sources.stored import StoredTable
-from tillbook.sources.warehouse import Warehouse
+from tillbook.sources.warehouse import ParquetPath, Warehouse
 
 log = logging.getLogger(__name__)
 
+# The fact is partitioned by day once an average day has this much input; before that the files would be tiny.
+DAY_PARTITION_BYTES = 32 * 2**20
+
 
 def silver_table(spark: SparkSession, output_dir: str) -> StoredTable:
     """Where the costed sales lines are kept."""
     return StoredTable(spark, f"{output_dir}/silver/sales")
 
 
-def fact_table(spark: SparkSession, output_dir: str) -> StoredTable:
-    """Where the fact is written before it is published."""
-    return StoredTable(spark, f"{output_dir}/gold/{star.FACT}")
-
-
 def open_warehouse(spark: SparkSession, output_dir: str, database: str | None = None) -> Warehouse:
     """The warehouse that a refresh publishes under ``output_dir``."""
     return Warehouse(spark, f"{output_dir}/warehouse", database)
@@ -44,27 +40,24 @@ def full_refresh(
     calendar: Calendar = TRADING_YEAR,
     *,
     database: str | None = None,
-    multiline: bool = False,
+    dialect: Dialect = PLAIN_CSV,
 ) -> Warehouse:
     """Rebuild every layer under ``output_dir`` from the six CSV exports in ``input_dir``.
 
     A missing file or a value that breaks its type stops the run before anything is published. Each
     table is replaced in one step, so running again, also after a stop, gives the same tables.
     """
-    paths = {source: find_export(spark, input_dir, source) for source in SOURCES}
-
-    def ingest(source: str) -> DataFrame:
-        rows = read_export(spark, paths[source], SOURCES[source], multiline=multiline)
-        return store_bronze(rows, output_dir, source).selectExpr(*SOURCES[source].names)
-
-    bronze = dict(zip(SOURCES, run_together(spark, ingest, SOURCES)))
+    bronze = load_exports(spark, input_dir, output_dir, dialect)
     sales, catalog = bronze["retail_sales"], bronze["price_catalog"]
     costs = UnitCosts.of(bronze["purchases"], catalog)
-    lines = silver_table(spark, output_dir).replace(enrich_sales(sales, costs))
-    dimensions = _dimensions(sales, catalog, bronze["beg_inv"], bronze["end_inv"], calendar)
+    dimensions = star.dimensions(sales, catalog, bronze["beg_inv"], bronze["end_inv"], calendar)
+
+    def write_silver_and_fact() -> ParquetPath:
+        lines = silver_table(spark, output_dir).replace(enrich_sales(sales, costs))
+        return store_fact(lines, output_dir, calendar, estimated_bytes(sales))
 
     warehouse = open_warehouse(spark, output_dir, database)
-    warehouse.publish({star.FACT: _write_fact(lines, output_dir, calendar), **dimensions})
+    warehouse.publish({star.FACT: write_silver_and_fact, **dimensions})
     if log.isEnabledFor(logging.INFO):
         for source, n_items in cost_source_counts(cost_basis(sales, costs)).collect():
             log.info("cost source %s: %d items", source, n_items)
@@ -73,23 +66,43 @@ def full_refresh(
     return warehouse
 
 
+def store_fact(lines: DataFrame, output_dir: str, calendar: Calendar, sales_bytes: int) -> ParquetPath:
+    """Replace the stored fact with that of the silver ``lines``, which come from ``sales_bytes`` of sales.
+
+    A large fact gets a folder per day, so that a report on some dates opens no file of the others.
+    Adaptive execution cuts a busy day into several files.
+    """
+    table = StoredTable(lines.sparkSession, f"{output_dir}/gold/{star.FACT}")
+    fact = star.fact_sales(lines, calendar)
+    if sales_bytes >= DAY_PARTITION_BYTES * calendar.n_days:
+        table.replace(fact.hint("rebalance", "date_fk"), partition_by="date_fk")
+    else:
+        table.replace(fact)
+    return ParquetPath(table.location, table.schema)
+
+
+def build_fact(data: DataFolder, output_dir: str, calendar: Calendar = TRADING_YEAR) -> ParquetPath:
+    """Replace the stored fact straight from a folder of typed sources, without a silver table."""
+    lines = enrich_sales(data.spread_sales(), costs_of(data))
+    return store_fact(lines, output_dir, calendar, estimated_bytes(data.raw("retail_sales")))
+
+
 def publish_star(
     data: DataFolder,
     output_dir: str,
     calendar: Calendar = TRADING_YEAR,
     tables: Collection[str] = star.STAR_TABLES,
 ) -> Warehouse:
-    """Publish the fact and the dimensions among ``tables`` straight from a folder of typed sources."""
-    fact_path = _write_fact(costed_sales(data), output_dir, calendar)
-    dimensions = {name: rows for name, rows in dimensions_of(data, calendar).items() if name in tables}
+    """Publish the named tables of the star schema straight from a folder of typed sources."""
+    sources = {star.FACT: lambda: build_fact(data, output_dir, calendar), **dimensions_of(data, calendar)}
     warehouse = open_warehouse(data.spark, output_dir)
-    warehouse.publish({star.FACT: fact_path, **dimensions})
+    warehouse.publish({name: sources[name] for name in tables})
     return warehouse
 
 
 def dimensions_of(data: DataFolder, calendar: Calendar = TRADING_YEAR) -> dict[str, DataFrame]:
     """The four dimensions of a data folder, by table name."""
-    return _dimensions(data.sales, data.catalog, data.opening_stock, data.closing_stock, calendar)
+    return star.dimensions(data.sales, data.catalog, data.opening_stock, data.closing_stock, calendar)
 
 
 def describe_tables(tables: Mapping[str, DataFrame]) -> DataFrame:
@@ -102,23 +115,6 @@ def describe_tables(tables: Mapping[str, DataFrame]) -> DataFrame:
             for position, (name, kind) in enumerate(rows.dtypes, start=1)
         )
         profile = rows.selectExpr(f"array({columns}) AS columns")
-        return profile.select(F.lit(table).alias("table_name"), F.inline("columns"))
+        return profile.selectExpr(f"'{table}' AS table_name", "inline(columns)")
 
     return stack(*(describe(table, rows) for table, rows in tables.items()))
-
-
-def _write_fact(lines: DataFrame, output_dir: str, calendar: Calendar) -> str:
-    table = fact_table(lines.sparkSession, output_dir)
-    table.replace(star.fact_sales(lines, calendar))
-    return table.location
-
-
-def _dimensions(
-    sales: DataFrame, catalog: DataFrame, opening: DataFrame, closing: DataFrame, calendar: Calendar
-) -> dict[str, DataFrame]:
-    return {
-        "dim_product": star.dim_product(catalog),
-        "dim_vendor": star.dim_vendor(sales),
-        "dim_store": star.dim_store(opening, closing),
-        "dim_date": star.dim_date(sales.sparkSession, calendar),
-    }

@@ -86,6 +86,18 @@ def dim_date(spark: SparkSession, calendar: Calendar = TRADING_YEAR) -> DataFram
     )
 
 
+def dimensions(
+    sales: DataFrame, catalog: DataFrame, opening: DataFrame, closing: DataFrame, calendar: Calendar = TRADING_YEAR
+) -> dict[str, DataFrame]:
+    """All four dimensions by table name."""
+    return {
+        "dim_product": dim_product(catalog),
+        "dim_vendor": dim_vendor(sales),
+        "dim_store": dim_store(opening, closing),
+        "dim_date": dim_date(sales.sparkSession, calendar),
+    }
+
+
 def lines_per_day(days: DataFrame, sales: DataFrame) -> DataFrame:
     """The date dimension with ``n_lines``, the number of sales lines on each day."""
     counts = sales.groupBy(F.col("sales_date").alias("date")).count()

@@ -1,7 +1,8 @@
 """The Spark session that the jobs are tuned for, and running independent jobs side by side."""
 
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -10,12 +11,18 @@ from pyspark.sql import SparkSession
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
+# The JVM interprets any method over 8000 bytes. With this limit Spark splits such generated code instead.
+SHORT_METHODS = {"spark.sql.codegen.hugeMethodLimit": "8000"}
+
 # No result depends on these settings; they only affect speed and memory.
 SETTINGS = {
+    **SHORT_METHODS,
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Generated classes that drop out of this cache must be compiled and warmed up all over again.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every Column costs more than running a small report.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Streams accept rows however late, so their state never expires and must not live on the heap.
@@ -31,6 +38,19 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+@contextmanager
+def using(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply SQL settings to the session within a block, and put the earlier values back after it."""
+    earlier = {key: spark.conf.get(key) for key in settings}
+    try:
+        for key, value in settings.items():
+            spark.conf.set(key, value)
+        yield
+    finally:
+        for key, value in earlier.items():
+            spark.conf.set(key, value)
+
+
 def run_together(spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
     """Call ``job`` for all items at once, so that small writes fill the cores a large one leaves idle.
 

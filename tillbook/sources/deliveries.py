@@ -4,61 +4,81 @@ Lines are parsed wherever they lie and only the headers travel, so one huge file
 many tasks as many small ones would be.
 """
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructType
 
 from tillbook.functions.csv import split_record_sql, typed_sql
-from tillbook.functions.text import clean_sql, quoted, trim_sql
+from tillbook.functions.text import clean_sql, has_value_sql, literal, quoted, trim_sql
 from tillbook.operators.joins import lookup
+from tillbook.operators.sizes import spread
 from tillbook.sources.scratch import stage
 
 
-def parse_lines(lines: DataFrame, schema: StructType) -> DataFrame:
-    """Type the data lines of one source, given as ``file_name``, ``line_no`` and ``line_text``.
+@dataclass(frozen=True)
+class Deliveries:
+    """Lines of CSV files as ``file_name``, ``line_no`` and ``line_text``: the ``headers`` and the ``body``."""
 
-    Each gives ``file_name``, ``line_no``, the columns of ``schema``, the map ``undeclared`` with the
-    file's other columns, and a ``reason`` that is null for a good line and otherwise the first of:
+    headers: DataFrame
+    body: DataFrame
 
-    * ``missing_column``: the header (line 1) is absent or lacks a declared column;
-    * ``field_count``: the line has more or fewer fields than the header;
-    * ``bad_value``: a value is not a plain, in-range value of its type.
+    @classmethod
+    def of(cls, lines: DataFrame) -> "Deliveries":
+        """Set line 1 of every file aside in one pass, so that only parsing reads all the lines again."""
+        return cls(stage(lines.filter("line_no = 1")), spread(lines, "line_no").filter("line_no > 1"))
 
-    Bad lines also keep their ``line_text``.
-    """
-    line = ["file_name", "line_no", "line_text"]
-    names = [quoted(name) for name in schema.names]
-    body = lookup(lines.filter("line_no > 1").select(*line), _layouts(lines, schema), "file_name")
-    fields = body.selectExpr("*", f"{split_record_sql('line_text')} AS fields")
-    texts = fields.selectExpr(
-        *line,
-        *(f"{clean_sql(f'get(fields, places[{i}])')} AS text_{i}" for i in range(len(names))),
-        f"transform_values(other_places, (name, place) -> {clean_sql('get(fields, place)')}) AS undeclared",
-        """CASE WHEN places IS NULL OR array_contains(places, -1) THEN 'missing_column'
-                WHEN size(fields) != n_fields THEN 'field_count' END AS misfit""",
-    )
-    values = texts.selectExpr(
-        "*", *(f"{typed_sql(f'text_{i}', column.dataType)} AS {names[i]}" for i, column in enumerate(schema))
-    )
-    is_bad = " OR ".join(f"(text_{i} IS NOT NULL AND {name} IS NULL)" for i, name in enumerate(names))
-    judged = values.selectExpr("*", f"coalesce(misfit, IF({is_bad}, 'bad_value', NULL)) AS reason")
-    bad_text = "IF(reason IS NULL, NULL, line_text) AS line_text"
-    return judged.selectExpr("file_name", "line_no", *names, "undeclared", "reason", bad_text)
-
-
-def _layouts(lines: DataFrame, schema: StructType) -> DataFrame:
-    """Per file, where its header puts each declared column (-1 if nowhere) and each other column."""
-    declared = "array(" + ", ".join(f"'{name}'" for name in schema.names) + ")"
-    place = "int(array_position(header, name)) - 1"
-    headers = lines.filter("line_no = 1").selectExpr(
-        "file_name", f"transform({split_record_sql('line_text')}, name -> {trim_sql('name')}) AS header"
-    )
-    return headers.selectExpr(
-        "file_name",
-        "size(header) AS n_fields",
-        f"transform({declared}, name -> {place}) AS places",
-        f"map_from_entries(transform(array_except(header, {declared}), name -> (name, {place}))) other_places",
-    )
+    def from_source(self, source: str) -> "Deliveries":
+        """The files whose ``source_name`` is ``source``."""
+        is_from_source = F.col("source_name") == source
+        return Deliveries(self.headers.filter(is_from_source), self.body.filter(is_from_source))
+
+    def parse(self, schema: StructType) -> DataFrame:
+        """Type the body lines of one source's files.
+
+        Each gives ``file_name``, ``line_no``, the columns of ``schema``, the map ``undeclared`` with the
+        file's other columns, and a ``reason`` that is null for a good line and otherwise the first of:
+
+        * ``missing_column``: the header is absent or lacks a declared column;
+        * ``field_count``: the line has more or fewer fields than the header;
+        * ``bad_value``: a value is not a plain, in-range value of its type.
+
+        Bad lines also keep their ``line_text``.
+        """
+        names = [quoted(name) for name in schema.names]
+        placed = lookup(self.body, self._layouts(schema), "file_name")
+        fields = placed.selectExpr("*", f"{split_record_sql('line_text')} AS fields")
+        cells = fields.selectExpr("*", *(f"get(fields, places[{i}]) AS cell_{i}" for i in range(len(names))))
+        values = cells.selectExpr(
+            "file_name",
+            "line_no",
+            "line_text",
+            *(f"{typed_sql(f'cell_{i}', column.dataType)} AS {names[i]}" for i, column in enumerate(schema)),
+            *(f"{has_value_sql(f'cell_{i}')} AS given_{i}" for i in range(len(names))),
+            f"transform_values(other_places, (name, place) -> {clean_sql('get(fields, place)')}) AS undeclared",
+            """CASE WHEN places IS NULL OR array_contains(places, -1) THEN 'missing_column'
+                    WHEN size(fields) != n_fields THEN 'field_count' END AS misfit""",
+        )
+        typed = [i for i, column in enumerate(schema) if column.dataType != StringType()]
+        is_bad = " OR ".join(f"(given_{i} AND {names[i]} IS NULL)" for i in typed) or "false"
+        judged = values.selectExpr("*", f"coalesce(misfit, IF({is_bad}, 'bad_value', NULL)) AS reason")
+        bad_text = "IF(reason IS NULL, NULL, line_text) AS line_text"
+        return judged.selectExpr("file_name", "line_no", *names, "undeclared", "reason", bad_text)
+
+    def _layouts(self, schema: StructType) -> DataFrame:
+        """Per file, where its header puts each declared column (-1 if nowhere) and each other column."""
+        declared = f"array({', '.join(map(literal, schema.names))})"
+        place = "int(array_position(header, name)) - 1"
+        headers = self.headers.selectExpr(
+            "file_name", f"transform({split_record_sql('line_text')}, name -> {trim_sql('name')}) AS header"
+        )
+        return headers.selectExpr(
+            "file_name",
+            "size(header) AS n_fields",
+            f"transform({declared}, name -> {place}) AS places",
+            f"map_from_entries(transform(array_except(header, {declared}), name -> (name, {place}))) AS other_places",
+        )
 
 
 def with_origin(text: DataFrame) -> DataFrame:

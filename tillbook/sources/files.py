@@ -1,5 +1,6 @@
 """The few file operations that table bookkeeping needs, on any file system Spark can write to."""
 
+import json
 import posixpath
 import uuid
 from contextlib import closing
@@ -45,3 +46,27 @@ class FileSystem:
     def delete(self, folder: str) -> None:
         """Remove a folder and what it holds."""
         self._system.delete(self._path(folder), True)
+
+
+class Manifest:
+    """A small JSON record that says which Parquet folders are current, and changes in a single step.
+
+    Each version is a new numbered file, so of two writers that start from the same one, the later fails.
+    ``record`` is the latest version as of opening or saving, and empty before the first.
+    """
+
+    def __init__(self, files: FileSystem, folder: str) -> None:
+        self._files = files
+        self._folder = folder
+        names = files.names(folder)
+        self._number = int(names[-1].removesuffix(".json")) if names else 0
+        self.record: dict = json.loads(files.read_text(self._path(self._number))) if names else {}
+
+    def save(self, record: dict) -> None:
+        """Make ``record`` the latest version."""
+        self._files.create_text(self._path(self._number + 1), json.dumps(record))
+        self._number += 1
+        self.record = record
+
+    def _path(self, number: int) -> str:
+        return f"{self._folder}/{number:012}.json"

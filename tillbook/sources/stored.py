@@ -1,20 +1,18 @@
 """Parquet tables that change all at once or not at all.
 
 Overwriting Parquet in place loses the table if the job stops midway, and cannot read the table it
-replaces. So each write goes to a new folder under ``data/`` and then adds one small file under
-``versions/`` that names the folders now making up the table. A table has one writer at a time.
+replaces. So Spark writes each change to a new folder under ``data/``, and only then does the manifest
+under ``versions/`` name it. A table has one writer at a time.
 """
 
-import json
 import uuid
 from collections.abc import Collection, Mapping
-from dataclasses import asdict, dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tillbook.sources.files import FileSystem
+from tillbook.sources.files import FileSystem, Manifest
 
 Marks = Mapping[str, int]
 
@@ -32,28 +30,11 @@ def by_month(day: Column | str) -> Column:
     return F.coalesce(F.trunc(day, "month").cast("string"), F.lit(UNDATED))
 
 
-def by_hash(key: str, n_parts: int = 16) -> Column:
-    """Splits a table into a fixed number of parts by a key column."""
-    return F.pmod(F.xxhash64(key), F.lit(n_parts))
-
-
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     """An empty table of the given schema."""
     return spark.range(0).select(*(F.lit(None).cast(column.dataType).alias(column.name) for column in schema))
 
 
-@dataclass(frozen=True)
-class _Version:
-    number: int = 0
-    schema: dict = field(default_factory=dict)
-    parts: dict[str, list[str]] = field(default_factory=dict)
-    marks: dict[str, int] = field(default_factory=dict)
-
-    def folders(self, parts: Collection[str] | None = None) -> list[str]:
-        chosen = self.parts if parts is None else parts
-        return [folder for part in chosen for folder in self.parts.get(part, [])]
-
-
 class StoredTable:
     """A table at ``path``, optionally split into parts that can be read and replaced on their own.
 
@@ -67,31 +48,35 @@ class StoredTable:
         self._files = FileSystem(spark, path)
         self.path = self._files.qualified(path)
         self._split = None if split is None else split.cast("string")
-        self._version = self._latest_version()
+        self._manifest = Manifest(self._files, f"{self.path}/versions")
         self._own_folders: set[str] = set()
 
     @property
     def exists(self) -> bool:
         """Whether a write has been completed."""
-        return self._version.number > 0
+        return bool(self._manifest.record)
 
     @property
     def marks(self) -> Marks:
         """The latest value of every mark set so far."""
-        return self._version.marks
+        return self._manifest.record.get("marks", {})
+
+    @property
+    def schema(self) -> StructType:
+        """The columns of the latest write."""
+        if not self.exists:
+            raise MissingTableError(f"No table has been stored at {self.path}")
+        return StructType.fromJson(self._manifest.record["schema"])
 
     @property
     def location(self) -> str:
-        """The one plain Parquet folder that holds an unsplit table after ``replace`` or ``adopt``."""
-        (folder,) = self._version.folders()
-        return self._resolve(folder)
+        """The one plain Parquet folder that holds an unsplit table after ``replace``."""
+        (folder,) = self._folders()
+        return folder
 
     def read(self, parts: Collection[str] | None = None) -> DataFrame:
         """The rows as of opening the table or last writing it; with ``parts``, of these parts only."""
-        if not self.exists:
-            raise MissingTableError(f"No table has been stored at {self.path}")
-        schema = StructType.fromJson(self._version.schema)
-        folders = [self._resolve(folder) for folder in self._version.folders(parts)]
+        schema, folders = self.schema, self._folders(parts)
         return self.spark.read.schema(schema).parquet(*folders) if folders else no_rows(self.spark, schema)
 
     def parts_of(self, rows: DataFrame) -> list[str]:
@@ -101,12 +86,18 @@ class StoredTable:
         return sorted(part for (part,) in rows.select(self._split).distinct().collect())
 
     def clustered(self, rows: DataFrame) -> DataFrame:
-        """``rows`` of a split table shuffled by part, so that writing them makes few files of even size."""
+        """``rows`` shuffled by part, if the table has parts, so that writing them makes few files of even size."""
+        if self._split is None:
+            return rows
         return rows.withColumn(_PART, self._split).hint("rebalance", _PART).drop(_PART)
 
-    def replace(self, rows: DataFrame, marks: Marks | None = None) -> DataFrame:
-        """Replace both rows and schema, and return the stored rows."""
-        self._commit(rows.schema, self._write(rows), marks)
+    def replace(self, rows: DataFrame, marks: Marks | None = None, partition_by: str | None = None) -> DataFrame:
+        """Replace both rows and schema, and return the stored rows.
+
+        ``partition_by`` gives an unsplit table a subfolder per value of that column, which Spark then
+        lists last and uses to skip files.
+        """
+        self._commit(rows.schema, self._write(rows, partition_by), marks)
         return self.read()
 
     def append(self, rows: DataFrame, marks: Marks | None = None) -> None:
@@ -115,49 +106,43 @@ class StoredTable:
 
     def replace_parts(self, parts: Collection[str], rows: DataFrame, marks: Marks | None = None) -> None:
         """Drop the named parts and add ``rows`` in one step. The files of other parts are not touched."""
-        kept = {part: folders for part, folders in self._version.parts.items() if part not in parts}
+        kept = {part: folders for part, folders in self._parts.items() if part not in parts}
         for part, folders in self._write(rows).items():
             kept[part] = kept.get(part, []) + folders
         self._commit(rows.schema, kept, marks)
 
-    def adopt(self, parquet_path: str) -> None:
-        """Make existing Parquet files the table without copying them. They must stay where they are."""
-        folder = FileSystem(self.spark, parquet_path).qualified(parquet_path)
-        self._commit(self.spark.read.parquet(folder).schema, {_WHOLE: [folder]}, None)
-
     def unused_folders(self) -> list[str]:
         """Data folders that the table no longer reads, for a retention job to expire."""
-        used = {folder.split("/")[1] for folder in self._version.folders() if folder.startswith("data/")}
-        names = self._files.names(f"{self.path}/data")
-        return [f"{self.path}/data/{name}" for name in names if name not in used]
+        used = {folder.partition("/")[0] for folders in self._parts.values() for folder in folders}
+        return [self._resolve(name) for name in self._files.names(f"{self.path}/data") if name not in used]
+
+    @property
+    def _parts(self) -> dict[str, list[str]]:
+        return self._manifest.record.get("parts", {})
 
     def _resolve(self, folder: str) -> str:
-        return f"{self.path}/{folder}" if folder.startswith("data/") else folder
+        return f"{self.path}/data/{folder}"
 
-    def _latest_version(self) -> _Version:
-        names = self._files.names(f"{self.path}/versions")
-        if not names:
-            return _Version()
-        return _Version(**json.loads(self._files.read_text(f"{self.path}/versions/{names[-1]}")))
+    def _folders(self, parts: Collection[str] | None = None) -> list[str]:
+        chosen = self._parts if parts is None else parts
+        return [self._resolve(folder) for part in chosen for folder in self._parts.get(part, [])]
 
-    def _write(self, rows: DataFrame) -> dict[str, list[str]]:
-        folder = f"data/{uuid.uuid4().hex}"
+    def _write(self, rows: DataFrame, partition_by: str | None = None) -> dict[str, list[str]]:
+        folder = uuid.uuid4().hex
         target = self._resolve(folder)
         if self._split is None:
-            rows.write.parquet(target, compression="snappy")
+            rows.write.parquet(target, partitionBy=partition_by, compression="snappy")
             written = {_WHOLE: folder}
         else:
             rows.withColumn(_PART, self._split).write.parquet(target, partitionBy=_PART, compression="snappy")
             written = {name.partition("=")[2]: f"{folder}/{name}" for name in self._files.names(target)}
-        self._own_folders.update(written.values())
+        self._own_folders.update(map(self._resolve, written.values()))
         return {part: [part_folder] for part, part_folder in written.items()}
 
     def _commit(self, schema: StructType, parts: dict[str, list[str]], marks: Marks | None) -> None:
-        previous = self._version
-        version = _Version(previous.number + 1, schema.jsonValue(), parts, {**previous.marks, **(marks or {})})
-        self._files.create_text(f"{self.path}/versions/{version.number:012}.json", json.dumps(asdict(version)))
-        self._version = version
+        previous = self._folders()
+        self._manifest.save({"schema": schema.jsonValue(), "parts": parts, "marks": {**self.marks, **(marks or {})}})
         # A long run frees what it wrote itself, but spares the previous version for readers still on it.
-        for folder in self._own_folders.difference(version.folders(), previous.folders()):
-            self._files.delete(self._resolve(folder))
+        for folder in self._own_folders.difference(self._folders(), previous):
+            self._files.delete(folder)
             self._own_folders.remove(folder)

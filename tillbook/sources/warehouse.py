@@ -1,73 +1,111 @@
 """Publishing tables by name in the Spark catalog."""
 
 import re
+import uuid
 import zlib
-from collections.abc import Mapping
+from collections.abc import Callable, Collection, Mapping
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
+from tillbook.functions.text import literal, quoted
 from tillbook.session import run_together
-from tillbook.sources.files import FileSystem
-from tillbook.sources.stored import MissingTableError, StoredTable
+from tillbook.sources.files import FileSystem, Manifest
+from tillbook.sources.stored import MissingTableError
+
+
+@dataclass(frozen=True)
+class ParquetPath:
+    """Existing Parquet files to publish without copying them. They must stay where they are.
+
+    Without a ``schema`` it is read from the files, and the types of partition columns are guessed.
+    """
+
+    path: str
+    schema: StructType | None = None
+
+    def read(self, spark: SparkSession) -> DataFrame:
+        """The rows, with their columns in the order of the schema."""
+        if self.schema is None:
+            return spark.read.parquet(self.path)
+        return spark.read.schema(self.schema).parquet(self.path).selectExpr(*map(quoted, self.schema.names))
+
+
+Source = DataFrame | ParquetPath | Callable[[], ParquetPath]
 
 
 class Warehouse:
-    """A folder of stored tables that SQL users see as the external tables of one database.
+    """A folder of published tables that SQL users see as the external tables of one database.
 
     The folder is the record: any session can open it, whether or not it shares a metastore with
     the one that published. The database is named after the folder unless a name is given.
     """
 
     def __init__(self, spark: SparkSession, folder: str, database: str | None = None) -> None:
+        files = FileSystem(spark, folder)
         self.spark = spark
-        self.folder = FileSystem(spark, folder).qualified(folder)
+        self.folder = files.qualified(folder)
         self.database = _checked(database or f"tillbook_{zlib.crc32(self.folder.encode()):08x}")
+        self._manifest = Manifest(files, f"{self.folder}/versions")
         self._registered: set[str] = set()
 
-    def publish(self, tables: Mapping[str, DataFrame | str]) -> None:
-        """Create or replace tables from computed rows or from Parquet paths, which are not copied.
+    def publish(self, tables: Mapping[str, Source]) -> None:
+        """Create or replace tables, each from rows, a Parquet path, or a function that writes to one.
 
-        The names in the catalog move to the new data only after every table has been written.
+        The tables are written side by side and then replace the earlier ones together, so a failure
+        leaves all of them as they were. Tables that are not named stay.
         """
-        stored = {name: self._stored(name) for name in tables}
-
-        def write(name: str) -> None:
-            source = tables[name]
-            if isinstance(source, DataFrame):
-                stored[name].replace(source)
-            else:
-                stored[name].adopt(source)
-
-        run_together(self.spark, write, tables)
-        self._register(stored)
+        names = [_checked(name) for name in tables]
+        written = run_together(self.spark, lambda name: self._write(name, tables[name]), names)
+        self._manifest.save({**self._manifest.record, **dict(zip(names, written))})
+        self._register(names)
 
     def open(self, *names: str) -> dict[str, DataFrame]:
         """The named tables, read through the catalog. Fails, naming them, if any was never published."""
-        stored = {name: self._stored(name) for name in names if name not in self._registered}
-        if missing := [name for name, table in stored.items() if not table.exists]:
+        if missing := [name for name in names if name not in self._manifest.record]:
             raise MissingTableError(
                 f"The warehouse at {self.folder} lacks {', '.join(missing)}. Build it with 'tillbook refresh'."
             )
-        self._register(stored)
-        return {name: self.spark.table(f"{self.database}.{name}") for name in names}
+        if unregistered := set(names) - self._registered:
+            self._register(unregistered)
+        # The catalog lists a partition column last, so the published order is restored.
+        return {
+            name: self.spark.table(f"{self.database}.{name}").selectExpr(*map(quoted, self._schema(name).names))
+            for name in names
+        }
 
     def table(self, name: str) -> DataFrame:
         """One table, as ``open`` gives it."""
         return self.open(name)[name]
 
-    def _stored(self, name: str) -> StoredTable:
-        return StoredTable(self.spark, f"{self.folder}/{_checked(name)}")
-
-    def _register(self, tables: Mapping[str, StoredTable]) -> None:
-        if not self.spark.catalog.databaseExists(self.database):
-            location = f"{self.folder}/_database".replace("\\", "\\\\").replace("'", "\\'")
-            self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.database} LOCATION '{location}'")
-        for name, table in tables.items():
-            self.spark.sql(f"DROP TABLE IF EXISTS {self.database}.{name}")
-            self.spark.catalog.createTable(
-                f"{self.database}.{name}", table.location, "parquet", table.read().schema
-            )
-            self._registered.add(name)
+    def _schema(self, name: str) -> StructType:
+        return StructType.fromJson(self._manifest.record[name]["schema"])
+
+    def _write(self, name: str, source: Source) -> dict:
+        if isinstance(source, DataFrame):
+            files = ParquetPath(f"{self.folder}/data/{name}/{uuid.uuid4().hex}", source.schema)
+            source.write.parquet(files.path)
+        else:
+            files = source() if callable(source) else source
+        path = FileSystem(self.spark, files.path).qualified(files.path)
+        return {"path": path, "schema": (files.schema or files.read(self.spark).schema).jsonValue()}
+
+    def _register(self, names: Collection[str]) -> None:
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.database} LOCATION {literal(f'{self.folder}/catalog')}")
+        run_together(self.spark, self._point_catalog_at, names)
+        self._registered.update(names)
+
+    def _point_catalog_at(self, name: str) -> None:
+        """Bring a table's catalog entry up to date. One that already is stays untouched, as others may be using it."""
+        table, entry = f"{self.database}.{name}", self._manifest.record[name]
+        stamp = f"Published from {entry['path']} ({zlib.crc32(self._schema(name).json().encode()):08x})"
+        if self.spark.catalog.tableExists(table):
+            if self.spark.catalog.getTable(table).description == stamp:
+                self.spark.catalog.refreshTable(table)
+                return
+            self.spark.sql(f"DROP TABLE {table}")
+        self.spark.catalog.createTable(table, entry["path"], "parquet", self._schema(name), stamp)
 
 
 def _checked(name: str) -> str:

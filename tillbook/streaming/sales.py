@@ -15,7 +15,7 @@ from tillbook.plans.silver import COSTING_COLUMNS, counted_totals, enrich_sales
 from tillbook.plans.star import fact_sales
 from tillbook.reports.headline import headline_figures
 from tillbook.reports.rankings import top_products_within
-from tillbook.sources.deliveries import number_lines, with_origin
+from tillbook.sources.deliveries import Deliveries, number_lines, with_origin
 from tillbook.sources.folder import BYTES_PER_BATCH
 from tillbook.sources.schemas import SOURCES
 from tillbook.sources.stored import StoredTable, by_month
@@ -37,7 +37,7 @@ def live_bronze(spark: SparkSession, landing_dir: str, output_dir: str, source:
     text = spark.readStream.option("maxBytesPerTrigger", BYTES_PER_BATCH).text(landing_dir, recursiveFileLookup=True)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        rows, verdicts = screen_files(number_lines(batch), SOURCES[source])
+        rows, verdicts = screen_files(Deliveries.of(number_lines(batch)), SOURCES[source])
         append_once(files, verdicts, batch_id)
         append_once(table, rows, batch_id)
 
@@ -47,7 +47,6 @@ def live_bronze(spark: SparkSession, landing_dir: str, output_dir: str, source:
 def live_fact(sales: DataFrame, costs: UnitCosts, output_dir: str, calendar: Calendar = TRADING_YEAR) -> LiveTable:
     """The sales fact, each line flagged and costed as it arrives."""
     table = StoredTable(sales.sparkSession, f"{output_dir}/live/fact_sales")
-    costs = costs.computed()
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         append_once(table, fact_sales(enrich_sales(batch, costs), calendar), batch_id)
@@ -60,7 +59,6 @@ def live_daily_figures(
 ) -> LiveTable:
     """The five headline figures of every store and day. Only the months that a batch touches are rewritten."""
     table = StoredTable(sales.sparkSession, f"{output_dir}/live/daily_figures", by_month("sales_date"))
-    costs = costs.computed()
     keys = ["store", "sales_date"]
 
     def apply(batch: DataFrame, batch_id: int) -> None:
@@ -80,7 +78,6 @@ def live_top_products(
     spark = sales.sparkSession
     totals = StoredTable(spark, f"{output_dir}/live/product_months", F.col("month"))
     ranking = StoredTable(spark, f"{output_dir}/live/top_products")
-    costs = costs.computed()
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         items = counted_totals(batch, costs, period="month", calendar=calendar)

@@ -10,13 +10,13 @@ from tillbook.operators.joins import stack
 from tillbook.plans.costing import receipt_totals, receipts
 from tillbook.purchasing.invoices import BILLING_DAYS, invoice_pairs
 from tillbook.sources.scratch import stage
-from tillbook.sources.stored import StoredTable, by_hash, by_month
+from tillbook.sources.stored import StoredTable, by_month
 from tillbook.streaming.live import LiveTable, append_once, upsert
 
 
 def live_purchase_cost(purchases: DataFrame, output_dir: str) -> LiveTable:
     """Every item's weighted average cost, its latest delivery day and the highest price paid on that day."""
-    table = StoredTable(purchases.sparkSession, f"{output_dir}/live/purchase_cost", by_hash("inventory_id"))
+    table = StoredTable(purchases.sparkSession, f"{output_dir}/live/purchase_cost")
     costs = (
         receipts(purchases)
         .groupBy("inventory_id")
@@ -40,7 +40,7 @@ def live_stock_position(
     opening: DataFrame, purchases: DataFrame, sales: DataFrame, output_dir: str, calendar: Calendar = TRADING_YEAR
 ) -> LiveTable:
     """Every item's book stock: the static ``opening`` count plus all movements from the calendar's first day."""
-    table = StoredTable(sales.sparkSession, f"{output_dir}/live/stock_position", by_hash("store"))
+    table = StoredTable(sales.sparkSession, f"{output_dir}/live/stock_position")
     counted = stage(counted_units(opening, "opening").groupBy(*ITEM).agg(*sums("opening")))
     moved = (
         movements(purchases, sales)
