@@ -7,6 +7,7 @@ from pathlib import Path
 import duckdb
 from pyspark.sql import DataFrame
 
+from tillbook.registry import with_shared_views
 from tillbook.sources.schemas import TABLES
 
 _SPARK_TYPES = {"VARCHAR": "string", "INTEGER": "int", "TIMESTAMP": "timestamp_ntz"}
@@ -21,6 +22,12 @@ def duckdb_over(folder: str) -> duckdb.DuckDBPyConnection:
     return db
 
 
+def sql_rows(folder: str, statement: str) -> list[tuple]:
+    """The rows of a DuckDB statement, which may use the shared views, over a data folder."""
+    with duckdb_over(folder) as db:
+        return db.sql(with_shared_views(statement)).fetchall()
+
+
 def assert_rows(actual: DataFrame, expected: DataFrame | Iterable[Sequence], *, ordered: bool = False) -> None:
     """Both sides have the same rows, repeats counted, doubles being equal up to the order of summation."""
     got = [tuple(row) for row in actual.collect()]

@@ -60,12 +60,10 @@ def return_matching(sales: DataFrame) -> DataFrame:
     offer = ["store", "brand", "sales_price"]
     day = [*offer, "sales_date"]
     returns = stage(sales.filter("sales_quantity < 0").select(*day, "sales_quantity"))
-    return_days = returns.filter(present(*day)).select(*day).distinct()
+    sold = sales.filter("sales_quantity > 0 AND sales_date IS NOT NULL").select(*day)
     # Returns are rare, so most sales are ruled out before anything is shuffled.
-    sold = lookup(sales.filter("sales_quantity > 0").select(*day), returns.select(*offer).distinct(), offer, "left_semi")
-    sale_days = sold.filter(present("sales_date")).distinct().withColumn("sold_date", F.col("sales_date"))
-    matches = stage(as_of_join(return_days, sale_days, offer, "sales_date"))
-    return lookup(returns, matches, day).selectExpr(
+    sale_days = lookup(sold, returns.select(*offer).distinct(), offer, "left_semi").distinct()
+    return as_of_join(returns, sale_days.withColumn("sold_date", F.col("sales_date")), offer, "sales_date").selectExpr(
         "store",
         "brand",
         "sales_date AS return_date",

@@ -4,10 +4,12 @@ import argparse
 import inspect
 import logging
 import sys
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import date
 
-from pyspark.sql import SparkSession
+from pyspark.errors import PySparkException
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillbook import registry
 from tillbook.audits.warehouse import acceptance
@@ -34,16 +36,16 @@ def main(arguments: Sequence[str] | None = None) -> int:
     logging.getLogger("tillbook").setLevel(logging.INFO)
     try:
         return options.command(options) or 0
-    except (FileNotFoundError, MissingTableError, ValueError) as error:
+    except (OSError, MissingTableError, PySparkException, ValueError) as error:
         print(f"tillbook: {error}", file=sys.stderr)
         return CANNOT_RUN
 
 
 def _refresh(options: argparse.Namespace) -> None:
     """Rebuild bronze, silver and the star schema from the six CSV exports."""
-    calendar = Calendar(*options.calendar)
+    calendar = Calendar(*options.calendar) if options.calendar else TRADING_YEAR
     full_refresh(
-        _session(),
+        _session(options),
         options.input_dir,
         options.output_dir,
         calendar,
@@ -54,25 +56,26 @@ def _refresh(options: argparse.Namespace) -> None:
 
 def _report(options: argparse.Namespace) -> None:
     """Print the headline figures and the four rankings of a built warehouse."""
-    dashboard = Dashboard(open_warehouse(_session(), options.output_dir, options.database))
+    dashboard = Dashboard(open_warehouse(_session(options), options.output_dir, options.database))
     scope = Scope(options.stores, *options.dates)
-    dashboard.summary(scope).show()
-    dashboard.rankings(scope, options.top).show(len(SUBJECTS) * len(MEASURES) * options.top, truncate=40)
+    _show(dashboard.summary(scope), 1)
+    _show(dashboard.rankings(scope, options.top), len(SUBJECTS) * len(MEASURES) * options.top)
 
 
 def _check(options: argparse.Namespace) -> int:
     """Run the acceptance checks on a built warehouse; the exit status is 1 if any fails."""
-    spark = _session()
+    spark = _session(options)
     sales = bronze_table(spark, options.output_dir, "retail_sales").read()
     checks = sorted(acceptance(open_warehouse(spark, options.output_dir, options.database), sales).collect())
-    for check, table, n_rows, n_failed, passed in checks:
-        print(f"{'ok' if passed else 'FAILED':7}{check:18}{table:13}{n_failed} of {n_rows} rows")
+    for check in checks:
+        outcome = "ok" if check.passed else f"FAILED ({check.n_failed:,})"
+        print(f"{check.check_name:18}{check.table_name:13}{outcome}")
     return 0 if all(check.passed for check in checks) else CHECK_FAILED
 
 
 def _land(options: argparse.Namespace) -> None:
     """Append the CSV files that have landed since the last run to a bronze table, each exactly once."""
-    live = live_bronze(_session(), options.landing_dir, options.output_dir, options.source)
+    live = live_bronze(_session(options), options.landing_dir, options.output_dir, options.source)
     if options.every:
         live.follow(options.every).awaitTermination()
     else:
@@ -82,9 +85,11 @@ def _land(options: argparse.Namespace) -> None:
 def _run(options: argparse.Namespace) -> None:
     """Run one job over a folder of Parquet tables."""
     job = registry.jobs()[options.job]
-    offered = {"output_dir": options.output_dir, "calendar": Calendar(*options.calendar)}
-    accepted = {name: value for name, value in offered.items() if name in inspect.signature(job).parameters}
-    result = job(_session(), options.data_dir, **accepted)
+    offered = {"output_dir": options.output_dir, "calendar": options.calendar and Calendar(*options.calendar)}
+    given = {name: value for name, value in offered.items() if value}
+    if unused := given.keys() - inspect.signature(job).parameters.keys():
+        raise ValueError(f"{options.job} takes no {' and no '.join(sorted(unused))}")
+    result = job(_session(options), options.data_dir, **given)
     if options.save:
         result.write.parquet(options.save)
     else:
@@ -97,22 +102,34 @@ def _jobs(options: argparse.Namespace) -> None:
         print(f"{name:28}{inspect.getdoc(job).splitlines()[0]}")
 
 
-def _session() -> SparkSession:
-    return SparkSession.getActiveSession() or build_session()
+def _session(options: argparse.Namespace) -> SparkSession:
+    return SparkSession.getActiveSession() or build_session(settings=dict(options.conf))
+
+
+def _show(rows: DataFrame, n_rows: int) -> None:
+    amounts = {name: F.format_number(name, 2) for name, kind in rows.dtypes if kind == "double"}
+    rows.withColumns(amounts).show(n_rows, truncate=40)
+
+
+def _setting(text: str) -> tuple[str, str]:
+    key, equals, value = text.partition("=")
+    if not equals:
+        raise argparse.ArgumentTypeError(f"{text!r} is not KEY=VALUE")
+    return key, value
 
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tillbook", description=__doc__)
+    parser.add_argument("--conf", action="append", default=[], type=_setting, metavar="KEY=VALUE", help="Spark setting")
     commands = parser.add_subparsers(required=True)
     day_range = {"nargs": 2, "type": date.fromisoformat, "metavar": ("FIRST", "LAST")}
 
     calendar = argparse.ArgumentParser(add_help=False)
-    year = (TRADING_YEAR.first_day, TRADING_YEAR.last_day)
-    calendar.add_argument("--calendar", default=year, help="the days that reports cover (2016)", **day_range)
+    calendar.add_argument("--calendar", help="the days that reports cover (2016)", **day_range)
     database = argparse.ArgumentParser(add_help=False)
     database.add_argument("--database", help="the catalog database that holds the table names")
 
-    def add(command, *positionals: str, parents=()) -> argparse.ArgumentParser:
+    def add(command: Callable, *positionals: str, parents: Sequence = ()) -> argparse.ArgumentParser:
         text = command.__doc__
         sub = commands.add_parser(command.__name__.lstrip("_"), help=text, description=text, parents=parents)
         sub.set_defaults(command=command)

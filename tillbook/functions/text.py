@@ -66,3 +66,9 @@ def clean_text(rows: DataFrame) -> DataFrame:
 def comparable(cleaned: str) -> Column:
     """A cleaned text column in lower case, each run of white space turned into one space."""
     return F.regexp_replace(F.lower(cleaned), f"[{WHITE_SPACE}]+", " ")
+
+
+def meaningful(cleaned: str) -> Column:
+    """As ``comparable``, but null for blank text and for a null token in any case."""
+    text = comparable(cleaned)
+    return F.when(~text.isin([token.lower() for token in NULL_TOKENS]), text)

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillbook.functions.calendar import TRADING_YEAR, Calendar
 from tillbook.inventory import balancing, movements, replenishment, valuation
-from tillbook.plans.silver import costs_of
+from tillbook.plans.silver import costs_of, counted_totals
 from tillbook.sources.folder import DataFolder
 
 
@@ -24,6 +24,13 @@ def stockout_spells(spark: SparkSession, data_dir: str, calendar: Calendar = TRA
     return movements.stockout_spells(data.opening_stock, _moves(data), calendar)
 
 
+def stockout_lost_profit(spark: SparkSession, data_dir: str, calendar: Calendar = TRADING_YEAR) -> DataFrame:
+    """The profit that each item missed while its shelf was empty, to show which stockouts matter."""
+    data = DataFolder(spark, data_dir)
+    sold = counted_totals(data.sales, costs_of(data), ["store"], calendar=calendar)
+    return movements.lost_profit(movements.stock_levels(data.opening_stock, _moves(data), calendar), sold)
+
+
 def dead_stock(spark: SparkSession, data_dir: str, calendar: Calendar = TRADING_YEAR) -> DataFrame:
     """Stock on hand at year end that has not sold for 90 days."""
     data = DataFolder(spark, data_dir)

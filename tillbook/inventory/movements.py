@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillbook.functions.calendar import TRADING_YEAR, Calendar
-from tillbook.functions.measures import present, total
+from tillbook.functions.measures import HALF_CENT, present, sums, total
 from tillbook.operators.joins import stack
 
 ITEM = ["store", "brand"]
@@ -38,16 +38,17 @@ def rollforward(
 ) -> DataFrame:
     """Each item's opening stock rolled through the year's movements; what the closing count lacks is shrinkage."""
     figures = ("opening", "received", "sold", "closing")
+    counts = counted_units(opening, "opening"), counted_units(closing, "closing")
     return (
-        stack(counted_units(opening, "opening"), moves.filter(calendar.covers("day")), counted_units(closing, "closing"))
+        stack(*counts, moves.filter(calendar.covers("day")))
         .groupBy(*ITEM)
         .agg(*(total(name).alias(name) for name in figures), F.expr("count(closing) > 0 AS counted_at_end"))
         .selectExpr(*ITEM, *figures, "opening + received - sold - closing AS shrinkage", "counted_at_end")
     )
 
 
-def stockout_spells(opening: DataFrame, moves: DataFrame, calendar: Calendar = TRADING_YEAR) -> DataFrame:
-    """The runs of calendar days that an item ended with a book stock of zero or less.
+def stock_levels(opening: DataFrame, moves: DataFrame, calendar: Calendar = TRADING_YEAR) -> DataFrame:
+    """An item's ``stock`` at the end of each ``day`` on which it moved, which lasts ``until`` the next such day's eve.
 
     An item is followed from the first day if it was counted then, and otherwise from its first movement.
     """
@@ -56,20 +57,25 @@ def stockout_spells(opening: DataFrame, moves: DataFrame, calendar: Calendar = T
         moves.filter(calendar.covers("day")).selectExpr(*ITEM, "received - sold AS change", "day"),
     )
     timeline = Window.partitionBy(*ITEM).orderBy("day")
-    so_far = timeline.rowsBetween(Window.unboundedPreceding, 0)
-    levels = (
+    return (
         changes.groupBy(*ITEM, "day")
         .agg(F.sum("change").alias("change"))
         .select(
             *ITEM,
             "day",
-            F.sum("change").over(so_far).alias("stock"),
+            F.sum("change").over(timeline.rowsBetween(Window.unboundedPreceding, 0)).alias("stock"),
             F.coalesce(F.lead("day").over(timeline) - 1, F.lit(calendar.last_day)).alias("until"),
         )
     )
+
+
+def stockout_spells(opening: DataFrame, moves: DataFrame, calendar: Calendar = TRADING_YEAR) -> DataFrame:
+    """The runs of calendar days that an item ended with a book stock of zero or less."""
+    so_far = Window.partitionBy(*ITEM).orderBy("day").rowsBetween(Window.unboundedPreceding, 0)
     # The days of one spell have the same number of days in stock before them.
     return (
-        levels.withColumn("spell", F.expr("count_if(stock > 0)").over(so_far))
+        stock_levels(opening, moves, calendar)
+        .withColumn("spell", F.expr("count_if(stock > 0)").over(so_far))
         .filter("stock <= 0")
         .groupBy(*ITEM, "spell")
         .agg(
@@ -82,6 +88,23 @@ def stockout_spells(opening: DataFrame, moves: DataFrame, calendar: Calendar = T
     )
 
 
+def lost_profit(levels: DataFrame, counted: DataFrame) -> DataFrame:
+    """What each item would have earned on its empty days at the rate of its other days.
+
+    A day is empty if it began with no book stock and nothing moved on it. A day with a sale never is,
+    even if the books show no stock. Only items with empty days and a profit on their counted sales appear.
+    """
+    days = levels.groupBy(*ITEM).agg(
+        F.expr("sum(IF(stock <= 0, datediff(until, day), 0)) AS empty_days"),
+        F.expr("sum(1 + IF(stock > 0, datediff(until, day), 0)) AS stocked_days"),
+    )
+    return (
+        days.join(counted.groupBy(*ITEM).agg(*sums("profit_net")), ITEM)
+        .filter(f"empty_days > 0 AND profit_net >= {HALF_CENT}")
+        .selectExpr("*", "profit_net * empty_days / stocked_days AS lost_profit")
+    )
+
+
 def dead_stock(
     closing: DataFrame, sales: DataFrame, calendar: Calendar = TRADING_YEAR, idle_days: int = IDLE_DAYS
 ) -> DataFrame:

@@ -1,11 +1,11 @@
 """How demand reacts to price, and the shelf prices that follow from it."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillbook.functions.calendar import TRADING_YEAR, Calendar, week_start
-from tillbook.functions.measures import HALF_CENT, sums
-from tillbook.models.weekly import product_days, with_families, with_season
+from tillbook.functions.measures import HALF_CENT, sums, total
+from tillbook.models.weekly import product_days, with_discount, with_families, with_season
 from tillbook.operators.joins import lookup
 from tillbook.plans.costing import UnitCosts
 from tillbook.plans.silver import counted, enrich_sales
@@ -19,15 +19,20 @@ MIN_PRICE_SPREAD = 0.05
 # No price is moved by more than this share, since demand was only observed near today's prices.
 MAX_PRICE_CHANGE = 0.10
 
-# How far products' true elasticities are taken to lie apart (a standard deviation).
-_ELASTICITY_SPREAD = 0.7
+# Products' true elasticities are taken to lie at least this far apart (a standard deviation).
+_MIN_ELASTICITY_SPREAD = 0.2
 
-# Assumed for a chain whose prices never moved.
+# What is assumed, give or take 1, before any price has moved.
 _DEFAULT_ELASTICITY = -1.5
 
-# The highest price of an item's last selling days is its regular one; promotions are shorter than this.
+# A slope with less precision than this comes from rounding noise in a constant price.
+_MIN_PRECISION = 1e-9
+
+# The highest price of an item's last selling weeks is its regular one; promotions are shorter than this.
 _REGULAR_PRICE_DAYS = 28
 
+_ITEM = ("store", "brand")
+
 
 def price_elasticity(sales: DataFrame) -> DataFrame:
     """Per product, the least-squares line of log weekly units on log weekly price."""
@@ -60,28 +65,44 @@ def pooled_elasticity(sales: DataFrame, catalog: DataFrame, calendar: Calendar =
     weeks = (
         product_days(lines, sales)
         .groupBy("brand", week_start("sales_date"))
-        .agg(*sums("lines", "units", "level_dollars"), F.lit(True).alias("is_regular"))
+        .agg(*sums("lines", "units"), F.expr("sum(level_dollars) / sum(units) AS price"))
     )
-    points = "ln(units / season), ln(level_dollars / units)"
+    points = "ln(units / season), ln(price)"
     # Log units vary by about 2 / lines. A week is seen only if it has a line, so its first tells nothing.
     fits = stage(
-        with_season(with_families(weeks, catalog))
+        with_season(with_families(with_discount(weeks, F.col("price")), catalog))
         .groupBy("brand")
         .agg(
             F.expr(f"regr_sxx({points}) * (avg(lines) - 1) / 2 AS precision"),
             F.expr(f"regr_sxy({points}) * (avg(lines) - 1) / 2 AS weighted_slope"),
         )
     )
-    prior = _ELASTICITY_SPREAD**-2
-    all_slopes, all_precision = fits.selectExpr("sum(weighted_slope)", "sum(precision)").first()
-    common = ((all_slopes or 0) + prior * _DEFAULT_ELASTICITY) / ((all_precision or 0) + prior)
-    return fits.selectExpr(
+    common, variance = _population(fits.filter(F.col("precision") > _MIN_PRECISION))
+    prior = 1 / max(variance, _MIN_ELASTICITY_SPREAD**2)
+    certainty = F.col("precision") + prior
+    return fits.select(
         "brand",
-        f"least((weighted_slope + {prior * common}) / (precision + {prior}), 0) AS elasticity",
-        f"precision / (precision + {prior}) AS own_weight",
+        F.least((F.col("weighted_slope") + prior * common) / certainty, F.lit(0)).alias("elasticity"),
+        (F.col("precision") / certainty).alias("own_weight"),
     )
 
 
+def _population(fits: DataFrame) -> tuple[float, float]:
+    """The mean and variance of the true slopes behind noisy ones (DerSimonian and Laird, 1986)."""
+    n_fits, weight, weight_squares, slopes, slope_squares = fits.agg(
+        F.count("*"),
+        total("precision"),
+        total(F.col("precision") ** 2),
+        total("weighted_slope"),
+        total(F.col("weighted_slope") ** 2 / F.col("precision")),
+    ).first()
+    mean = (slopes + _DEFAULT_ELASTICITY) / (weight + 1)
+    if n_fits < 2 or weight**2 <= weight_squares:
+        return mean, 1.0
+    beyond_noise = slope_squares - slopes**2 / weight - (n_fits - 1)
+    return mean, beyond_noise * weight / (weight**2 - weight_squares)
+
+
 def propose_prices(
     sales: DataFrame,
     costs: UnitCosts,
@@ -96,31 +117,13 @@ def propose_prices(
     ``max_change`` of the regular price. Both profits are for a period like the calendar; products are
     priced one by one, so sales that shift between them are not counted.
     """
-    item = ("store", "brand")
-    lines = paid_sales(counted(enrich_sales(sales, costs), calendar), *item, "profit_net")
-    days = lines.groupBy(*item, "sales_date").agg(
-        *sums("sales_quantity", "total_cost", "excise_tax"), F.max("sales_price").alias("price")
-    )
-    days_back = F.datediff(F.max("sales_date").over(Window.partitionBy(*item)), "sales_date")
-    items = (
-        days.withColumn("days_back", days_back)
-        .groupBy(*item)
-        .agg(
-            F.expr(f"max(price) FILTER (WHERE days_back < {_REGULAR_PRICE_DAYS}) AS current_price"),
-            F.expr("sum(sales_quantity) AS units"),
-            F.expr("sum(total_cost + excise_tax) / sum(sales_quantity) AS unit_outlay"),
-        )
-    )
-    lowest, highest = (f"10 * (current_price * {1 + change} + 0.01)" for change in (-max_change, max_change))
-    peak = "IF(elasticity < -1, round(10 * (unit_outlay * elasticity / (1 + elasticity) + 0.01)), NULL)"
-    dimes = f"least(greatest(coalesce({peak}, floor({highest})), ceil({lowest})), floor({highest}))"
+    items = _current_prices(paid_sales(counted(enrich_sales(sales, costs), calendar), *_ITEM, "profit_net"))
     return (
         lookup(items, pooled_elasticity(sales, catalog, calendar), "brand", "inner", keys_from=sales)
-        .filter(f"ceil({lowest}) <= floor({highest})")
-        .selectExpr("*", f"round({dimes} / 10 - 0.01, 2) AS proposed_price")
+        .withColumn("proposed_price", _best_price(max_change))
         .selectExpr("*", "units * pow(proposed_price / current_price, elasticity) AS expected_units")
         .selectExpr(
-            *item,
+            *_ITEM,
             "current_price",
             "proposed_price",
             "unit_outlay",
@@ -133,3 +136,35 @@ def propose_prices(
         )
         .filter(f"expected_profit > current_profit + {HALF_CENT}")
     )
+
+
+def _current_prices(lines: DataFrame) -> DataFrame:
+    """Per item its regular ``current_price``, its ``units``, and the cost and tax of one as ``unit_outlay``."""
+    weeks = lines.groupBy(*_ITEM, week_start("sales_date")).agg(
+        F.sum("sales_quantity").alias("units"),
+        F.expr("sum(total_cost + excise_tax) AS outlay"),
+        F.max("sales_price").alias("price"),
+    )
+    last_week = F.max("week_start").over(Window.partitionBy(*_ITEM))
+    return (
+        weeks.withColumn("is_recent", F.datediff(last_week, "week_start") <= _REGULAR_PRICE_DAYS)
+        .groupBy(*_ITEM)
+        .agg(
+            F.expr("max(price) FILTER (WHERE is_recent) AS current_price"),
+            *sums("units"),
+            F.expr("sum(outlay) / sum(units) AS unit_outlay"),
+        )
+    )
+
+
+def _best_price(max_change: float) -> Column:
+    """The allowed price nearest to the peak of profit, or null if none within ``max_change`` ends in 9 cents."""
+
+    def dimes(price: Column) -> Column:
+        return 10 * (price + 0.01)
+
+    lowest = F.ceil(dimes(F.col("current_price") * (1 - max_change)))
+    highest = F.floor(dimes(F.col("current_price") * (1 + max_change)))
+    peak = F.expr("IF(elasticity < -1, unit_outlay * elasticity / (1 + elasticity), double('Infinity'))")
+    chosen = F.least(F.greatest(F.rint(dimes(peak)), lowest), highest)
+    return F.when(lowest <= highest, (10 * chosen - 1) / 100)

@@ -7,7 +7,9 @@ show how accurate the model is, and a prediction that disagrees is a reason to c
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.functions.text import comparable
+from tillbook.functions.calendar import TRADING_YEAR, Calendar
+from tillbook.functions.measures import present, sums
+from tillbook.functions.text import meaningful
 from tillbook.models.effects import AdditiveModel, Factor
 from tillbook.operators.joins import lookup
 from tillbook.sources.scratch import stage
@@ -19,6 +21,9 @@ _FOLDS = 5
 # The share of the selling price that is assumed to be cost when there is nothing to learn from.
 _TYPICAL_COST_SHARE = 0.67
 
+# Every term is counted as if this many more products had it, wine in the same share as overall.
+_SMOOTHING = 0.5
+
 
 def predict_costs(sales: DataFrame, catalog: DataFrame) -> DataFrame:
     """A unit cost for every sold product, so that uncosted sales can get an estimated profit.
@@ -54,14 +59,27 @@ def predict_costs(sales: DataFrame, catalog: DataFrame) -> DataFrame:
     return AdditiveModel(training, factors).predict(products).selectExpr("brand", "mean_price", "known_cost", cost)
 
 
+def uncosted_profit(lines: DataFrame, predicted: DataFrame, calendar: Calendar = TRADING_YEAR) -> DataFrame:
+    """Per product, the sales that reports leave out only for lack of a cost, at the cost of ``predict_costs``.
+
+    Lines need a quantity and a net revenue. The estimate is null for a product without a prediction.
+    """
+    return (
+        lines.filter(calendar.covers("sales_date") & present("sales_quantity", "revenue_net"))
+        .filter("is_cost_missing AND NOT is_anomalous_zero_price")
+        .groupBy("brand")
+        .agg(F.count("*").alias("n_lines"), F.sum("sales_quantity").alias("units_sold"), *sums("revenue_net"))
+        .join(predicted.select("brand", "predicted_cost"), "brand", "left")
+        .selectExpr("*", "revenue_net - units_sold * predicted_cost AS estimated_profit")
+    )
+
+
 def predict_classes(catalog: DataFrame) -> DataFrame:
     """Spirits or wine for every catalog product, by naive Bayes over its description's words and its size.
 
     ``known_class`` is null unless the product's listings agree on one of the two. The model consists
     of counts, so a product is left out of it by subtracting its own.
     """
-    words = F.regexp_extract_all(comparable("description"), F.lit(r"[\p{L}\p{N}]+"), 0)
-    terms = F.array_append(F.coalesce(words, F.array()), F.concat(F.lit("size "), comparable("size")))
     agreed = f"min(classification) = max(classification) AND min(classification) IN ({SPIRITS}, {WINE})"
     products = stage(
         catalog.filter("brand IS NOT NULL")
@@ -69,15 +87,26 @@ def predict_classes(catalog: DataFrame) -> DataFrame:
         .agg(F.expr(f"IF({agreed}, min(classification), NULL) AS known_class"))
         .selectExpr("*", f"int(known_class <=> {SPIRITS}) AS is_spirit", f"int(known_class <=> {WINE}) AS is_wine")
     )
-    n_spirits, n_wines = products.selectExpr("count_if(is_spirit = 1)", "count_if(is_wine = 1)").first()
-    usage = catalog.select("brand", F.explode(terms).alias("term")).filter("term IS NOT NULL").distinct()
-    usage = stage(lookup(usage, products, "brand", "inner", keys_from=catalog))
+    usage = stage(lookup(_terms(catalog), products, "brand", "inner", keys_from=catalog))
     counts = usage.groupBy("term").agg(F.sum("is_spirit").alias("spirits"), F.sum("is_wine").alias("wines"))
 
-    # Counts are smoothed towards the overall share of wine, so a term that no other product has says nothing.
-    share = f"(({n_wines} - is_wine + 1) / ({n_wines + n_spirits} - is_wine - is_spirit + 2))"
-    prior = f"ln({share} / (1 - {share}))"
-    lean = f"ln((wines - is_wine + 0.5 * {share}) / (spirits - is_spirit + 0.5 * (1 - {share}))) - {prior}"
-    evidence = lookup(usage, counts, "term").groupBy("brand").agg(F.expr(f"sum({lean}) AS evidence"))
-    predicted = f"tinyint(IF(round({prior} + coalesce(evidence, 0), 9) > 0, {WINE}, {SPIRITS})) AS predicted_class"
-    return products.join(evidence, "brand", "left").selectExpr("brand", "known_class", predicted)
+    n_known, n_wines = products.selectExpr("count(known_class)", "count_if(is_wine = 1)").first()
+    wine_share = (n_wines - F.col("is_wine") + 1) / (n_known - F.col("is_wine") - F.col("is_spirit") + 2)
+    prior_odds = F.ln(wine_share / (1 - wine_share))
+    other_wines = F.col("wines") - F.col("is_wine") + _SMOOTHING * wine_share
+    other_spirits = F.col("spirits") - F.col("is_spirit") + _SMOOTHING * (1 - wine_share)
+    evidence = (
+        lookup(usage, counts, "term")
+        .groupBy("brand")
+        .agg(F.sum(F.ln(other_wines / other_spirits) - prior_odds).alias("evidence"))
+    )
+    odds = F.round(prior_odds + F.coalesce("evidence", F.lit(0)), 9)
+    predicted = F.when(odds > 0, WINE).otherwise(SPIRITS).cast("tinyint")
+    return products.join(evidence, "brand", "left").select("brand", "known_class", predicted.alias("predicted_class"))
+
+
+def _terms(catalog: DataFrame) -> DataFrame:
+    """Each ``brand`` with every different ``term`` of its listings: the words of a description, and a size."""
+    words = F.regexp_extract_all(meaningful("description"), F.lit(r"[\p{L}\p{N}]+"), 0)
+    terms = F.array_append(F.coalesce(words, F.array()), F.concat(F.lit("size "), meaningful("size")))
+    return catalog.select("brand", F.explode(terms).alias("term")).filter("term IS NOT NULL").distinct()

@@ -9,17 +9,15 @@ from pyspark.sql import functions as F
 
 from tillbook.functions.calendar import TRADING_YEAR, Calendar, week_start
 from tillbook.functions.measures import sums
-from tillbook.models.weekly import product_days, with_families, with_season
+from tillbook.models.weekly import MIN_DISCOUNT, product_days, with_discount, with_families, with_season
 from tillbook.operators.joins import lookup
 from tillbook.plans.costing import UnitCosts
 from tillbook.plans.silver import counted, enrich_sales
 from tillbook.reports.prices import paid_sales, with_list_price
 from tillbook.sources.scratch import stage
 
-MIN_DISCOUNT = 0.06
-
-# A promotion is compared with the regular weeks at most this many days away, if there are any.
-_BASELINE_DAYS = 56
+# A week is compared with the regular weeks within this range of days around it, if there are any.
+_NEARBY = (-56, 56)
 
 # Discounted weeks this many days apart, with no sale between them, are still one promotion.
 _MAX_PAUSE_DAYS = 14
@@ -44,13 +42,12 @@ def promotion_effects(
     """
     lines = paid_sales(counted(enrich_sales(sales, costs), calendar), "brand", "profit_net")
     weeks = (
-        with_list_price(product_days(lines, sales, "profit_net"), catalog, changes)
+        with_list_price(stage(product_days(lines, sales, "profit_net")), catalog, changes)
         .filter("list_price > 0")
         .groupBy("brand", week_start("sales_date"))
         .agg(*sums("units", "profit_net"), F.expr("sum(level_dollars) / sum(units * list_price) AS share"))
-        .withColumn("discount", 1 - F.col("share") / F.percentile("share", 0.75).over(Window.partitionBy("brand")))
-        .withColumn("is_regular", F.col("discount") < min_discount)
     )
+    weeks = with_discount(weeks, F.col("share"), min_discount)
     promoted = _with_diversion(_with_baseline(with_season(with_families(weeks, catalog))))
 
     timeline = Window.partitionBy("brand").orderBy("week_start")
@@ -76,7 +73,7 @@ def _with_baseline(weeks: DataFrame) -> DataFrame:
     """Add the units and profit to expect of each product week at the regular price."""
     product = Window.partitionBy("brand")
     timeline = product.orderBy(F.unix_date("week_start"))
-    nearby = timeline.rangeBetween(-_BASELINE_DAYS, _BASELINE_DAYS)
+    nearby = timeline.rangeBetween(*_NEARBY)
 
     def expected(figure: str) -> Column:
         made, seasons = (F.sum(F.when(F.col("is_regular"), F.col(name))) for name in (figure, "season"))
@@ -92,17 +89,20 @@ def _with_diversion(weeks: DataFrame) -> DataFrame:
     One week's dip on a shelf is mostly chance. So the share of extra units that is diverted is fitted
     per family, by regressing the shelf mates' shortfall on the promoted uplift over all its shelf weeks.
     """
+    nearby = Window.partitionBy("shelf").orderBy(F.unix_date("week_start")).rangeBetween(*_NEARBY)
     shelves = stage(
         weeks.filter("shelf IS NOT NULL")
         .groupBy("family", "shelf", "week_start")
         .agg(
-            F.expr("sum(units - baseline_units) FILTER (WHERE NOT is_regular) AS uplift"),
-            F.expr("sum(baseline_units - units) FILTER (WHERE is_regular) AS shortfall"),
+            F.expr("sum(IF(is_regular, 0, units - baseline_units)) AS uplift"),
+            F.expr("sum(IF(is_regular, baseline_units - units, NULL)) AS shortfall"),
             F.expr("sum(IF(is_regular, baseline_profit, NULL)) / sum(IF(is_regular, baseline_units, NULL)) AS margin"),
         )
-        .filter("uplift IS NOT NULL AND shortfall IS NOT NULL")
+        .filter("shortfall IS NOT NULL")
+        # A shortfall is measured against nearby weeks, dips included, so the uplift must be too.
+        .withColumn("surge", F.col("uplift") - F.avg("uplift").over(nearby))
     )
-    slope = f"sum(shortfall * uplift) / (sum(uplift * uplift) + {_DIVERSION_EVIDENCE})"
+    slope = f"sum(shortfall * surge) / (sum(surge * surge) + {_DIVERSION_EVIDENCE})"
     families = shelves.groupBy("family").agg(F.expr(f"least(greatest({slope}, 0), 1) AS diversion"))
     losses = lookup(shelves, families, "family").selectExpr("shelf", "week_start", "diversion * margin AS unit_loss")
     return lookup(weeks.filter("NOT is_regular"), losses, ["shelf", "week_start"]).selectExpr(

@@ -1,6 +1,6 @@
 """Weekly sales per product with store price levels and seasons taken out: the ground for pricing models."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillbook.functions.measures import sums
@@ -10,6 +10,12 @@ from tillbook.operators.joins import lookup
 from tillbook.plans.star import dim_product
 from tillbook.sources.scratch import stage
 
+# A week is regular unless its price is at least this far below the product's usual one.
+MIN_DISCOUNT = 0.06
+
+# Discounts only ever lower a price, so the usual one lies above the median of the weeks.
+_USUAL_PRICE_QUANTILE = 0.75
+
 # A family's own season counts as much as the chain's once it normally sells this many units a week.
 _SEASON_UNITS = 50
 
@@ -33,6 +39,12 @@ def product_days(lines: DataFrame, sales: DataFrame, *amounts: str) -> DataFrame
     )
 
 
+def with_discount(weeks: DataFrame, price: Column, min_discount: float = MIN_DISCOUNT) -> DataFrame:
+    """Add ``discount``, how far a week's ``price`` lies below the product's usual one, and ``is_regular``."""
+    usual = F.percentile(price, _USUAL_PRICE_QUANTILE).over(Window.partitionBy("brand"))
+    return weeks.withColumn("discount", 1 - price / usual).withColumn("is_regular", F.col("discount") < min_discount)
+
+
 def with_families(weeks: DataFrame, catalog: DataFrame) -> DataFrame:
     """Add each product's ``family``, such as vodka or rosé, and its ``shelf``: the family in one bottle size.
 
@@ -40,28 +52,28 @@ def with_families(weeks: DataFrame, catalog: DataFrame) -> DataFrame:
     """
     family = F.nullif(F.substring_index(comparable("description"), " ", -1), F.lit(""))
     shelf = F.concat(family, F.lit(" "), comparable("size"))
-    return weeks.join(dim_product(catalog).select("brand", family.alias("family"), shelf.alias("shelf")), "brand", "left")
+    products = dim_product(catalog).select("brand", family.alias("family"), shelf.alias("shelf"))
+    return weeks.join(products, "brand", "left")
 
 
 def with_season(weeks: DataFrame) -> DataFrame:
     """Add ``season`` to product weeks: how the rest of the family sold that week, relative to normal.
 
-    Only weeks flagged ``is_regular`` count, both for the season and for a product's ``normal_units``.
-    A product's own sales are left out, and a small family leans on the season of the whole chain.
+    Only regular weeks count, so that one product's promotion is not taken for another's season. A
+    product's own sales are left out, and a small family leans on the season of the whole chain.
     """
-    regular = F.when(F.col("is_regular"), F.col("units"))
-    weeks = stage(
-        weeks.withColumn("normal_units", F.avg(regular).over(Window.partitionBy("brand"))).selectExpr(
-            "*", "IF(is_regular, units, 0) AS seen", "IF(is_regular, normal_units, 0) AS expected"
-        )
-    )
-    joined = weeks
-    for name, keys in (("family", ["family", "week_start"]), ("chain", ["week_start"])):
-        totals = weeks.groupBy(*keys).agg(*(F.sum(part).alias(f"{name}_{part}") for part in ("seen", "expected")))
-        joined = lookup(joined, totals, keys, keys_from=weeks)
+    is_regular = F.col("is_regular")
+    normal_units = F.avg(F.when(is_regular, F.col("units"))).over(Window.partitionBy("brand"))
+    parts = {"seen": F.col("units"), "normal": normal_units}
+    own = stage(weeks.withColumns({part: F.when(is_regular, units).otherwise(0) for part, units in parts.items()}))
+    joined = own
+    for group, keys in (("family", ["family", "week_start"]), ("chain", ["week_start"])):
+        totals = own.groupBy(*keys).agg(*(F.sum(part).alias(f"{group}_{part}") for part in parts))
+        joined = lookup(joined, totals, keys, keys_from=own)
 
-    def index(name: str, fallback: str) -> str:
-        seen, expected = (f"coalesce({name}_{part} - {part}, 0)" for part in ("seen", "expected"))
-        return f"({seen} + {_SEASON_UNITS} * {fallback}) / ({expected} + {_SEASON_UNITS})"
+    def season_of(group: str, fallback: Column) -> Column:
+        seen, normal = (F.expr(f"coalesce({group}_{part} - {part}, 0)") for part in parts)
+        return (seen + _SEASON_UNITS * fallback) / (normal + _SEASON_UNITS)
 
-    return joined.selectExpr(*weeks.columns, f"{index('family', index('chain', '1'))} AS season").drop("seen", "expected")
+    season = season_of("family", fallback=season_of("chain", fallback=F.lit(1)))
+    return joined.select(*weeks.columns, season.alias("season"))

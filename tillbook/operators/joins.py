@@ -14,6 +14,9 @@ from tillbook.sources.scratch import checkpoint
 _HOT_KEYS = 200
 _HOT_KEY_SAMPLE = 0.01
 
+# Salts land on tasks at random, so it takes several per task to even them out.
+_SALTS_PER_TASK = 8
+
 
 @dataclass(frozen=True)
 class LookupTable:
@@ -59,39 +62,52 @@ def lookup(
 def salted_join(
     rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str, *, keys_from: DataFrame | None = None
 ) -> DataFrame:
-    """An inner, left, semi or anti join that spreads the hot keys of ``rows`` over all tasks.
+    """An inner, left, semi or anti join that spreads each hot key of ``rows`` over as many tasks as it needs.
 
-    Only the table rows of hot keys are copied. A sample decides which keys are hot, which affects
-    the balance but never the result; ``keys_from`` is sampled instead where ``rows`` is costly to
-    compute. The salt is a row's input partition, which parts equal rows and is the same on a retry.
+    Only the table rows of hot keys are copied, once per salt. A sample decides how many salts a key
+    gets, which affects the balance but never the result; ``keys_from`` is sampled instead where ``rows``
+    is costly to compute. The salt comes from a row's input partition, so it parts equal rows and is the
+    same on a retry.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"A {how} join would repeat the copied rows")
     types = dict(rows.dtypes)
     key_hash = F.xxhash64(*(F.col(key).cast(types[key]) for key in keys))
-    sample = (rows if keys_from is None else keys_from).select(*keys).sample(_HOT_KEY_SAMPLE, seed=0)
-    frequent = sample.groupBy(key_hash).count().orderBy(F.desc("count")).take(_HOT_KEYS)
-    is_hot = key_hash.isin([value for value, _ in frequent])
-
-    n_salts = 4 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    salted = rows.withColumn("_salt", F.when(is_hot, F.spark_partition_id() % n_salts).otherwise(0))
-    last_salt = F.when(is_hot, n_salts - 1).otherwise(0)
-    copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), last_salt)))
+    hot_keys = _salts_per_hot_key((rows if keys_from is None else keys_from).select(key_hash.alias("key")))
+    if not hot_keys:
+        return rows.join(table, list(keys), how)
+
+    salts = F.create_map(*(F.lit(number).cast("long") for entry in hot_keys.items() for number in entry))
+    n_salts = F.coalesce(salts[key_hash], F.lit(1))
+    salted = rows.withColumn("_salt", F.spark_partition_id() % n_salts)
+    copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), n_salts - 1)))
     return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
 
 
+def _salts_per_hot_key(hashes: DataFrame) -> dict[int, int]:
+    """Salts in proportion to a key's share of the sample, and never more than it has sampled rows."""
+    counts = hashes.sample(_HOT_KEY_SAMPLE, seed=0).rollup("key").count()
+    sampled = dict(counts.orderBy(F.desc("count")).take(_HOT_KEYS + 1))
+    n_sampled = sampled.pop(None, 0)
+    all_salts = _SALTS_PER_TASK * int(hashes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    salts = {key: min(n_rows, all_salts * n_rows // n_sampled) for key, n_rows in sampled.items()}
+    return {key: n_salts for key, n_salts in salts.items() if n_salts > 1}
+
+
 def as_of_join(rows: DataFrame, history: DataFrame, keys: Sequence[str], day: str) -> DataFrame:
     """Give each row the other columns of the latest ``history`` row of its key on or before its day.
 
-    Both sides are sorted together instead of being paired. Aggregate them to days first, so that the
-    calendar bounds the rows of a key. ``history`` has one row per key and day; a null day comes first.
+    ``history`` has one row per key and day; a null day comes first. It is sorted together with the
+    distinct days of ``rows``, so the calendar bounds what one task sorts and nothing is paired up.
+    Rows with a null key or day find nothing.
     """
-    values = [name for name in history.columns if name not in (*keys, day)]
-    timeline = stack(rows, history.select(*keys, day, F.struct(*values).alias("_entry")))
+    key_day = [*keys, day]
+    values = [name for name in history.columns if name not in key_day]
+    timeline = stack(rows.select(*key_day).distinct(), history.select(*key_day, F.struct(*values).alias("_entry")))
     is_row = F.col("_entry").isNull()
     so_far = Window.partitionBy(*keys).orderBy(day, is_row).rowsBetween(Window.unboundedPreceding, 0)
     latest = timeline.withColumn("_latest", F.last("_entry", ignorenulls=True).over(so_far))
-    return latest.filter(is_row).select(*rows.columns, "_latest.*")
+    return lookup(rows, latest.filter(is_row).select(*key_day, "_latest.*"), key_day)
 
 
 def stack(*frames: DataFrame) -> DataFrame:

@@ -53,7 +53,7 @@ def monthly_batches(sales: DataFrame, purchases: DataFrame) -> list[Batch]:
             _in_month(sales, "sales_date", month),
             _in_month(purchases, "receiving_date", month),
         )
-        for month in months
+        for month in months or [None]
     ]
 
 

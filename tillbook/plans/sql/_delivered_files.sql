@@ -16,7 +16,8 @@ delivered_records AS (
     WHERE source_name IN (SELECT source_name FROM declared_columns)
 ),
 delivered_headers AS (
-    SELECT source_name, file_name, [regexp_replace(name, '^[\t-\r\x85\pZ]+|[\t-\r\x85\pZ]+$', '', 'g') FOR name IN fields] AS header
+    SELECT source_name, file_name,
+           [regexp_replace(name, '^[\t-\r\x85\pZ]+|[\t-\r\x85\pZ]+$', '', 'g') FOR name IN fields] AS header
     FROM delivered_records
     WHERE line_no = 1
 ),

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tillbook.functions.calendar import TRADING_YEAR, Calendar
+from tillbook.plans.silver import costs_of, counted_totals
 from tillbook.purchasing import costs, invoices, vendors
 from tillbook.sources.folder import DataFolder
 
@@ -30,6 +31,13 @@ def open_payables_aging(spark: SparkSession, data_dir: str, calendar: Calendar =
     return invoices.payables_aging(DataFolder(spark, data_dir).invoices, calendar)
 
 
+def vendor_scorecard(spark: SparkSession, data_dir: str, calendar: Calendar = TRADING_YEAR) -> DataFrame:
+    """Each vendor's profit before and after freight, with the goods it delivered and how fast."""
+    data = DataFolder(spark, data_dir)
+    sold = counted_totals(data.sales, costs_of(data), ["vendor_no"], calendar=calendar)
+    return vendors.scorecard(sold, data.purchases, data.invoices, calendar)
+
+
 def vendor_lead_times(spark: SparkSession, data_dir: str) -> DataFrame:
     """How long each vendor takes from order to delivery."""
     return vendors.lead_times(DataFolder(spark, data_dir).purchases)

@@ -1,15 +1,41 @@
-"""Vendors: how fast they deliver, and which vendor numbers are one company."""
+"""Vendors: what they earn the chain, how fast they deliver, and which vendor numbers are one company."""
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillbook.functions.measures import lead_days, present
-from tillbook.functions.text import NULL_TOKENS, comparable
+from tillbook.functions.calendar import TRADING_YEAR, Calendar
+from tillbook.functions.measures import lead_days, present, total
+from tillbook.functions.text import meaningful
 from tillbook.operators.components import connected_components
 from tillbook.operators.joins import lookup, stack
 from tillbook.sources.scratch import stage
 
 
+def scorecard(
+    counted: DataFrame, purchases: DataFrame, invoices: DataFrame, calendar: Calendar = TRADING_YEAR
+) -> DataFrame:
+    """Per vendor, the profit on its counted sales next to the goods it delivered and the freight it billed.
+
+    The rankings leave freight out, so ``profit_after_freight`` shows whom they flatter. Deliveries and
+    invoices count if dated within the calendar, and amounts are 0 where there is nothing to add.
+    """
+    delivered = purchases.filter(calendar.covers("receiving_date"))
+    dealings = stack(
+        counted.selectExpr("vendor_no AS vendor_number", "revenue_net", "profit_net"),
+        delivered.select("vendor_number", F.col("dollars").alias("goods_received"), lead_days().alias("days")),
+        invoices.filter(calendar.covers("invoice_date")).select("vendor_number", "freight"),
+    )
+    return (
+        dealings.filter(present("vendor_number"))
+        .groupBy("vendor_number")
+        .agg(
+            *(total(name).alias(name) for name in ("revenue_net", "profit_net", "goods_received", "freight")),
+            (total("profit_net") - total("freight")).alias("profit_after_freight"),
+            F.avg("days").alias("mean_lead_days"),
+        )
+    )
+
+
 def lead_times(purchases: DataFrame) -> DataFrame:
     """Each vendor's days from order to delivery: mean, exact median and 90th percentile, and maximum.
 
@@ -48,8 +74,9 @@ def identity_groups(sales: DataFrame, *buying_tables: DataFrame) -> DataFrame:
         sales.select("vendor_no", "vendor_name"),
         *(table.selectExpr("vendor_number AS vendor_no", "vendor_name") for table in buying_tables),
     )
-    names = stage(mentions.filter(present("vendor_no")).distinct().withColumn("vendor_name", comparable("vendor_name")))
-    named = names.filter(~F.col("vendor_name").isin([token.lower() for token in NULL_TOKENS]))
+    spellings = mentions.filter(present("vendor_no")).distinct()
+    names = stage(spellings.withColumn("vendor_name", meaningful("vendor_name")))
+    named = names.filter(present("vendor_name"))
     first_users = named.groupBy("vendor_name").agg(F.min("vendor_no").alias("first_no"))
     links = lookup(named, first_users, "vendor_name").select("vendor_no", "first_no")
 

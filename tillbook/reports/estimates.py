@@ -28,7 +28,9 @@ def distinct_items(sales: DataFrame) -> DataFrame:
         .groupBy("vendor_no", month_start("sales_date"))
         .agg(F.count("*").alias("n_lines"), F.hll_sketch_agg("inventory_id", _SKETCH_BITS).alias("items"))
     )
-    estimate = F.hll_sketch_estimate(F.hll_union_agg("items"))
+    # A sketch that was never merged estimates from the order of its updates; a union with itself forgets that order.
+    merged = F.hll_union_agg("items")
+    estimate = F.hll_sketch_estimate(F.hll_union(merged, merged))
     return cells.cube("vendor_no", "month_start").agg(*sums("n_lines"), estimate.alias("approx_items"))
 
 

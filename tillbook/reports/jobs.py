@@ -94,6 +94,11 @@ def store_options(spark: SparkSession, data_dir: str) -> DataFrame:
     return scopes.store_options(star.dim_store(data.opening_stock, data.closing_stock))
 
 
+def date_bounds(spark: SparkSession, data_dir: str, calendar: Calendar = TRADING_YEAR) -> DataFrame:
+    """The dates that a report can be narrowed to, and how far the sales reach beyond them."""
+    return scopes.date_bounds(DataFolder(spark, data_dir).sales, calendar)
+
+
 def filter_options(spark: SparkSession, data_dir: str, calendar: Calendar = TRADING_YEAR) -> DataFrame:
     """All choices of a report filter: the labelled stores and the calendar's first and last day."""
     data = DataFolder(spark, data_dir)

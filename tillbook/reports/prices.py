@@ -21,11 +21,14 @@ def shelf_price_spells(sales: DataFrame) -> DataFrame:
     A day's price is the one on most lines, ties to the lower, so a one-off discount opens no spell.
     """
     item = ("store", "brand")
-    prices = paid_sales(sales, *item).groupBy(*item, "sales_date", F.col("sales_price").alias("price")).count()
-    # All windows share one sort, in which a day's commonest price comes first.
-    timeline = Window.partitionBy(*item).orderBy("sales_date", F.desc("count"), "price")
-    days = prices.withColumn("day_before", F.lag("sales_date").over(timeline))
-    days = days.filter("day_before IS DISTINCT FROM sales_date")
+    days = (
+        paid_sales(sales, *item)
+        .groupBy(*item, "sales_date", "sales_price")
+        .count()
+        .groupBy(*item, "sales_date")
+        .agg(F.expr("min(struct(-count, sales_price)).sales_price AS price"))
+    )
+    timeline = Window.partitionBy(*item).orderBy("sales_date")
     days = days.withColumn("price_before", F.lag("price").over(timeline))
     n_changes = F.expr("count_if(price IS DISTINCT FROM price_before)")
     return (
@@ -42,8 +45,8 @@ def shelf_price_spells(sales: DataFrame) -> DataFrame:
     )
 
 
-def with_list_price(days: DataFrame, catalog: DataFrame, changes: DataFrame) -> DataFrame:
-    """Add the ``list_price`` in force as the day began to sales summed per ``brand`` and ``sales_date``.
+def with_list_price(sales: DataFrame, catalog: DataFrame, changes: DataFrame) -> DataFrame:
+    """Add the ``list_price`` in force as the day began to rows with a ``brand`` and a ``sales_date``.
 
     A change applies from the day after it was made. A deleted product has no list price.
     """
@@ -54,7 +57,7 @@ def with_list_price(days: DataFrame, catalog: DataFrame, changes: DataFrame) ->
             "brand", "IF(is_deleted, NULL, price) AS list_price", "sales_date"
         ),
     )
-    return as_of_join(days, history, ["brand"], "sales_date")
+    return as_of_join(sales, history, ["brand"], "sales_date")
 
 
 def discount_against_list(sales: DataFrame, catalog: DataFrame, changes: DataFrame) -> DataFrame:

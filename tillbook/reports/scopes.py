@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -25,10 +25,11 @@ class Scope:
     date_to: date | None = None
 
     def days(self, calendar: Calendar) -> tuple[date, date]:
-        """The first and last day selected. Days outside the calendar never are."""
+        """The first and last day selected, within the calendar. If none is, the first comes after the last."""
         if self.date_from is None or self.date_to is None:
             return calendar.first_day, calendar.last_day
-        return max(self.date_from, calendar.first_day), min(self.date_to, calendar.last_day)
+        first, last = max(self.date_from, calendar.first_day), min(self.date_to, calendar.last_day)
+        return (first, last) if first <= last else (calendar.last_day + timedelta(1), calendar.last_day)
 
     def narrow(self, lines: DataFrame, calendar: Calendar = TRADING_YEAR) -> DataFrame:
         """The selected sales lines, costed or not."""
@@ -97,6 +98,17 @@ def store_options(stores: DataFrame) -> DataFrame:
     return stores.selectExpr("store_id", "city", label).orderBy(F.asc_nulls_last("store_id"))
 
 
+def date_bounds(sales: DataFrame, calendar: Calendar = TRADING_YEAR) -> DataFrame:
+    """The first and last day that can be selected, next to those of the sales and the lines that no filter reaches."""
+    return sales.agg(
+        F.lit(calendar.first_day).alias("min_date"),
+        F.lit(calendar.last_day).alias("max_date"),
+        F.min("sales_date").alias("first_sale"),
+        F.max("sales_date").alias("last_sale"),
+        (F.count("*") - F.count_if(calendar.covers("sales_date"))).alias("n_lines_outside"),
+    )
+
+
 def filter_options(stores: DataFrame, calendar: Calendar = TRADING_YEAR) -> DataFrame:
     """The store options, each with the first and last day that can be selected."""
     bounds = {"min_date": F.lit(calendar.first_day), "max_date": F.lit(calendar.last_day)}

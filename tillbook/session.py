@@ -14,13 +14,14 @@ Result = TypeVar("Result")
 # The JVM interprets any method over 8000 bytes. With this limit Spark splits such generated code instead.
 SHORT_METHODS = {"spark.sql.codegen.hugeMethodLimit": "8000"}
 
-# No result depends on these settings; they only affect speed and memory.
+# No result depends on these settings; they only affect speed, memory and disk space.
 SETTINGS = {
     **SHORT_METHODS,
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Generated classes that drop out of this cache must be compiled and warmed up all over again.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every Column costs more than running a small report.

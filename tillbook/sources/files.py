@@ -47,6 +47,10 @@ class FileSystem:
         """Remove a folder and what it holds."""
         self._system.delete(self._path(folder), True)
 
+    def delete_on_exit(self, folder: str) -> None:
+        """Have a folder removed when the application ends."""
+        self._system.deleteOnExit(self._path(folder))
+
 
 class Manifest:
     """A small JSON record that says which Parquet folders are current, and changes in a single step.
@@ -57,7 +61,7 @@ class Manifest:
 
     def __init__(self, files: FileSystem, folder: str) -> None:
         self._files = files
-        self._folder = folder
+        self.folder = folder
         names = files.names(folder)
         self._number = int(names[-1].removesuffix(".json")) if names else 0
         self.record: dict = json.loads(files.read_text(self._path(self._number))) if names else {}
@@ -69,4 +73,4 @@ class Manifest:
         self.record = record
 
     def _path(self, number: int) -> str:
-        return f"{self._folder}/{number:012}.json"
+        return f"{self.folder}/{number:012}.json"

@@ -5,6 +5,8 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillbook.sources.files import FileSystem
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 
@@ -33,8 +35,12 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 
 
 def stage(rows: DataFrame) -> DataFrame:
-    """Like ``checkpoint`` but as Parquet, for wide rows of which later steps read only some columns."""
+    """Like ``checkpoint`` but as Parquet, so that later steps can skip columns and Spark knows the size.
+
+    The files go to a new folder, which is removed when the application ends.
+    """
     spark = rows.sparkSession
     folder = new_folder(spark)
     rows.write.parquet(folder)
+    FileSystem(spark, folder).delete_on_exit(folder)
     return spark.read.schema(rows.schema).parquet(folder)

@@ -111,6 +111,10 @@ class StoredTable:
             kept[part] = kept.get(part, []) + folders
         self._commit(rows.schema, kept, marks)
 
+    def compact(self) -> None:
+        """Rewrite the many small files that appends leave behind as few large ones. Marks are kept."""
+        self.replace(self.read().hint("rebalance") if self._split is None else self.clustered(self.read()))
+
     def unused_folders(self) -> list[str]:
         """Data folders that the table no longer reads, for a retention job to expire."""
         used = {folder.partition("/")[0] for folders in self._parts.values() for folder in folders}
