@@ -6,7 +6,7 @@ from itertools import count
 
 import pytest
 
-from tillbook.sources.files import Manifest
+from tillbook.sinks.files import Manifest
 
 
 @contextmanager

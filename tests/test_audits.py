@@ -14,17 +14,20 @@ from tillbook.audits import sampling, sources, trading, warehouse
 from tillbook.plans import refresh, star
 from tillbook.plans.costing import UnitCosts
 from tillbook.plans.silver import enrich_sales
+from tillbook.sinks.stored import MissingTableError
 from tillbook.sources.folder import DataFolder
-from tillbook.sources.stored import MissingTableError
 
 
 def sales(*rows):
     return table("retail_sales", rows)
 
 
+def costs():
+    return UnitCosts.of(table("purchases", [purchase(brand=200)]), table("price_catalog", [listing()]))
+
+
 def costed(*rows):
-    costs = UnitCosts.of(table("purchases", [purchase(brand=200)]), table("price_catalog", [listing()]))
-    return enrich_sales(sales(*rows), costs)
+    return enrich_sales(sales(*rows), costs())
 
 
 def test_acceptance_reports_an_empty_table_a_repeated_key_and_lost_lines(spark, tmp_path, output_dir):
@@ -73,8 +76,8 @@ def test_a_line_is_excluded_for_the_first_reason_that_applies():
         "no_vendor": sale(vendor=None),
         "ranked": sale(),
     }
-    lines = costed(*({**row, "store": n} for n, row in enumerate(planted.values())))
-    bridge = trading.excluded_revenue(lines, table("price_catalog", [listing(), listing()]))
+    lines = sales(*({**row, "store": n} for n, row in enumerate(planted.values())))
+    bridge = trading.excluded_revenue(lines, costs(), table("price_catalog", [listing(), listing()]))
     assert_rows(bridge.select("store", "reason", "n_lines"), [(n, reason, 1) for n, reason in enumerate(planted)])
 
 

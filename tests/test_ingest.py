@@ -121,6 +121,8 @@ def test_a_file_with_one_bad_line_is_refused_whole_and_named(spark, output_dir,
     assert_rows(verdicts, expected)
     stored = bronze.bronze_table(spark, output_dir, "retail_sales").read()
     assert_rows(stored.select("file_name", "undeclared"), [("good.csv", {"till": "4"})] * 2)
+    on_record = bronze.bronze_table(spark, output_dir, "retail_sales_files").read()
+    assert_rows(on_record.filter("status = 'failed'").select("file_name"), [("bad.csv",)])
     assert all(path.endswith(".snappy.parquet") for path in stored.inputFiles())
     assert {"refused bad.csv: 1 bad lines", "bronze retail_sales: 2 rows"} <= set(caplog.messages)
 

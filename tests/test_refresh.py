@@ -17,6 +17,7 @@ from tillbook.plans.bronze import bronze_table
 from tillbook.plans.star import FACT, STAR_TABLES
 from tillbook.reports.dashboard import Dashboard
 from tillbook.reports.scopes import Scope
+from tillbook.sinks.stored import MissingTableError
 from tillbook.sources.exports import YEAR_END_FILES
 from tillbook.sources.folder import DataFolder
 from tillbook.sources.schemas import SOURCES
@@ -48,6 +49,15 @@ def test_acceptance_finds_the_unlisted_product_and_the_refunded_tax(spark, built
     assert_rows(checks.filter("NOT passed"), expected)
 
 
+@pytest.mark.parametrize("name", ["ranking_report", "warehouse_acceptance", "audit_reconciliation"])
+def test_readers_of_a_built_warehouse_neither_change_nor_create_it(spark, built_dir, tiny_dir, output_dir, name):
+    files = sorted(Path(built_dir).rglob("*"))
+    assert registry.jobs()[name](spark, tiny_dir, built_dir).collect()
+    assert sorted(Path(built_dir).rglob("*")) == files
+    with pytest.raises(MissingTableError, match="lacks fact_sales"):
+        registry.jobs()[name](spark, tiny_dir, output_dir)
+
+
 def test_a_stopped_refresh_changes_no_report_and_a_rerun_gives_the_same_tables(spark, built_dir, tmp_path, caplog):
     broken = write_exports(tmp_path, retail_sales=[sale(sales_quantity="two")])
     with pytest.raises(Exception, match="sales_quantity: two"):

@@ -13,8 +13,8 @@ from tillbook.plans.silver import counted, enrich_sales
 from tillbook.reports import prices, profitability, rankings, scopes, takings
 from tillbook.reports.dashboard import Dashboard
 from tillbook.reports.scopes import Scope
-from tillbook.sources.stored import MissingTableError
-from tillbook.sources.warehouse import Warehouse
+from tillbook.sinks.stored import MissingTableError
+from tillbook.sinks.warehouse import Warehouse
 
 FACT_COLUMNS = """
     product_fk long, vendor_fk long, store_fk long, date_fk long, sales_quantity int, revenue_net double,

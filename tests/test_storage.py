@@ -8,9 +8,9 @@ import pytest
 from tests.compare import assert_rows
 from tests.rows import frame, on
 from tillbook.session import run_together, using
-from tillbook.sources.scratch import SHARED_FOLDER_SETTING, checkpoint, shared_folder, stage
-from tillbook.sources.stored import MissingTableError, StoredTable, by_month
-from tillbook.sources.warehouse import ParquetPath, Warehouse
+from tillbook.sinks.scratch import SHARED_FOLDER_SETTING, checkpoint, shared_folder, stage
+from tillbook.sinks.stored import MissingTableError, StoredTable, by_month
+from tillbook.sinks.warehouse import ParquetPath, Warehouse
 
 
 def numbers(*values):
@@ -115,6 +115,21 @@ def test_a_session_with_an_empty_catalog_can_reopen_the_warehouse(spark, output_
     assert_rows(Warehouse(spark.newSession(), output_dir, "reopened").table("a"), [(1,)])
 
 
+def test_a_reader_from_before_a_publication_does_not_bring_the_old_table_back(spark, output_dir):
+    Warehouse(spark, output_dir).publish({"a": numbers(1)})
+    reader = Warehouse(spark, output_dir)
+    Warehouse(spark, output_dir).publish({"a": numbers(2)})
+    assert_rows(reader.table("a"), [(2,)])
+
+
+def test_a_managed_table_of_the_same_name_keeps_its_data(spark, output_dir):
+    spark.sql("CREATE DATABASE taken")
+    numbers(1).write.saveAsTable("taken.a")
+    with pytest.raises(ValueError, match="not an external table"):
+        Warehouse(spark, output_dir, "taken").publish({"a": numbers(2)})
+    assert_rows(spark.table("taken.a"), [(1,)])
+
+
 def test_table_names_are_checked_before_they_reach_sql(spark, output_dir):
     with pytest.raises(ValueError, match="not a valid name"):
         Warehouse(spark, output_dir).publish({"a; b": numbers(1)})
@@ -135,6 +150,7 @@ def test_a_cluster_never_falls_back_to_a_local_folder():
 
 
 def test_settings_are_put_back_after_an_error(spark):
-    with pytest.raises(ZeroDivisionError), using(spark, {"spark.sql.shuffle.partitions": "3"}):
+    settings = {"spark.sql.shuffle.partitions": "3", "spark.sql.files.minPartitionNum": "3"}
+    with pytest.raises(ZeroDivisionError), using(spark, settings):
         run_together(spark, lambda n: 1 / n, [1, 0])
-    assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
+    assert [spark.conf.get(key, None) for key in settings] == ["8", None]

@@ -7,8 +7,8 @@ from tests.messy import messy_tables
 from tests.rows import add_rows, csv_text, invoice, listing, on, purchase, sale, write_csv, write_folder
 from tests.stops import stopping_at
 from tillbook import cli, registry
+from tillbook.sinks.stored import StoredTable
 from tillbook.sources.folder import DataFolder
-from tillbook.sources.stored import StoredTable
 from tillbook.streaming import jobs
 from tillbook.streaming.sales import live_bronze
 from tillbook.streaming.supply import live_purchase_cost

@@ -1,4 +1,8 @@
-"""Audit jobs over a data folder. Those that check stored tables build them first, under ``output_dir``."""
+"""Audit jobs over a data folder.
+
+Those that check stored tables read the warehouse under ``built_dir`` without changing it. Given none,
+they build one on the spot, which shows whether the data would make a sound warehouse.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -6,27 +10,25 @@ from tillbook.audits import sampling, sources, trading, warehouse
 from tillbook.functions.calendar import TRADING_YEAR, Calendar
 from tillbook.operators.joins import stack
 from tillbook.plans import star
-from tillbook.plans.jobs import fact_sales
-from tillbook.plans.refresh import dimensions_of, publish_star
-from tillbook.plans.silver import costed_sales
+from tillbook.plans.refresh import dimensions_of, warehouse_to_read
+from tillbook.plans.silver import costed_sales, costs_of
 from tillbook.sources.folder import DataFolder
 from tillbook.sources.schemas import SOURCES
-from tillbook.sources.scratch import new_folder
 
 
 def warehouse_acceptance(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, calendar: Calendar = TRADING_YEAR
+    spark: SparkSession, data_dir: str, built_dir: str | None = None, calendar: Calendar = TRADING_YEAR
 ) -> DataFrame:
-    """Publish the warehouse and run the fifteen acceptance checks on its stored tables."""
+    """The fifteen acceptance checks on the stored tables: no empty table, repeated key, orphan or lost line."""
     data = DataFolder(spark, data_dir)
-    return warehouse.acceptance(publish_star(data, output_dir or new_folder(spark), calendar), data.sales)
+    return warehouse.acceptance(warehouse_to_read(data, built_dir, calendar), data.sales)
 
 
 def audit_table_counts(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, calendar: Calendar = TRADING_YEAR
+    spark: SparkSession, data_dir: str, built_dir: str | None = None, calendar: Calendar = TRADING_YEAR
 ) -> DataFrame:
-    """Publish the warehouse and count the rows that readers find in each of its five tables."""
-    published = publish_star(DataFolder(spark, data_dir), output_dir or new_folder(spark), calendar)
+    """The rows that readers find in each of the five published tables."""
+    published = warehouse_to_read(DataFolder(spark, data_dir), built_dir, calendar)
     return warehouse.table_counts(published.open(*star.STAR_TABLES))
 
 
@@ -47,9 +49,11 @@ def audit_profit_invariant(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.profit_invariant(costed_sales(DataFolder(spark, data_dir)))
 
 
-def audit_reconciliation(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Store the fact and show, per product, that it agrees with its input on lines, revenue and anomalies."""
-    return warehouse.reconciliation(DataFolder(spark, data_dir).sales, fact_sales(spark, data_dir, output_dir))
+def audit_reconciliation(spark: SparkSession, data_dir: str, built_dir: str | None = None) -> DataFrame:
+    """Whether, per product, the stored fact agrees with its input on lines, revenue and anomalies."""
+    data = DataFolder(spark, data_dir)
+    published = warehouse_to_read(data, built_dir, tables=[star.FACT])
+    return warehouse.reconciliation(data.sales, published.table(star.FACT))
 
 
 def audit_key_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -78,7 +82,7 @@ def duplicate_product_listings(spark: SparkSession, data_dir: str) -> DataFrame:
 def excluded_revenue_bridge(spark: SparkSession, data_dir: str, calendar: Calendar = TRADING_YEAR) -> DataFrame:
     """Why raw sales, headline totals and rankings differ: lines and revenue lost to each exclusion."""
     data = DataFolder(spark, data_dir)
-    return trading.excluded_revenue(costed_sales(data), data.catalog, calendar)
+    return trading.excluded_revenue(data.sales, costs_of(data), data.catalog, calendar)
 
 
 def store_reporting_gaps(spark: SparkSession, data_dir: str) -> DataFrame:

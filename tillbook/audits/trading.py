@@ -4,10 +4,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillbook.functions.calendar import TRADING_YEAR, Calendar
-from tillbook.functions.measures import present, sums
+from tillbook.functions.measures import is_zero_price, present, sums
 from tillbook.operators.joins import as_of_join, lookup
 from tillbook.operators.ordering import with_position
-from tillbook.sources.scratch import stage
+from tillbook.plans.costing import MISSING, UnitCosts
+from tillbook.sinks.scratch import stage
 
 # A day is an outlier beyond this many median absolute deviations from the usual.
 OUTLIER_DEVIATIONS = 5
@@ -74,24 +75,31 @@ def return_matching(sales: DataFrame) -> DataFrame:
     )
 
 
-def excluded_revenue(lines: DataFrame, catalog: DataFrame, calendar: Calendar = TRADING_YEAR) -> DataFrame:
-    """Per store, the costed lines and revenue by the first rule that keeps them out of a report.
+def excluded_revenue(
+    sales: DataFrame, costs: UnitCosts, catalog: DataFrame, calendar: Calendar = TRADING_YEAR
+) -> DataFrame:
+    """Per store, the sales lines and revenue by the first rule that keeps them out of a report.
 
     The first four reasons exclude a line from all totals and rankings; ``no_product`` and ``no_vendor``
     only from one kind of ranking. Together with ``ranked`` they add up to the raw sales.
     """
-    listed = catalog.select("brand").distinct().withColumn("is_listed", F.lit(True))
-    reason = (
+    own_fault = (
         F.when(~calendar.covers("sales_date").eqNullSafe(True), "outside_calendar")
-        .when(F.col("is_anomalous_zero_price"), "zero_price")
-        .when(~present("is_anomalous_zero_price", "is_cost_missing"), "unknown_flag")
-        .when(F.col("is_cost_missing"), "cost_missing")
+        .when(is_zero_price(), "zero_price")
+        .when(is_zero_price().isNull() | ~present("inventory_id"), "unknown_flag")
+    )
+    # What a line shows by itself is settled first, so that only items have to meet costs and the catalog.
+    items = sales.groupBy(
+        "store", "inventory_id", "brand", own_fault.alias("own_fault"), present("vendor_no").alias("has_vendor")
+    ).agg(F.count("*").alias("n_lines"), F.sum("sales_dollars").alias("revenue_gross"))
+    listed = catalog.select("brand").distinct().withColumn("is_listed", F.lit(True))
+    item_fault = (
+        F.when(F.col("cost_source") == MISSING, "cost_missing")
         .when(~present("is_listed"), "no_product")
-        .when(~present("vendor_no"), "no_vendor")
-        .otherwise("ranked")
+        .when(~F.col("has_vendor"), "no_vendor")
     )
     return (
-        lookup(lines, listed, "brand")
-        .groupBy("store", reason.alias("reason"))
-        .agg(F.count("*").alias("n_lines"), *sums("revenue_gross"))
+        lookup(costs.resolve(items, keys_from=sales), listed, "brand", keys_from=sales)
+        .groupBy("store", F.coalesce("own_fault", item_fault, F.lit("ranked")).alias("reason"))
+        .agg(*sums("n_lines", "revenue_gross"))
     )

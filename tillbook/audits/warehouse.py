@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tillbook.functions.measures import HALF_CENT, is_unflagged, is_zero_price, sums, total
 from tillbook.operators.joins import stack
 from tillbook.plans.star import DIMENSIONS, FACT, STAR_TABLES
-from tillbook.sources.warehouse import Warehouse
+from tillbook.sinks.warehouse import Warehouse
 
 Tables = Mapping[str, DataFrame]
 

@@ -20,9 +20,9 @@ from tillbook.reports.dashboard import Dashboard
 from tillbook.reports.rankings import MEASURES, SUBJECTS, TOP_N
 from tillbook.reports.scopes import Scope
 from tillbook.session import build_session
+from tillbook.sinks.stored import MissingTableError
 from tillbook.sources.exports import Dialect
 from tillbook.sources.schemas import SOURCES
-from tillbook.sources.stored import MissingTableError
 from tillbook.streaming.sales import live_bronze
 
 CHECK_FAILED = 1
@@ -56,7 +56,7 @@ def _refresh(options: argparse.Namespace) -> None:
 
 def _report(options: argparse.Namespace) -> None:
     """Print the headline figures and the four rankings of a built warehouse."""
-    dashboard = Dashboard(open_warehouse(_session(options), options.output_dir, options.database))
+    dashboard = Dashboard(open_warehouse(_session(options), options.built_dir, options.database))
     scope = Scope(options.stores, *options.dates)
     _show(dashboard.summary(scope), 1)
     _show(dashboard.rankings(scope, options.top), len(SUBJECTS) * len(MEASURES) * options.top)
@@ -65,8 +65,8 @@ def _report(options: argparse.Namespace) -> None:
 def _check(options: argparse.Namespace) -> int:
     """Run the acceptance checks on a built warehouse; the exit status is 1 if any fails."""
     spark = _session(options)
-    sales = bronze_table(spark, options.output_dir, "retail_sales").read()
-    checks = sorted(acceptance(open_warehouse(spark, options.output_dir, options.database), sales).collect())
+    sales = bronze_table(spark, options.built_dir, "retail_sales").read()
+    checks = sorted(acceptance(open_warehouse(spark, options.built_dir, options.database), sales).collect())
     for check in checks:
         outcome = "ok" if check.passed else f"FAILED ({check.n_failed:,})"
         print(f"{check.check_name:18}{check.table_name:13}{outcome}")
@@ -85,7 +85,8 @@ def _land(options: argparse.Namespace) -> None:
 def _run(options: argparse.Namespace) -> None:
     """Run one job over a folder of Parquet tables."""
     job = registry.jobs()[options.job]
-    offered = {"output_dir": options.output_dir, "calendar": options.calendar and Calendar(*options.calendar)}
+    calendar = options.calendar and Calendar(*options.calendar)
+    offered = {"output_dir": options.output_dir, "built_dir": options.built_dir, "calendar": calendar}
     given = {name: value for name, value in offered.items() if value}
     if unused := given.keys() - inspect.signature(job).parameters.keys():
         raise ValueError(f"{options.job} takes no {' and no '.join(sorted(unused))}")
@@ -141,12 +142,12 @@ def _parser() -> argparse.ArgumentParser:
     refresh.add_argument("--multiline", action="store_true", help="allow line breaks inside quoted fields")
     refresh.add_argument("--date-format", metavar="PATTERN", help="how dates are written (yyyy-MM-dd)")
 
-    report = add(_report, "output_dir", parents=[database])
+    report = add(_report, "built_dir", parents=[database])
     report.add_argument("--stores", nargs="+", type=int, default=(), help="store numbers (all)")
     report.add_argument("--dates", default=(), help="an inclusive range (the whole calendar)", **day_range)
     report.add_argument("--top", type=int, default=TOP_N, help="rows per ranking (%(default)s)")
 
-    add(_check, "output_dir", parents=[database])
+    add(_check, "built_dir", parents=[database])
 
     land = add(_land, "landing_dir", "output_dir")
     land.add_argument("--source", choices=SOURCES, default="retail_sales")
@@ -156,6 +157,7 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("job", choices=registry.jobs(), metavar="job")
     run.add_argument("data_dir")
     run.add_argument("--output-dir", help="where a job that stores tables keeps them and resumes from")
+    run.add_argument("--built-dir", help="the output of a refresh, for a job that reads or audits a warehouse")
     run.add_argument("--save", metavar="NEW_DIR", help="write the whole result as Parquet instead of showing it")
 
     add(_jobs)

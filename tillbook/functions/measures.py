@@ -54,6 +54,11 @@ def total(value: Column | str) -> Column:
     return F.coalesce(F.sum(value), F.lit(0))
 
 
+def clamp(value: Column, lowest: Column | float, highest: Column | float) -> Column:
+    """``value`` brought within the bounds; ``lowest`` if it is null."""
+    return F.least(F.greatest(value, F.lit(lowest)), F.lit(highest))
+
+
 def present(*names: str) -> Column:
     """Whether none of the columns is null. Unlike ``dropna``, this reaches the Parquet scan."""
     return F.expr(" AND ".join(f"{name} IS NOT NULL" for name in names))

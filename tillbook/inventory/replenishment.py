@@ -8,16 +8,16 @@ weighs the margin lost in a stockout against holding one more unit (the newsvend
 from dataclasses import dataclass
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.functions.calendar import Calendar
-from tillbook.functions.measures import lead_days, present
+from tillbook.functions.measures import clamp, lead_days, present
 from tillbook.inventory.balancing import daily_demand, sold_during
 from tillbook.inventory.movements import ITEM, counted_units
 from tillbook.operators.joins import lookup, stack
 from tillbook.operators.ordering import first_per_key
-from tillbook.sources.scratch import stage
+from tillbook.sinks.scratch import stage
 
 _ROUTE = ["vendor_number", "store"]
 
@@ -40,13 +40,20 @@ def freight_tariffs(invoices: DataFrame) -> DataFrame:
 
     The line is fitted to past invoices by least squares, with neither part allowed below zero.
     """
-    fits = (
+    fixed = F.least(F.greatest(F.regr_intercept("freight", "dollars"), F.lit(0)), F.avg("freight"))
+    return (
         invoices.filter("dollars > 0 AND freight >= 0")
         .groupBy("vendor_number")
-        .agg(*map(F.expr, ("avg(freight) freight", "avg(dollars) dollars", "regr_intercept(freight, dollars) base")))
-        .selectExpr("*", "least(greatest(base, 0), freight) AS fixed_freight")
+        .agg(fixed.alias("fixed_freight"), ((F.avg("freight") - fixed) / F.avg("dollars")).alias("freight_rate"))
+    )
+
+
+def vendor_terms(delivered: DataFrame, invoices: DataFrame) -> DataFrame:
+    """Each vendor's ``freight_tariffs`` with the mean ``lead_days`` and ``lead_variance`` of its deliveries."""
+    lead_times = delivered.groupBy("vendor_number").agg(
+        F.avg(lead_days()).alias("lead_days"), F.var_pop(lead_days()).alias("lead_variance")
     )
-    return fits.selectExpr("vendor_number", "fixed_freight", "(freight - fixed_freight) / dollars AS freight_rate")
+    return lead_times.join(freight_tariffs(invoices), "vendor_number", "full")
 
 
 def item_outlook(
@@ -103,14 +110,11 @@ def replenishment_plan(
     a supplier, or that sell for no more than they cost delivered, are not ordered.
     """
     recent = Calendar(counted_on - timedelta(policy.demand_days - 1), counted_on)
-    delivered = purchases.filter(F.col("receiving_date") <= counted_on)
-    lead_times = delivered.groupBy("vendor_number").agg(
-        F.avg(lead_days()).alias("lead_days"), F.var_pop(lead_days()).alias("lead_variance")
-    )
-    vendors = lead_times.join(freight_tariffs(invoices), "vendor_number", "full")
+    outlook = item_outlook(sales, purchases, catalog, closing, recent)
+    terms = vendor_terms(purchases.filter(F.col("receiving_date") <= counted_on), invoices)
     unknown = {"lead_days": policy.default_lead_days, "lead_variance": 0, "fixed_freight": 0, "freight_rate": 0}
     items = stage(
-        lookup(item_outlook(sales, purchases, catalog, closing, recent), vendors, "vendor_number", keys_from=purchases)
+        lookup(outlook, terms, "vendor_number", keys_from=purchases)
         .fillna(unknown)
         .selectExpr(
             "*",
@@ -140,33 +144,40 @@ def replenishment_plan(
 
 def _with_targets(items: DataFrame, policy: Policy) -> DataFrame:
     """Add each route's ``review_days`` and each item's ``service_level`` and ``order_up_to``."""
-    best_days = "sqrt(2 * max(fixed_freight) / sum(daily_holding * mean_daily))"
-    weeks = f"least(greatest(round({best_days} / 7), 1), {policy.horizon_weeks})"
-    routes = items.groupBy(*_ROUTE).agg(F.expr(f"7 * int({weeks}) AS review_days"))
-    ratio = "unit_margin / (unit_margin + daily_holding * review_days)"
-    # Tukey's lambda approximation of the normal quantile.
-    deviations = "4.91 * (pow(service_level, 0.14) - pow(1 - service_level, 0.14))"
-    cover = "(review_days + lead_days)"
-    spread = f"sqrt({cover} * pow(sd_daily, 2) + lead_variance * pow(mean_daily, 2))"
+    best_days = F.expr("sqrt(try_divide(2 * max(fixed_freight), sum(daily_holding * mean_daily)))")
+    weeks = clamp(F.round(best_days / 7), 1, policy.horizon_weeks).cast("int")
+    routes = items.groupBy(*_ROUTE).agg((7 * weeks).alias("review_days"))
+
+    best_level = F.expr("unit_margin / (unit_margin + daily_holding * review_days)")
+    days_covered = F.col("review_days") + F.col("lead_days")
+    demand = F.col("mean_daily") * days_covered
+    demand_spread = F.sqrt(days_covered * F.col("sd_daily") ** 2 + F.col("lead_variance") * F.col("mean_daily") ** 2)
     return (
         lookup(items, routes, _ROUTE)
-        .selectExpr("*", f"least(greatest({ratio}, 0.5), {policy.max_service_level}) AS service_level")
-        .selectExpr("*", f"mean_daily * {cover} + {deviations} * {spread} AS order_up_to")
+        .withColumn("service_level", clamp(best_level, 0.5, policy.max_service_level))
+        .withColumn("order_up_to", demand + _normal_quantile(F.col("service_level")) * demand_spread)
     )
 
 
+def _normal_quantile(probability: Column) -> Column:
+    """Tukey's lambda approximation, within 0.01 up to a probability of 0.99."""
+    return 4.91 * (probability**0.14 - (1 - probability) ** 0.14)
+
+
 def _orders(items: DataFrame, first_day: date, policy: Policy) -> DataFrame:
     """One row per review that calls for at least one unit."""
     # Demand that cannot be met before the first delivery is lost, so it is not ordered for.
-    start = "greatest(stock_position, mean_daily * lead_days)"
-    needed_by = f"greatest(ceil(order_up_to + mean_daily * ({{}}) - {start}), 0)".format
+    covered = F.expr("greatest(stock_position, mean_daily * lead_days)")
+
+    def ordered_by(day: Column) -> Column:
+        needed = F.ceil(F.col("order_up_to") + F.col("mean_daily") * day - covered)
+        return F.when((day >= 0) & (needed > 0), needed).otherwise(0)
+
+    review = F.col("day")
     return stage(
         items.selectExpr("*", f"explode(sequence(0, {7 * policy.horizon_weeks - 1}, review_days)) AS day")
-        .selectExpr(
-            "*",
-            f"date_add(DATE '{first_day}', day) AS order_date",
-            f"{needed_by('day')} - IF(day = 0, 0, {needed_by('day - review_days')}) AS order_units",
-        )
+        .withColumn("order_date", F.date_add(F.lit(first_day), review))
+        .withColumn("order_units", ordered_by(review) - ordered_by(review - F.col("review_days")))
         .filter("order_units > 0")
         .selectExpr("*", "order_units * unit_cost AS goods_cost")
     )

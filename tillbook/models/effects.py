@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.operators.joins import lookup
-from tillbook.sources.scratch import stage
+from tillbook.sinks.scratch import stage
 
 
 @dataclass(frozen=True)
@@ -19,14 +19,15 @@ class Factor:
 
 
 class AdditiveModel:
-    """Predicts a sum of one effect per factor, each fitted to what the factors before it left unexplained.
+    """Predicts a ``base`` plus one effect per factor, each fitted to what is left unexplained before it.
 
     An effect is a grouped mean and the model stays a set of tables, so neither the number of levels
     nor one dominant level limits it. A level that training never saw, or a null one, has no effect.
     """
 
-    def __init__(self, training: DataFrame, factors: Sequence[Factor]) -> None:
+    def __init__(self, training: DataFrame, factors: Sequence[Factor], base: float = 0.0) -> None:
         """Fit to rows with a ``target`` and a ``weight``; rows alike in all factors may be averaged first."""
+        self._base = base
         self._effects: list[tuple[Factor, DataFrame]] = []
         for factor in factors:
             effect = F.expr(f"sum(weight * (target - prediction)) / (sum(weight) + {factor.shrinkage}) AS effect")
@@ -34,7 +35,7 @@ class AdditiveModel:
 
     def predict(self, rows: DataFrame) -> DataFrame:
         """Add the column ``prediction``."""
-        scored = rows.withColumn("prediction", F.lit(0.0))
+        scored = rows.withColumn("prediction", F.lit(self._base))
         for factor, effects in self._effects:
             scored = lookup(scored, effects, factor.keys, keys_from=rows)
             scored = scored.selectExpr(*rows.columns, "prediction + coalesce(effect, 0) AS prediction")

@@ -1,15 +1,16 @@
 """Looking ahead: weekly demand and delivery times. Both learn only from what was known on a given day."""
 
+import math
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.functions.measures import lead_days, present
 from tillbook.models.effects import AdditiveModel, Factor
 from tillbook.operators.joins import lookup
 from tillbook.operators.ordering import first_per_key
-from tillbook.sources.scratch import stage
+from tillbook.sinks.scratch import stage
 
 FORECAST_FROM = date(2016, 10, 31)
 FORECAST_WEEKS = 4
@@ -22,26 +23,29 @@ _DECAYS = (0.3, 0.5, 0.7, 0.85, 0.95, 1.0)
 def demand_forecast(sales: DataFrame, first_week: date = FORECAST_FROM, n_weeks: int = FORECAST_WEEKS) -> DataFrame:
     """Each product's forecast units for ``n_weeks`` weeks from ``first_week``, next to what it then sold.
 
-    The forecast is an exponentially weighted mean of the earlier weeks, idle ones as 0. Fast sellers
-    show their trend in a few weeks while slow ones need a long memory, so the decay is chosen per
-    band of volume, by its absolute error on the last ``n_weeks`` weeks before ``first_week``.
+    How often a product sells is an exponentially weighted mean of its earlier weeks' lines, idle weeks
+    as 0, and how much it sells at a time is its plain mean, so one bulk sale does not pass for a trend.
+    Fast sellers show their trend in a few weeks while slow ones need a long memory, so the decay is
+    chosen per band of volume, by its absolute error on the last ``n_weeks`` weeks before ``first_week``.
+
+    The forecast is the median week, not the mean one: it is 0 for a product that is idle most weeks.
     """
     weeks = stage(
         sales.filter(present("brand", "sales_date", "sales_quantity"))
         .filter(F.col("sales_date") < first_week + timedelta(weeks=n_weeks))
         .groupBy("brand", F.floor(F.datediff("sales_date", F.lit(first_week)) / 7).cast("int").alias("week"))
-        .agg(F.sum("sales_quantity").alias("units"))
+        .agg(F.count("*").alias("lines"), F.sum("sales_quantity").alias("units"))
     )
-    trial_weeks = range(-n_weeks, 0)
-    error = " + ".join(f"abs({_level(-n_weeks)} - sum(IF(week = {week}, units, 0)))" for week in trial_weeks)
+    trial = _median_units(-n_weeks)
+    error = sum(F.abs(trial - F.expr(f"sum(IF(week = {week}, units, 0))")) for week in range(-n_weeks, 0))
     fits = stage(
         weeks.filter("week < 0")
         .withColumn("decay", F.explode(F.lit(list(_DECAYS))))
         .groupBy("brand", "decay")
         .agg(
-            F.expr(f"{_level(0)} AS forecast_units"),
-            F.expr(f"{error} AS error"),
-            F.expr("floor(log(3, 1 + greatest(sum(units), 0) / -min(week))) AS band"),
+            _median_units(0).alias("forecast_units"),
+            error.alias("error"),
+            F.expr("floor(log(3, 1 + sum(lines) / -min(week))) AS band"),
         )
     )
     trials = fits.groupBy("band", "decay").agg(F.round(F.sum("error"), 3).alias("error"))
@@ -59,12 +63,16 @@ def demand_forecast(sales: DataFrame, first_week: date = FORECAST_FROM, n_weeks:
     )
 
 
-def _level(origin: int) -> str:
-    """The aggregate for the weighted mean of the weeks from a product's first sale until before ``origin``."""
-    weighted = f"sum(units * pow(decay, {origin - 1} - week)) FILTER (WHERE week < {origin})"
-    n_weeks = f"({origin} - min(week))"
-    weights = f"IF(decay = 1, {n_weeks}, (1 - pow(decay, {n_weeks})) / (1 - decay))"
-    return f"greatest(try_divide({weighted}, {weights}), 0)"
+def _median_units(origin: int) -> Column:
+    """The aggregate that forecasts a week from those between a product's first sale and week ``origin``."""
+    known = f"FILTER (WHERE week < {origin})"
+    weighted_lines = F.expr(f"sum(lines * pow(decay, {origin - 1} - week)) {known}")
+    units_per_line = F.expr(f"sum(units) {known} / sum(lines) {known}")
+    decay, n_weeks = F.col("decay"), origin - F.min("week")
+    weights = F.when(decay == 1, n_weeks).otherwise((1 - decay**n_weeks) / (1 - decay))
+    rate = F.try_divide(weighted_lines, weights)
+    # The median of a Poisson count is 0 up to a rate of ln 2, and from there about a third below the rate.
+    return F.when(rate > math.log(2), (rate - 1 / 3) * F.greatest(units_per_line, F.lit(0))).otherwise(0.0)
 
 
 def predict_lead_times(purchases: DataFrame, orders_from: date = ORDERS_FROM) -> DataFrame:
@@ -73,16 +81,14 @@ def predict_lead_times(purchases: DataFrame, orders_from: date = ORDERS_FROM) ->
     A vendor effect and a store effect are learned from deliveries received before that day. They are
     fitted to the square root of the days, so that the odd very late delivery weighs little.
     """
-    lines = (
-        purchases.withColumns({"actual_days": lead_days(), "chain": F.lit(0)})
-        .filter(present("vendor_number", "store", "actual_days"))
-    )
+    lines = purchases.withColumn("actual_days", lead_days()).filter(present("vendor_number", "store", "actual_days"))
     routes = stage(
         lines.filter(F.col("receiving_date") < orders_from)
-        .groupBy("chain", "vendor_number", "store")
+        .groupBy("vendor_number", "store")
         .agg(F.avg(F.sqrt("actual_days")).alias("target"), F.count("*").alias("weight"))
     )
-    model = AdditiveModel(routes, [Factor(("chain",)), Factor(("vendor_number",), 1), Factor(("store",), 5)])
+    (overall,) = routes.selectExpr("coalesce(sum(weight * target) / sum(weight), 0)").first()
+    model = AdditiveModel(routes, [Factor(("vendor_number",), 1), Factor(("store",), 5)], base=overall)
     return model.predict(lines.filter(F.col("po_date") >= orders_from)).selectExpr(
         "po_number",
         "vendor_number",

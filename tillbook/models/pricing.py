@@ -4,13 +4,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillbook.functions.calendar import TRADING_YEAR, Calendar, week_start
-from tillbook.functions.measures import HALF_CENT, sums, total
+from tillbook.functions.measures import HALF_CENT, clamp, sums, total
 from tillbook.models.weekly import product_days, with_discount, with_families, with_season
 from tillbook.operators.joins import lookup
 from tillbook.plans.costing import UnitCosts
 from tillbook.plans.silver import counted, enrich_sales
 from tillbook.reports.prices import paid_sales
-from tillbook.sources.scratch import stage
+from tillbook.sinks.scratch import stage
 
 # A product's own elasticity is reported only with this many weeks and this much spread in log price.
 MIN_WEEKS = 8
@@ -166,5 +166,5 @@ def _best_price(max_change: float) -> Column:
     lowest = F.ceil(dimes(F.col("current_price") * (1 - max_change)))
     highest = F.floor(dimes(F.col("current_price") * (1 + max_change)))
     peak = F.expr("IF(elasticity < -1, unit_outlay * elasticity / (1 + elasticity), double('Infinity'))")
-    chosen = F.least(F.greatest(F.rint(dimes(peak)), lowest), highest)
+    chosen = clamp(F.rint(dimes(peak)), lowest, highest)
     return F.when(lowest <= highest, (10 * chosen - 1) / 100)

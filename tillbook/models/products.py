@@ -12,7 +12,7 @@ from tillbook.functions.measures import present, sums
 from tillbook.functions.text import meaningful
 from tillbook.models.effects import AdditiveModel, Factor
 from tillbook.operators.joins import lookup
-from tillbook.sources.scratch import stage
+from tillbook.sinks.scratch import stage
 
 SPIRITS, WINE = 1, 2
 

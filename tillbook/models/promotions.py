@@ -14,7 +14,7 @@ from tillbook.operators.joins import lookup
 from tillbook.plans.costing import UnitCosts
 from tillbook.plans.silver import counted, enrich_sales
 from tillbook.reports.prices import paid_sales, with_list_price
-from tillbook.sources.scratch import stage
+from tillbook.sinks.scratch import stage
 
 # A week is compared with the regular weeks within this range of days around it, if there are any.
 _NEARBY = (-56, 56)

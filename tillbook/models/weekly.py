@@ -8,7 +8,7 @@ from tillbook.functions.text import comparable
 from tillbook.models.stores import price_index
 from tillbook.operators.joins import lookup
 from tillbook.plans.star import dim_product
-from tillbook.sources.scratch import stage
+from tillbook.sinks.scratch import stage
 
 # A week is regular unless its price is at least this far below the product's usual one.
 MIN_DISCOUNT = 0.06

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.operators.joins import lookup
-from tillbook.sources.scratch import stage
+from tillbook.sinks.scratch import stage
 
 
 def connected_components(links: DataFrame) -> DataFrame:

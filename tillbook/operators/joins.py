@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillbook.operators.sizes import broadcast_threshold, estimated_bytes, fits_broadcast
-from tillbook.sources.scratch import checkpoint
+from tillbook.sinks.scratch import checkpoint
 
 # Any key beyond the most frequent 200 holds under 0.5% of the rows; adaptive execution splits those.
 _HOT_KEYS = 200

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.operators.joins import lookup
-from tillbook.sources.scratch import stage
+from tillbook.sinks.scratch import stage
 
 
 def one_edit_matches(rows: DataFrame) -> DataFrame:
@@ -15,16 +15,14 @@ def one_edit_matches(rows: DataFrame) -> DataFrame:
     when one insertion, deletion or replacement separates them, so no match is missed and nothing but
     matches is paired. Only hashes are shuffled; the texts are compared once at the end.
     """
-    owners = stage(rows.select("id", "block", "text").distinct().withColumn("own", F.xxhash64("block", "text")))
+    distinct = rows.select("id", "block", "text").distinct()
+    owners = stage(distinct.withColumn("own", F.xxhash64("block", "text")))
     texts = owners.groupBy("own", "block", "text").count()
-    keys = (
-        texts.selectExpr("*", "explode(sequence(0, 2 * length(text))) AS slot")
-        .selectExpr("own", "xxhash64(block, left(text, slot DIV 2), substring(text, (slot + 3) DIV 2)) AS key")
-        .hint("merge")
-    )
+    # Spark sizes the keys like the texts they come from, and would broadcast far more than it expects.
+    keys = _wildcard_keys(texts).hint("merge")
     near = keys.join(keys.withColumnRenamed("own", "other"), "key").filter("own < other").drop("key")
-    shared = texts.filter("count > 1").selectExpr("own", "own AS other")
-    links = stage(near.union(shared).distinct())
+    equal = texts.filter("count > 1").selectExpr("own", "own AS other")
+    links = stage(near.union(equal).distinct())
 
     others = owners.selectExpr("own AS other", "id AS other_id", "block AS other_block", "text AS other_text")
     return (
@@ -34,3 +32,10 @@ def one_edit_matches(rows: DataFrame) -> DataFrame:
         .agg(F.expr("min(nullif(levenshtein(text, other_text, 1), -1)) AS distance"))
         .filter("distance IS NOT NULL")
     )
+
+
+def _wildcard_keys(texts: DataFrame) -> DataFrame:
+    """A ``key`` for each place of a wildcard: an even slot lies between characters, an odd one on a character."""
+    before, after = "left(text, slot DIV 2)", "substring(text, (slot + 3) DIV 2)"
+    slots = texts.selectExpr("*", "explode(sequence(0, 2 * length(text))) AS slot")
+    return slots.selectExpr("own", f"xxhash64(block, {before}, {after}) AS key")

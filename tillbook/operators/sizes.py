@@ -38,11 +38,12 @@ def fits_broadcast(table: DataFrame) -> bool:
     return broadcast_threshold(table.sparkSession) > 0 and measured_bytes(table) <= BROADCAST_LIMIT
 
 
-def spread(scan: DataFrame, key: Column | str) -> DataFrame:
-    """Share a scan out by ``key`` if its files are too small to keep the cores busy.
+def spread(scan: DataFrame, number: Column) -> DataFrame:
+    """Deal a scan's rows out to the cores by a running ``number`` if its files are too small to keep them busy.
 
     This pays before costly work on every row. A larger scan is returned as it is, without a shuffle.
     """
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    is_narrow = _ONE_TASK_BYTES < estimated_bytes(scan) < cores * _BUSY_CORE_BYTES
-    return scan.repartition(cores, key) if is_narrow else scan
+    if _ONE_TASK_BYTES < estimated_bytes(scan) < cores * _BUSY_CORE_BYTES:
+        return scan.repartitionById(cores, (number % cores).cast("int"))
+    return scan

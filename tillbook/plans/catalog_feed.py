@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tillbook.operators.joins import stack
 from tillbook.operators.ordering import first_per_key, ordered_scan
 from tillbook.plans.star import PRODUCT_ATTRIBUTES, dim_product
-from tillbook.sources.stored import StoredTable
+from tillbook.sinks.stored import StoredTable
 
 
 def newest_first() -> list[Column]:

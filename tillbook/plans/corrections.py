@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from tillbook.functions.measures import present
 from tillbook.operators.joins import lookup, stack
 from tillbook.operators.ordering import first_per_key
-from tillbook.sources.scratch import stage
-from tillbook.sources.stored import StoredTable, by_month
+from tillbook.sinks.scratch import stage
+from tillbook.sinks.stored import StoredTable, by_month
 
 _DAY = ["store", "sales_date"]
 _STAMP = ["delivered_at", "delivery_id"]

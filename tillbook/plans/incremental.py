@@ -19,9 +19,9 @@ from tillbook.operators.joins import LookupTable, lookup, stack
 from tillbook.plans.costing import FROM_PURCHASES, UnitCosts, product_costs, receipt_values
 from tillbook.plans.silver import COSTING_COLUMNS, enrich_sales, with_profit
 from tillbook.plans.star import fact_sales
-from tillbook.session import run_together
-from tillbook.sources.scratch import stage
-from tillbook.sources.stored import UNDATED, StoredTable, by_month
+from tillbook.session import run_together, using
+from tillbook.sinks.scratch import stage
+from tillbook.sinks.stored import UNDATED, StoredTable, by_month
 
 # What a fact row holds once its item has a purchase cost.
 _AT_PURCHASE_COST = {
@@ -77,13 +77,21 @@ class IncrementalFact:
         A batch's purchases move the costs before its sales are added. When several are waiting, earlier
         lines are restated once, with the last of them, rather than rewritten again after each.
         """
+        spark = self.fact.spark
         waiting = [batch for batch in batches if batch.name not in self.fact.marks]
-        for batch, following in zip_longest(waiting, waiting[1:]):
-            self._merge_purchases(batch)
-            steps = [partial(self._add_sales, batch, self._current_costs(), restate=following is None)]
-            if following:
-                steps.append(partial(self._merge_purchases, following))
-            run_together(self.fact.spark, lambda step: step(), steps)
+        # Rows lie in order of arrival, so a batch is a short stretch of its table and needs finer splits.
+        n_splits = spark.sparkContext.defaultParallelism * max(len(batches), 1)
+        with using(spark, {"spark.sql.files.minPartitionNum": str(n_splits)}):
+            for batch, following in zip_longest(waiting, waiting[1:]):
+                self._apply(batch, following)
+
+    def _apply(self, batch: Batch, following: Batch | None) -> None:
+        """Apply a batch. While its sales are written, the purchases of the following one are already merged."""
+        self._merge_purchases(batch)
+        steps = [partial(self._add_sales, batch, self._current_costs(), restate=following is None)]
+        if following:
+            steps.append(partial(self._merge_purchases, following))
+        run_together(self.fact.spark, lambda step: step(), steps)
 
     def _merge_purchases(self, batch: Batch) -> None:
         if batch.name not in self.item_costs.marks:

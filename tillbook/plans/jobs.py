@@ -10,10 +10,10 @@ from tillbook.functions.calendar import TRADING_YEAR, Calendar
 from tillbook.plans import bronze, catalog_feed, costing, refresh, silver, star
 from tillbook.plans.corrections import CorrectedSales
 from tillbook.plans.incremental import IncrementalFact, monthly_batches
+from tillbook.sinks.scratch import new_folder
+from tillbook.sinks.stored import StoredTable
 from tillbook.sources.folder import DataFolder
 from tillbook.sources.schemas import SOURCES
-from tillbook.sources.scratch import new_folder
-from tillbook.sources.stored import StoredTable
 
 
 def ingest_csv(

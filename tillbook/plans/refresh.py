@@ -12,10 +12,11 @@ from tillbook.plans import star
 from tillbook.plans.bronze import load_exports
 from tillbook.plans.costing import UnitCosts, cost_basis, cost_source_counts
 from tillbook.plans.silver import costs_of, enrich_sales
+from tillbook.sinks.scratch import new_folder
+from tillbook.sinks.stored import StoredTable
+from tillbook.sinks.warehouse import ParquetPath, Warehouse
 from tillbook.sources.exports import PLAIN_CSV, Dialect
 from tillbook.sources.folder import DataFolder
-from tillbook.sources.stored import StoredTable
-from tillbook.sources.warehouse import ParquetPath, Warehouse
 
 log = logging.getLogger(__name__)
 
@@ -100,6 +101,18 @@ def publish_star(
     return warehouse
 
 
+def warehouse_to_read(
+    data: DataFolder,
+    built_dir: str | None,
+    calendar: Calendar = TRADING_YEAR,
+    tables: Collection[str] = star.STAR_TABLES,
+) -> Warehouse:
+    """The warehouse already built under ``built_dir``, untouched; without one, a new one in the shared folder."""
+    if built_dir:
+        return open_warehouse(data.spark, built_dir)
+    return publish_star(data, new_folder(data.spark), calendar, tables)
+
+
 def dimensions_of(data: DataFolder, calendar: Calendar = TRADING_YEAR) -> dict[str, DataFrame]:
     """The four dimensions of a data folder, by table name."""
     return star.dimensions(data.sales, data.catalog, data.opening_stock, data.closing_stock, calendar)

@@ -1,6 +1,6 @@
 """Vendor invoices: whether they match the goods received, and what is owed on them."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.functions.calendar import TRADING_YEAR, Calendar
@@ -51,15 +51,19 @@ def invoice_pairs(purchases: DataFrame, invoices: DataFrame) -> DataFrame:
     The join key includes the period of delivery, so the lines of a standing order that is billed all
     year meet only the invoices near their own date.
     """
-    period = f"floor(unix_date({{}}) / {BILLING_DAYS + 1})".format
-    lines = purchases.filter(present("po_number", "receiving_date")).selectExpr(
-        "po_number", "store", "brand", "receiving_date", "quantity", f"{period('receiving_date')} AS period"
+
+    def period(day: Column) -> Column:
+        return F.floor(F.unix_date(day) / (BILLING_DAYS + 1))
+
+    received, billed = F.col("receiving_date"), F.col("invoice_date")
+    lines = purchases.filter(present("po_number", "receiving_date")).select(
+        "po_number", "store", "brand", received, "quantity", period(received).alias("period")
     )
-    bills = invoices.filter(present("po_number", "invoice_date")).selectExpr(
+    bills = invoices.filter(present("po_number", "invoice_date")).select(
         "po_number",
-        "invoice_date",
-        "dollars AS invoice_dollars",
-        f"explode(sequence({period(f'invoice_date - {BILLING_DAYS}')}, {period('invoice_date')})) AS period",
+        billed,
+        F.col("dollars").alias("invoice_dollars"),
+        F.explode(F.sequence(period(billed - BILLING_DAYS), period(billed))).alias("period"),
     )
     pairs = lookup(lines, bills, ["po_number", "period"], "inner").drop("period")
     return pairs.filter(f"datediff(invoice_date, receiving_date) BETWEEN 0 AND {BILLING_DAYS}")

@@ -8,7 +8,7 @@ from tillbook.functions.measures import lead_days, present, total
 from tillbook.functions.text import meaningful
 from tillbook.operators.components import connected_components
 from tillbook.operators.joins import lookup, stack
-from tillbook.sources.scratch import stage
+from tillbook.sinks.scratch import stage
 
 
 def scorecard(

@@ -9,7 +9,7 @@ from tillbook.reports import rankings, scopes
 from tillbook.reports.headline import headline_figures
 from tillbook.reports.rankings import SUBJECTS, TOP_N
 from tillbook.reports.scopes import EVERYTHING, Scope
-from tillbook.sources.warehouse import Warehouse
+from tillbook.sinks.warehouse import Warehouse
 
 REPORT_TABLES = (FACT, "dim_product", "dim_vendor", "dim_date")
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tillbook.functions.calendar import month_start
 from tillbook.functions.measures import margin_pct, present, sums
 from tillbook.operators.joins import lookup
-from tillbook.sources.scratch import checkpoint
+from tillbook.sinks.scratch import checkpoint
 
 # 2**13 HyperLogLog registers: a standard error of about 1.2% in at most 8 KB per group.
 _SKETCH_BITS = 13

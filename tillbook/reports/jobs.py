@@ -7,12 +7,12 @@ from pyspark.sql import DataFrame, SparkSession
 from tillbook.functions.calendar import TRADING_YEAR, Calendar
 from tillbook.plans import silver, star
 from tillbook.plans.corrections import before_and_after
-from tillbook.plans.refresh import publish_star
+from tillbook.plans.refresh import warehouse_to_read
 from tillbook.reports import estimates, headline, prices, profitability, rankings, scopes, takings
 from tillbook.reports.dashboard import REPORT_TABLES, Dashboard
+from tillbook.sinks.scratch import new_folder
+from tillbook.sinks.stored import StoredTable
 from tillbook.sources.folder import DataFolder
-from tillbook.sources.scratch import new_folder
-from tillbook.sources.stored import StoredTable
 
 
 def _totals(data: DataFolder, calendar: Calendar, by: Sequence[str] = (), period: str | None = None) -> DataFrame:
@@ -58,11 +58,14 @@ def top_products_per_store(spark: SparkSession, data_dir: str, calendar: Calenda
 
 
 def ranking_report(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, calendar: Calendar = TRADING_YEAR
+    spark: SparkSession, data_dir: str, built_dir: str | None = None, calendar: Calendar = TRADING_YEAR
 ) -> DataFrame:
-    """Publish the warehouse, then read all four top-ten rankings of every saved selection from it."""
+    """All four top-ten rankings of every saved selection, read from the published warehouse.
+
+    That is the one under ``built_dir``, which must exist, or else one built on the spot for ``calendar``.
+    """
     data = DataFolder(spark, data_dir)
-    warehouse = publish_star(data, output_dir or new_folder(spark), calendar, REPORT_TABLES)
+    warehouse = warehouse_to_read(data, built_dir, calendar, REPORT_TABLES)
     return Dashboard(warehouse).saved_rankings(*_saved_scopes(data))
 
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tillbook.functions.measures import RANK_DECIMALS, best_first, margin_pct, present, profit_totals, sums
 from tillbook.operators.ordering import ordered_scan, with_position
-from tillbook.sources.scratch import checkpoint
+from tillbook.sinks.scratch import checkpoint
 
 # The cumulative shares of profit at which classes A and B end.
 CLASS_A_SHARE = 0.8

@@ -5,7 +5,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillbook.sources.files import FileSystem
+from tillbook.sinks.files import FileSystem
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 

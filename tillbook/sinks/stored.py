@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tillbook.sources.files import FileSystem, Manifest
+from tillbook.sinks.files import FileSystem, Manifest
 
 Marks = Mapping[str, int]
 

@@ -3,7 +3,7 @@
 import re
 import uuid
 import zlib
-from collections.abc import Callable, Collection, Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,8 +11,8 @@ from pyspark.sql.types import StructType
 
 from tillbook.functions.text import literal, quoted
 from tillbook.session import run_together
-from tillbook.sources.files import FileSystem, Manifest
-from tillbook.sources.stored import MissingTableError
+from tillbook.sinks.files import FileSystem, Manifest
+from tillbook.sinks.stored import MissingTableError
 
 
 @dataclass(frozen=True)
@@ -43,12 +43,11 @@ class Warehouse:
     """
 
     def __init__(self, spark: SparkSession, folder: str, database: str | None = None) -> None:
-        files = FileSystem(spark, folder)
         self.spark = spark
-        self.folder = files.qualified(folder)
+        self._files = FileSystem(spark, folder)
+        self.folder = self._files.qualified(folder)
         self.database = _checked(database or f"tillbook_{zlib.crc32(self.folder.encode()):08x}")
-        self._manifest = Manifest(files, f"{self.folder}/versions")
-        self._registered: set[str] = set()
+        self._registered: dict[str, dict] = {}
 
     def publish(self, tables: Mapping[str, Source]) -> None:
         """Create or replace tables, each from rows, a Parquet path, or a function that writes to one.
@@ -57,32 +56,36 @@ class Warehouse:
         leaves all of them as they were. Tables that are not named stay.
         """
         names = [_checked(name) for name in tables]
-        written = run_together(self.spark, lambda name: self._write(name, tables[name]), names)
-        self._manifest.save({**self._manifest.record, **dict(zip(names, written))})
-        self._register(names)
+        entries = dict(zip(names, run_together(self.spark, lambda name: self._write(name, tables[name]), names)))
+        manifest = self._manifest()
+        manifest.save({**manifest.record, **entries})
+        self._register(entries)
 
     def open(self, *names: str) -> dict[str, DataFrame]:
-        """The named tables, read through the catalog. Fails, naming them, if any was never published."""
-        if missing := [name for name in names if name not in self._manifest.record]:
+        """The latest version of the named tables, read through the catalog. Fails if any was never published."""
+        published = self._manifest().record
+        if missing := [name for name in names if name not in published]:
             raise MissingTableError(
                 f"The warehouse at {self.folder} lacks {', '.join(missing)}. Build it with 'tillbook refresh'."
             )
-        if unregistered := set(names) - self._registered:
-            self._register(unregistered)
-        # The catalog lists a partition column last, so the published order is restored.
-        return {
-            name: self.spark.table(f"{self.database}.{name}").selectExpr(*map(quoted, self._schema(name).names))
-            for name in names
-        }
+        self._register({name: published[name] for name in names})
+
+        def read(name: str) -> DataFrame:
+            # The catalog lists a partition column last, so the published order is restored.
+            columns = StructType.fromJson(published[name]["schema"]).names
+            return self.spark.table(f"{self.database}.{name}").selectExpr(*map(quoted, columns))
+
+        return {name: read(name) for name in names}
 
     def table(self, name: str) -> DataFrame:
         """One table, as ``open`` gives it."""
         return self.open(name)[name]
 
-    def _schema(self, name: str) -> StructType:
-        return StructType.fromJson(self._manifest.record[name]["schema"])
+    def _manifest(self) -> Manifest:
+        return Manifest(self._files, f"{self.folder}/versions")
 
     def _write(self, name: str, source: Source) -> dict:
+        """Store a table if it is not stored yet, and return its entry for the manifest."""
         if isinstance(source, DataFrame):
             files = ParquetPath(f"{self.folder}/data/{name}/{uuid.uuid4().hex}", source.schema)
             source.write.parquet(files.path)
@@ -91,21 +94,27 @@ class Warehouse:
         path = FileSystem(self.spark, files.path).qualified(files.path)
         return {"path": path, "schema": (files.schema or files.read(self.spark).schema).jsonValue()}
 
-    def _register(self, names: Collection[str]) -> None:
-        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.database} LOCATION {literal(f'{self.folder}/catalog')}")
-        run_together(self.spark, self._point_catalog_at, names)
-        self._registered.update(names)
-
-    def _point_catalog_at(self, name: str) -> None:
-        """Bring a table's catalog entry up to date. One that already is stays untouched, as others may be using it."""
-        table, entry = f"{self.database}.{name}", self._manifest.record[name]
-        stamp = f"Published from {entry['path']} ({zlib.crc32(self._schema(name).json().encode()):08x})"
-        if self.spark.catalog.tableExists(table):
-            if self.spark.catalog.getTable(table).description == stamp:
-                self.spark.catalog.refreshTable(table)
+    def _register(self, entries: Mapping[str, dict]) -> None:
+        if changed := [name for name, entry in entries.items() if self._registered.get(name) != entry]:
+            location = literal(f"{self.folder}/catalog")
+            self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.database} LOCATION {location}")
+            run_together(self.spark, lambda name: self._point_catalog_at(name, entries[name]), changed)
+            self._registered.update(entries)
+
+    def _point_catalog_at(self, name: str, entry: dict) -> None:
+        """Bring a table's catalog entry up to date. One that already is stays in place, as others may be using it."""
+        catalog, table = self.spark.catalog, f"{self.database}.{name}"
+        schema = StructType.fromJson(entry["schema"])
+        stamp = f"Published from {entry['path']} ({zlib.crc32(schema.json().encode()):08x})"
+        if catalog.tableExists(table):
+            existing = catalog.getTable(table)
+            if existing.description == stamp:
+                catalog.refreshTable(table)
                 return
+            if existing.tableType != "EXTERNAL":
+                raise ValueError(f"{table} is not an external table, so dropping it could lose data. Drop it yourself.")
             self.spark.sql(f"DROP TABLE {table}")
-        self.spark.catalog.createTable(table, entry["path"], "parquet", self._schema(name), stamp)
+        catalog.createTable(table, entry["path"], "parquet", schema, stamp)
 
 
 def _checked(name: str) -> str:

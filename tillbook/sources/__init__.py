@@ -1 +1 @@
-"""Reading source tables and CSV files, and storing and publishing result tables."""
+"""Reading input: declared schemas, data folders, CSV exports and delivered files."""

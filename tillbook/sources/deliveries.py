@@ -14,7 +14,7 @@ from tillbook.functions.csv import split_record_sql, typed_sql
 from tillbook.functions.text import clean_sql, has_value_sql, literal, quoted, trim_sql
 from tillbook.operators.joins import lookup
 from tillbook.operators.sizes import spread
-from tillbook.sources.scratch import stage
+from tillbook.sinks.scratch import stage
 
 
 @dataclass(frozen=True)
@@ -27,7 +27,7 @@ class Deliveries:
     @classmethod
     def of(cls, lines: DataFrame) -> "Deliveries":
         """Set line 1 of every file aside in one pass, so that only parsing reads all the lines again."""
-        return cls(stage(lines.filter("line_no = 1")), spread(lines, "line_no").filter("line_no > 1"))
+        return cls(stage(lines.filter("line_no = 1")), spread(lines, F.col("line_no")).filter("line_no > 1"))
 
     def from_source(self, source: str) -> "Deliveries":
         """The files whose ``source_name`` is ``source``."""

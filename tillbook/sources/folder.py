@@ -45,7 +45,7 @@ class DataFolder:
 
     def spread_sales(self) -> DataFrame:
         """``sales`` for a job that writes every line: a small table is first shared out among the cores by month."""
-        return clean_text(spread(self.raw("retail_sales"), F.trunc("sales_date", "month")))
+        return clean_text(spread(self.raw("retail_sales"), F.month("sales_date")))
 
     @property
     def sales(self) -> DataFrame:

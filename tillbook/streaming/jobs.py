@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillbook.functions.calendar import TRADING_YEAR, Calendar
 from tillbook.plans.silver import costs_of
+from tillbook.sinks.scratch import new_folder
 from tillbook.sources.folder import DataFolder
-from tillbook.sources.scratch import new_folder
 from tillbook.streaming import sales, supply
 
 

@@ -14,8 +14,8 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tillbook.functions.measures import sums
 from tillbook.operators.joins import stack
-from tillbook.sources.scratch import checkpoint
-from tillbook.sources.stored import StoredTable, no_rows
+from tillbook.sinks.scratch import checkpoint
+from tillbook.sinks.stored import StoredTable, no_rows
 
 _BATCH = "batch"
 

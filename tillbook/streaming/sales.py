@@ -15,10 +15,10 @@ from tillbook.plans.silver import COSTING_COLUMNS, counted_totals, enrich_sales
 from tillbook.plans.star import fact_sales
 from tillbook.reports.headline import headline_figures
 from tillbook.reports.rankings import top_products_within
+from tillbook.sinks.stored import StoredTable, by_month
 from tillbook.sources.deliveries import Deliveries, number_lines, with_origin
 from tillbook.sources.folder import BYTES_PER_BATCH
 from tillbook.sources.schemas import SOURCES
-from tillbook.sources.stored import StoredTable, by_month
 from tillbook.streaming.live import LiveTable, add_once, append_once, upsert
 
 # A store is alerted on when, within this many days, zero-price sales reach both a count and a share.

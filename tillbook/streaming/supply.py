@@ -9,8 +9,8 @@ from tillbook.inventory.movements import ITEM, counted_units, movements
 from tillbook.operators.joins import stack
 from tillbook.plans.costing import receipt_totals, receipts
 from tillbook.purchasing.invoices import BILLING_DAYS, invoice_pairs
-from tillbook.sources.scratch import stage
-from tillbook.sources.stored import StoredTable, by_month
+from tillbook.sinks.scratch import stage
+from tillbook.sinks.stored import StoredTable, by_month
 from tillbook.streaming.live import LiveTable, append_once, upsert
 
 
