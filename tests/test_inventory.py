@@ -42,7 +42,8 @@ def test_lost_profit_counts_only_days_on_which_nothing_could_be_sold():
     moved = moves([purchase(quantity=9, day=on(1, 9))], [sale(quantity=5, day=on(1, 3)), sale(day=on(1, 6))])
     levels = movements.stock_levels(count(stock(), stock(2)), moved, Calendar(on(1, 1), on(1, 10)))
     profits = frame("store long, brand long, profit_net double", [(1, 100, 18.0), (2, 100, 50.0)])
-    assert_rows(movements.lost_profit(levels, profits), [(1, 100, 4, 6, 18.0, 12.0)])
+    assert_rows(movements.lost_profit(levels, profits, min_rate_days=1), [(1, 100, 4, 6, 18.0, 4 * 18 / 6)])
+    assert_rows(movements.lost_profit(levels, profits), [(1, 100, 4, 6, 18.0, 4 * 18 / 28)])
 
 
 def test_stock_is_dead_from_the_ninetieth_idle_day():
@@ -80,7 +81,9 @@ def test_reorder_points_count_idle_days_and_borrow_the_lead_time_of_other_stores
     assert_rows(points, [(1, 100, 2.0, spread, 4.0, 8 + 1.65 * spread * 2)])
 
 
-def test_the_largest_surplus_fills_the_largest_shortage_first():
+@pytest.mark.parametrize("stretch_units", [1, 3, 4, 1000])
+def test_the_largest_surplus_fills_the_largest_shortage_first(monkeypatch, stretch_units):
+    monkeypatch.setattr(balancing, "_STRETCH_UNITS", stretch_units)
     closing = count(*(stock(store, on_hand=n) for store, n in {1: 3, 2: 6, 3: -4, 4: 0}.items()))
     sales = table("retail_sales", [sale(store, quantity=n, day=on(12, 5)) for store, n in {3: 4, 4: 4, 5: 9}.items()])
     assert_rows(balancing.stock_transfers(closing, sales), [(100, 2, 3, 4), (100, 2, 4, 2), (100, 1, 4, 2)])

@@ -59,12 +59,12 @@ def test_proposals_stay_near_the_current_price_and_raise_profit(spark, small_dir
         assert row.expected_profit > row.current_profit
 
 
-def effects(promoted_units, shelf_mate_units=100, season=1, changes=()):
+def effects(promoted_units, shelf_mate_units=100, season=1, changes=(), noise=0):
     """Product 1 is cut from 10 to 8 for two weeks. Product 2 stands beside it; both usually sell 100 a week."""
     sales = []
     for week in WEEKS:
         on_offer = week in PROMOTED
-        sales += sold(1, week, promoted_units, 8.0) if on_offer else sold(1, week, 100)
+        sales += sold(1, week, promoted_units, 8.0) if on_offer else sold(1, week, 100 + noise * (-1) ** week)
         sales += sold(2, week, shelf_mate_units if on_offer else 100)
         sales += [sale(1, 3, 20_000 * (season if on_offer else 1), day=monday(week))]
     lines, costs, catalog = inputs(sales, {1: "Dry Gin", 2: "Old Gin", 3: "Big Gin"})
@@ -78,6 +78,11 @@ def test_a_promotion_earns_its_profit_less_the_usual_profit():
     assert promotion.extra_profit == pytest.approx(600 * 2 - 200 * 4, abs=5)
 
 
+def test_the_standard_error_follows_how_much_regular_weeks_vary():
+    (promotion,) = effects(promoted_units=300, noise=10)
+    assert promotion.standard_error == pytest.approx(10 * 4 * len(PROMOTED) ** 0.5, rel=0.1)
+
+
 def test_a_good_season_is_not_credited_to_the_promotion():
     (promotion,) = effects(promoted_units=300, shelf_mate_units=300, season=3)
     assert promotion.baseline_units == pytest.approx(600, rel=0.02)

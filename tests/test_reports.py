@@ -11,7 +11,7 @@ from tillbook.plans import star
 from tillbook.plans.costing import UnitCosts
 from tillbook.plans.silver import counted, enrich_sales
 from tillbook.reports import prices, profitability, rankings, scopes, takings
-from tillbook.reports.dashboard import Dashboard
+from tillbook.reports.dashboard import Dashboard, InteractiveDashboard
 from tillbook.reports.scopes import Scope
 from tillbook.sinks.stored import MissingTableError
 from tillbook.sinks.warehouse import Warehouse
@@ -32,8 +32,8 @@ FACT_ROWS = [
 ]
 
 
-@pytest.fixture(scope="module")
-def dashboard(spark, tmp_path_factory):
+@pytest.fixture(scope="module", params=[Dashboard, InteractiveDashboard])
+def dashboard(request, spark, tmp_path_factory):
     warehouse = Warehouse(spark, str(tmp_path_factory.mktemp("warehouse")))
     warehouse.publish(
         {
@@ -44,7 +44,7 @@ def dashboard(spark, tmp_path_factory):
             "dim_date": star.dim_date(spark, Calendar(on(1, 1), on(1, 3))),
         }
     )
-    return Dashboard(warehouse)
+    return request.param(warehouse)
 
 
 @pytest.mark.parametrize(

@@ -4,13 +4,17 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillbook.functions.calendar import TRADING_YEAR, Calendar
-from tillbook.functions.measures import lead_days, present
+from tillbook.functions.measures import lead_days, present, sums
 from tillbook.inventory.movements import ITEM, counted_units
 from tillbook.operators.joins import lookup, stack
+from tillbook.operators.ordering import ordered_scan
 
 # Safety stock in standard deviations of demand: enough for about 95% of delivery waits.
 SAFETY_FACTOR = 1.65
 
+# Transfers are matched in stretches of this many units, which also bounds the stores that one task sorts.
+_STRETCH_UNITS = 2**16
+
 
 def sold_during(sales: DataFrame, period: Calendar) -> DataFrame:
     """The lines on which units of a known item were sold in the period; returns are not demand."""
@@ -64,19 +68,22 @@ def stock_transfers(closing: DataFrame, sales: DataFrame, calendar: Calendar = T
         .selectExpr(*ITEM, "greatest(stock, 0) - coalesce(target, 0) AS balance")
         .filter("balance != 0")
     )
-    # One sort per product serves both lines, each summing only its own stores.
-    largest_first = Window.partitionBy("brand").orderBy(F.abs("balance").desc(), "store")
-    is_spare = F.col("balance") > 0
-    spare, missing = (F.sum(F.when(side, F.abs("balance"))).over(largest_first) for side in (is_spare, ~is_spare))
+    queues = balances.select(*ITEM, (F.col("balance") > 0).alias("is_spare"), F.abs("balance").alias("units"))
+    lined_up = ordered_scan(queues, ["brand", "is_spare"], [F.desc("units"), "store"], running={"end": F.col("units")})
+    return _matched_units(lined_up).groupBy("brand", "from_store", "to_store").agg(*sums("units"))
+
+
+def _matched_units(lined_up: DataFrame) -> DataFrame:
+    """Merge a product's two lines, in which a store's ``units`` reach up to ``end``, stretch by stretch."""
+    stretches = f"explode(sequence((end - units) DIV {_STRETCH_UNITS}, (end - 1) DIV {_STRETCH_UNITS})) AS stretch"
     ends = (
-        balances.withColumn("end", F.when(is_spare, spare).otherwise(missing))
-        .groupBy("brand", "end")
-        .agg(
-            F.max(F.when(is_spare, F.col("store"))).alias("giver"),
-            F.max(F.when(~is_spare, F.col("store"))).alias("taker"),
-        )
+        lined_up.selectExpr("*", stretches)
+        .withColumn("end", F.expr(f"least(end - stretch * {_STRETCH_UNITS}, {_STRETCH_UNITS})"))
+        .groupBy("brand", "stretch", "end")
+        .agg(F.expr("max(IF(is_spare, store, NULL)) AS giver"), F.expr("max(IF(is_spare, NULL, store)) AS taker"))
     )
-    backwards = Window.partitionBy("brand").orderBy(F.desc("end"))
+    # The units before an end belong, on each line, to the store whose units end next.
+    backwards = Window.partitionBy("brand", "stretch").orderBy(F.desc("end"))
     moves = ends.select(
         "brand",
         F.last("giver", ignorenulls=True).over(backwards).alias("from_store"),

@@ -16,6 +16,9 @@ ITEM = ["store", "brand"]
 # Stock is dead once it has not sold for this many days.
 IDLE_DAYS = 90
 
+# An item's profit is spread over at least this many days, so that one lucky day does not set its rate.
+MIN_RATE_DAYS = 28
+
 
 def counted_units(stock_count: DataFrame, name: str) -> DataFrame:
     """The rows of a stock count as units under ``name``. Recounts add up, and a missing count is 0."""
@@ -88,7 +91,7 @@ def stockout_spells(opening: DataFrame, moves: DataFrame, calendar: Calendar = T
     )
 
 
-def lost_profit(levels: DataFrame, counted: DataFrame) -> DataFrame:
+def lost_profit(levels: DataFrame, counted: DataFrame, min_rate_days: int = MIN_RATE_DAYS) -> DataFrame:
     """What each item would have earned on its empty days at the rate of its other days.
 
     A day is empty if it began with no book stock and nothing moved on it. A day with a sale never is,
@@ -101,7 +104,7 @@ def lost_profit(levels: DataFrame, counted: DataFrame) -> DataFrame:
     return (
         days.join(counted.groupBy(*ITEM).agg(*sums("profit_net")), ITEM)
         .filter(f"empty_days > 0 AND profit_net >= {HALF_CENT}")
-        .selectExpr("*", "profit_net * empty_days / stocked_days AS lost_profit")
+        .selectExpr("*", f"profit_net * empty_days / greatest(stocked_days, {min_rate_days}) AS lost_profit")
     )
 
 

@@ -16,7 +16,7 @@ days AS (
     LEFT JOIN changes c ON c.store = i.store AND c.brand = i.brand AND c.day = date
 )
 SELECT store, brand, count(*) FILTER (is_empty) AS empty_days, count(*) FILTER (NOT is_empty) AS stocked_days,
-       profit_net, profit_net * empty_days / stocked_days AS lost_profit
+       profit_net, profit_net * empty_days / greatest(stocked_days, 28) AS lost_profit
 FROM days JOIN (SELECT store, brand, sum(profit_net) AS profit_net FROM counted GROUP BY ALL) USING (store, brand)
 GROUP BY store, brand, profit_net
 HAVING empty_days > 0 AND profit_net >= 0.005

@@ -38,7 +38,10 @@ def promotion_effects(
 
     That is the profit made, less ``baseline_profit``, what the product would have made at its regular
     price in that season, less ``diverted_profit``, what its extra units took from others on its shelf.
-    Weeks without sales show no price, so they count neither for a promotion nor for its baseline.
+    ``standard_error`` is how far as many regular weeks miss their baseline by chance.
+
+    Weeks without sales show no price, so they count neither for a promotion nor for its baseline. That
+    understates the effect on a product that is idle most weeks.
     """
     lines = paid_sales(counted(enrich_sales(sales, costs), calendar), "brand", "profit_net")
     weeks = (
@@ -63,6 +66,7 @@ def promotion_effects(
             F.max("week_start").alias("last_week"),
             F.expr("100 * sum(discount * units) / sum(units) AS discount_pct"),
             *sums("units", "baseline_units", "profit_net", "baseline_profit", "diverted_profit"),
+            F.sqrt(F.sum("weekly_variance")).alias("standard_error"),
         )
         .withColumn("diverted_profit", F.greatest("diverted_profit", F.lit(0.0)))
         .selectExpr("* EXCEPT (promotion)", "profit_net - baseline_profit - diverted_profit AS extra_profit")
@@ -70,7 +74,7 @@ def promotion_effects(
 
 
 def _with_baseline(weeks: DataFrame) -> DataFrame:
-    """Add the units and profit to expect of each product week at the regular price."""
+    """Add the units and profit to expect of each product week at the regular price, and that profit's variance."""
     product = Window.partitionBy("brand")
     timeline = product.orderBy(F.unix_date("week_start"))
     nearby = timeline.rangeBetween(*_NEARBY)
@@ -80,7 +84,9 @@ def _with_baseline(weeks: DataFrame) -> DataFrame:
         return F.col("season") * F.coalesce(*(made.over(span) / seasons.over(span) for span in (nearby, product)))
 
     baselines = {"baseline_units": expected("units"), "baseline_profit": expected("profit_net")}
-    return stage(weeks.withColumns({**baselines, "week_no": F.row_number().over(timeline)}))
+    variance = F.expr("var_samp(IF(is_regular, profit_net - baseline_profit, NULL))").over(product)
+    numbered = weeks.withColumns({**baselines, "week_no": F.row_number().over(timeline)})
+    return stage(numbered.withColumn("weekly_variance", variance))
 
 
 def _with_diversion(weeks: DataFrame) -> DataFrame:

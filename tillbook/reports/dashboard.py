@@ -4,11 +4,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.functions.calendar import Calendar
+from tillbook.functions.measures import sums
 from tillbook.plans.star import FACT, fact_lines
 from tillbook.reports import rankings, scopes
-from tillbook.reports.headline import headline_figures
+from tillbook.reports.headline import FIGURES, headline_figures
 from tillbook.reports.rankings import SUBJECTS, TOP_N
 from tillbook.reports.scopes import EVERYTHING, Scope
+from tillbook.sinks.scratch import stage
 from tillbook.sinks.warehouse import Warehouse
 
 REPORT_TABLES = (FACT, "dim_product", "dim_vendor", "dim_date")
@@ -42,14 +44,39 @@ class Dashboard:
     def top(self, group_by: str, rank_by: str, scope: Scope = EVERYTHING, n: int = TOP_N) -> DataFrame:
         """One ranking: ``"product"`` or ``"vendor"``, by ``"profit"`` or ``"margin"``."""
         dimension = self._tables[SUBJECTS[group_by].dimension]
-        return rankings.top_n(self.lines(scope), dimension, group_by, rank_by, n)
+        return rankings.top_n(self._counted(scope), dimension, group_by, rank_by, n)
 
     def rankings(self, scope: Scope = EVERYTHING, n: int = TOP_N) -> DataFrame:
         """All four rankings of a selection from one scan of the fact."""
-        report = rankings.all_rankings(self.lines(scope).withColumn("scope_id", F.lit(0)), self._tables, n)
+        report = rankings.all_rankings(self._counted(scope).withColumn("scope_id", F.lit(0)), self._tables, n)
         return report.drop("scope_id").orderBy("group_by", F.desc("rank_by"), "position")
 
     def saved_rankings(self, saved: DataFrame, scope_stores: DataFrame, n: int = TOP_N) -> DataFrame:
         """All four rankings of every saved selection from one scan of the fact."""
         scoped = scopes.in_saved_scopes(self.lines(), saved, scope_stores, self.calendar)
         return rankings.all_rankings(scoped, self._tables, n)
+
+    def _counted(self, scope: Scope) -> DataFrame:
+        """What the rankings of a selection add up."""
+        return self.lines(scope)
+
+
+class InteractiveDashboard(Dashboard):
+    """A dashboard for a long session, in which people try one selection after another.
+
+    Opening it sums the fact per store and day, and per product, vendor and day. Headline figures and
+    rankings over all stores then come from those sums; only a ranking for chosen stores reads the fact.
+    """
+
+    def __init__(self, warehouse: Warehouse) -> None:
+        super().__init__(warehouse)
+        measures = sums("profit_net", "revenue_net", "sales_quantity")
+        self._store_days = stage(headline_figures(self.lines(keep_flagged=True), "store", "sales_date"))
+        self._product_days = stage(self.lines().groupBy("brand", "vendor_no", "sales_date").agg(*measures))
+
+    def summary(self, scope: Scope = EVERYTHING) -> DataFrame:
+        """The five headline figures as one row."""
+        return scope.narrow(self._store_days, self.calendar).agg(*sums(*FIGURES))
+
+    def _counted(self, scope: Scope) -> DataFrame:
+        return scope.narrow(self._product_days, self.calendar) if scope.has_all_stores else self.lines(scope)

@@ -13,6 +13,7 @@ _FLAGS = {
     "n_anomalies": "is_anomalous_zero_price",
     "n_cost_missing": "is_cost_missing",
 }
+FIGURES = (*_AMOUNTS, *_FLAGS)
 
 
 def headline_figures(lines: DataFrame, *keys: str) -> DataFrame:
@@ -34,5 +35,5 @@ def headline_per_scope(
     """The figures of every saved selection. Lines are summed per store day before they meet a selection."""
     days = headline_figures(lines, "store", "sales_date")
     scoped = in_saved_scopes(days, scopes, scope_stores, calendar)
-    figures = scoped.groupBy("scope_id").agg(*sums(*_AMOUNTS, *_FLAGS))
+    figures = scoped.groupBy("scope_id").agg(*sums(*FIGURES))
     return scopes.select("scope_id").join(figures, "scope_id", "left")

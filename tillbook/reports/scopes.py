@@ -3,6 +3,7 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date, timedelta
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -24,6 +25,11 @@ class Scope:
     date_from: date | None = None
     date_to: date | None = None
 
+    @cached_property
+    def has_all_stores(self) -> bool:
+        """Whether no store is singled out."""
+        return self.stores.isEmpty() if isinstance(self.stores, DataFrame) else not self.stores
+
     def days(self, calendar: Calendar) -> tuple[date, date]:
         """The first and last day selected, within the calendar. If none is, the first comes after the last."""
         if self.date_from is None or self.date_to is None:
@@ -34,9 +40,11 @@ class Scope:
     def narrow(self, lines: DataFrame, calendar: Calendar = TRADING_YEAR) -> DataFrame:
         """The selected sales lines, costed or not."""
         lines = lines.filter(F.col("sales_date").between(*self.days(calendar)))
+        if self.has_all_stores:
+            return lines
         if isinstance(self.stores, DataFrame):
-            return lines if self.stores.isEmpty() else lookup(lines, self.stores, "store", "left_semi")
-        return lines.filter(F.col("store").isin(*self.stores)) if self.stores else lines
+            return lookup(lines, self.stores, "store", "left_semi")
+        return lines.filter(F.col("store").isin(*self.stores))
 
 
 EVERYTHING = Scope()
