@@ -7,7 +7,7 @@ import pytest
 
 from tests.compare import assert_rows
 from tests.messy import messy_tables
-from tests.rows import csv_text, on, sale, table, write_csv, write_exports, write_folder
+from tests.rows import csv_text, listing, on, purchase, sale, table, write_csv, write_exports, write_folder
 from tests.shop import SHOP
 from tillbook import cli, registry
 from tillbook.audits.warehouse import acceptance, table_counts
@@ -43,6 +43,28 @@ def test_a_refresh_publishes_a_warehouse_that_reports_can_read(spark, built_dir)
     assert [row.group_key for row in dashboard.top("product", "margin").collect()] == [300, 100, 200, 400]
 
 
+def test_sound_exports_pass_every_check(spark, tmp_path, output_dir):
+    exports = write_exports(
+        tmp_path,
+        retail_sales=[
+            sale(1, 100, 2, 15.0, on(1, 15), tax=1.5),
+            sale(1, 100, 1, 15.0, on(2, 10), tax=0.75),
+            sale(2, 200, 3, 30.0, on(3, 20), tax=4.5),
+            sale(3, 300, 1, 5.0, on(5, 1), tax=0.25, vendor=20),
+            sale(1, 400, 2, 0.0, on(6, 15), vendor=30),
+        ],
+        purchases=[purchase(1, 100, 10, 9.0), purchase(2, 200, 5, 20.0), purchase(1, 400, 5, 4.0)],
+        price_catalog=[listing(100, 9.0), listing(200, 20.0), listing(300, 3.0), listing(400, 4.0)],
+        beg_inv=SHOP["beg_inv"],
+    )
+    dashboard = Dashboard(refresh.full_refresh(spark, exports, output_dir))
+    assert cli.main(["check", output_dir]) == 0
+    assert_rows(dashboard.summary(), [(133.0, 43.0, 0, 1, 0)])
+    products = dashboard.top("product", "profit").select("group_key", "profit_net")
+    assert_rows(products, [(200, 25.5), (100, 15.75), (300, 1.75)], ordered=True)
+    assert_rows(dashboard.top("product", "profit", Scope([1])).select("group_key"), [(100,)])
+
+
 def test_acceptance_finds_the_unlisted_product_and_the_refunded_tax(spark, built_dir):
     checks = acceptance(refresh.open_warehouse(spark, built_dir), table("retail_sales", SHOP["retail_sales"]))
     expected = [("no_orphans", "dim_product", 4, 1, False), ("gross_covers_net", "fact_sales", 7, 1, False)]

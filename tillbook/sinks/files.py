@@ -55,7 +55,7 @@ class FileSystem:
 class Manifest:
     """A small JSON record that says which Parquet folders are current, and changes in a single step.
 
-    Each version is a new numbered file, so of two writers that start from the same one, the later fails.
+    Each version is a new numbered file, so a writer that finds its number already taken fails.
     ``record`` is the latest version as of opening or saving, and empty before the first.
     """
 

@@ -50,6 +50,8 @@ class Deliveries:
         placed = lookup(self.body, self._layouts(schema), "file_name")
         fields = placed.selectExpr("*", f"{split_record_sql('line_text')} AS fields")
         cells = fields.selectExpr("*", *(f"get(fields, places[{i}]) AS cell_{i}" for i in range(len(names))))
+        # The lambda also keeps this wide step out of whole-stage code generation, where it would become
+        # one method too long for the JVM to compile.
         values = cells.selectExpr(
             "file_name",
             "line_no",
