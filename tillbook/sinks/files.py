@@ -46,6 +46,7 @@ class FileSystem:
     def delete(self, folder: str) -> None:
         """Remove a folder and what it holds."""
         self._system.delete(self._path(folder), True)
+        self._system.cancelDeleteOnExit(self._path(folder))
 
     def delete_on_exit(self, folder: str) -> None:
         """Have a folder removed when the application ends."""
@@ -64,7 +65,11 @@ class Manifest:
         self.folder = folder
         names = files.names(folder)
         self._number = int(names[-1].removesuffix(".json")) if names else 0
-        self.record: dict = json.loads(files.read_text(self._path(self._number))) if names else {}
+        self.record: dict = self.read(self._number) if names else {}
+
+    def read(self, number: int) -> dict:
+        """One version, counted from 1."""
+        return json.loads(self._files.read_text(self._path(number)))
 
     def save(self, record: dict) -> None:
         """Make ``record`` the latest version."""

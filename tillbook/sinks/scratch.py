@@ -2,6 +2,9 @@
 
 import tempfile
 import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -9,6 +12,9 @@ from tillbook.sinks.files import FileSystem
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+# The folders staged within the innermost ``short_lived`` block, if one is open.
+_short_lived: ContextVar[list[str]] = ContextVar("short_lived")
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a local session may fall back to a temporary one."""
@@ -18,6 +24,7 @@ def shared_folder(spark: SparkSession) -> str:
         if not context.master.startswith("local"):
             raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that every executor can reach")
         folder = tempfile.mkdtemp(prefix="tillbook-")
+        FileSystem(spark, folder).delete_on_exit(folder)
     if not context.getCheckpointDir():
         context.setCheckpointDir(folder)
     return folder
@@ -37,10 +44,39 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 def stage(rows: DataFrame) -> DataFrame:
     """Like ``checkpoint`` but as Parquet, so that later steps can skip columns and Spark knows the size.
 
-    The files go to a new folder, which is removed when the application ends.
+    The files go to a new folder, which is removed when the application or the open ``short_lived`` block ends.
     """
-    spark = rows.sparkSession
+    return _write(rows, _stage_folder(rows.sparkSession))
+
+
+def settle(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataFrame:
+    """``stage`` the result of ``compute``, and remove at once what it staged on the way there."""
+    folder = _stage_folder(spark)
+    with short_lived(spark):
+        return _write(compute(), folder)
+
+
+@contextmanager
+def short_lived(spark: SparkSession) -> Iterator[None]:
+    """Remove at the end of the block whatever was staged within it, as a long-running job must."""
+    folders: list[str] = []
+    token = _short_lived.set(folders)
+    try:
+        yield
+    finally:
+        _short_lived.reset(token)
+        for folder in folders:
+            FileSystem(spark, folder).delete(folder)
+
+
+def _stage_folder(spark: SparkSession) -> str:
     folder = new_folder(spark)
+    _short_lived.get([]).append(folder)
+    return folder
+
+
+def _write(rows: DataFrame, folder: str) -> DataFrame:
+    spark = rows.sparkSession
     rows.write.parquet(folder)
     FileSystem(spark, folder).delete_on_exit(folder)
     return spark.read.schema(rows.schema).parquet(folder)
