@@ -19,6 +19,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
         "spark.driver.memory": "4g",
         "spark.sql.ui.retainedExecutions": "100000",
         "spark.sql.ui.explainMode": "simple",
+        "spark.sql.maxMetadataStringLength": "1000",
         "spark.log.level": "OFF",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),

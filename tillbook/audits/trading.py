@@ -99,7 +99,7 @@ def excluded_revenue(
         .when(~F.col("has_vendor"), "no_vendor")
     )
     return (
-        lookup(costs.resolve(items, keys_from=sales), listed, "brand", keys_from=sales)
+        lookup(costs.resolve(items, summed=True), listed, "brand")
         .groupBy("store", F.coalesce("own_fault", item_fault, F.lit("ranked")).alias("reason"))
         .agg(*sums("n_lines", "revenue_gross"))
     )

@@ -25,7 +25,7 @@ def turnover(
     ).filter(present("store"))
     mean_value = (F.col("opening_value") + F.col("closing_value")) / 2
     return (
-        costs.attach(rows.groupBy(*ids).agg(*sums(*values)), keys_from=rows)
+        costs.attach(rows.groupBy(*ids).agg(*sums(*values)), summed=True)
         .groupBy("store")
         .agg(*(total(F.col(units) * F.col("cost_unit")).alias(value) for units, value in values.items()))
         .withColumn("turns", F.when(mean_value >= HALF_CENT, F.col("cost_of_sales") / mean_value))
@@ -38,19 +38,24 @@ def cost_as_of_sale(sales: DataFrame, purchases: DataFrame, catalog: DataFrame)
     Later buying therefore never shifts a closed month. Until an item's first delivery the catalog
     cost applies. Sales and deliveries are merged into one row per item and day, never paired.
     """
-    sold = with_catalog_cost(sales.filter(present("inventory_id", "sales_date", "sales_quantity")), catalog)
+    item_days = (
+        sales.filter(present("inventory_id", "sales_date", "sales_quantity"))
+        .groupBy("inventory_id", "brand", "sales_date")
+        .agg(F.count("*").alias("n_lines"), *sums("sales_quantity"))
+    )
+    sold = with_catalog_cost(item_days, catalog, keys_from=sales)
     bought = receipts(purchases).filter(present("receiving_date"))
     days = (
         stack(
-            sold.selectExpr("inventory_id", "sales_date AS day", "sales_quantity", "cost_catalog"),
+            sold.selectExpr("inventory_id", "sales_date AS day", "n_lines", "sales_quantity", "cost_catalog"),
             bought.selectExpr("inventory_id", "receiving_date AS day", "quantity", "purchase_price"),
         )
         .groupBy("inventory_id", "day")
         .agg(
             *receipt_totals(),
-            F.expr("count(sales_quantity) AS lines"),
+            F.expr("coalesce(sum(n_lines), 0) AS lines"),
             F.expr("sum(sales_quantity) AS units"),
-            F.expr("count(cost_catalog) AS listed_lines"),
+            F.expr("sum(IF(cost_catalog IS NULL, 0, n_lines)) AS listed_lines"),
             F.expr("sum(sales_quantity * cost_catalog) AS listed_cost"),
         )
     )

@@ -12,6 +12,8 @@ from tillbook.functions.measures import present, sums
 from tillbook.functions.text import meaningful
 from tillbook.models.effects import AdditiveModel, Factor
 from tillbook.operators.joins import lookup
+from tillbook.plans.costing import UnitCosts
+from tillbook.plans.silver import costed_totals
 from tillbook.sinks.scratch import stage
 
 SPIRITS, WINE = 1, 2
@@ -59,16 +61,19 @@ def predict_costs(sales: DataFrame, catalog: DataFrame) -> DataFrame:
     return AdditiveModel(training, factors).predict(products).selectExpr("brand", "mean_price", "known_cost", cost)
 
 
-def uncosted_profit(lines: DataFrame, predicted: DataFrame, calendar: Calendar = TRADING_YEAR) -> DataFrame:
+def uncosted_profit(
+    sales: DataFrame, costs: UnitCosts, predicted: DataFrame, calendar: Calendar = TRADING_YEAR
+) -> DataFrame:
     """Per product, the sales that reports leave out only for lack of a cost, at the cost of ``predict_costs``.
 
     Lines need a quantity and a net revenue. The estimate is null for a product without a prediction.
     """
     return (
-        lines.filter(calendar.covers("sales_date") & present("sales_quantity", "revenue_net"))
+        costed_totals(sales.filter(calendar.covers("sales_date")), costs)
+        .filter(present("sales_quantity", "revenue_net"))
         .filter("is_cost_missing AND NOT is_anomalous_zero_price")
         .groupBy("brand")
-        .agg(F.count("*").alias("n_lines"), F.sum("sales_quantity").alias("units_sold"), *sums("revenue_net"))
+        .agg(*sums("n_lines"), F.sum("sales_quantity").alias("units_sold"), *sums("revenue_net"))
         .join(predicted.select("brand", "predicted_cost"), "brand", "left")
         .selectExpr("*", "revenue_net - units_sold * predicted_cost AS estimated_profit")
     )

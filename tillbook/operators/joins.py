@@ -1,14 +1,14 @@
 """Joins that stay balanced when one key holds a large share of the rows."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillbook.operators.sizes import broadcast_threshold, estimated_bytes, fits_broadcast
-from tillbook.sinks.scratch import checkpoint
+from tillbook.sinks.scratch import stage
 
 # Any key beyond the most frequent 200 holds under 0.5% of the rows; adaptive execution splits those.
 _HOT_KEYS = 200
@@ -17,6 +17,12 @@ _HOT_KEY_SAMPLE = 0.01
 # Salts land on tasks at random, so it takes several per task to even them out.
 _SALTS_PER_TASK = 8
 
+# A salt is drawn from the columns of these types: they are cheap to read, and no retry can change their last digit.
+_SALT_TYPES = ("tinyint", "smallint", "int", "bigint", "date")
+
+# How many salts each hot key gets, by the hash of the key.
+Salts = dict[int, int]
+
 
 @dataclass(frozen=True)
 class LookupTable:
@@ -38,7 +44,7 @@ class LookupTable:
             return cls(rows, is_small=False)
         if estimated_bytes(rows) <= threshold:
             return cls(rows, is_small=True)
-        computed = checkpoint(rows)
+        computed = stage(rows)
         return cls(computed, fits_broadcast(computed))
 
 
@@ -56,42 +62,56 @@ def lookup(
         table = LookupTable.of(table)
     if table.is_small:
         return rows.join(F.broadcast(table.rows), keys, how)
-    return salted_join(rows, table.rows, keys, how, keys_from=keys_from)
-
-
-def salted_join(
-    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str, *, keys_from: DataFrame | None = None
-) -> DataFrame:
-    """An inner, left, semi or anti join that spreads each hot key of ``rows`` over as many tasks as it needs.
-
-    Only the table rows of hot keys are copied, once per salt. A sample decides how many salts a key
-    gets, which affects the balance but never the result; ``keys_from`` is sampled instead where ``rows``
-    is costly to compute. The salt comes from a row's input partition, so it parts equal rows and is the
-    same on a retry.
+    (salts,) = hot_keys(rows if keys_from is None else keys_from, [keys])
+    return salted_join(rows, table.rows, keys, how, salts)
+
+
+def lookup_each(rows: DataFrame, tables: Mapping[str, LookupTable]) -> DataFrame:
+    """Left-join ``rows`` to one table for each key. The hot values of all those keys are found in a single pass."""
+    large = [key for key, table in tables.items() if not table.is_small]
+    salts = dict(zip(large, hot_keys(rows, [[key] for key in large]))) if large else {}
+    for key, table in tables.items():
+        rows = lookup(rows, table, key) if table.is_small else salted_join(rows, table.rows, [key], "left", salts[key])
+    return rows
+
+
+def hot_keys(rows: DataFrame, key_sets: Sequence[Sequence[str]]) -> list[Salts]:
+    """For each set of key columns, salts in proportion to a key's share of a sample, and never more than its rows."""
+    hashes = F.posexplode(F.array(*(_key_hash(rows, keys) for keys in key_sets))).alias("key_set", "key")
+    counts = rows.sample(_HOT_KEY_SAMPLE, seed=0).select(hashes).rollup("key_set", "key").count()
+    commonest = counts.filter("key_set IS NOT NULL").orderBy(F.desc("count")).take((_HOT_KEYS + 1) * len(key_sets))
+    n_sampled = max((n_rows for _, _, n_rows in commonest), default=0)
+    all_salts = _SALTS_PER_TASK * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    salts: list[Salts] = [{} for _ in key_sets]
+    for key_set, key, n_rows in commonest:
+        if key is not None and (n_salts := min(n_rows, all_salts * n_rows // n_sampled)) > 1:
+            salts[key_set][key] = n_salts
+    return salts
+
+
+def salted_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str, salts: Salts) -> DataFrame:
+    """An inner, left, semi or anti join that spreads each of the ``hot_keys`` of ``rows`` over its ``salts``.
+
+    Only the table rows of hot keys are copied, once per salt, so the salts affect the balance but never
+    the result. A row's salt comes from its input partition and its ids, counts and dates: that parts
+    equal rows as well as a key that lies in one partition, and is the same on a retry.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"A {how} join would repeat the copied rows")
-    types = dict(rows.dtypes)
-    key_hash = F.xxhash64(*(F.col(key).cast(types[key]) for key in keys))
-    hot_keys = _salts_per_hot_key((rows if keys_from is None else keys_from).select(key_hash.alias("key")))
-    if not hot_keys:
+    if not salts:
         return rows.join(table, list(keys), how)
 
-    salts = F.create_map(*(F.lit(number).cast("long") for entry in hot_keys.items() for number in entry))
-    n_salts = F.coalesce(salts[key_hash], F.lit(1))
-    salted = rows.withColumn("_salt", F.spark_partition_id() % n_salts)
+    by_hash = F.create_map(*(F.lit(number).cast("long") for entry in salts.items() for number in entry))
+    n_salts = F.coalesce(by_hash[_key_hash(rows, keys)], F.lit(1))
+    draw = F.xxhash64(F.spark_partition_id(), *(name for name, kind in rows.dtypes if kind in _SALT_TYPES))
     copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), n_salts - 1)))
-    return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
+    return rows.withColumn("_salt", F.pmod(draw, n_salts)).join(copies, [*keys, "_salt"], how).drop("_salt")
 
 
-def _salts_per_hot_key(hashes: DataFrame) -> dict[int, int]:
-    """Salts in proportion to a key's share of the sample, and never more than it has sampled rows."""
-    counts = hashes.sample(_HOT_KEY_SAMPLE, seed=0).rollup("key").count()
-    sampled = dict(counts.orderBy(F.desc("count")).take(_HOT_KEYS + 1))
-    n_sampled = sampled.pop(None, 0)
-    all_salts = _SALTS_PER_TASK * int(hashes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    salts = {key: min(n_rows, all_salts * n_rows // n_sampled) for key, n_rows in sampled.items()}
-    return {key: n_salts for key, n_salts in salts.items() if n_salts > 1}
+def _key_hash(rows: DataFrame, keys: Sequence[str]) -> Column:
+    """The hash of the key in the types that it has in ``rows``, so that both sides of a join agree on it."""
+    types = dict(rows.dtypes)
+    return F.xxhash64(*(F.col(key).cast(types[key]) for key in keys))
 
 
 def as_of_join(rows: DataFrame, history: DataFrame, keys: Sequence[str], day: str) -> DataFrame:

@@ -18,9 +18,9 @@ def one_edit_matches(rows: DataFrame) -> DataFrame:
     distinct = rows.select("id", "block", "text").distinct()
     owners = stage(distinct.withColumn("own", F.xxhash64("block", "text")))
     texts = owners.groupBy("own", "block", "text").count()
-    # Spark sizes the keys like the texts they come from, and would broadcast far more than it expects.
-    keys = _wildcard_keys(texts).hint("merge")
-    near = keys.join(keys.withColumnRenamed("own", "other"), "key").filter("own < other").drop("key")
+    keys = stage(_wildcard_keys(texts))
+    shared = lookup(keys, keys.groupBy("key").count().filter("count > 1"), "key", "left_semi")
+    near = lookup(keys, shared.withColumnRenamed("own", "other"), "key", "inner").filter("own < other").drop("key")
     equal = texts.filter("count > 1").selectExpr("own", "own AS other")
     links = stage(near.union(equal).distinct())
 

@@ -1,17 +1,14 @@
-"""How large a table is, which decides whether it may be broadcast and how it is laid out."""
+"""How large a table is, which decides whether it may be broadcast."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, MapType, StringType, StructType
 
 # The most that is ever broadcast after being measured, in uncompressed bytes.
 BROADCAST_LIMIT = 128 * 2**20
 
-# Spark gives a task at least 4 MB of a file, so with less input than this per core, half the cores stay idle.
-_BUSY_CORE_BYTES = 2 * 2**20
-
-# Less input than this is done sooner than it is shared out.
-_ONE_TASK_BYTES = 2**19
+# What a row takes in the hash table of a broadcast join, besides its fields.
+_ROW_BYTES = 64
 
 
 def broadcast_threshold(spark: SparkSession) -> int:
@@ -25,8 +22,8 @@ def estimated_bytes(table: DataFrame) -> int:
 
 
 def measured_bytes(table: DataFrame) -> int:
-    """Eight bytes for each row and each field, plus the length of text and nested values. Runs a job."""
-    row_bytes = F.lit(8 * (len(table.columns) + 1))
+    """The size as a hash table: a fixed part for each row and field, plus text and nested values. Runs a job."""
+    row_bytes = F.lit(_ROW_BYTES + 8 * len(table.columns))
     for column in table.schema:
         if isinstance(column.dataType, (StringType, ArrayType, MapType, StructType)):
             row_bytes += F.coalesce(F.octet_length(F.col(column.name).cast("string")), F.lit(0))
@@ -36,14 +33,3 @@ def measured_bytes(table: DataFrame) -> int:
 def fits_broadcast(table: DataFrame) -> bool:
     """Whether broadcasts are allowed and the measured table is within ``BROADCAST_LIMIT``."""
     return broadcast_threshold(table.sparkSession) > 0 and measured_bytes(table) <= BROADCAST_LIMIT
-
-
-def spread(scan: DataFrame, number: Column) -> DataFrame:
-    """Deal a scan's rows out to the cores by a running ``number`` if its files are too small to keep them busy.
-
-    This pays before costly work on every row. A larger scan is returned as it is, without a shuffle.
-    """
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    if _ONE_TASK_BYTES < estimated_bytes(scan) < cores * _BUSY_CORE_BYTES:
-        return scan.repartitionById(cores, (number % cores).cast("int"))
-    return scan

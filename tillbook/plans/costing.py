@@ -5,7 +5,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.operators.joins import LookupTable, lookup
+from tillbook.operators.joins import LookupTable, lookup, lookup_each
+from tillbook.sinks.scratch import stage
 
 # The values of ``cost_source``.
 FROM_PURCHASES = "purchases_avg"
@@ -26,12 +27,6 @@ def receipt_totals() -> list[Column]:
     return [F.expr(f"sum({value}) AS {name}") for name, value in _RECEIPT_VALUES.items()]
 
 
-def receipt_values(purchases: DataFrame) -> DataFrame:
-    """What each receipt adds to the ``receipt_totals`` of its ``inventory_id``."""
-    values = (f"{value} AS {name}" for name, value in _RECEIPT_VALUES.items())
-    return receipts(purchases).selectExpr("inventory_id", *values)
-
-
 def purchase_cost(purchases: DataFrame) -> DataFrame:
     """The quantity-weighted mean purchase price of every item, over deliveries of any date."""
     totals = receipts(purchases).groupBy("inventory_id").agg(*receipt_totals())
@@ -70,15 +65,17 @@ class UnitCosts:
         by_item = purchase_cost(purchases).drop("total_quantity")
         return cls(LookupTable.of(by_item), LookupTable.of(product_costs(catalog)))
 
-    def resolve(self, rows: DataFrame, keys_from: DataFrame | None = None) -> DataFrame:
+    def resolve(self, rows: DataFrame, *, summed: bool = False) -> DataFrame:
         """Add ``cost_unit`` and ``cost_source``, from whichever of a row's two ids finds a cost.
 
-        Each source has one row per key, so no row is dropped or multiplied. Zero is a known cost.
-        For aggregated ``rows``, pass the lines behind them as ``keys_from`` (see ``salted_join``).
+        Each source has one row per key, so no row is dropped or multiplied. Zero is a known cost. Large
+        costs take one pass over ``rows`` to find their hot keys; rows that were ``summed`` from many more
+        lines are staged first, so that this pass does not read the lines again.
         """
-        keys_from = rows if keys_from is None else keys_from
-        bought = lookup(rows, self.by_item, "inventory_id", keys_from=keys_from)
-        return lookup(bought, self.by_product, "brand", keys_from=keys_from).selectExpr(
+        tables = {"inventory_id": self.by_item, "brand": self.by_product}
+        if summed and not all(table.is_small for table in tables.values()):
+            rows = stage(rows)
+        return lookup_each(rows, tables).selectExpr(
             *rows.columns,
             "coalesce(cost_purch, cost_catalog) AS cost_unit",
             f"""CASE WHEN cost_purch IS NOT NULL THEN '{FROM_PURCHASES}'
@@ -86,17 +83,17 @@ class UnitCosts:
                      ELSE '{MISSING}' END AS cost_source""",
         )
 
-    def attach(self, lines: DataFrame, keys_from: DataFrame | None = None) -> DataFrame:
+    def attach(self, lines: DataFrame, *, summed: bool = False) -> DataFrame:
         """As ``resolve``, but a line that does not say which item it moved has neither cost nor source."""
         has_item = F.col("inventory_id").isNotNull()
-        return self.resolve(lines, keys_from).withColumns(
+        return self.resolve(lines, summed=summed).withColumns(
             {name: F.when(has_item, F.col(name)) for name in ("cost_unit", "cost_source")}
         )
 
 
 def cost_basis(sales: DataFrame, costs: UnitCosts) -> DataFrame:
     """The unit cost and its provenance for every pair of ``inventory_id`` and ``brand`` that was sold."""
-    return costs.resolve(sales.select("inventory_id", "brand").distinct(), keys_from=sales)
+    return costs.resolve(sales.select("inventory_id", "brand").distinct(), summed=True)
 
 
 def cost_source_counts(basis: DataFrame) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.functions.calendar import TRADING_YEAR, Calendar
@@ -28,7 +28,7 @@ def enrich_sales(sales: DataFrame, costs: UnitCosts) -> DataFrame:
 
     Nothing is rounded or filled in: a missing input leaves the measures that need it null.
     """
-    return _with_measures(costs.attach(flag_sales(sales)))
+    return with_measures(costs.attach(flag_sales(sales)))
 
 
 def counted(lines: DataFrame, calendar: Calendar = TRADING_YEAR) -> DataFrame:
@@ -39,6 +39,19 @@ def counted(lines: DataFrame, calendar: Calendar = TRADING_YEAR) -> DataFrame:
     return lines.filter(calendar.covers("sales_date") & is_unflagged()).withColumn("n_lines", F.lit(1))
 
 
+def costed_totals(sales: DataFrame, costs: UnitCosts, by: Sequence[Column | str] = ()) -> DataFrame:
+    """``enrich_sales`` with the ``n_lines`` of an item that agree in flags and ``by`` added up before they are costed.
+
+    Profit is linear in a line's amounts, so the sums are the same, but the cost join sees items
+    instead of lines and a hot item shrinks before any shuffle.
+    """
+    # Only lines that lack the same amounts are added up, so a null voids the same measures as per line.
+    gaps = " + ".join(f"{2**i} * int({name} IS NULL)" for i, name in enumerate(_AMOUNTS))
+    keys = ["inventory_id", "brand", "is_return", "is_anomalous_zero_price", *by, F.expr(f"{gaps} AS gaps")]
+    totals = flag_sales(sales).groupBy(*keys).agg(F.count("*").alias("n_lines"), *sums(*_AMOUNTS))
+    return with_measures(costs.attach(totals.drop("gaps"), summed=True))
+
+
 def counted_totals(
     sales: DataFrame,
     costs: UnitCosts,
@@ -46,39 +59,24 @@ def counted_totals(
     period: str | None = None,
     calendar: Calendar = TRADING_YEAR,
 ) -> DataFrame:
-    """``counted(enrich_sales(...))`` with the lines of an item added up before they are costed.
+    """The ``costed_totals`` of the lines that are ``counted``.
 
-    Profit is linear in a line's amounts, so the sums are the same, but the cost join sees items
-    instead of lines and a hot item shrinks before any shuffle. The columns in ``by`` are kept apart;
-    with a ``period`` such as ``"month"``, so is ``sales_date``, which becomes the period's first day.
+    With a ``period`` such as ``"month"``, ``sales_date`` is kept apart too and becomes the period's first day.
     """
     lines = sales.filter(calendar.covers("sales_date") & ~is_zero_price())
-    keys = ["inventory_id", "brand", *by]
-    if period:
-        keys.append(F.trunc("sales_date", period).alias("sales_date"))
-    # Only lines that lack the same amounts are added up, so a null voids the same measures as per line.
-    gaps = " + ".join(f"{2**i} * int({name} IS NULL)" for i, name in enumerate(_AMOUNTS))
-    totals = lines.groupBy(*keys, F.expr(f"{gaps} AS gaps")).agg(F.count("*").alias("n_lines"), *sums(*_AMOUNTS))
-    return _with_measures(costs.attach(totals.drop("gaps"), keys_from=lines)).filter("NOT is_cost_missing")
-
-
-def with_profit(lines: DataFrame) -> DataFrame:
-    """Set gross and net profit from the revenue and ``total_cost`` of each line."""
-    return lines.withColumns(
-        {f"profit_{kind}": F.expr(f"revenue_{kind} - total_cost") for kind in ("gross", "net")}
-    )
-
-
-def _with_measures(costed: DataFrame) -> DataFrame:
-    return with_profit(
-        costed.selectExpr(
-            "*",
-            f"cost_source = '{MISSING}' AS is_cost_missing",
-            "cost_unit * sales_quantity AS total_cost",
-            "sales_dollars AS revenue_gross",
-            "sales_dollars - excise_tax AS revenue_net",
-        )
-    )
+    periods = [F.trunc("sales_date", period).alias("sales_date")] if period else []
+    return costed_totals(lines, costs, [*by, *periods]).filter("NOT is_cost_missing")
+
+
+def with_measures(costed: DataFrame) -> DataFrame:
+    """Add cost, revenue and profit to lines that have their ``cost_unit`` and ``cost_source``."""
+    return costed.selectExpr(
+        "*",
+        f"cost_source = '{MISSING}' AS is_cost_missing",
+        "cost_unit * sales_quantity AS total_cost",
+        "sales_dollars AS revenue_gross",
+        "sales_dollars - excise_tax AS revenue_net",
+    ).selectExpr("*", "revenue_gross - total_cost AS profit_gross", "revenue_net - total_cost AS profit_net")
 
 
 def costs_of(data: DataFolder) -> UnitCosts:
