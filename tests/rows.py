@@ -83,6 +83,12 @@ def correction(delivery_id: int, delivered_at: datetime, **sold) -> dict:
     return {"delivery_id": delivery_id, "delivered_at": delivered_at, **sale(**sold)}
 
 
+def promotion(promotion_id: int, first_date: date, last_date: date, brand=100, store=1, price=8.0, cancelled=False):
+    """A row of either promotion table."""
+    period = {"first_date": first_date, "last_date": last_date, "is_cancelled": cancelled}
+    return {"promotion_id": promotion_id, "brand": brand, **period, "store": store, "promo_price": price}
+
+
 def record(values: Iterable) -> str:
     """One line of CSV text."""
     text = io.StringIO()
@@ -140,6 +146,11 @@ def write_folder(folder: Path, **tables: Iterable[dict]) -> str:
     return str(folder)
 
 
+def rows_on_disk(folder: str) -> int:
+    """The rows of all Parquet files under a folder, whether or not a table still reads them."""
+    return sum(pq.read_metadata(path).num_rows for path in Path(folder).rglob("*.parquet"))
+
+
 def write_csv(path: Path, lines: Iterable[str]) -> str:
     path.parent.mkdir(parents=True, exist_ok=True)
     path.write_text("".join(f"{line}\n" for line in lines), "utf-8")

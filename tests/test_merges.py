@@ -1,16 +1,18 @@
 """Stored tables under late, repeated and interrupted changes."""
 
-from datetime import datetime
+from datetime import date, datetime
+from pathlib import Path
 
 import pytest
 
 from tests.compare import assert_rows
-from tests.rows import change, correction, listing, on, purchase, sale, table
+from tests.rows import change, correction, frame, listing, on, purchase, rows_on_disk, sale, table
 from tests.stops import stopping_at
+from tillbook.operators.upserts import KeyedTable
 from tillbook.plans.catalog_feed import CurrentProducts, price_history
 from tillbook.plans.corrections import CorrectedSales
 from tillbook.plans.costing import UnitCosts
-from tillbook.plans.incremental import IncrementalFact, monthly_batches
+from tillbook.plans.incremental import IncrementalFact
 from tillbook.plans.silver import enrich_sales
 from tillbook.plans.star import fact_sales
 
@@ -23,41 +25,53 @@ def at(day):
     return datetime(2016, 6, day, 12)
 
 
-def incremental(output_dir):
-    return IncrementalFact(table("price_catalog", CATALOG), output_dir)
+def load(output_dir, sales=SALES, purchases=PURCHASES, catalog=CATALOG, through=None):
+    target = IncrementalFact(table("price_catalog", catalog), output_dir)
+    target.load(table("retail_sales", sales), table("purchases", purchases), through)
+    return target.fact
 
 
-def batches():
-    return monthly_batches(table("retail_sales", SALES), table("purchases", PURCHASES))
+def whole_fact(sales=SALES, purchases=PURCHASES, catalog=CATALOG):
+    costs = UnitCosts.of(table("purchases", purchases), table("price_catalog", catalog))
+    return fact_sales(enrich_sales(table("retail_sales", sales), costs))
 
 
-def whole_fact():
-    costs = UnitCosts.of(table("purchases", PURCHASES), table("price_catalog", CATALOG))
-    return fact_sales(enrich_sales(table("retail_sales", SALES), costs))
+def test_a_new_delivery_restates_only_the_months_that_sold_the_item(output_dir):
+    fact = load(output_dir, through=on(2, 29))
+    assert_rows(fact.read().select("product_fk", "total_cost"), [(100, 4.0), (100, 4.0), (200, 7.0)])
+    february_files = fact.read(["2016-02-01"]).inputFiles()
 
+    fact = load(output_dir, through=on(3, 31))
+    assert_rows(fact.read().select("product_fk", "profit_net"), [(100, 4.0), (100, 4.0), (200, 3.0)])
+    assert fact.read(["2016-02-01"]).inputFiles() == february_files
 
-def test_a_new_delivery_restates_only_the_months_that_sold_the_item(output_dir):
-    january, february, march, undated = batches()
-    target = incremental(output_dir)
-    target.load([january, february])
-    assert_rows(target.fact.read().select("product_fk", "total_cost"), [(100, 4.0), (100, 4.0), (200, 7.0)])
-    february_files = target.fact.read(["2016-02-01"]).inputFiles()
+    assert_rows(load(output_dir).read(), whole_fact())
+
+
+def test_late_rows_of_loaded_months_arrive_in_one_commit_and_a_rerun_writes_nothing(output_dir):
+    load(output_dir)
+    sales = [*SALES, SALES[0], sale(day=None), sale(day=on(4, 1)), sale(day=date(2015, 12, 31))]
+    purchases = [*PURCHASES, purchase(brand=200, price=1.0, day=on(1, 3)), purchase(price=9.0, day=None)]
+    assert_rows(load(output_dir, sales, purchases).read(), whole_fact(sales, purchases))
+    assert len(list(Path(output_dir).glob("gold/monthly_fact/versions/*.json"))) == 2
 
-    target.load([march])
-    assert_rows(target.fact.read().select("product_fk", "profit_net"), [(100, 4.0), (100, 4.0), (200, 3.0)])
-    assert target.fact.read(["2016-02-01"]).inputFiles() == february_files
+    files = set(Path(output_dir).rglob("*"))
+    load(output_dir, sales, purchases)
+    assert set(Path(output_dir).rglob("*")) == files
 
-    target.load([january, march, undated])
-    assert_rows(target.fact.read(), whole_fact())
 
+def test_withdrawn_rows_and_a_new_catalog_reach_the_fact_too(output_dir):
+    load(output_dir)
+    for inputs in ((SALES[:3], [], CATALOG), (SALES[:3], [], [listing(200, 1.0)])):
+        assert_rows(load(output_dir, *inputs).read(), whole_fact(*inputs))
 
-@pytest.mark.parametrize("stopped_table, commit", [("item_costs", 2), ("monthly_fact", 2), ("monthly_fact", 4)])
-def test_a_stopped_load_resumes_without_losing_or_doubling_lines(output_dir, stopped_table, commit):
-    with stopping_at(stopped_table, commit):
-        incremental(output_dir).load(batches())
-    resumed = incremental(output_dir)
-    resumed.load(batches())
-    assert_rows(resumed.fact.read(), whole_fact())
+
+@pytest.mark.parametrize("stopped_table", ["item_costs", "monthly_fact"])
+def test_a_stopped_load_resumes_without_losing_or_doubling_lines(output_dir, stopped_table):
+    load(output_dir, through=on(1, 31))
+    with stopping_at(stopped_table):
+        load(output_dir)
+    assert_rows(load(output_dir).read(), whole_fact())
 
 
 ORIGINAL = [sale(quantity=1), sale(quantity=1), sale(2, quantity=2), sale(None, quantity=3), sale(quantity=4, day=None)]
@@ -89,6 +103,27 @@ def test_a_stopped_merge_replaces_no_day_and_a_repeated_one_writes_nothing(spark
     assert sorted(corrected(spark, output_dir, OLDER + NEWER).inputFiles()) == sorted(merged.inputFiles())
 
 
+def test_one_corrected_day_or_changed_product_writes_only_its_own_rows(spark, output_dir):
+    sales, products = CorrectedSales(spark, output_dir), CurrentProducts(spark, output_dir)
+    sales.seed(table("retail_sales", [sale(store) for store in range(500)]))
+    products.seed(table("price_catalog", map(listing, range(500))))
+    sales.merge(table("sales_corrections", [correction(1, at(1), quantity=5)] * 2))
+    products.merge(table("catalog_changes", [change(1, at(1), description="new")] * 2))
+    assert rows_on_disk(output_dir) == 1000 + 2 + 1
+    assert (sales.table.read().count(), products.read().count()) == (501, 500)
+
+
+def test_keyed_changes_read_the_same_before_and_after_they_are_folded_in(spark, output_dir):
+    keyed = KeyedTable(spark, output_dir, ["key"])
+    keyed.upsert(frame("key int, n int", [(key, 0) for key in (None, *range(40))]))
+    keyed.upsert(frame("key int, n int", [(1, 1), (1, 2), (2, 1), (50, 1)]), deleting=frame("key int", [(3,), (4,)]))
+    keyed.upsert(frame("n int, key int", [(3, 1), (3, 4)]), deleting=frame("key int", [(2,)]))
+    expected = [(key, 0) for key in (None, 0, *range(5, 40))] + [(1, 3), (4, 3), (50, 1)]
+    assert_rows(keyed.read(), expected)
+    keyed.compact()
+    assert_rows(keyed.stored.read().select("key", "n"), expected)
+
+
 def test_late_catalog_changes_neither_overwrite_nor_revive(spark, output_dir):
     newer = [change(1, at(5), 100, description="new"), change(2, at(5), 200, deleted=True), change(3, at(5), 400)]
     older = [change(7, at(1), 100, description="old"), change(8, at(1), 200), change(9, at(1), 900, deleted=True)]

@@ -8,7 +8,8 @@ import pytest
 from tests.compare import assert_rows
 from tests.rows import frame, on
 from tillbook.session import run_together, using
-from tillbook.sinks.scratch import SHARED_FOLDER_SETTING, checkpoint, shared_folder, stage
+from tillbook.sinks import stored
+from tillbook.sinks.scratch import SHARED_FOLDER_SETTING, checkpoint, settle, shared_folder, short_lived, stage
 from tillbook.sinks.stored import MissingTableError, StoredTable, by_month
 from tillbook.sinks.warehouse import ParquetPath, Warehouse
 
@@ -57,6 +58,15 @@ def test_compacting_keeps_rows_and_marks_in_fewer_files(spark, output_dir):
     assert_rows(table.read(), [(1,), (2,), (3,)])
 
 
+def test_appends_merge_their_folders_generation_by_generation(spark, output_dir, monkeypatch):
+    monkeypatch.setattr(stored, "MERGED_FOLDERS", 3)
+    table = StoredTable(spark, output_dir)
+    for n in range(13):
+        table.append(numbers(n), {"batch": n})
+    assert len({Path(path).parent for path in table.read().inputFiles()}) == 3
+    assert_rows(StoredTable(spark, output_dir).read(), [(n,) for n in range(13)])
+
+
 def test_the_second_of_two_writers_fails(spark, output_dir):
     first, second = StoredTable(spark, output_dir), StoredTable(spark, output_dir)
     first.replace(numbers(1))
@@ -89,6 +99,15 @@ def test_publishing_keeps_types_and_takes_rows_or_paths(spark, tmp_path):
     assert_rows(spark.sql(f"SELECT * FROM {warehouse.database}.given"), [(7,)])
 
 
+def test_a_partitioned_path_is_published_with_its_columns_in_place(spark, tmp_path, output_dir):
+    rows = frame("day long, n int", [(1, 7), (None, 8)])
+    rows.write.partitionBy("day").parquet(str(tmp_path / "given"))
+    warehouse = Warehouse(spark, output_dir)
+    warehouse.publish({"given": ParquetPath(str(tmp_path / "given"), rows.schema)})
+    assert spark.table(f"{warehouse.database}.given").dtypes == rows.dtypes
+    assert_rows(spark.table(f"{warehouse.database}.given"), rows)
+
+
 def test_publishing_again_replaces_rows_and_schema_but_not_other_tables_or_given_files(spark, tmp_path, output_dir):
     given = str(tmp_path / "given")
     numbers(1, 2).write.parquet(given)
@@ -143,6 +162,16 @@ def test_intermediate_results_go_to_the_shared_folder(spark):
     assert set(Path(folder).glob("*/rdd-*")) - before
 
 
+def test_short_lived_results_are_removed_and_a_settled_one_stays(spark):
+    shared = Path(spark.conf.get(SHARED_FOLDER_SETTING))
+    before = set(shared.glob("tillbook-*"))
+    with short_lived(spark):
+        run_together(spark, stage, [numbers(1), numbers(2)])
+    settled = settle(spark, lambda: stage(stage(numbers(3))))
+    assert len(set(shared.glob("tillbook-*")) - before) == 1
+    assert_rows(settled, [(3,)])
+
+
 def test_a_cluster_never_falls_back_to_a_local_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match=SHARED_FOLDER_SETTING):

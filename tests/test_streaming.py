@@ -1,12 +1,15 @@
 """Live tables end up the same however their input is cut, and wherever they are stopped."""
 
+from pathlib import Path
+
 import pytest
 
 from tests.compare import assert_matches_sql, assert_rows
 from tests.messy import messy_tables
-from tests.rows import add_rows, csv_text, invoice, listing, on, purchase, sale, write_csv, write_folder
+from tests.rows import add_rows, csv_text, invoice, listing, on, purchase, rows_on_disk, sale, write_csv, write_folder
 from tests.stops import stopping_at
 from tillbook import cli, registry
+from tillbook.sinks.scratch import shared_folder
 from tillbook.sinks.stored import StoredTable
 from tillbook.sources.folder import DataFolder
 from tillbook.streaming import jobs
@@ -83,7 +86,7 @@ def test_each_landed_file_is_loaded_once_or_refused_by_name(spark, tmp_path, out
     verdicts = StoredTable(spark, f"{output_dir}/live/retail_sales_files").read()
     expected = [("first.csv", "loaded"), ("second.csv", "loaded"), ("bad.csv", "failed")]
     assert_rows(verdicts.selectExpr("substring_index(file_name, '/', -1)", "status"), expected)
-    assert "bad.csv: 1 bad lines" in caplog.text
+    assert "refused 1 files" in caplog.text and "live/retail_sales_files" in caplog.text
 
 
 def test_a_running_stream_picks_up_new_files(spark, tmp_path, output_dir):
@@ -97,3 +100,31 @@ def test_a_running_stream_picks_up_new_files(spark, tmp_path, output_dir):
     finally:
         query.stop()
     assert_rows(live.table.read(), [("1_TOWN_100", 2, 6.0, on(1, 10), 4.0)])
+
+
+def test_one_changed_item_writes_one_row(spark, tmp_path, output_dir):
+    data_dir = write_folder(tmp_path / "data", purchases=[purchase(brand=brand) for brand in range(500)])
+    for _ in range(2):
+        assert jobs.stream_purchase_cost(spark, data_dir, output_dir).count() == 500
+        assert jobs.stream_stock_position(spark, data_dir, output_dir).count() == 500
+        add_rows(data_dir, purchases=[purchase()])
+    assert rows_on_disk(output_dir) == 2 * 501
+
+
+def test_a_running_stream_leaves_no_staged_files_and_few_folders(spark, tmp_path, output_dir, monkeypatch):
+    monkeypatch.setattr("tillbook.sinks.stored.MERGED_FOLDERS", 3)
+    shared = Path(shared_folder(spark))
+    before = set(shared.glob("tillbook-*")) | set(shared.glob("*/rdd-*"))
+    (tmp_path / "landing").mkdir()
+    live = live_bronze(spark, str(tmp_path / "landing"), output_dir)
+    query = live.follow("100 milliseconds")
+    try:
+        for store in range(10):
+            draft = write_csv(tmp_path / "draft", csv_text("retail_sales", [sale(store)]))
+            Path(draft).rename(tmp_path / "landing" / f"{store}.csv")
+            query.processAllAvailable()
+    finally:
+        query.stop()
+    assert set(shared.glob("tillbook-*")) | set(shared.glob("*/rdd-*")) <= before
+    assert len({Path(path).parent for path in live.table.read().inputFiles()}) <= 4
+    assert_rows(live.catch_up().select("store"), [(store,) for store in range(10)])

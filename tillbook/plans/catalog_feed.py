@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from tillbook.operators.joins import stack
 from tillbook.operators.ordering import first_per_key, ordered_scan
+from tillbook.operators.upserts import KeyedTable
 from tillbook.plans.star import PRODUCT_ATTRIBUTES, dim_product
-from tillbook.sinks.stored import StoredTable
 
 
 def newest_first() -> list[Column]:
@@ -28,18 +28,21 @@ class CurrentProducts:
     """
 
     def __init__(self, spark: SparkSession, output_dir: str) -> None:
-        self.table = StoredTable(spark, f"{output_dir}/gold/current_products")
+        self.table = KeyedTable(spark, f"{output_dir}/gold/current_products", ["brand"])
 
     def seed(self, catalog: DataFrame) -> None:
         """Store the catalog's products, unless the table is there already."""
         if not self.table.exists:
             products = dim_product(catalog.filter("brand IS NOT NULL"))
-            self.table.replace(products.selectExpr("*", "bigint(NULL) AS change_id", "false AS is_deleted"))
+            never = ("bigint(NULL) AS change_id", "CAST(NULL AS TIMESTAMP_NTZ) AS changed_at")
+            self.table.upsert(products.selectExpr("*", "false AS is_deleted", *never))
 
     def merge(self, changes: DataFrame) -> None:
-        """Apply any part of the feed, in any order and any number of times."""
+        """Apply any part of the feed, in any order and any number of times. Only products that change are written."""
         offered = changes.select("brand", *PRODUCT_ATTRIBUTES, "change_id", "is_deleted", "changed_at")
-        self.table.replace(first_per_key(stack(self.table.read(), offered), ["brand"], newest_first()))
+        contenders = stack(offered, self.table.read().withColumn("is_stored", F.lit(True)))
+        winners = first_per_key(contenders, ["brand"], [*newest_first(), F.desc_nulls_last("is_stored")])
+        self.table.upsert(winners.filter("is_stored IS NULL").drop("is_stored"))
 
     def read(self) -> DataFrame:
         """The listed products, each with its deciding ``change_id`` or null if it never changed."""

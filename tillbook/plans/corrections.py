@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from tillbook.functions.measures import present
 from tillbook.operators.joins import lookup, stack
 from tillbook.operators.ordering import first_per_key
-from tillbook.sinks.scratch import stage
-from tillbook.sinks.stored import StoredTable, by_month
+from tillbook.operators.upserts import KeyedTable
+from tillbook.sinks.scratch import short_lived, stage
 
 _DAY = ["store", "sales_date"]
 _STAMP = ["delivered_at", "delivery_id"]
@@ -34,28 +34,26 @@ def before_and_after(sales: DataFrame, corrections: DataFrame) -> DataFrame:
 
 
 class CorrectedSales:
-    """Stored sales, split by month, in which every row remembers the delivery that it came from."""
+    """Stored sales in which every row remembers the delivery that it came from."""
 
     def __init__(self, spark: SparkSession, output_dir: str) -> None:
-        self.table = StoredTable(spark, f"{output_dir}/bronze/corrected_sales", by_month("sales_date"))
+        self.table = KeyedTable(spark, f"{output_dir}/bronze/corrected_sales", _DAY)
 
     def seed(self, sales: DataFrame) -> None:
         """Store the original sales, unless the table is there already."""
         if not self.table.exists:
             stamp = ("bigint(NULL) AS delivery_id", "CAST(NULL AS TIMESTAMP_NTZ) AS delivered_at")
-            self.table.replace(sales.selectExpr("*", *stamp))
+            self.table.upsert(sales.selectExpr("*", *stamp))
 
     def merge(self, corrections: DataFrame) -> None:
-        """Apply the deliveries that are newer than what is stored, rewriting only their months.
+        """Apply the deliveries that are newer than what is stored, writing only their lines.
 
         Old and repeated deliveries write nothing, so their order does not matter, and all days of a
         merge change in one step.
         """
-        offered = stage(latest_deliveries(corrections))
-        applied = latest_deliveries(self.table.read(self.table.parts_of(offered)))
-        newer = stage(latest_deliveries(offered.union(applied)).join(applied, _DAY + _STAMP, "left_anti"))
-        if months := self.table.parts_of(newer):
-            stored = self.table.read(months)
-            kept = lookup(stored, newer.select(*_DAY), _DAY, "left_anti")
-            added = lookup(corrections, newer, _DAY + _STAMP, "left_semi")
-            self.table.replace_parts(months, stack(kept, added).selectExpr(*stored.columns))
+        with short_lived(self.table.spark):
+            # A replaced delivery is older than its replacement, so the files can be read as they are.
+            applied = stage(latest_deliveries(self.table.stored.read()))
+            newer = stage(latest_deliveries(stack(corrections, applied)).join(applied, _DAY + _STAMP, "left_anti"))
+            if not newer.isEmpty():
+                self.table.upsert(lookup(corrections, newer, _DAY + _STAMP, "left_semi"))

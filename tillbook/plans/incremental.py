@@ -1,135 +1,115 @@
 """Keeping the fact current month by month.
 
-An item's cost is its average over all purchases, so a new delivery can change the profit of lines
-that were loaded long ago. A load therefore also restates the stored months that hold such lines.
+Rows arrive weeks late, so no month is ever taken to be complete: a load compares a checksum of each month with the
+one it stored, and loads the months that are new or have changed. An item's cost is its average over all purchases,
+so a new delivery also changes the profit of lines that were loaded long ago. These are restated in the same step.
 """
 
-from collections.abc import Sequence
-from dataclasses import dataclass
 from datetime import date
-from functools import partial
-from itertools import zip_longest
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.functions.calendar import TRADING_YEAR, Calendar, month_start
-from tillbook.functions.measures import sums
+from tillbook.functions.calendar import TRADING_YEAR, Calendar
 from tillbook.operators.joins import LookupTable, lookup, stack
-from tillbook.plans.costing import FROM_PURCHASES, UnitCosts, product_costs, receipt_values
-from tillbook.plans.silver import COSTING_COLUMNS, enrich_sales, with_profit
-from tillbook.plans.star import fact_sales
-from tillbook.session import run_together, using
-from tillbook.sinks.scratch import stage
+from tillbook.plans.costing import UnitCosts, product_costs, receipt_totals, receipts
+from tillbook.plans.silver import COSTING_COLUMNS, enrich_sales, with_measures
+from tillbook.plans.star import fact_lines, fact_sales
+from tillbook.sinks.scratch import short_lived, stage
 from tillbook.sinks.stored import UNDATED, StoredTable, by_month
 
-# What a fact row holds once its item has a purchase cost.
-_AT_PURCHASE_COST = {
-    "total_cost": "cost_purch * sales_quantity",
-    "cost_source": f"'{FROM_PURCHASES}'",
-    "is_cost_missing": "false",
-}
+# The marks besides those of the months: how often the item costs have changed, and the catalog's checksum.
+_COST_VERSION = "cost_version"
+_CATALOG = "catalog"
 
-
-@dataclass(frozen=True)
-class Batch:
-    """Sales and purchases that are loaded together, under a name that no other batch has."""
-
-    name: str
-    sales: DataFrame
-    purchases: DataFrame
-
-
-def monthly_batches(sales: DataFrame, purchases: DataFrame) -> list[Batch]:
-    """A batch for each month with sales or deliveries, oldest first and undated rows last.
-
-    A month is taken to be complete when it is first loaded; rows that come later need a batch of their own.
-    """
-    dates = sales.select(month_start("sales_date")).union(purchases.select(month_start("receiving_date")))
-    months = sorted((month for (month,) in dates.distinct().collect()), key=lambda month: month or date.max)
-    return [
-        Batch(
-            f"{month:%Y-%m}" if month else UNDATED,
-            _in_month(sales, "sales_date", month),
-            _in_month(purchases, "receiving_date", month),
-        )
-        for month in months or [None]
-    ]
+_RECEIPT = ("inventory_id", "quantity", "purchase_price")
+_COSTED = ("cost_source", "is_cost_missing", "total_cost", "revenue_net", "profit_gross", "profit_net")
 
 
 class IncrementalFact:
-    """A stored fact, split by month, and the stored purchase totals per item that it is costed from.
+    """A stored fact and the stored purchase totals per item that it is costed from, both split by month.
 
-    Both tables mark a batch by name in the same step that stores its rows, so a load can be repeated,
-    or resumed after a stop between the two, without losing or doubling anything.
+    Each table stores the checksums in the same step as its rows, and the fact also the version of the costs. So a
+    load can be repeated, or resumed after a stop between the two, and no reader sees lines at different costs.
     """
 
     def __init__(self, catalog: DataFrame, output_dir: str, calendar: Calendar = TRADING_YEAR) -> None:
         spark = catalog.sparkSession
-        self.item_costs = StoredTable(spark, f"{output_dir}/silver/item_costs")
+        self.item_costs = StoredTable(spark, f"{output_dir}/silver/item_costs", F.col("month"))
         self.fact = StoredTable(spark, f"{output_dir}/gold/monthly_fact", by_month(calendar.day_of("date_fk")))
-        self._by_product = LookupTable.of(stage(product_costs(catalog)))
+        self._catalog = catalog
         self._calendar = calendar
 
-    def load(self, batches: Sequence[Batch]) -> None:
-        """Apply, in order, the batches whose names have not been applied yet.
+    def load(self, sales: DataFrame, purchases: DataFrame, through: date | None = None) -> None:
+        """Bring the fact up to date with all ``sales`` and ``purchases`` so far; a backlog appears in one step.
 
-        A batch's purchases move the costs before its sales are added. When several are waiting, earlier
-        lines are restated once, with the last of them, rather than rewritten again after each.
+        With ``through``, later months wait for a later load. Undated rows and those after the calendar come last,
+        as do sales before it; deliveries before it count towards its first month.
         """
-        spark = self.fact.spark
-        waiting = [batch for batch in batches if batch.name not in self.fact.marks]
-        # Rows lie in order of arrival, so a batch is a short stretch of its table and needs finer splits.
-        n_splits = spark.sparkContext.defaultParallelism * max(len(batches), 1)
-        with using(spark, {"spark.sql.files.minPartitionNum": str(n_splits)}):
-            for batch, following in zip_longest(waiting, waiting[1:]):
-                self._apply(batch, following)
-
-    def _apply(self, batch: Batch, following: Batch | None) -> None:
-        """Apply a batch. While its sales are written, the purchases of the following one are already merged."""
-        self._merge_purchases(batch)
-        steps = [partial(self._add_sales, batch, self._current_costs(), restate=following is None)]
-        if following:
-            steps.append(partial(self._merge_purchases, following))
-        run_together(self.fact.spark, lambda step: step(), steps)
-
-    def _merge_purchases(self, batch: Batch) -> None:
-        if batch.name not in self.item_costs.marks:
-            stored = [self.item_costs.read()] if self.item_costs.exists else []
-            values = stack(*stored, receipt_values(batch.purchases))
-            totals = values.groupBy("inventory_id").agg(*sums("total_quantity", "goods_cost"))
-            self.item_costs.replace(totals, {batch.name: 1})
-
-    def _current_costs(self) -> LookupTable:
-        totals = self.item_costs.read()
-        return LookupTable.of(totals.selectExpr("inventory_id", "goods_cost / total_quantity AS cost_purch"))
-
-    def _add_sales(self, batch: Batch, by_item: LookupTable, restate: bool) -> None:
-        lines = enrich_sales(batch.sales.selectExpr(*COSTING_COLUMNS), UnitCosts(by_item, self._by_product))
-        rows = fact_sales(lines, self._calendar)
-        stale = self._stale_months(by_item) if restate and self.fact.exists else []
-        if stale:
-            rows = stack(rows, _restated(self.fact.read(stale), by_item))
-        self.fact.replace_parts(stale, rows, {batch.name: 1})
-
-    def _stale_months(self, by_item: LookupTable) -> list[str]:
-        """The stored months with a line that is no longer at its item's purchase cost."""
-        differs = " OR ".join(f"{name} IS DISTINCT FROM {value}" for name, value in _AT_PURCHASE_COST.items())
-        return self.fact.parts_of(_with_cost(self.fact.read(), by_item, "inner").filter(differs))
-
-
-def _in_month(rows: DataFrame, day: str, month: date | None) -> DataFrame:
-    """The rows of a month, or the undated ones, selected by a range that lets the scan skip the rest."""
-    if month is None:
-        return rows.filter(f"{day} IS NULL")
-    return rows.filter(f"{day} BETWEEN DATE '{month}' AND last_day(DATE '{month}')")
-
-
-def _with_cost(fact: DataFrame, by_item: LookupTable, how: str) -> DataFrame:
-    return lookup(fact.selectExpr("*", "inventory_fk AS inventory_id"), by_item, "inventory_id", how)
-
-
-def _restated(fact: DataFrame, by_item: LookupTable) -> DataFrame:
-    """Fact rows at their item's current purchase cost. Rows of items never bought stay as they are."""
-    changes = {name: F.expr(f"IF(cost_purch IS NULL, {name}, {value})") for name, value in _AT_PURCHASE_COST.items()}
-    return with_profit(_with_cost(fact, by_item, "left").withColumns(changes)).selectExpr(*fact.columns)
+        first_day, last_day, received = self._calendar.first_day, self._calendar.last_day, F.col("receiving_date")
+        sold_in = by_month(F.when(self._calendar.covers("sales_date"), F.col("sales_date")))
+        received_in = by_month(F.when(received <= last_day, F.greatest(received, F.lit(first_day))))
+        last_month = str(through or UNDATED)
+        with short_lived(self.fact.spark):
+            self._merge_purchases(receipts(purchases).select(*_RECEIPT, received_in.alias("month")), last_month)
+            self._merge_sales(sales.select(*COSTING_COLUMNS, sold_in.alias("month")), last_month)
+
+    def _merge_purchases(self, bought: DataFrame, last_month: str) -> None:
+        """Replace the totals of the changed months. An item's row names the version in which it last moved."""
+        table, keys = self.item_costs, ["month", "inventory_id"]
+        changed = _changed_months(bought, table, last_month)
+        if table.exists and not changed:
+            return
+        version = table.marks.get(_COST_VERSION, 0) + 1
+        figures = (*receipt_totals(), _checksum(*_RECEIPT), F.lit(version).alias("moved_in"))
+        totals = bought.filter(F.col("month").isin(*changed)).groupBy(*keys).agg(*figures)
+        if table.exists:
+            stored = table.read(changed).selectExpr(*keys, "checksum AS stored_checksum", "moved_in AS stored_version")
+            moved_in = F.expr(f"IF(checksum <=> stored_checksum, stored_version, {version})")
+            totals = totals.join(stored, keys, "full").withColumn("moved_in", moved_in).select(*totals.columns)
+        table.replace_parts(changed, totals, {**changed, _COST_VERSION: version})
+
+    def _merge_sales(self, sales: DataFrame, last_month: str) -> None:
+        changed = _changed_months(sales, self.fact, last_month)
+        catalog_checksum = int(self._catalog.agg(_checksum("brand", "purchase_price")).first()[0] or 0)
+        marks = {**changed, _COST_VERSION: self.item_costs.marks[_COST_VERSION], _CATALOG: catalog_checksum}
+        if marks.items() <= self.fact.marks.items():
+            return
+        costs = self._costs()
+        lines = enrich_sales(sales.filter(F.col("month").isin(*changed)), costs)
+        if stale := self._stale_months([month for month in self.fact.parts if month not in changed], catalog_checksum):
+            lines = stack(lines, _restated(fact_lines(self.fact.read(stale), self._calendar), costs))
+        self.fact.replace_parts([*changed, *stale], fact_sales(lines, self._calendar), marks)
+
+    def _costs(self) -> UnitCosts:
+        cost = F.expr("sum(goods_cost) / sum(total_quantity) AS cost_purch")
+        by_item = stage(self.item_costs.read().groupBy("inventory_id").agg(cost))
+        return UnitCosts(LookupTable.of(by_item), LookupTable.of(product_costs(self._catalog)))
+
+    def _stale_months(self, months: list[str], catalog_checksum: int) -> list[str]:
+        """Those of the stored ``months`` that sold an item whose cost has moved since; all, if the catalog has."""
+        if not months or self.fact.marks[_CATALOG] != catalog_checksum:
+            return months
+        moved = self.item_costs.read().filter(F.col("moved_in") > self.fact.marks[_COST_VERSION])
+        items = moved.selectExpr("inventory_id AS inventory_fk")
+        sold = self.fact.read(months).select("inventory_fk", "date_fk")
+        return self.fact.parts_of(lookup(sold, items, "inventory_fk", "left_semi"))
+
+
+def _checksum(*columns: str) -> Column:
+    """An aggregate that depends on every row and its repeats but not on their order. It is positive."""
+    # The hash skips nulls, so which columns are null is hashed too.
+    hashes = F.xxhash64(*columns, *(F.isnull(name) for name in columns))
+    return F.sum(F.shiftrightunsigned(hashes, 4).bitwiseOR(1).cast("decimal(19, 0)")).alias("checksum")
+
+
+def _changed_months(rows: DataFrame, table: StoredTable, last_month: str) -> dict[str, int]:
+    """The checksum of each month up to ``last_month`` that differs from its mark; 0 for one that has lost all rows."""
+    found = {month: int(checksum) for month, checksum in rows.groupBy("month").agg(_checksum(*rows.columns)).collect()}
+    checksums = {**dict.fromkeys(table.parts, 0), **found}
+    return {month: checksum for month, checksum in checksums.items() - table.marks.items() if month <= last_month}
+
+
+def _restated(lines: DataFrame, costs: UnitCosts) -> DataFrame:
+    """Stored lines at today's costs."""
+    return with_measures(costs.attach(lines.drop(*_COSTED).withColumnRenamed("revenue_gross", "sales_dollars")))

@@ -41,12 +41,13 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def stage(rows: DataFrame) -> DataFrame:
+def stage(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
     """Like ``checkpoint`` but as Parquet, so that later steps can skip columns and Spark knows the size.
 
     The files go to a new folder, which is removed when the application or the open ``short_lived`` block ends.
+    ``partition_by`` gives each of the few values of a column files of its own, and moves that column to the end.
     """
-    return _write(rows, _stage_folder(rows.sparkSession))
+    return _write(rows, _stage_folder(rows.sparkSession), partition_by)
 
 
 def settle(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataFrame:
@@ -75,8 +76,8 @@ def _stage_folder(spark: SparkSession) -> str:
     return folder
 
 
-def _write(rows: DataFrame, folder: str) -> DataFrame:
+def _write(rows: DataFrame, folder: str, partition_by: str | None = None) -> DataFrame:
     spark = rows.sparkSession
-    rows.write.parquet(folder)
+    rows.write.parquet(folder, partitionBy=partition_by)
     FileSystem(spark, folder).delete_on_exit(folder)
     return spark.read.schema(rows.schema).parquet(folder)

@@ -20,6 +20,10 @@ UNDATED = "undated"
 _PART = "table_part"
 _WHOLE = "all"
 
+# Appends merge this many folders of a generation into one of the next, so a row is rewritten only a few times ever.
+MERGED_FOLDERS = 16
+_MERGED = "-merged"
+
 
 class MissingTableError(LookupError):
     """A table was asked for before anything was stored in it."""
@@ -61,6 +65,11 @@ class StoredTable:
         """The latest value of every mark set so far."""
         return self._manifest.record.get("marks", {})
 
+    @property
+    def parts(self) -> list[str]:
+        """The names of the stored parts."""
+        return list(self._parts)
+
     @property
     def schema(self) -> StructType:
         """The columns of the latest write."""
@@ -91,18 +100,17 @@ class StoredTable:
             return rows
         return rows.withColumn(_PART, self._split).hint("rebalance", _PART).drop(_PART)
 
-    def replace(self, rows: DataFrame, marks: Marks | None = None, partition_by: str | None = None) -> DataFrame:
-        """Replace both rows and schema, and return the stored rows.
-
-        ``partition_by`` gives an unsplit table a subfolder per value of that column, which Spark then
-        lists last and uses to skip files.
-        """
-        self._commit(rows.schema, self._write(rows, partition_by), marks)
+    def replace(self, rows: DataFrame, marks: Marks | None = None) -> DataFrame:
+        """Replace both rows and schema, and return the stored rows."""
+        self._commit(rows.schema, self._write(rows), marks)
         return self.read()
 
     def append(self, rows: DataFrame, marks: Marks | None = None) -> None:
-        """Add rows to those already stored."""
+        """Add rows to those already stored, and merge the newest folders of a part once they pile up."""
         self.replace_parts([], rows, marks)
+        for part in self.parts:
+            while self._merge_newest(part):
+                pass
 
     def replace_parts(self, parts: Collection[str], rows: DataFrame, marks: Marks | None = None) -> None:
         """Drop the named parts and add ``rows`` in one step. The files of other parts are not touched."""
@@ -131,11 +139,21 @@ class StoredTable:
         chosen = self._parts if parts is None else parts
         return [self._resolve(folder) for part in chosen for folder in self._parts.get(part, [])]
 
-    def _write(self, rows: DataFrame, partition_by: str | None = None) -> dict[str, list[str]]:
-        folder = uuid.uuid4().hex
+    def _merge_newest(self, part: str) -> bool:
+        older, newest = self._parts[part][:-MERGED_FOLDERS], self._parts[part][-MERGED_FOLDERS:]
+        generations = {folder.partition("/")[0].count(_MERGED) for folder in newest}
+        if len(newest) < MERGED_FOLDERS or len(generations) > 1:
+            return False
+        rows = self.spark.read.schema(self.schema).parquet(*map(self._resolve, newest)).hint("rebalance")
+        merged = self._write(rows, generations.pop() + 1)[part]
+        self._commit(self.schema, {**self._parts, part: older + merged}, None)
+        return True
+
+    def _write(self, rows: DataFrame, generation: int = 0) -> dict[str, list[str]]:
+        folder = uuid.uuid4().hex + _MERGED * generation
         target = self._resolve(folder)
         if self._split is None:
-            rows.write.parquet(target, partitionBy=partition_by, compression="snappy")
+            rows.write.parquet(target, compression="snappy")
             written = {_WHOLE: folder}
         else:
             rows.withColumn(_PART, self._split).write.parquet(target, partitionBy=_PART, compression="snappy")

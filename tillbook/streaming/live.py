@@ -1,7 +1,7 @@
 """Feeding a stream into a stored table exactly once.
 
 After a stop, Spark hands over the last micro-batch again. ``append_once`` and ``add_once`` record
-the batch id in the same step as the rows and skip a batch they have seen; ``upsert`` writes totals,
+the batch id in the same step as the rows and skip a batch they have seen; an upsert writes totals,
 so repeating it does no harm. No watermark is set anywhere, because store days arrive weeks late and
 must still count.
 """
@@ -9,12 +9,13 @@ must still count.
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tillbook.functions.measures import sums
 from tillbook.operators.joins import stack
-from tillbook.sinks.scratch import checkpoint
+from tillbook.operators.upserts import KeyedTable
+from tillbook.sinks.scratch import short_lived, stage
 from tillbook.sinks.stored import StoredTable, no_rows
 
 _BATCH = "batch"
@@ -27,7 +28,7 @@ class LiveTable:
     The stream's progress is kept inside the table's folder, so the two can only be lost together.
     """
 
-    table: StoredTable
+    table: StoredTable | KeyedTable
     stream: DataFrame
     apply: Callable[[DataFrame, int], None]
     output_mode: str = "append"
@@ -36,15 +37,19 @@ class LiveTable:
         """Take in everything that has arrived since the last run, and return the table."""
         self._writer().trigger(availableNow=True).start().awaitTermination()
         if not self.table.exists:
-            self.apply(no_rows(self.table.spark, self.stream.schema), -1)
+            self._apply_and_tidy(no_rows(self.table.spark, self.stream.schema), -1)
         return self.table.read()
 
     def follow(self, interval: str = "1 minute") -> StreamingQuery:
         """Keep the table current until the returned query is stopped."""
         return self._writer().trigger(processingTime=interval).start()
 
+    def _apply_and_tidy(self, batch: DataFrame, batch_id: int) -> None:
+        with short_lived(self.table.spark):
+            self.apply(batch, batch_id)
+
     def _writer(self) -> DataStreamWriter:
-        writer = self.stream.writeStream.outputMode(self.output_mode).foreachBatch(self.apply)
+        writer = self.stream.writeStream.outputMode(self.output_mode).foreachBatch(self._apply_and_tidy)
         return writer.option("checkpointLocation", f"{self.table.path}/stream")
 
 
@@ -61,7 +66,7 @@ def append_once(table: StoredTable, rows: DataFrame, batch_id: int) -> None:
 
 def add_once(table: StoredTable, totals: DataFrame, keys: Sequence[str], batch_id: int) -> list[str]:
     """Add the sums of a micro-batch to the stored sums of the same keys, and name the parts concerned."""
-    totals = checkpoint(totals)
+    totals = stage(totals)
     parts = table.parts_of(totals)
     if not is_applied(table, batch_id):
         if table.exists:
@@ -69,13 +74,3 @@ def add_once(table: StoredTable, totals: DataFrame, keys: Sequence[str], batch_i
             totals = stack(table.read(parts), totals).groupBy(*keys).agg(*sums(*figures))
         table.replace_parts(parts, table.clustered(totals), {_BATCH: batch_id})
     return parts
-
-
-def upsert(table: StoredTable, changed: DataFrame, keys: Sequence[str], keep: Column | None = None) -> None:
-    """Replace or add the rows of the changed, non-null keys. A row that fails ``keep`` deletes its key."""
-    changed = checkpoint(changed)
-    rows, parts = changed if keep is None else changed.filter(keep), []
-    if table.exists:
-        parts = table.parts_of(changed)
-        rows = stack(table.read(parts).join(changed, list(keys), "left_anti"), rows)
-    table.replace_parts(parts, table.clustered(rows))

@@ -4,22 +4,24 @@ Costing happens per micro-batch with the batch code, so its joins are guarded ag
 the same way. Columns are chosen on the stream, because Spark cannot prune through ``foreachBatch``.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.functions.calendar import TRADING_YEAR, Calendar
-from tillbook.functions.measures import is_zero_price, present, profit_totals
-from tillbook.plans.bronze import screen_files
+from tillbook.functions.measures import is_zero_price, present, profit_totals, sums
+from tillbook.operators.upserts import KeyedTable
+from tillbook.plans.bronze import log_refusals, rows_of, screen_files
 from tillbook.plans.costing import UnitCosts
 from tillbook.plans.silver import COSTING_COLUMNS, counted_totals, enrich_sales
 from tillbook.plans.star import fact_sales
 from tillbook.reports.headline import headline_figures
 from tillbook.reports.rankings import top_products_within
+from tillbook.sinks.scratch import stage
 from tillbook.sinks.stored import StoredTable, by_month
 from tillbook.sources.deliveries import Deliveries, number_lines, with_origin
 from tillbook.sources.folder import BYTES_PER_BATCH
 from tillbook.sources.schemas import SOURCES
-from tillbook.streaming.live import LiveTable, add_once, append_once, upsert
+from tillbook.streaming.live import LiveTable, add_once, append_once
 
 # A store is alerted on when, within this many days, zero-price sales reach both a count and a share.
 ALERT_DAYS = 7
@@ -30,16 +32,18 @@ ALERT_MIN_PERCENT = 1
 def live_bronze(spark: SparkSession, landing_dir: str, output_dir: str, source: str = "retail_sales") -> LiveTable:
     """The typed rows of every faultless CSV file that lands, whole, anywhere under ``landing_dir``.
 
-    A file with a bad line loads nothing. It is named in the log and in the table ``<source>_files``.
+    A file with a bad line loads nothing. It is counted in the log and named in the table ``<source>_files``.
     """
     table = StoredTable(spark, f"{output_dir}/live/{source}")
     files = StoredTable(spark, f"{output_dir}/live/{source}_files")
     text = spark.readStream.option("maxBytesPerTrigger", BYTES_PER_BATCH).text(landing_dir, recursiveFileLookup=True)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        rows, verdicts = screen_files(Deliveries.of(number_lines(batch)), SOURCES[source])
+        lines = number_lines(batch).withColumn("source_name", F.lit(source))
+        accepted, verdicts = screen_files(Deliveries.of(lines), {source: SOURCES[source]})
         append_once(files, verdicts, batch_id)
-        append_once(table, rows, batch_id)
+        log_refusals(verdicts, files)
+        append_once(table, rows_of(accepted, source, SOURCES[source]), batch_id)
 
     return LiveTable(table, with_origin(text), apply)
 
@@ -95,20 +99,31 @@ def live_top_products(
 def live_zero_price_alerts(sales: DataFrame, output_dir: str) -> LiveTable:
     """The stores and runs of ``ALERT_DAYS`` days with unusually many zero-price sales.
 
-    Spark's state store counts every window. An alert is withdrawn when late ordinary sales push the
-    share back down. Windows are built from dates, so neither time zone nor summer time can shift them.
+    Spark's state store counts each store day, and a batch sums again only the windows around the days that
+    it changed. An alert is withdrawn when late ordinary sales push the share back down. Windows are built
+    from dates, so neither time zone nor summer time can shift them.
     """
-    table = StoredTable(sales.sparkSession, f"{output_dir}/live/zero_price_alerts", by_month("window_start"))
-    starts = F.array(*(F.date_sub("sales_date", days_back) for days_back in range(ALERT_DAYS)))
-    windows = (
-        sales.filter(present("store", "sales_date"))
-        .withColumn("window_start", F.explode(starts))
-        .groupBy("store", "window_start")
+    spark, day, window = sales.sparkSession, ["store", "sales_date"], ["store", "window_start"]
+    alerts = KeyedTable(spark, f"{output_dir}/live/zero_price_alerts", window)
+    days = KeyedTable(spark, f"{alerts.path}/days", day)
+    counts = (
+        sales.filter(present(*day))
+        .groupBy(*day)
         .agg(F.count("*").alias("n_lines"), F.count_if(is_zero_price()).alias("n_anomalies"))
     )
     is_alert = F.expr(f"n_anomalies >= {ALERT_MIN_LINES} AND 100 * n_anomalies >= {ALERT_MIN_PERCENT} * n_lines")
 
-    def apply(changed: DataFrame, batch_id: int) -> None:
-        upsert(table, changed, ["store", "window_start"], keep=is_alert)
+    def days_around(after: int) -> Column:
+        return F.explode(F.sequence(F.date_sub("sales_date", ALERT_DAYS - 1), F.date_add("sales_date", after)))
 
-    return LiveTable(table, windows, apply, "update")
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        changed = stage(batch)
+        days.upsert(changed)
+        touched = changed.select("store", days_around(0).alias("window_start"))
+        nearby = days.read().join(changed.select("store", days_around(ALERT_DAYS - 1).alias("sales_date")), day, "semi")
+        members = nearby.withColumn("window_start", days_around(0)).join(touched, window, "semi")
+        windows = stage(members.groupBy(*window).agg(*sums("n_lines", "n_anomalies")))
+        withdrawn = alerts.read().join(windows.filter(~is_alert), window, "semi") if alerts.exists else None
+        alerts.upsert(windows.filter(is_alert), deleting=withdrawn)
+
+    return LiveTable(alerts, counts, apply, "update")

@@ -7,16 +7,17 @@ from tillbook.functions.calendar import TRADING_YEAR, Calendar
 from tillbook.functions.measures import present, sums
 from tillbook.inventory.movements import ITEM, counted_units, movements
 from tillbook.operators.joins import stack
+from tillbook.operators.upserts import KeyedTable
 from tillbook.plans.costing import receipt_totals, receipts
 from tillbook.purchasing.invoices import BILLING_DAYS, invoice_pairs
 from tillbook.sinks.scratch import stage
 from tillbook.sinks.stored import StoredTable, by_month
-from tillbook.streaming.live import LiveTable, append_once, upsert
+from tillbook.streaming.live import LiveTable, append_once
 
 
 def live_purchase_cost(purchases: DataFrame, output_dir: str) -> LiveTable:
     """Every item's weighted average cost, its latest delivery day and the highest price paid on that day."""
-    table = StoredTable(purchases.sparkSession, f"{output_dir}/live/purchase_cost")
+    table = KeyedTable(purchases.sparkSession, f"{output_dir}/live/purchase_cost", ["inventory_id"])
     costs = (
         receipts(purchases)
         .groupBy("inventory_id")
@@ -31,7 +32,7 @@ def live_purchase_cost(purchases: DataFrame, output_dir: str) -> LiveTable:
     )
 
     def apply(changed: DataFrame, batch_id: int) -> None:
-        upsert(table, changed, ["inventory_id"])
+        table.upsert(changed)
 
     return LiveTable(table, costs, apply, "update")
 
@@ -40,7 +41,7 @@ def live_stock_position(
     opening: DataFrame, purchases: DataFrame, sales: DataFrame, output_dir: str, calendar: Calendar = TRADING_YEAR
 ) -> LiveTable:
     """Every item's book stock: the static ``opening`` count plus all movements from the calendar's first day."""
-    table = StoredTable(sales.sparkSession, f"{output_dir}/live/stock_position")
+    table = KeyedTable(sales.sparkSession, f"{output_dir}/live/stock_position", ITEM)
     counted = stage(counted_units(opening, "opening").groupBy(*ITEM).agg(*sums("opening")))
     moved = (
         movements(purchases, sales)
@@ -53,7 +54,7 @@ def live_stock_position(
         # The first batch also brings in the items that were counted but have not moved.
         items = changed.join(counted, ITEM, "left" if table.exists else "full")
         stock = items.selectExpr(*ITEM, "coalesce(opening, 0) + coalesce(moved, 0) AS book_stock", "last_movement")
-        upsert(table, stock.selectExpr("*", "book_stock <= 0 AS is_out"), ITEM)
+        table.upsert(stock.selectExpr("*", "book_stock <= 0 AS is_out"))
 
     return LiveTable(table, moved, apply, "update")
 
