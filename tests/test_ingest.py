@@ -6,10 +6,10 @@ import pytest
 from pyspark.sql.types import StructType
 
 from tests.compare import assert_rows
-from tests.rows import csv_text, delivered, invoice, on, raw_table, record, sale, write_csv
-from tillbook.plans import bronze
+from tests.rows import csv_text, delivered, invoice, on, raw_table, record, sale, write_csv, write_folder
+from tillbook.plans import bronze, jobs
 from tillbook.session import using
-from tillbook.sources.deliveries import Deliveries, number_lines, with_origin
+from tillbook.sources.deliveries import Deliveries, number_lines, typed_columns, with_origin
 from tillbook.sources.exports import Dialect, read_export
 from tillbook.sources.schemas import SOURCES
 
@@ -40,7 +40,9 @@ def files(*lines):
 
 
 def parse(*lines, first_line=1):
-    return files(delivered("a.csv", lines, first_line=first_line)).parse(StructType.fromDDL(COLUMNS)).orderBy("line_no")
+    schema = StructType.fromDDL(COLUMNS)
+    parsed = files(delivered("a.csv", lines, "own", first_line)).parse({**SOURCES, "own": schema})
+    return parsed.orderBy("line_no").select(*typed_columns(schema), "reason", "line_text")
 
 
 def test_export_columns_bind_by_name_and_undeclared_ones_are_kept(export):
@@ -112,7 +114,7 @@ def test_a_file_with_one_bad_line_is_refused_whole_and_named(spark, output_dir,
         delivered("other.csv", ["a", "1"], "unknown_source"),
     )
     with caplog.at_level(logging.INFO, "tillbook"):
-        verdicts = bronze.load_all_files(sent, output_dir)
+        verdicts = bronze.load_files(sent, SOURCES, output_dir)
     expected = [
         ("retail_sales", "good.csv", "loaded", 2, 2, 0),
         ("retail_sales", "bad.csv", "failed", 0, 0, 1),
@@ -121,19 +123,27 @@ def test_a_file_with_one_bad_line_is_refused_whole_and_named(spark, output_dir,
     assert_rows(verdicts, expected)
     stored = bronze.bronze_table(spark, output_dir, "retail_sales").read()
     assert_rows(stored.select("file_name", "undeclared"), [("good.csv", {"till": "4"})] * 2)
-    on_record = bronze.bronze_table(spark, output_dir, "retail_sales_files").read()
-    assert_rows(on_record.filter("status = 'failed'").select("file_name"), [("bad.csv",)])
+    on_record = bronze.bronze_table(spark, output_dir, "retail_sales_files")
+    assert_rows(on_record.read().filter("status = 'failed'").select("file_name"), [("bad.csv",)])
     assert all(path.endswith(".snappy.parquet") for path in stored.inputFiles())
-    assert {"refused bad.csv: 1 bad lines", "bronze retail_sales: 2 rows"} <= set(caplog.messages)
+    refusal = f"refused 1 files for their bad lines; they are named in {on_record.path}"
+    assert {refusal, "bronze retail_sales: 2 rows"} <= set(caplog.messages)
 
 
 def test_loading_again_replaces_the_bronze_table(spark, output_dir):
     for store in (1, 2):
         sent = files(delivered("a.csv", csv_text("retail_sales", [sale(store)])))
-        bronze.load_files(sent, "retail_sales", SOURCES["retail_sales"], output_dir)
+        bronze.load_files(sent, {"retail_sales": SOURCES["retail_sales"]}, output_dir)
     assert_rows(bronze.bronze_table(spark, output_dir, "retail_sales").read().select("store"), [(2,)])
 
 
+def test_a_caller_can_declare_a_source_and_its_schema(spark, tmp_path):
+    lines = delivered("a.csv", ["till no,day", "7,2016-01-05"], "tills") + delivered("a.csv", ["other", "1"])
+    schema = StructType.fromDDL("day date, `till no` smallint")
+    rows = jobs.ingest_csv(spark, write_folder(tmp_path, csv_lines=lines), source="tills", schema=schema)
+    assert_rows(rows, [("a.csv", 2, on(1, 5), 7)])
+
+
 def test_quarantine_either_loads_or_returns_each_line(spark, output_dir):
     text = csv_text("invoices", [invoice(1), invoice(2, dollars="12,99"), invoice(3)])
     bad = bronze.quarantine_lines(files(delivered("a.csv", text, "invoices")), output_dir)

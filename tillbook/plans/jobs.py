@@ -4,12 +4,15 @@ Jobs that store tables put them under ``output_dir``, by default a new folder in
 shared folder, and return what they read back.
 """
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from tillbook.functions.calendar import TRADING_YEAR, Calendar
-from tillbook.plans import bronze, catalog_feed, costing, refresh, silver, star
+from tillbook.plans import backfill, bronze, catalog_feed, costing, refresh, silver, star
 from tillbook.plans.corrections import CorrectedSales
-from tillbook.plans.incremental import IncrementalFact, monthly_batches
+from tillbook.plans.incremental import IncrementalFact
 from tillbook.sinks.scratch import new_folder
 from tillbook.sinks.stored import StoredTable
 from tillbook.sources.folder import DataFolder
@@ -17,17 +20,24 @@ from tillbook.sources.schemas import SOURCES
 
 
 def ingest_csv(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, source: str = "retail_sales"
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    source: str = "retail_sales",
+    schema: StructType | None = None,
 ) -> DataFrame:
-    """Load one source's delivered CSV files into bronze, refusing any file with a bad line."""
+    """Load one source's delivered CSV files into bronze, refusing any file with a bad line.
+
+    ``schema`` defaults to the declared one of ``source``; with it, ``source`` may be any name.
+    """
     output_dir = output_dir or new_folder(spark)
-    bronze.load_files(DataFolder(spark, data_dir).deliveries(), source, SOURCES[source], output_dir)
+    bronze.load_files(DataFolder(spark, data_dir).deliveries(), {source: schema or SOURCES[source]}, output_dir)
     return bronze.bronze_table(spark, output_dir, source).read().drop("undeclared")
 
 
 def ingest_all(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Load the delivered CSV files of all six sources into bronze and report what each file gave."""
-    return bronze.load_all_files(DataFolder(spark, data_dir).deliveries(), output_dir or new_folder(spark))
+    return bronze.load_files(DataFolder(spark, data_dir).deliveries(), SOURCES, output_dir or new_folder(spark))
 
 
 def csv_quarantine(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -65,7 +75,7 @@ def enrich_sales(spark: SparkSession, data_dir: str, output_dir: str | None = No
     """Replace the silver table: every sales line with flags, unit cost and gross and net profit."""
     data = DataFolder(spark, data_dir)
     table = refresh.silver_table(spark, output_dir or new_folder(spark))
-    return table.replace(silver.enrich_sales(data.spread_sales(), silver.costs_of(data)))
+    return table.replace(silver.enrich_sales(data.sales, silver.costs_of(data)))
 
 
 def fact_sales(
@@ -80,6 +90,13 @@ def dim_product(spark: SparkSession, data_dir: str) -> DataFrame:
     return star.dim_product(DataFolder(spark, data_dir).catalog)
 
 
+def backfill_products(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Infer dimension rows for sold products that the catalog lacks, and store them with the listed ones."""
+    data = DataFolder(spark, data_dir)
+    table = StoredTable(spark, f"{output_dir or new_folder(spark)}/gold/all_products")
+    return table.replace(backfill.all_products(data.sales, data.catalog)).filter("is_inferred").drop("is_inferred")
+
+
 def dim_vendor(spark: SparkSession, data_dir: str) -> DataFrame:
     """The vendor dimension: one row per vendor seen in sales."""
     return star.dim_vendor(DataFolder(spark, data_dir).sales)
@@ -105,12 +122,16 @@ def publish_tables(
 
 
 def incremental_fact_load(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, calendar: Calendar = TRADING_YEAR
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    calendar: Calendar = TRADING_YEAR,
+    through: date | None = None,
 ) -> DataFrame:
-    """Load the months not yet in the fact, restating lines whose cost moves, and give control totals."""
+    """Load the months that are new or got late rows, restating lines whose cost moves, and give control totals."""
     data = DataFolder(spark, data_dir)
     target = IncrementalFact(data.catalog, output_dir or new_folder(spark), calendar)
-    target.load(monthly_batches(data.sales, data.purchases))
+    target.load(data.sales, data.purchases, through)
     return star.control_totals(target.fact.read(), calendar, "cost_source").drop("revenue_gross")
 
 
@@ -118,7 +139,7 @@ def sales_corrections_merge(spark: SparkSession, data_dir: str, output_dir: str
     """Merge re-sent and late store days into the stored sales, and total each store day."""
     data = DataFolder(spark, data_dir)
     stored = CorrectedSales(spark, output_dir or new_folder(spark))
-    stored.seed(data.spread_sales())
+    stored.seed(data.sales)
     stored.merge(data.table("sales_corrections"))
     return bronze.store_day_totals(stored.table.read(), "delivery_id")
 

@@ -4,41 +4,56 @@ Lines are parsed wherever they lie and only the headers travel, so one huge file
 many tasks as many small ones would be.
 """
 
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 from tillbook.functions.csv import split_record_sql, typed_sql
-from tillbook.functions.text import clean_sql, has_value_sql, literal, quoted, trim_sql
+from tillbook.functions.text import clean_sql, has_value_sql, literal, trim_sql
 from tillbook.operators.joins import lookup
-from tillbook.operators.sizes import spread
 from tillbook.sinks.scratch import stage
 
+FILE = ["source_name", "file_name"]
+
+# One line in this many is noted while the headers are set aside, which shows which files are large.
+_LINES_PER_NOTE = 100
+
 
 @dataclass(frozen=True)
 class Deliveries:
-    """Lines of CSV files as ``file_name``, ``line_no`` and ``line_text``: the ``headers`` and the ``body``."""
+    """Lines of CSV files as ``source_name``, ``file_name``, ``line_no`` and ``line_text``.
+
+    The ``body`` is all lines but the headers. The ``outline`` has the headers and, without text, a few of the others.
+    """
 
-    headers: DataFrame
+    outline: DataFrame
     body: DataFrame
 
     @classmethod
     def of(cls, lines: DataFrame) -> "Deliveries":
-        """Set line 1 of every file aside in one pass, so that only parsing reads all the lines again."""
-        return cls(stage(lines.filter("line_no = 1")), spread(lines, F.col("line_no")).filter("line_no > 1"))
+        """Set the outline aside in one pass, so that only parsing reads all the lines again."""
+        noted = lines.filter(F.col("line_no") % _LINES_PER_NOTE == 1)
+        outline = noted.withColumn("line_text", F.expr("IF(line_no = 1, line_text, NULL)"))
+        return cls(stage(outline), lines.filter("line_no > 1"))
+
+    def from_sources(self, sources: Collection[str]) -> "Deliveries":
+        """The files whose ``source_name`` is among ``sources``."""
+        is_wanted = F.col("source_name").isin(*sources)
+        return Deliveries(self.outline.filter(is_wanted), self.body.filter(is_wanted))
 
-    def from_source(self, source: str) -> "Deliveries":
-        """The files whose ``source_name`` is ``source``."""
-        is_from_source = F.col("source_name") == source
-        return Deliveries(self.headers.filter(is_from_source), self.body.filter(is_from_source))
+    def column_names(self) -> DataFrame:
+        """Each file that has a ``header``, with the trimmed names in it."""
+        names = f"transform({split_record_sql('line_text')}, name -> {trim_sql('name')}) AS header"
+        return self.outline.filter("line_no = 1").selectExpr(*FILE, names)
 
-    def parse(self, schema: StructType) -> DataFrame:
-        """Type the body lines of one source's files.
+    def parse(self, schemas: Mapping[str, StructType]) -> DataFrame:
+        """Type the body lines of all these sources in one pass; ``typed_columns`` names the values of one source.
 
-        Each gives ``file_name``, ``line_no``, the columns of ``schema``, the map ``undeclared`` with the
-        file's other columns, and a ``reason`` that is null for a good line and otherwise the first of:
+        Each line also gives its file and ``line_no``, the map ``undeclared`` with the file's other columns,
+        its ``n_nulls`` in declared ones, and a ``reason`` that is null for a good line and otherwise the first of:
 
         * ``missing_column``: the header is absent or lacks a declared column;
         * ``field_count``: the line has more or fewer fields than the header;
@@ -46,43 +61,61 @@ class Deliveries:
 
         Bad lines also keep their ``line_text``.
         """
-        names = [quoted(name) for name in schema.names]
-        placed = lookup(self.body, self._layouts(schema), "file_name")
+        files = self.from_sources(schemas)
+        slots = {slot: column.dataType for schema in schemas.values() for slot, column in _slots(schema).items()}
+        placed = lookup(files.body, files._layouts(schemas, list(slots)), FILE, keys_from=files.outline)
         fields = placed.selectExpr("*", f"{split_record_sql('line_text')} AS fields")
-        cells = fields.selectExpr("*", *(f"get(fields, places[{i}]) AS cell_{i}" for i in range(len(names))))
+        cells = fields.selectExpr("*", *(f"get(fields, places[{i}]) AS cell_{slot}" for i, slot in enumerate(slots)))
         # The lambda also keeps this wide step out of whole-stage code generation, where it would become
         # one method too long for the JVM to compile.
         values = cells.selectExpr(
-            "file_name",
+            *FILE,
             "line_no",
             "line_text",
-            *(f"{typed_sql(f'cell_{i}', column.dataType)} AS {names[i]}" for i, column in enumerate(schema)),
-            *(f"{has_value_sql(f'cell_{i}')} AS given_{i}" for i in range(len(names))),
+            "n_declared",
+            *(f"{typed_sql(f'cell_{slot}', kind)} AS {slot}" for slot, kind in slots.items()),
+            *(f"{has_value_sql(f'cell_{slot}')} AS given_{slot}" for slot in slots),
             f"transform_values(other_places, (name, place) -> {clean_sql('get(fields, place)')}) AS undeclared",
             """CASE WHEN places IS NULL OR array_contains(places, -1) THEN 'missing_column'
                     WHEN size(fields) != n_fields THEN 'field_count' END AS misfit""",
         )
-        typed = [i for i, column in enumerate(schema) if column.dataType != StringType()]
-        is_bad = " OR ".join(f"(given_{i} AND {names[i]} IS NULL)" for i in typed) or "false"
+        typed = [slot for slot, kind in slots.items() if kind != StringType()]
+        is_bad = " OR ".join(f"(given_{slot} AND {slot} IS NULL)" for slot in typed) or "false"
         judged = values.selectExpr("*", f"coalesce(misfit, IF({is_bad}, 'bad_value', NULL)) AS reason")
+        n_nulls = " - ".join(["n_declared", *(f"int({slot} IS NOT NULL)" for slot in slots)])
         bad_text = "IF(reason IS NULL, NULL, line_text) AS line_text"
-        return judged.selectExpr("file_name", "line_no", *names, "undeclared", "reason", bad_text)
+        return judged.selectExpr(*FILE, "line_no", *slots, "undeclared", f"{n_nulls} AS n_nulls", "reason", bad_text)
+
+    def _layouts(self, schemas: Mapping[str, StructType], slots: Sequence[str]) -> DataFrame:
+        """Per file, where its header puts the column of each slot (-1 if nowhere) and each other column."""
 
-    def _layouts(self, schema: StructType) -> DataFrame:
-        """Per file, where its header puts each declared column (-1 if nowhere) and each other column."""
-        declared = f"array({', '.join(map(literal, schema.names))})"
+        def names_by_slot(schema: StructType) -> str:
+            own = _slots(schema)
+            return ", ".join(literal(own[slot].name) if slot in own else "NULL" for slot in slots)
+
+        cases = " ".join(f"WHEN {literal(name)} THEN array({names_by_slot(of)})" for name, of in schemas.items())
         place = "int(array_position(header, name)) - 1"
-        headers = self.headers.selectExpr(
-            "file_name", f"transform({split_record_sql('line_text')}, name -> {trim_sql('name')}) AS header"
-        )
+        headers = self.column_names().selectExpr("*", f"CASE source_name {cases} END AS declared")
         return headers.selectExpr(
-            "file_name",
+            *FILE,
             "size(header) AS n_fields",
-            f"transform({declared}, name -> {place}) AS places",
-            f"map_from_entries(transform(array_except(header, {declared}), name -> (name, {place}))) AS other_places",
+            "size(array_compact(declared)) AS n_declared",
+            f"transform(declared, name -> {place}) AS places",
+            f"map_from_entries(transform(array_except(header, declared), name -> (name, {place}))) AS other_places",
         )
 
 
+def typed_columns(schema: StructType) -> list[Column]:
+    """The declared columns of one source among the results of ``Deliveries.parse``."""
+    return [F.col(slot).alias(column.name) for slot, column in _slots(schema).items()]
+
+
+def _slots(schema: StructType) -> dict[str, StructField]:
+    """Columns by type and by their number among those of that type. Sources share these slots."""
+    kinds = [column.dataType.simpleString() for column in schema]
+    return {f"{kind}_{kinds[:place].count(kind)}": column for place, (kind, column) in enumerate(zip(kinds, schema))}
+
+
 def with_origin(text: DataFrame) -> DataFrame:
     """Rows of Spark's text source, batch or stream, with the file and the block that each came from."""
     return text.selectExpr(

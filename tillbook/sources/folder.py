@@ -3,10 +3,8 @@
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tillbook.functions.text import clean_text
-from tillbook.operators.sizes import spread
 from tillbook.sources.deliveries import Deliveries
 from tillbook.sources.schemas import TABLES
 
@@ -43,10 +41,6 @@ class DataFolder:
         """The CSV files that stores delivered, of all sources."""
         return Deliveries.of(self.raw("csv_lines"))
 
-    def spread_sales(self) -> DataFrame:
-        """``sales`` for a job that writes every line: a small table is first shared out among the cores by month."""
-        return clean_text(spread(self.raw("retail_sales"), F.month("sales_date")))
-
     @property
     def sales(self) -> DataFrame:
         """Till lines; returns have a negative quantity."""

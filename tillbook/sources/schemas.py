@@ -104,13 +104,17 @@ SOURCES = {
     "invoices": StructType(_INVOICES),
 }
 
-# Every table of a data folder: the exports, their change feeds, delivered files and saved report filters.
+# Every table of a data folder: the exports, their change feeds, promotions, delivered files and saved report filters.
 TABLES = {
     **SOURCES,
     "sales_corrections": StructType(_fields(delivery_id=_ID, delivered_at=_TIME) + _SALES),
     "catalog_changes": StructType(
         _fields(change_id=_ID, changed_at=_TIME, is_deleted=BooleanType()) + _CATALOG
     ),
+    "promotions": StructType(
+        _fields(promotion_id=_ID, brand=_ID, first_date=_DAY, last_date=_DAY, is_cancelled=BooleanType())
+    ),
+    "promotion_stores": StructType(_fields(promotion_id=_ID, store=_ID, promo_price=_MONEY)),
     "csv_lines": StructType(_fields(file_name=_TEXT, line_no=_ID, source_name=_TEXT, line_text=_TEXT)),
     "report_scopes": StructType(_fields(scope_id=_ID, date_from=_DAY, date_to=_DAY)),
     "scope_stores": StructType(_fields(scope_id=_ID, store=_ID)),
