@@ -4,8 +4,10 @@ import logging
 from pathlib import Path
 
 import pytest
+from pyspark.sql.types import StructType
 
 from tests.compare import assert_rows
+from tests.history import executions, rows_scanned
 from tests.messy import messy_tables
 from tests.rows import csv_text, listing, on, purchase, sale, table, write_csv, write_exports, write_folder
 from tests.shop import SHOP
@@ -24,6 +26,11 @@ from tillbook.sources.schemas import SOURCES
 
 SHOP_COUNTS = [("fact_sales", 7), ("dim_product", 4), ("dim_vendor", 5), ("dim_store", 4), ("dim_date", 366)]
 SHOP_FIGURES = (166.25, 50.25, 1, 1, 1)
+FACT_COLUMNS = """
+    inventory_fk string, product_fk long, vendor_fk long, store_fk long, date_fk long, sales_quantity int,
+    revenue_gross double, revenue_net double, excise_tax double, total_cost double, profit_gross double,
+    profit_net double, is_return boolean, is_anomalous_zero_price boolean, is_cost_missing boolean,
+    cost_source string"""
 
 
 @pytest.fixture(scope="module")
@@ -120,19 +127,14 @@ def test_dirty_rows_reach_the_same_tables_through_csv_as_through_parquet(spark,
         assert_rows(from_csv.table(name), rows)
 
 
-def test_a_large_fact_is_partitioned_so_that_reports_open_only_their_days(spark, tmp_path, output_dir, monkeypatch):
-    sales = [sale(day=on(1, 1)), sale(day=on(1, 2)), sale(day=on(1, 2)), sale(day=None)]
-    data = DataFolder(spark, write_folder(tmp_path / "data", **{**SHOP, "retail_sales": sales}))
-    plain = refresh.publish_star(data, str(tmp_path / "plain"), tables=[FACT]).table(FACT)
-    monkeypatch.setattr(refresh, "DAY_PARTITION_BYTES", 0)
-    warehouse = refresh.publish_star(data, output_dir)
-    assert warehouse.table(FACT).dtypes == plain.dtypes
-    assert_rows(warehouse.table(FACT), plain)
+def test_sql_users_see_the_documented_fact_and_a_date_filter_skips_rows(spark, medium_dir, output_dir):
+    warehouse = refresh.publish_star(DataFolder(spark, medium_dir), output_dir, tables=[FACT])
+    fact = spark.table(f"{warehouse.database}.{FACT}")
+    assert fact.schema.simpleString() == StructType.fromDDL(FACT_COLUMNS).simpleString()
 
-    # The first day's file is spoiled on purpose: a report that opened it would fail.
-    (first_day,) = Path(output_dir).rglob("date_fk=0/*.parquet")
-    first_day.write_bytes(b"spoiled")
-    assert Dashboard(warehouse).lines(Scope((), on(1, 2), on(1, 3))).count() == 2
+    with executions(spark) as ran:
+        assert fact.filter("date_fk = 100").select("profit_net").collect()
+    assert rows_scanned(spark, ran) < fact.count() / 4
 
 
 def test_command_line_report_and_check(built_dir, capsys):

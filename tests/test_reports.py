@@ -10,8 +10,9 @@ from tillbook.functions.calendar import Calendar
 from tillbook.plans import star
 from tillbook.plans.costing import UnitCosts
 from tillbook.plans.silver import counted, enrich_sales
+from tillbook.plans.sums import StoredSums
 from tillbook.reports import prices, profitability, rankings, scopes, takings
-from tillbook.reports.dashboard import Dashboard, InteractiveDashboard
+from tillbook.reports.dashboard import Dashboard
 from tillbook.reports.scopes import Scope
 from tillbook.sinks.stored import MissingTableError
 from tillbook.sinks.warehouse import Warehouse
@@ -32,7 +33,7 @@ FACT_ROWS = [
 ]
 
 
-@pytest.fixture(scope="module", params=[Dashboard, InteractiveDashboard])
+@pytest.fixture(scope="module", params=["from the fact", "from stored sums"])
 def dashboard(request, spark, tmp_path_factory):
     warehouse = Warehouse(spark, str(tmp_path_factory.mktemp("warehouse")))
     warehouse.publish(
@@ -44,7 +45,9 @@ def dashboard(request, spark, tmp_path_factory):
             "dim_date": star.dim_date(spark, Calendar(on(1, 1), on(1, 3))),
         }
     )
-    return request.param(warehouse)
+    if request.param == "from stored sums":
+        StoredSums(warehouse).refresh()
+    return Dashboard(warehouse)
 
 
 @pytest.mark.parametrize(
@@ -98,6 +101,7 @@ def test_saved_selections_give_the_same_rankings_together_as_one_by_one(dashboar
     for scope_id in (1, 2, 7):
         alone = dashboard.rankings(scopes.saved_scope(saved, stores, scope_id))
         assert_rows(together.filter(f"scope_id = {scope_id}").drop("scope_id"), alone)
+    assert_rows(dashboard.saved_summaries(saved, stores), [(1, 104.5, 45.5, 0, 0, 0), (2, 484.5, 175.5, 0, 1, 1)])
 
 
 def test_a_warehouse_that_is_not_built_is_named(spark, output_dir):

@@ -1,18 +1,20 @@
-"""Building the whole warehouse: bronze, silver, the fact and the published star schema."""
+"""Building the whole warehouse: bronze, silver, the published star schema and its stored sums."""
 
 import logging
 from collections.abc import Collection, Mapping
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillbook.functions.calendar import TRADING_YEAR, Calendar
 from tillbook.operators.joins import stack
-from tillbook.operators.sizes import estimated_bytes
 from tillbook.plans import star
 from tillbook.plans.bronze import load_exports
 from tillbook.plans.costing import UnitCosts, cost_basis, cost_source_counts
-from tillbook.plans.silver import costs_of, enrich_sales
-from tillbook.sinks.scratch import new_folder
+from tillbook.plans.silver import costed_sales, enrich_sales
+from tillbook.plans.sums import StoredSums
+from tillbook.session import run_together
+from tillbook.sinks.scratch import new_folder, stage
 from tillbook.sinks.stored import StoredTable
 from tillbook.sinks.warehouse import ParquetPath, Warehouse
 from tillbook.sources.exports import PLAIN_CSV, Dialect
@@ -20,9 +22,6 @@ from tillbook.sources.folder import DataFolder
 
 log = logging.getLogger(__name__)
 
-# The fact is partitioned by day once an average day has this much input; before that the files would be tiny.
-DAY_PARTITION_BYTES = 32 * 2**20
-
 
 def silver_table(spark: SparkSession, output_dir: str) -> StoredTable:
     """Where the costed sales lines are kept."""
@@ -51,41 +50,42 @@ def full_refresh(
     bronze = load_exports(spark, input_dir, output_dir, dialect)
     sales, catalog = bronze["retail_sales"], bronze["price_catalog"]
     costs = UnitCosts.of(bronze["purchases"], catalog)
-    dimensions = star.dimensions(sales, catalog, bronze["beg_inv"], bronze["end_inv"], calendar)
+    # The vendors and the count of items by cost source both come from this one summary of the sales.
+    items = stage(sales.select("inventory_id", "brand", "vendor_no", "vendor_name").distinct())
+    dimensions = star.dimensions(items, catalog, bronze["beg_inv"], bronze["end_inv"], calendar)
 
     def write_silver_and_fact() -> ParquetPath:
         lines = silver_table(spark, output_dir).replace(enrich_sales(sales, costs))
-        return store_fact(lines, output_dir, calendar, estimated_bytes(sales))
+        return store_fact(lines, output_dir, calendar)
 
     warehouse = open_warehouse(spark, output_dir, database)
     warehouse.publish({star.FACT: write_silver_and_fact, **dimensions})
+    steps = [StoredSums(warehouse).refresh, partial(_log_counts, warehouse, items, costs)]
+    run_together(spark, lambda step: step(), steps)
+    return warehouse
+
+
+def _log_counts(warehouse: Warehouse, items: DataFrame, costs: UnitCosts) -> None:
     if log.isEnabledFor(logging.INFO):
-        for source, n_items in cost_source_counts(cost_basis(sales, costs)).collect():
+        for source, n_items in cost_source_counts(cost_basis(items, costs)).collect():
             log.info("cost source %s: %d items", source, n_items)
-        for name, rows in warehouse.open(*dimensions).items():
+        for name, rows in warehouse.open(*(dimension.table for dimension in star.DIMENSIONS)).items():
             log.info("%s: %d rows", name, rows.count())
-    return warehouse
 
 
-def store_fact(lines: DataFrame, output_dir: str, calendar: Calendar, sales_bytes: int) -> ParquetPath:
-    """Replace the stored fact with that of the silver ``lines``, which come from ``sales_bytes`` of sales.
+def store_fact(lines: DataFrame, output_dir: str, calendar: Calendar) -> ParquetPath:
+    """Replace the stored fact with that of the silver ``lines``.
 
-    A large fact gets a folder per day, so that a report on some dates opens no file of the others.
-    Adaptive execution cuts a busy day into several files.
+    Each file is sorted by day, so that Parquet's statistics let a report on some dates skip the others.
     """
     table = StoredTable(lines.sparkSession, f"{output_dir}/gold/{star.FACT}")
-    fact = star.fact_sales(lines, calendar)
-    if sales_bytes >= DAY_PARTITION_BYTES * calendar.n_days:
-        table.replace(fact.hint("rebalance", "date_fk"), partition_by="date_fk")
-    else:
-        table.replace(fact)
+    table.replace(star.fact_sales(lines, calendar).sortWithinPartitions("date_fk"))
     return ParquetPath(table.location, table.schema)
 
 
 def build_fact(data: DataFolder, output_dir: str, calendar: Calendar = TRADING_YEAR) -> ParquetPath:
     """Replace the stored fact straight from a folder of typed sources, without a silver table."""
-    lines = enrich_sales(data.spread_sales(), costs_of(data))
-    return store_fact(lines, output_dir, calendar, estimated_bytes(data.raw("retail_sales")))
+    return store_fact(costed_sales(data), output_dir, calendar)
 
 
 def publish_star(

@@ -86,6 +86,11 @@ def dim_date(spark: SparkSession, calendar: Calendar = TRADING_YEAR) -> DataFram
     )
 
 
+def calendar_of(days: DataFrame) -> Calendar:
+    """The calendar that a date dimension was built for."""
+    return Calendar(*days.agg(F.min("date"), F.max("date")).first())
+
+
 def dimensions(
     sales: DataFrame, catalog: DataFrame, opening: DataFrame, closing: DataFrame, calendar: Calendar = TRADING_YEAR
 ) -> dict[str, DataFrame]:

@@ -1,32 +1,68 @@
 """Everything that a profitability dashboard shows, read from a published warehouse."""
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.functions.calendar import Calendar
 from tillbook.functions.measures import sums
-from tillbook.plans.star import FACT, fact_lines
+from tillbook.operators.joins import stack
+from tillbook.plans.star import FACT, calendar_of, fact_lines
+from tillbook.plans.sums import StoredSums
 from tillbook.reports import rankings, scopes
-from tillbook.reports.headline import FIGURES, headline_figures
+from tillbook.reports.headline import FIGURES, headline_figures, headline_per_scope, stored_figures
 from tillbook.reports.rankings import SUBJECTS, TOP_N
 from tillbook.reports.scopes import EVERYTHING, Scope
-from tillbook.sinks.scratch import stage
+from tillbook.session import run_together
+from tillbook.sinks.stored import StoredTable
 from tillbook.sinks.warehouse import Warehouse
 
 REPORT_TABLES = (FACT, "dim_product", "dim_vendor", "dim_date")
 
 
+@dataclass(frozen=True)
+class _Publication:
+    """The tables of one version of the warehouse, and by grouping its stored sums, if it has any."""
+
+    version: int
+    tables: dict[str, DataFrame]
+    calendar: Calendar
+    daily: dict[str, DataFrame]
+    totals: dict[str, DataFrame]
+
+    @classmethod
+    def latest(cls, warehouse: Warehouse) -> "_Publication":
+        version, stored = warehouse.version(), StoredSums(warehouse)
+        tables = warehouse.open(*REPORT_TABLES)
+
+        def by_grouping(table: StoredTable) -> dict[str, DataFrame]:
+            if not stored.are_of(version):
+                return {}
+            return {"store": stored_figures(table.read(["store"])), **{name: table.read([name]) for name in SUBJECTS}}
+
+        calendar = calendar_of(tables["dim_date"])
+        return cls(version, tables, calendar, by_grouping(stored.daily), by_grouping(stored.totals))
+
+    def lines(self, scope: Scope = EVERYTHING, keep_flagged: bool = False) -> DataFrame:
+        lines = fact_lines(self.tables[FACT], self.calendar, scope.days(self.calendar))
+        return scopes.scope_sales(lines, scope, self.calendar, keep_flagged=keep_flagged)
+
+
 class Dashboard:
-    """Read-only reports on a warehouse. Opening one that has not been built raises ``MissingTableError``."""
+    """Read-only reports on the latest publication of a warehouse. One that is not built raises ``MissingTableError``.
+
+    Headline figures, and rankings over all stores, come from the stored sums. The fact is read for lines, for
+    rankings of chosen stores, and whenever the sums are missing or were made from an earlier publication.
+    """
 
     def __init__(self, warehouse: Warehouse) -> None:
         self._warehouse = warehouse
-        self._tables = warehouse.open(*REPORT_TABLES)
-        self.calendar = Calendar(*self.date_bounds().first())
+        self._opened = _Publication.latest(warehouse)
 
     def date_bounds(self) -> DataFrame:
         """The first and last day of the calendar, whether or not anything was sold on them."""
-        return self._tables["dim_date"].selectExpr("min(date) AS min_date", "max(date) AS max_date")
+        return self._current().tables["dim_date"].selectExpr("min(date) AS min_date", "max(date) AS max_date")
 
     def store_options(self) -> DataFrame:
         """The stores to choose from, labelled and in order."""
@@ -34,49 +70,76 @@ class Dashboard:
 
     def lines(self, scope: Scope = EVERYTHING, *, keep_flagged: bool = False) -> DataFrame:
         """The sales lines behind the figures of a selection."""
-        lines = fact_lines(self._tables[FACT], self.calendar, scope.days(self.calendar))
-        return scopes.scope_sales(lines, scope, self.calendar, keep_flagged=keep_flagged)
+        return self._current().lines(scope, keep_flagged)
 
     def summary(self, scope: Scope = EVERYTHING) -> DataFrame:
         """The five headline figures as one row."""
-        return headline_figures(self.lines(scope, keep_flagged=True))
+        now = self._current()
+        if not now.daily:
+            return headline_figures(now.lines(scope, keep_flagged=True))
+        return scope.narrow(now.daily["store"], now.calendar).agg(*sums(*FIGURES))
 
     def top(self, group_by: str, rank_by: str, scope: Scope = EVERYTHING, n: int = TOP_N) -> DataFrame:
         """One ranking: ``"product"`` or ``"vendor"``, by ``"profit"`` or ``"margin"``."""
-        dimension = self._tables[SUBJECTS[group_by].dimension]
-        return rankings.top_n(self._counted(scope), dimension, group_by, rank_by, n)
+        now, subject = self._current(), SUBJECTS[group_by]
+        if not (now.daily and scope.has_all_stores):
+            counted = now.lines(scope)
+        elif scope.days(now.calendar) == EVERYTHING.days(now.calendar):
+            return rankings.best_of(now.totals[group_by].filter("in_dimension AND n_counted > 0"), rank_by, n)
+        else:
+            days = scope.narrow(now.daily[group_by].filter("n_counted > 0"), now.calendar)
+            counted = days.withColumnsRenamed({"group_key": subject.key, "units_sold": "sales_quantity"})
+        return rankings.top_n(counted, now.tables[subject.dimension], group_by, rank_by, n)
 
     def rankings(self, scope: Scope = EVERYTHING, n: int = TOP_N) -> DataFrame:
-        """All four rankings of a selection from one scan of the fact."""
-        report = rankings.all_rankings(self._counted(scope).withColumn("scope_id", F.lit(0)), self._tables, n)
+        """All four rankings of a selection from one scan."""
+        now = self._current()
+        if now.daily and scope.has_all_stores:
+            totals = scope.narrow(_subject_days(now), now.calendar)
+        else:
+            totals = rankings.subject_totals(now.lines(scope))
+        report = rankings.all_rankings(totals.withColumn("scope_id", F.lit(0)), now.tables, n)
         return report.drop("scope_id").orderBy("group_by", F.desc("rank_by"), "position")
 
+    def saved_summaries(self, saved: DataFrame, scope_stores: DataFrame) -> DataFrame:
+        """The headline figures of every saved selection."""
+        now = self._current()
+        days = now.daily.get("store") or headline_figures(now.lines(keep_flagged=True), "store", "sales_date")
+        return headline_per_scope(days, saved, scope_stores, now.calendar)
+
     def saved_rankings(self, saved: DataFrame, scope_stores: DataFrame, n: int = TOP_N) -> DataFrame:
-        """All four rankings of every saved selection from one scan of the fact."""
-        scoped = scopes.in_saved_scopes(self.lines(), saved, scope_stores, self.calendar)
-        return rankings.all_rankings(scoped, self._tables, n)
+        """All four rankings of every saved selection. Only those that list stores meet single lines."""
+        now = self._current()
+        of_chain = scopes.in_chain_scopes(_subject_days(now), saved, scope_stores, now.calendar)
+        of_stores = scopes.in_store_scopes(now.lines(), saved, scope_stores, now.calendar)
+        return rankings.all_rankings(stack(of_chain, rankings.subject_totals(of_stores, "scope_id")), now.tables, n)
 
-    def _counted(self, scope: Scope) -> DataFrame:
-        """What the rankings of a selection add up."""
-        return self.lines(scope)
+    def _current(self) -> _Publication:
+        if self._opened.version != self._warehouse.version():
+            self._opened = _Publication.latest(self._warehouse)
+        return self._opened
 
 
-class InteractiveDashboard(Dashboard):
-    """A dashboard for a long session, in which people try one selection after another.
+def saved_report(warehouse: Warehouse, name: str) -> StoredTable:
+    """Where ``publish_dashboard`` keeps the ``"summaries"`` or the ``"rankings"`` of the saved selections."""
+    return StoredTable(warehouse.spark, f"{warehouse.folder}/sums/saved_{name}")
 
-    Opening it sums the fact per store and day, and per product, vendor and day. Headline figures and
-    rankings over all stores then come from those sums; only a ranking for chosen stores reads the fact.
-    """
 
-    def __init__(self, warehouse: Warehouse) -> None:
-        super().__init__(warehouse)
-        measures = sums("profit_net", "revenue_net", "sales_quantity")
-        self._store_days = stage(headline_figures(self.lines(keep_flagged=True), "store", "sales_date"))
-        self._product_days = stage(self.lines().groupBy("brand", "vendor_no", "sales_date").agg(*measures))
+def publish_dashboard(warehouse: Warehouse, saved: DataFrame, scope_stores: DataFrame) -> DataFrame:
+    """Replace the stored sums and the reports of all saved selections, and return the daily sums."""
+    daily = StoredSums(warehouse).refresh()
+    dashboard = Dashboard(warehouse)
+    reports = {"summaries": dashboard.saved_summaries, "rankings": dashboard.saved_rankings}
+
+    def write(name: str) -> None:
+        saved_report(warehouse, name).replace(reports[name](saved, scope_stores))
+
+    run_together(warehouse.spark, write, reports)
+    return daily
 
-    def summary(self, scope: Scope = EVERYTHING) -> DataFrame:
-        """The five headline figures as one row."""
-        return scope.narrow(self._store_days, self.calendar).agg(*sums(*FIGURES))
 
-    def _counted(self, scope: Scope) -> DataFrame:
-        return scope.narrow(self._product_days, self.calendar) if scope.has_all_stores else self.lines(scope)
+def _subject_days(now: _Publication) -> DataFrame:
+    """The totals of every product and vendor on each day on which it has counted lines."""
+    if now.daily:
+        return stack(*(now.daily[name] for name in SUBJECTS)).filter("n_counted > 0")
+    return rankings.subject_totals(now.lines(), "sales_date")

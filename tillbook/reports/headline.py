@@ -5,35 +5,35 @@ from pyspark.sql import functions as F
 
 from tillbook.functions.calendar import TRADING_YEAR, Calendar
 from tillbook.functions.measures import is_unflagged, sums
+from tillbook.plans.sums import FLAG_COUNTS
 from tillbook.reports.scopes import in_saved_scopes
 
 _AMOUNTS = {"total_revenue_net": "revenue_net", "total_profit_net": "profit_net"}
-_FLAGS = {
-    "n_returns": "is_return",
-    "n_anomalies": "is_anomalous_zero_price",
-    "n_cost_missing": "is_cost_missing",
-}
-FIGURES = (*_AMOUNTS, *_FLAGS)
+FIGURES = (*_AMOUNTS, *FLAG_COUNTS)
 
 
 def headline_figures(lines: DataFrame, *keys: str) -> DataFrame:
-    """The figures of costed lines, flagged ones included, per ``keys`` or as a single row.
+    """The figures of costed lines or their ``costed_totals``, flagged ones included, per ``keys`` or as a single row.
 
     Flagged lines are counted but add nothing to the amounts. No lines at all give five nulls, which
     tells an empty selection from one that broke even.
     """
-    unflagged = is_unflagged()
+    unflagged, n_lines = is_unflagged(), "n_lines" if "n_lines" in lines.columns else "1"
     return lines.groupBy(*keys).agg(
         *(F.sum(F.when(unflagged, F.col(value)).otherwise(0)).alias(name) for name, value in _AMOUNTS.items()),
-        *(F.expr(f"sum(IF({flag}, 1, 0)) AS {name}") for name, flag in _FLAGS.items()),
+        *(F.expr(f"sum(IF({flag}, {n_lines}, 0)) AS {name}") for name, flag in FLAG_COUNTS.items()),
     )
 
 
+def stored_figures(store_sums: DataFrame) -> DataFrame:
+    """Stored sums per store under the names that ``headline_figures`` gives them."""
+    amounts = {name: F.expr(f"coalesce({value}, IF(n_counted < n_lines, 0, NULL))") for name, value in _AMOUNTS.items()}
+    return store_sums.withColumns({**amounts, "store": F.col("group_key")})
+
+
 def headline_per_scope(
-    lines: DataFrame, scopes: DataFrame, scope_stores: DataFrame, calendar: Calendar = TRADING_YEAR
+    store_days: DataFrame, scopes: DataFrame, scope_stores: DataFrame, calendar: Calendar = TRADING_YEAR
 ) -> DataFrame:
-    """The figures of every saved selection. Lines are summed per store day before they meet a selection."""
-    days = headline_figures(lines, "store", "sales_date")
-    scoped = in_saved_scopes(days, scopes, scope_stores, calendar)
-    figures = scoped.groupBy("scope_id").agg(*sums(*FIGURES))
+    """The figures of every saved selection, from those of each store and day."""
+    figures = in_saved_scopes(store_days, scopes, scope_stores, calendar).groupBy("scope_id").agg(*sums(*FIGURES))
     return scopes.select("scope_id").join(figures, "scope_id", "left")

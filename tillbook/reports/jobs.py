@@ -1,4 +1,7 @@
-"""Report jobs over a data folder. To report on a warehouse that is already built, use ``Dashboard``."""
+"""Report jobs over a data folder.
+
+Given a ``built_dir``, a job answers from the warehouse there, which must exist and brings its own calendar.
+"""
 
 from collections.abc import Sequence
 
@@ -7,10 +10,10 @@ from pyspark.sql import DataFrame, SparkSession
 from tillbook.functions.calendar import TRADING_YEAR, Calendar
 from tillbook.plans import silver, star
 from tillbook.plans.corrections import before_and_after
-from tillbook.plans.refresh import warehouse_to_read
-from tillbook.reports import estimates, headline, prices, profitability, rankings, scopes, takings
+from tillbook.plans.refresh import open_warehouse, warehouse_to_read
+from tillbook.reports import dashboard, estimates, headline, prices, profitability, rankings, scopes, takings
 from tillbook.reports.dashboard import REPORT_TABLES, Dashboard
-from tillbook.sinks.scratch import new_folder
+from tillbook.sinks.scratch import new_folder, stage
 from tillbook.sinks.stored import StoredTable
 from tillbook.sources.folder import DataFolder
 
@@ -19,36 +22,48 @@ def _totals(data: DataFolder, calendar: Calendar, by: Sequence[str] = (), period
     return silver.counted_totals(data.sales, silver.costs_of(data), by, period, calendar)
 
 
-def _top_products(data: DataFolder, calendar: Calendar, rank_by: str) -> DataFrame:
-    return rankings.top_n(_totals(data, calendar), star.dim_product(data.catalog), "product", rank_by)
+def _dashboard(spark: SparkSession, built_dir: str) -> Dashboard:
+    return Dashboard(open_warehouse(spark, built_dir))
 
 
-def _top_vendors(data: DataFolder, calendar: Calendar, rank_by: str) -> DataFrame:
-    return rankings.top_n(_totals(data, calendar, ["vendor_no"]), star.dim_vendor(data.sales), "vendor", rank_by)
+def _top(data: DataFolder, built_dir: str | None, calendar: Calendar, group_by: str, rank_by: str) -> DataFrame:
+    if built_dir:
+        return _dashboard(data.spark, built_dir).top(group_by, rank_by)
+    if group_by == "product":
+        return rankings.top_n(_totals(data, calendar), star.dim_product(data.catalog), group_by, rank_by)
+    return rankings.top_n(_totals(data, calendar, ["vendor_no"]), star.dim_vendor(data.sales), group_by, rank_by)
 
 
 def _saved_scopes(data: DataFolder) -> tuple[DataFrame, DataFrame]:
     return data.table("report_scopes"), data.table("scope_stores")
 
 
-def top_products_by_profit(spark: SparkSession, data_dir: str, calendar: Calendar = TRADING_YEAR) -> DataFrame:
+def top_products_by_profit(
+    spark: SparkSession, data_dir: str, built_dir: str | None = None, calendar: Calendar = TRADING_YEAR
+) -> DataFrame:
     """The ten products with the highest net profit."""
-    return _top_products(DataFolder(spark, data_dir), calendar, "profit")
+    return _top(DataFolder(spark, data_dir), built_dir, calendar, "product", "profit")
 
 
-def top_products_by_margin(spark: SparkSession, data_dir: str, calendar: Calendar = TRADING_YEAR) -> DataFrame:
+def top_products_by_margin(
+    spark: SparkSession, data_dir: str, built_dir: str | None = None, calendar: Calendar = TRADING_YEAR
+) -> DataFrame:
     """The ten products with the highest revenue-weighted net margin."""
-    return _top_products(DataFolder(spark, data_dir), calendar, "margin")
+    return _top(DataFolder(spark, data_dir), built_dir, calendar, "product", "margin")
 
 
-def top_vendors_by_profit(spark: SparkSession, data_dir: str, calendar: Calendar = TRADING_YEAR) -> DataFrame:
+def top_vendors_by_profit(
+    spark: SparkSession, data_dir: str, built_dir: str | None = None, calendar: Calendar = TRADING_YEAR
+) -> DataFrame:
     """The ten vendors with the highest net profit."""
-    return _top_vendors(DataFolder(spark, data_dir), calendar, "profit")
+    return _top(DataFolder(spark, data_dir), built_dir, calendar, "vendor", "profit")
 
 
-def top_vendors_by_margin(spark: SparkSession, data_dir: str, calendar: Calendar = TRADING_YEAR) -> DataFrame:
+def top_vendors_by_margin(
+    spark: SparkSession, data_dir: str, built_dir: str | None = None, calendar: Calendar = TRADING_YEAR
+) -> DataFrame:
     """The ten vendors with the highest revenue-weighted net margin."""
-    return _top_vendors(DataFolder(spark, data_dir), calendar, "margin")
+    return _top(DataFolder(spark, data_dir), built_dir, calendar, "vendor", "margin")
 
 
 def top_products_per_store(spark: SparkSession, data_dir: str, calendar: Calendar = TRADING_YEAR) -> DataFrame:
@@ -69,24 +84,46 @@ def ranking_report(
     return Dashboard(warehouse).saved_rankings(*_saved_scopes(data))
 
 
-def summary_metrics(spark: SparkSession, data_dir: str, calendar: Calendar = TRADING_YEAR) -> DataFrame:
+def publish_dashboard(
+    spark: SparkSession, data_dir: str, built_dir: str | None = None, calendar: Calendar = TRADING_YEAR
+) -> DataFrame:
+    """Store daily sums per store, product and vendor, and from them the reports of every saved selection.
+
+    They go beside the five tables of the warehouse under ``built_dir``, or else of one built on the spot.
+    """
+    data = DataFolder(spark, data_dir)
+    return dashboard.publish_dashboard(warehouse_to_read(data, built_dir, calendar), *_saved_scopes(data))
+
+
+def summary_metrics(
+    spark: SparkSession, data_dir: str, built_dir: str | None = None, calendar: Calendar = TRADING_YEAR
+) -> DataFrame:
     """Net revenue, net profit and the counts of flagged lines for every saved selection."""
     data = DataFolder(spark, data_dir)
-    return headline.headline_per_scope(silver.costed_sales(data), *_saved_scopes(data), calendar)
+    if built_dir:
+        return _dashboard(spark, built_dir).saved_summaries(*_saved_scopes(data))
+    day = ["store", "sales_date"]
+    items = silver.costed_totals(data.sales.filter(calendar.covers("sales_date")), silver.costs_of(data), day)
+    return headline.headline_per_scope(stage(headline.headline_figures(items, *day)), *_saved_scopes(data), calendar)
 
 
 def scope_sales(
     spark: SparkSession,
     data_dir: str,
-    scope: scopes.Scope | None = None,
+    built_dir: str | None = None,
     calendar: Calendar = TRADING_YEAR,
+    scope: scopes.Scope | None = None,
     keep_flagged: bool = False,
 ) -> DataFrame:
     """The sales lines behind a report, by default those of the first saved selection."""
     data = DataFolder(spark, data_dir)
     scope = scope or scopes.saved_scope(*_saved_scopes(data))
-    lines = silver.enrich_sales(scope.narrow(data.sales, calendar), silver.costs_of(data))
-    return scopes.scope_sales(lines, calendar=calendar, keep_flagged=keep_flagged).select(
+    if built_dir:
+        lines = _dashboard(spark, built_dir).lines(scope, keep_flagged=keep_flagged)
+    else:
+        costed = silver.enrich_sales(scope.narrow(data.sales, calendar), silver.costs_of(data))
+        lines = scopes.scope_sales(costed, calendar=calendar, keep_flagged=keep_flagged)
+    return lines.select(
         "inventory_id", "store", "brand", "vendor_no", "sales_date", "sales_quantity", "revenue_net", "profit_net"
     )
 

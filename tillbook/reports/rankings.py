@@ -43,29 +43,31 @@ _COLUMNS = ("group_key", "group_label", *_TOTALS, "margin_net_pct")
 def top_n(counted: DataFrame, dimension: DataFrame, group_by: str, rank_by: str, n: int = TOP_N) -> DataFrame:
     """The best ``n`` of ``SUBJECTS[group_by]`` by ``MEASURES[rank_by]``, in order, however little they sold."""
     subject = SUBJECTS[group_by]
-    return (
-        counted.groupBy(F.col(subject.key).alias("group_key"))
-        .agg(*profit_totals())
-        .join(subject.labels(dimension), "group_key")
-        .withColumn("margin_net_pct", margin_pct())
-        .selectExpr(*_COLUMNS)
-        .orderBy(*best_first(MEASURES[rank_by], "group_key"))
-        .limit(n)
-    )
+    totals = counted.groupBy(F.col(subject.key).alias("group_key")).agg(*profit_totals())
+    return best_of(totals.join(subject.labels(dimension), "group_key"), rank_by, n)
+
+
+def best_of(labelled_totals: DataFrame, rank_by: str, n: int = TOP_N) -> DataFrame:
+    """The ranking of groups that already have their totals and their label."""
+    groups = labelled_totals.withColumn("margin_net_pct", margin_pct()).selectExpr(*_COLUMNS)
+    return groups.orderBy(*best_first(MEASURES[rank_by], "group_key")).limit(n)
+
+
+def subject_totals(counted: DataFrame, *keys: str) -> DataFrame:
+    """The totals per ``keys`` of every subject, named by ``group_by`` and ``group_key``, from one pass."""
+    subjects = ", ".join(f"'{name}', {subject.key}" for name, subject in SUBJECTS.items())
+    totals = counted.groupBy(*keys, *(subject.key for subject in SUBJECTS.values())).agg(*profit_totals())
+    return totals.selectExpr(*keys, f"stack({len(SUBJECTS)}, {subjects}) AS (group_by, group_key)", *_TOTALS)
 
 
-def all_rankings(scoped: DataFrame, dimensions: Mapping[str, DataFrame], n: int = TOP_N) -> DataFrame:
-    """Every subject by every measure for each ``scope_id`` of the counted lines, from one pass over them."""
-    keys = [F.col(subject.key).alias(name) for name, subject in SUBJECTS.items()]
+def all_rankings(totals: DataFrame, dimensions: Mapping[str, DataFrame], n: int = TOP_N) -> DataFrame:
+    """Every subject by every measure for each ``scope_id``, from ``subject_totals`` that may still need adding up."""
     labels = stack(
         *(s.labels(dimensions[s.dimension]).withColumn("group_by", F.lit(name)) for name, s in SUBJECTS.items())
     )
     scores = ", ".join(f"'{name}', {measure}" for name, measure in MEASURES.items())
     groups = (
-        scoped.groupBy("scope_id", *keys)
-        .agg(*profit_totals())
-        .unpivot(["scope_id", *_TOTALS], list(SUBJECTS), "group_by", "group_key")
-        .groupBy("scope_id", "group_by", "group_key")
+        totals.groupBy("scope_id", "group_by", "group_key")
         .agg(*sums(*_TOTALS))
         .join(labels, ["group_by", "group_key"])
         .withColumn("margin_net_pct", margin_pct())

@@ -74,16 +74,34 @@ def in_saved_scopes(
 ) -> DataFrame:
     """Each row once for every saved selection that covers its store and date, with the ``scope_id``.
 
-    Selections are indexed by store and month. A row looks up its own store and the whole chain, so
-    it meets only selections that are about to match and not every one there is.
+    A row looks up both its own store and the whole chain, so this is meant for sums rather than lines.
     """
+    probes = rows.selectExpr("*", "explode(array(true, false)) AS _whole_chain").withColumn(
+        "_store", F.expr("IF(_whole_chain, 0, store)")
+    )
+    return _in_scopes(probes, _scope_index(scopes, scope_stores, calendar), ["_whole_chain", "_store"], rows.columns)
+
+
+def in_chain_scopes(rows: DataFrame, scopes: DataFrame, scope_stores: DataFrame, calendar: Calendar) -> DataFrame:
+    """As ``in_saved_scopes`` for only the selections of all stores, so that ``rows`` need no store."""
+    return _in_scopes(rows, _scope_index(scopes, scope_stores, calendar).filter("_whole_chain"), [], rows.columns)
+
+
+def in_store_scopes(rows: DataFrame, scopes: DataFrame, scope_stores: DataFrame, calendar: Calendar) -> DataFrame:
+    """As ``in_saved_scopes`` for only the selections that list stores. Rows of other stores drop out at once."""
+    index = _scope_index(scopes, scope_stores, calendar).filter("NOT _whole_chain")
+    return _in_scopes(rows.withColumn("_store", F.col("store")), index, ["_store"], rows.columns)
+
+
+def _scope_index(scopes: DataFrame, scope_stores: DataFrame, calendar: Calendar) -> DataFrame:
+    """Selections by store and month, so that a row meets only those about to match and not every one there is."""
     has_range = present("date_from", "date_to")
     spans = scopes.select(
         "scope_id",
         F.greatest(F.when(has_range, F.col("date_from")), F.lit(calendar.first_day)).alias("_from"),
         F.least(F.when(has_range, F.col("date_to")), F.lit(calendar.last_day)).alias("_to"),
     )
-    index = (
+    return (
         spans.filter("_from <= _to")
         .join(scope_stores.distinct(), "scope_id", "left")
         .selectExpr(
@@ -93,11 +111,11 @@ def in_saved_scopes(
             "explode(sequence(trunc(_from, 'month'), _to, INTERVAL 1 MONTH)) AS _month",
         )
     )
-    probes = rows.selectExpr("*", "trunc(sales_date, 'month') AS _month")
-    probes = probes.selectExpr("*", "explode(array(true, false)) AS _whole_chain")
-    probes = probes.selectExpr("*", "IF(_whole_chain, 0, store) AS _store")
-    matches = lookup(probes, index, ["_whole_chain", "_store", "_month"], "inner")
-    return matches.filter("sales_date BETWEEN _from AND _to").selectExpr("scope_id", *rows.columns)
+
+
+def _in_scopes(probes: DataFrame, index: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
+    matches = lookup(probes.withColumn("_month", F.trunc("sales_date", "month")), index, [*keys, "_month"], "inner")
+    return matches.filter("sales_date BETWEEN _from AND _to").selectExpr("scope_id", *columns)
 
 
 def store_options(stores: DataFrame) -> DataFrame:

@@ -57,15 +57,15 @@ class Manifest:
     """A small JSON record that says which Parquet folders are current, and changes in a single step.
 
     Each version is a new numbered file, so a writer that finds its number already taken fails.
-    ``record`` is the latest version as of opening or saving, and empty before the first.
+    ``record`` is the latest version as of opening or saving, and empty before ``number`` 1.
     """
 
     def __init__(self, files: FileSystem, folder: str) -> None:
         self._files = files
         self.folder = folder
         names = files.names(folder)
-        self._number = int(names[-1].removesuffix(".json")) if names else 0
-        self.record: dict = self.read(self._number) if names else {}
+        self.number = int(names[-1].removesuffix(".json")) if names else 0
+        self.record: dict = self.read(self.number) if names else {}
 
     def read(self, number: int) -> dict:
         """One version, counted from 1."""
@@ -73,8 +73,8 @@ class Manifest:
 
     def save(self, record: dict) -> None:
         """Make ``record`` the latest version."""
-        self._files.create_text(self._path(self._number + 1), json.dumps(record))
-        self._number += 1
+        self._files.create_text(self._path(self.number + 1), json.dumps(record))
+        self.number += 1
         self.record = record
 
     def _path(self, number: int) -> str:

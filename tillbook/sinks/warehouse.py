@@ -19,7 +19,8 @@ from tillbook.sinks.stored import MissingTableError
 class ParquetPath:
     """Existing Parquet files to publish without copying them. They must stay where they are.
 
-    Without a ``schema`` it is read from the files, and the types of partition columns are guessed.
+    Without a ``schema`` it is read from the files, and the types of partition columns are guessed. The
+    catalog lists partition columns last, so files whose schema has one elsewhere are copied after all.
     """
 
     path: str
@@ -31,6 +32,10 @@ class ParquetPath:
             return spark.read.parquet(self.path)
         return spark.read.schema(self.schema).parquet(self.path).selectExpr(*map(quoted, self.schema.names))
 
+    def keeps_column_order(self, spark: SparkSession) -> bool:
+        """Whether Spark by itself reads the columns in the order of the schema."""
+        return self.schema is None or spark.read.schema(self.schema).parquet(self.path).columns == self.schema.names
+
 
 Source = DataFrame | ParquetPath | Callable[[], ParquetPath]
 
@@ -69,28 +74,26 @@ class Warehouse:
                 f"The warehouse at {self.folder} lacks {', '.join(missing)}. Build it with 'tillbook refresh'."
             )
         self._register({name: published[name] for name in names})
-
-        def read(name: str) -> DataFrame:
-            # The catalog lists a partition column last, so the published order is restored.
-            columns = StructType.fromJson(published[name]["schema"]).names
-            return self.spark.table(f"{self.database}.{name}").selectExpr(*map(quoted, columns))
-
-        return {name: read(name) for name in names}
+        return {name: self.spark.table(f"{self.database}.{name}") for name in names}
 
     def table(self, name: str) -> DataFrame:
         """One table, as ``open`` gives it."""
         return self.open(name)[name]
 
+    def version(self) -> int:
+        """A number that grows with every publication, by which derived tables can tell that they are out of date."""
+        return self._manifest().number
+
     def _manifest(self) -> Manifest:
         return Manifest(self._files, f"{self.folder}/versions")
 
     def _write(self, name: str, source: Source) -> dict:
         """Store a table if it is not stored yet, and return its entry for the manifest."""
-        if isinstance(source, DataFrame):
-            files = ParquetPath(f"{self.folder}/data/{name}/{uuid.uuid4().hex}", source.schema)
-            source.write.parquet(files.path)
-        else:
-            files = source() if callable(source) else source
+        files = source() if callable(source) else source
+        if isinstance(files, DataFrame) or not files.keeps_column_order(self.spark):
+            rows = files if isinstance(files, DataFrame) else files.read(self.spark)
+            files = ParquetPath(f"{self.folder}/data/{name}/{uuid.uuid4().hex}", rows.schema)
+            rows.write.parquet(files.path)
         path = FileSystem(self.spark, files.path).qualified(files.path)
         return {"path": path, "schema": (files.schema or files.read(self.spark).schema).jsonValue()}
 
