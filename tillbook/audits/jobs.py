@@ -1,16 +1,19 @@
 """Audit jobs over a data folder.
 
 Those that check stored tables read the warehouse under ``built_dir`` without changing it. Given none,
-they build one on the spot, which shows whether the data would make a sound warehouse.
+they check what a refresh would store, which shows whether the data would make a sound warehouse.
 """
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
-from tillbook.audits import sampling, sources, trading, warehouse
+from tillbook.audits import drift, profiles, sampling, sources, trading, warehouse
 from tillbook.functions.calendar import TRADING_YEAR, Calendar
 from tillbook.operators.joins import stack
 from tillbook.plans import star
-from tillbook.plans.refresh import dimensions_of, warehouse_to_read
+from tillbook.plans.refresh import dimensions_of, open_warehouse, warehouse_to_read
 from tillbook.plans.silver import costed_sales, costs_of
 from tillbook.sources.folder import DataFolder
 from tillbook.sources.schemas import SOURCES
@@ -32,20 +35,38 @@ def audit_table_counts(
     return warehouse.table_counts(published.open(*star.STAR_TABLES))
 
 
-def audit_unique_keys(spark: SparkSession, data_dir: str, calendar: Calendar = TRADING_YEAR) -> DataFrame:
-    """Show that each dimension has one row per key, so that joining it cannot multiply sales."""
-    return warehouse.key_counts(dimensions_of(DataFolder(spark, data_dir), calendar))
+def warehouse_fault_report(
+    spark: SparkSession, data_dir: str, built_dir: str | None = None, calendar: Calendar = TRADING_YEAR
+) -> DataFrame:
+    """The stored rows behind failed key and profit checks, so that each fault can be traced and mended."""
+    return warehouse.faulty_rows(warehouse_to_read(DataFolder(spark, data_dir), built_dir, calendar))
+
+
+def audit_unique_keys(
+    spark: SparkSession, data_dir: str, built_dir: str | None = None, calendar: Calendar = TRADING_YEAR
+) -> DataFrame:
+    """Whether each published dimension has one row per key, so that joining it cannot multiply sales."""
+    names = [dimension.table for dimension in star.DIMENSIONS]
+    return warehouse.key_counts(warehouse_to_read(DataFolder(spark, data_dir), built_dir, calendar, names).open(*names))
 
 
-def audit_orphan_keys(spark: SparkSession, data_dir: str, calendar: Calendar = TRADING_YEAR) -> DataFrame:
+def audit_orphan_keys(
+    spark: SparkSession, data_dir: str, built_dir: str | None = None, calendar: Calendar = TRADING_YEAR
+) -> DataFrame:
     """The fact's foreign key values that have no dimension row, with the lines and revenue behind each."""
+    if built_dir:
+        tables = open_warehouse(spark, built_dir).open(*star.STAR_TABLES)
+        return warehouse.orphan_keys(tables[star.FACT], tables)
     data = DataFolder(spark, data_dir)
     keyed = star.with_foreign_keys(data.sales, calendar).withColumnRenamed("sales_dollars", "revenue_gross")
     return warehouse.orphan_keys(keyed, dimensions_of(data, calendar))
 
 
-def audit_profit_invariant(spark: SparkSession, data_dir: str) -> DataFrame:
+def audit_profit_invariant(spark: SparkSession, data_dir: str, built_dir: str | None = None) -> DataFrame:
     """Lines per store whose gross profit is below net profit, refunded tax kept apart from real faults."""
+    if built_dir:
+        fact = open_warehouse(spark, built_dir).table(star.FACT)
+        return warehouse.profit_invariant(fact.withColumnRenamed("store_fk", "store"))
     return warehouse.profit_invariant(costed_sales(DataFolder(spark, data_dir)))
 
 
@@ -68,6 +89,17 @@ def audit_repeated_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return sources.repeated_rows({name: data.table(name) for name in SOURCES})
 
 
+def profile_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every column of the six sources: nulls, text that needs cleaning, distinct values, range and commonest value."""
+    data = DataFolder(spark, data_dir)
+    return profiles.profile_tables({name: data.raw(name) for name in SOURCES})
+
+
+def csv_schema_drift(spark: SparkSession, data_dir: str, schemas: Mapping[str, StructType] = SOURCES) -> DataFrame:
+    """Each delivered file against its declared schema: the columns that are missing, new or of another type."""
+    return drift.schema_drift(DataFolder(spark, data_dir).deliveries(), schemas)
+
+
 def audit_line_amounts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sales and purchase lines whose dollar amount is not price times quantity."""
     data = DataFolder(spark, data_dir)

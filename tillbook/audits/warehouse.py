@@ -6,8 +6,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.functions.measures import HALF_CENT, is_unflagged, is_zero_price, sums, total
-from tillbook.operators.joins import stack
-from tillbook.plans.star import DIMENSIONS, FACT, STAR_TABLES
+from tillbook.operators.joins import LookupTable, lookup_each, stack
+from tillbook.plans.star import DIMENSIONS, FACT, STAR_TABLES, Dimension
+from tillbook.sinks.scratch import stage
 from tillbook.sinks.warehouse import Warehouse
 
 Tables = Mapping[str, DataFrame]
@@ -43,14 +44,21 @@ def orphan_keys(fact: DataFrame, dimensions: Tables) -> DataFrame:
 
     All four keys are summed in one pass over the fact before any dimension is joined.
     """
+    return _key_totals(fact, dimensions, *sums("revenue_gross")).filter("is_orphan").drop("is_orphan")
+
+
+def _key_totals(fact: DataFrame, dimensions: Tables, *figures: Column) -> DataFrame:
+    """``n_lines`` and other ``figures`` for every value of every foreign key, and whether it ``is_orphan``."""
     known = stack(
         *(dimensions[d.table].selectExpr(f"'{d.foreign_key}' AS fk_name", f"{d.key} AS key_value") for d in DIMENSIONS)
     )
+    keys = ", ".join(f"'{dimension.foreign_key}', {dimension.foreign_key}" for dimension in DIMENSIONS)
     return (
-        fact.unpivot("revenue_gross", [dimension.foreign_key for dimension in DIMENSIONS], "fk_name", "key_value")
+        fact.selectExpr("*", f"stack({len(DIMENSIONS)}, {keys}) AS (fk_name, key_value)")
         .groupBy("fk_name", "key_value")
-        .agg(F.count("*").alias("n_lines"), *sums("revenue_gross"))
-        .join(known, ["fk_name", "key_value"], "left_anti")
+        .agg(F.count("*").alias("n_lines"), *figures)
+        .join(known.distinct().withColumn("is_orphan", F.lit(False)), ["fk_name", "key_value"], "left")
+        .fillna({"is_orphan": True})
     )
 
 
@@ -106,17 +114,22 @@ def acceptance(warehouse: Warehouse, sales: DataFrame) -> DataFrame:
     """The checks that a warehouse built from ``sales`` should pass, one row per check and table.
 
     ``not_empty`` applies to all five tables, ``unique_key`` and ``no_orphans`` to each dimension, and
-    ``row_count`` and ``gross_covers_net`` to the fact. Only a missing table raises an error.
+    ``row_count`` and ``gross_covers_net`` to the fact, which is read once. Only a missing table raises an error.
     """
     tables = warehouse.open(*STAR_TABLES)
-    fact, of_fact = tables[FACT], F.lit(FACT).alias("table_name")
-    orphans = orphan_keys(fact, tables).selectExpr("fk_name AS table_name", "n_lines AS n_orphans")
+    dimensions = {dimension.table: tables[dimension.table] for dimension in DIMENSIONS}
+    keys = _key_totals(tables[FACT], tables, F.count_if(is_unflagged() & _gross_below_net()).alias("n_violations"))
+    # Every line is under one value of each foreign key, so those of any one key also add up to the whole fact.
+    of_fact = f"IF(fk_name = '{DIMENSIONS[0].foreign_key}', '{FACT}', NULL), NULL, n_lines, n_violations"
+    from_fact = keys.selectExpr(
+        f"stack(2, fk_name, IF(is_orphan, n_lines, 0), NULL, NULL, {of_fact})"
+        " AS (table_name, n_orphans, n_rows, n_violations)"
+    )
     findings = stack(
-        table_counts(tables),
-        key_counts(tables),
-        orphans.replace({dimension.foreign_key: dimension.table for dimension in DIMENSIONS}),
-        sales.select(of_fact, F.count("*").alias("n_sales")),
-        fact.select(of_fact, F.count_if(is_unflagged() & _gross_below_net()).alias("n_violations")),
+        table_counts(dimensions),
+        key_counts(dimensions),
+        from_fact.filter("table_name IS NOT NULL").replace({d.foreign_key: d.table for d in DIMENSIONS}),
+        sales.selectExpr(f"'{FACT}' AS table_name", "count(*) AS n_sales", "0L AS n_rows", "0L AS n_violations"),
     )
     # A check is null for the tables that it does not apply to.
     failures = {
@@ -134,3 +147,35 @@ def acceptance(warehouse: Warehouse, sales: DataFrame) -> DataFrame:
         .filter("n_failed IS NOT NULL")
         .selectExpr("check_name", "table_name", "n_rows", "n_failed", "n_failed = 0 AS passed")
     )
+
+
+def faulty_rows(warehouse: Warehouse) -> DataFrame:
+    """The stored rows that fail ``no_orphans``, ``gross_covers_net`` or ``unique_key``, once for each check failed.
+
+    A fact row comes with its keys and amounts, so that it can be traced. A dimension row beyond the first of its key
+    has only that ``key_value``. The fact is first summed to find the few orphaned keys, and only these are joined.
+    """
+    tables = warehouse.open(*STAR_TABLES)
+    orphans = stage(orphan_keys(tables[FACT], tables))
+    keys = [dimension.foreign_key for dimension in DIMENSIONS]
+
+    def orphaned(key: str) -> LookupTable:
+        return LookupTable.of(orphans.filter(f"fk_name = '{key}'").selectExpr(f"key_value {key}", f"true bad_{key}"))
+
+    def fault(check: str, table: str, key: Column) -> list[Column]:
+        return [F.lit(check).alias("check_name"), F.lit(table).alias("table_name"), key.cast("long").alias("key_value")]
+
+    def repeats(dimension: Dimension) -> DataFrame:
+        repeated = tables[dimension.table].groupBy(dimension.key).count().filter("count > 1")
+        extra_rows = repeated.withColumn("copy", F.explode(F.sequence(F.lit(2), "count")))
+        return extra_rows.select(*fault("unique_key", dimension.table, F.col(dimension.key)))
+
+    faults = [
+        F.when(F.isnull(key) | F.col(f"bad_{key}"), F.struct(*fault("no_orphans", dimension.table, F.col(key))))
+        for dimension, key in zip(DIMENSIONS, keys)
+    ]
+    faults.append(F.when(is_unflagged() & _gross_below_net(), F.struct(*fault("gross_covers_net", FACT, F.lit(None)))))
+    lines = lookup_each(tables[FACT], {key: orphaned(key) for key in keys}).select(
+        F.inline(F.array_compact(F.array(*faults))), "inventory_fk", *keys, "is_return", "revenue_gross", "excise_tax"
+    )
+    return stack(lines, *map(repeats, DIMENSIONS))
