@@ -1,15 +1,18 @@
 """Book stock, its value and what to move or order, on figures worked out by hand."""
 
+import math
 import statistics
-from collections import defaultdict
+from collections import Counter, defaultdict
 from datetime import date, timedelta
 
 import pytest
 
 from tests.compare import assert_rows
 from tests.rows import frame, invoice, listing, on, purchase, sale, stock, table
-from tillbook.functions.calendar import Calendar
+from tillbook.functions.calendar import TRADING_YEAR, Calendar
 from tillbook.inventory import balancing, jobs, movements, replenishment, valuation
+from tillbook.inventory.demand import coming_demand
+from tillbook.sources.folder import DataFolder
 
 
 def moves(purchases=(), sales=()):
@@ -89,17 +92,17 @@ def test_the_largest_surplus_fills_the_largest_shortage_first(monkeypatch, stret
     assert_rows(balancing.stock_transfers(closing, sales), [(100, 2, 3, 4), (100, 2, 4, 2), (100, 1, 4, 2)])
 
 
-def plan(price=10.0, on_hand=0, fixed_freight=0.0, more_purchases=()):
+def plan(price=10.0, on_hand=0, fixed_freight=0.0, more_purchases=(), more_sales=(), more_stock=()):
     """The orders for one item that sells 2 and 6 units on alternate days and is delivered in five days."""
     sales = [sale(quantity=2 + 4 * (n % 2), price=price, day=on(12, 31) - timedelta(n)) for n in range(100)]
     bills = [invoice(dollars=dollars, freight=fixed_freight + 0.01 * dollars) for dollars in (100.0, 500.0)]
     orders = replenishment.replenishment_plan(
-        table("retail_sales", sales),
+        table("retail_sales", [*sales, *more_sales]),
         table("purchases", [purchase(po_date=on(1, 5)), *more_purchases]),
         catalog(),
-        count(stock(on_hand=on_hand)),
+        count(stock(on_hand=on_hand), *more_stock),
         table("invoices", bills),
-        on(12, 31),
+        TRADING_YEAR,
     )
     return orders.orderBy("order_date").collect()
 
@@ -128,6 +131,58 @@ def test_goods_on_hand_or_on_their_way_are_not_ordered_again():
     assert plan(on_hand=200, more_purchases=[on_their_way]) == []
 
 
+def test_a_recent_order_without_a_delivery_date_is_on_its_way_and_an_old_one_is_lost():
+    assert plan(more_purchases=[purchase(quantity=500, day=None, po_date=on(12, 29))]) == []
+    assert plan(more_purchases=[purchase(quantity=500, day=None, po_date=on(6, 1))])
+
+
+def test_closed_stores_and_dropped_items_get_no_orders_but_slow_sellers_do():
+    until_october = [on(10, 31) - timedelta(n) for n in range(100)]
+    closed, dropped = [sale(2, day=day) for day in until_october], [sale(3, day=day) for day in until_october]
+    uncounted, slow = sale(4, day=on(12, 30)), sale(5, day=on(3, 1))
+    orders = plan(more_sales=[*closed, *dropped, uncounted, slow], more_stock=[stock(3, 200), stock(5, on_hand=0)])
+    assert {order.store for order in orders} == {1, 4, 5}
+
+
+def test_decembers_peak_is_not_carried_into_january():
+    days = [on(1, 1) + timedelta(n) for n in range(366)]
+    sales = [sale(quantity=30 if day.month == 12 else 10, day=day) for day in days]
+    sales += [sale(brand=200, quantity=3, day=day) for day in days[-28:]]
+    found = coming_demand(table("retail_sales", sales), TRADING_YEAR, 56).orderBy("brand").collect()
+    assert [row.mean_daily for row in found] == pytest.approx([10, 1], rel=0.15)
+
+
+def test_the_plan_costs_less_on_held_back_weeks_than_ordering_last_months_sales(spark, medium_dir):
+    data, history = DataFolder(spark, medium_dir), Calendar(on(1, 1), on(8, 31))
+    sold = balancing.sold_during(data.sales, Calendar(on(8, 4), on(10, 26))).filter("sales_price > 0")
+    demand, past = defaultdict(lambda: [0] * 56), Counter()
+    for store, brand, day, units in sold.groupBy("store", "brand", "sales_date").sum("sales_quantity").collect():
+        if day <= history.last_day:
+            past[store, brand] += units
+        else:
+            demand[store, brand][(day - on(9, 1)).days] = units
+    shelf = {item: units // 2 for item, units in past.items()}
+    closing = count(*(stock(*item, on_hand=units) for item, units in shelf.items()))
+    orders = replenishment.replenishment_plan(data.sales, data.purchases, data.catalog, closing, data.invoices, history)
+    planned = {((row.store, row.brand), (row.order_date - on(9, 1)).days): row.order_units for row in orders.collect()}
+    simple = {(item, day): math.ceil(units / 4) for item, units in past.items() for day in range(0, 56, 7)}
+    terms = {row.brand: row for row in data.catalog.filter("price > purchase_price AND purchase_price > 0").collect()}
+
+    def cost(placed):
+        """Lost margin plus holding cost, with every order taking a week."""
+        total = 0.0
+        for item in {*demand, *shelf, *(item for item, _ in placed)}:
+            on_hand, listed = shelf.get(item, 0), terms.get(item[1])
+            for day, units in enumerate(demand[item] if listed else ()):
+                on_hand += placed.get((item, day - 7), 0)
+                total += max(units - on_hand, 0) * (listed.price - listed.purchase_price)
+                on_hand = max(on_hand - units, 0)
+                total += on_hand * listed.purchase_price * 0.25 / 365
+        return total
+
+    assert cost(planned) < cost(simple)
+
+
 def test_a_store_orders_from_a_vendor_on_common_days(spark, small_dir):
     orders = jobs.replenishment_plan(spark, small_dir).collect()
     assert len({(order.store, order.brand, order.order_date) for order in orders}) == len(orders) > 0

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillbook.functions.calendar import TRADING_YEAR, Calendar
 from tillbook.inventory import balancing, movements, replenishment, valuation
+from tillbook.inventory.replenishment import Policy
 from tillbook.plans.silver import costs_of, counted_totals
 from tillbook.sources.folder import DataFolder
 
@@ -73,9 +74,11 @@ def stock_transfers(spark: SparkSession, data_dir: str, calendar: Calendar = TRA
     return balancing.stock_transfers(data.closing_stock, data.sales, calendar)
 
 
-def replenishment_plan(spark: SparkSession, data_dir: str, calendar: Calendar = TRADING_YEAR) -> DataFrame:
+def replenishment_plan(
+    spark: SparkSession, data_dir: str, calendar: Calendar = TRADING_YEAR, policy: Policy = Policy()
+) -> DataFrame:
     """Eight weeks of orders per vendor, store and product, weighing stockouts against freight and holding."""
     data = DataFolder(spark, data_dir)
     return replenishment.replenishment_plan(
-        data.sales, data.purchases, data.catalog, data.closing_stock, data.invoices, calendar.last_day
+        data.sales, data.purchases, data.catalog, data.closing_stock, data.invoices, calendar, policy
     )

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tillbook.functions.calendar import Calendar
 from tillbook.functions.measures import clamp, lead_days, present
-from tillbook.inventory.balancing import daily_demand, sold_during
+from tillbook.inventory.demand import coming_demand
 from tillbook.inventory.movements import ITEM, counted_units
 from tillbook.operators.joins import lookup, stack
 from tillbook.operators.ordering import first_per_key
@@ -27,12 +27,17 @@ class Policy:
     """The planner's assumptions."""
 
     horizon_weeks: int = 8
-    demand_days: int = 91
     # The yearly cost of holding stock, as a share of its purchase price.
     holding_rate: float = 0.25
     max_service_level: float = 0.99
     # For vendors that have never delivered.
     default_lead_days: float = 7.0
+    # A store that was not counted and has sold nothing for this long has closed.
+    closed_after_days: int = 14
+    # An item that was not counted and has missed this many of its usual selling days has left the range.
+    dropped_after_missed_days: float = 5.0
+    # An order without a delivery date is still expected for this long.
+    open_order_days: int = 30
 
 
 def freight_tariffs(invoices: DataFrame) -> DataFrame:
@@ -57,37 +62,38 @@ def vendor_terms(delivered: DataFrame, invoices: DataFrame) -> DataFrame:
 
 
 def item_outlook(
-    sales: DataFrame, purchases: DataFrame, catalog: DataFrame, closing: DataFrame, recent: Calendar
+    sales: DataFrame, purchases: DataFrame, catalog: DataFrame, closing: DataFrame, history: Calendar, policy: Policy
 ) -> DataFrame:
-    """Per item sold in the ``recent`` period: its demand, price net of tax, stock position and supplier.
+    """Per item that is still on sale in a store that still trades: its ``coming_demand``, stock position and supplier.
 
     The position is the closing count plus goods ordered but not yet delivered. Supplier and
     ``unit_cost`` are those of the item's latest order, or else of its cheapest catalog listing.
     """
-    as_of = f"DATE '{recent.last_day}'"
+    as_of = f"DATE '{history.last_day}'"
     ordered = purchases.filter(present(*ITEM)).filter(f"quantity > 0 AND po_date <= {as_of}")
-    paid = sold_during(sales, recent).filter("sales_price > 0")
+    is_on_its_way = f"coalesce(receiving_date > {as_of}, po_date > {as_of} - {policy.open_order_days})"
+    on_order = ordered.filter(is_on_its_way).selectExpr(*ITEM, "quantity AS on_order")
     state = (
-        stack(
-            paid.selectExpr(*ITEM, "sales_price - abs(coalesce(excise_tax, 0)) / sales_quantity AS net_price"),
-            counted_units(closing, "on_hand"),
-            ordered.filter(f"receiving_date > {as_of}").selectExpr(*ITEM, "quantity AS on_order"),
-        )
+        stack(counted_units(closing, "on_hand"), on_order)
         .groupBy(*ITEM)
-        .agg(
-            F.expr("avg(net_price) AS net_price"),
-            F.expr("greatest(sum(on_hand), 0) + coalesce(sum(on_order), 0) AS stock_position"),
-        )
+        .agg(F.expr("greatest(sum(on_hand), 0) + coalesce(sum(on_order), 0) AS stock_position"))
+    )
+    demand = stage(coming_demand(sales, history, 7 * policy.horizon_weeks))
+    items = (
+        lookup(demand, closing.select("store", F.lit(True).alias("was_counted")).distinct(), "store")
+        .filter(f"was_counted OR last_trade > {as_of} - {policy.closed_after_days}")
+        .join(state, ITEM, "left")
+        .filter(f"stock_position IS NOT NULL OR missed_days < {policy.dropped_after_missed_days}")
+        .fillna({"stock_position": 0})
     )
     is_offer = "vendor_number IS NOT NULL AND purchase_price > 0"
     offer = "struct(vendor_number, purchase_price AS unit_cost)"
     cheapest = ["purchase_price", "vendor_number"]
     latest = first_per_key(ordered.filter(is_offer), ITEM, [F.desc("po_date"), *cheapest])
     listed = first_per_key(catalog.filter(is_offer), ["brand"], cheapest)
-    items = daily_demand(sales, recent).join(state, ITEM)
     items = items.join(latest.selectExpr(*ITEM, f"{offer} AS latest"), ITEM, "left")
     return (
-        lookup(items, listed.selectExpr("brand", f"{offer} AS listed"), "brand", keys_from=sales)
+        lookup(items, listed.selectExpr("brand", f"{offer} AS listed"), "brand", keys_from=demand)
         .withColumn("supply", F.coalesce("latest", "listed"))
         .select(*ITEM, "mean_daily", "sd_daily", "net_price", "stock_position", "supply.*")
     )
@@ -99,18 +105,18 @@ def replenishment_plan(
     catalog: DataFrame,
     closing: DataFrame,
     invoices: DataFrame,
-    counted_on: date,
+    history: Calendar,
     policy: Policy = Policy(),
 ) -> DataFrame:
-    """The orders to place in the weeks after the stock count of ``counted_on``, one row per item and date.
+    """The orders to place in the weeks after ``history``, which ends with the stock count: a row per item and date.
 
     Each order lifts the expected stock position to ``order_up_to``: demand until the next order
     arrives, plus safety stock for the item's ``service_level``. A store's items from one vendor are
-    ordered on the same days and share the fixed freight by value. Items without recent sales, without
-    a supplier, or that sell for no more than they cost delivered, are not ordered.
+    ordered on the same days and share the fixed freight by value. Nothing is ordered for closed stores,
+    for items that left the range or have no supplier, or that sell for no more than they cost delivered.
     """
-    recent = Calendar(counted_on - timedelta(policy.demand_days - 1), counted_on)
-    outlook = item_outlook(sales, purchases, catalog, closing, recent)
+    counted_on = history.last_day
+    outlook = item_outlook(sales, purchases, catalog, closing, history, policy)
     terms = vendor_terms(purchases.filter(F.col("receiving_date") <= counted_on), invoices)
     unknown = {"lead_days": policy.default_lead_days, "lead_variance": 0, "fixed_freight": 0, "freight_rate": 0}
     items = stage(
