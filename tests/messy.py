@@ -39,6 +39,8 @@ def messy_tables(seed: int) -> dict[str, list[dict]]:
         "csv_lines": [line for name, table in sources.items() for line in maker.files(name, table)],
         "report_scopes": [maker.scope(number) for number in range(8)],
         "scope_stores": [{"scope_id": number // 3, "store": maker.pick([*_STORES, 99])} for number in range(12)],
+        "promotions": [maker.promotion(number) for number in range(40)],
+        "promotion_stores": maker.with_repeats([maker.promotion(number % 45) for number in range(120)]),
     }
 
 
@@ -86,6 +88,11 @@ class _Maker:
         deletion = rows.change(number, self.time(), self.pick([*_BRANDS, 999]), deleted=True)
         return deletion if number % 5 == 0 else {**self.soiled(self.listing()), **deletion, "is_deleted": False}
 
+    def promotion(self, number: int) -> dict:
+        store, brand = self.item()
+        planned = rows.promotion(number, self.day(), self.day(), brand, store, self.pick(_PRICES))
+        return {**self.soiled(planned), "promotion_id": number, "is_cancelled": number % 6 == 0}
+
     def scope(self, number: int) -> dict:
         first, last = sorted([self.day(), self.day()], reverse=number == 7)
         return {"scope_id": number, "date_from": first, "date_to": last if number % 3 else None}

@@ -1,13 +1,17 @@
 """Pricing models recover effects that were planted in made-up sales."""
 
+import math
+import statistics
 from datetime import datetime, timedelta
 
+import numpy as np
 import pytest
 
 from tests.compare import assert_rows
-from tests.rows import change, listing, on, sale, table
-from tillbook.models import jobs, pricing, promotions
-from tillbook.plans.costing import UnitCosts
+from tests.rows import change, listing, on, promotion, sale, table, write_folder
+from tillbook.models import jobs, pricing, promotions, trials
+from tillbook.sinks.scratch import stage
+from tillbook.sources.folder import DataFolder
 
 COST = 6.0
 WEEKS = range(40)
@@ -22,9 +26,27 @@ def sold(brand, week, units, price=10.0, store=1):
     return [sale(store, brand, 1, price, monday(week))] * round(units)
 
 
-def inputs(sales, descriptions):
-    catalog = table("price_catalog", [listing(brand, COST, description=text) for brand, text in descriptions.items()])
-    return table("retail_sales", sales), UnitCosts.of(table("purchases"), catalog), catalog
+def offer(promotion_id, weeks, brand, store=1, cancelled=False):
+    return promotion(promotion_id, monday(weeks[0]), monday(weeks[-1]) + timedelta(6), brand, store, 8.0, cancelled)
+
+
+def folder(path, sales, descriptions, offers, changes=()):
+    return write_folder(
+        path,
+        retail_sales=sales,
+        price_catalog=[listing(brand, COST, description=text) for brand, text in descriptions.items()],
+        promotions={row["promotion_id"]: row for row in offers}.values(),
+        promotion_stores=offers,
+        catalog_changes=changes,
+    )
+
+
+@pytest.fixture(scope="module")
+def sample(spark, medium_dir):
+    """The item days and promotion trials of the sample data."""
+    data = DataFolder(spark, medium_dir)
+    days = trials.item_days(data)
+    return days, stage(trials.promotion_trials(data, days))
 
 
 def test_elasticity_is_the_slope_of_log_units_on_log_price():
@@ -35,66 +57,106 @@ def test_elasticity_is_the_slope_of_log_units_on_log_price():
     assert_rows(fits.selectExpr("brand", "n_weeks", "elasticity", "exp(intercept)"), [(100, 8, -2.0, 64.0)])
 
 
-def test_prices_move_towards_the_peak_of_profit():
+def test_prices_move_towards_the_peak_of_profit(spark, tmp_path):
     # At a cost of 6, profit peaks at 7.50, at 10.50 and nowhere.
     elasticities = {1: -5.0, 2: -7 / 3, 3: -0.5}
-    sales = [line for week in WEEKS for line in sold(9, week, 300)]
+    sales, offers = [], []
     for brand, elasticity in elasticities.items():
         for week in WEEKS:
             price = 8.0 if week % 4 == brand else 10.0
-            sales += sold(brand, week, 60 * (price / 10) ** elasticity, price)
-    proposals = pricing.propose_prices(*inputs(sales, {1: "Gin", 2: "Rum", 3: "Port", 9: "Ale"}))
-    found = {row.brand: row for row in proposals.collect()}
+            sales += sold(brand, week, 60 * (price / 10) ** elasticity, price, brand) + sold(9, week, 10, store=brand)
+            offers += [offer(week, [week], brand, brand)] * (price < 10)
+    data_dir = folder(tmp_path, sales, {1: "Gin", 2: "Rum", 3: "Port", 9: "Ale"}, offers)
+    found = {row.brand: row for row in jobs.price_optimization(spark, data_dir).collect()}
     assert {brand: found[brand].elasticity for brand in elasticities} == pytest.approx(elasticities, abs=0.3)
     assert [found[brand].proposed_price for brand in (1, 3)] == [9.09, 10.99]
     assert found[2].proposed_price == pytest.approx(10.5, abs=0.4)
+    assert [found[brand].is_at_limit for brand in elasticities] == [True, False, True]
+
+
+def test_a_cut_that_only_moves_sales_along_the_shelf_is_not_proposed(spark, tmp_path):
+    sales = []
+    for week in WEEKS:
+        own, mate = (sold(1, week, 300, 8.0), 100) if week in PROMOTED else (sold(1, week, 100), 300)
+        sales += own + sold(2, week, mate) + sold(9, week, 10) + sold(1, week, 100, store=2)
+    data_dir = folder(tmp_path, sales, {1: "Dry Gin", 2: "Old Gin", 9: "Ale"}, [offer(1, PROMOTED, 1)])
+    proposals = jobs.price_optimization(spark, data_dir).filter("brand = 1")
+    assert_rows(proposals.select("store", "proposed_price"), [(1, 10.99), (2, 9.09)])
 
 
-def test_proposals_stay_near_the_current_price_and_raise_profit(spark, small_dir):
-    rows = jobs.price_optimization(spark, small_dir).collect()
+def test_demand_curves_beat_no_price_effect_on_held_back_weeks(sample):
+    curves = pricing.DemandCurves.fit(sample[1].filter("last_date < DATE '2016-07-01'"))
+    with_curves, without = curves.log_losses(sample[1].filter("first_date >= DATE '2016-09-01'"))
+    assert with_curves < 0.99 * without
+
+
+def test_proposals_stay_near_the_current_price(sample):
+    rows = pricing.propose_prices(*sample).collect()
     assert len({(row.store, row.brand) for row in rows}) == len(rows) > 0
     for row in rows:
         assert abs(row.proposed_price / row.current_price - 1) <= pricing.MAX_PRICE_CHANGE + 1e-9
         assert round(100 * row.proposed_price) % 10 == 9
-        assert row.expected_profit > row.current_profit
 
 
-def effects(promoted_units, shelf_mate_units=100, season=1, changes=(), noise=0):
+def test_cancelled_promotions_average_no_effect_and_real_ones_sell_more(sample):
+    rows = promotions.promotion_effects(sample[1]).collect()
+    placebos = [row.extra_profit for row in rows if row.is_cancelled]
+    assert abs(statistics.mean(placebos)) < 2 * statistics.stdev(placebos) / math.sqrt(len(placebos))
+    assert statistics.mean(abs(row.extra_profit) > 2 * row.standard_error for row in rows if row.is_cancelled) < 0.06
+    run = [row for row in rows if not row.is_cancelled]
+    assert sum(row.units for row in run) > 1.2 * sum(row.baseline_units for row in run)
+
+
+@pytest.fixture
+def effect(spark, tmp_path):
     """Product 1 is cut from 10 to 8 for two weeks. Product 2 stands beside it; both usually sell 100 a week."""
-    sales = []
-    for week in WEEKS:
-        on_offer = week in PROMOTED
-        sales += sold(1, week, promoted_units, 8.0) if on_offer else sold(1, week, 100 + noise * (-1) ** week)
-        sales += sold(2, week, shelf_mate_units if on_offer else 100)
-        sales += [sale(1, 3, 20_000 * (season if on_offer else 1), day=monday(week))]
-    lines, costs, catalog = inputs(sales, {1: "Dry Gin", 2: "Old Gin", 3: "Big Gin"})
-    other_size = catalog.selectExpr("* EXCEPT (size)", "IF(brand = 3, '2L', size) AS size")
-    return promotions.promotion_effects(lines, costs, other_size, table("catalog_changes", changes)).collect()
 
+    def estimate(shelf_mate_units=100, season=1, changes=()):
+        sales = []
+        for week in WEEKS:
+            on_offer = week in PROMOTED
+            sales += sold(1, week, 300, 8.0) if on_offer else sold(1, week, 100)
+            sales += sold(2, week, shelf_mate_units if on_offer else 100)
+            sales += sold(3, week, 200 * (season if on_offer else 1))
+        data_dir = folder(tmp_path, sales, {1: "Dry Gin", 2: "Old Gin", 3: "Rum"}, [offer(1, PROMOTED, 1)] * 2, changes)
+        (row,) = jobs.promotion_effects(spark, data_dir).collect()
+        return row
 
-def test_a_promotion_earns_its_profit_less_the_usual_profit():
-    (promotion,) = effects(promoted_units=300)
-    assert promotion[:5] == (1, monday(20), monday(21), pytest.approx(20), 600)
-    assert promotion.extra_profit == pytest.approx(600 * 2 - 200 * 4, abs=5)
+    return estimate
 
 
-def test_the_standard_error_follows_how_much_regular_weeks_vary():
-    (promotion,) = effects(promoted_units=300, noise=10)
-    assert promotion.standard_error == pytest.approx(10 * 4 * len(PROMOTED) ** 0.5, rel=0.1)
+def test_a_promotion_earns_its_profit_less_the_usual_profit(effect):
+    found = effect()
+    assert (found.n_stores, found.discount_pct, found.units) == (1, pytest.approx(20), 600)
+    assert found.extra_profit == pytest.approx(600 * 2 - 200 * 4, abs=5)
 
 
-def test_a_good_season_is_not_credited_to_the_promotion():
-    (promotion,) = effects(promoted_units=300, shelf_mate_units=300, season=3)
-    assert promotion.baseline_units == pytest.approx(600, rel=0.02)
-    assert promotion.extra_profit == pytest.approx(600 * 2 - 600 * 4, rel=0.05)
+def test_a_good_season_is_not_credited_to_the_promotion(effect):
+    found = effect(shelf_mate_units=300, season=3)
+    assert found.baseline_units == pytest.approx(600, rel=0.02)
+    assert found.extra_profit == pytest.approx(600 * 2 - 600 * 4, rel=0.05)
 
 
-def test_sales_taken_from_the_next_bottle_count_against_the_promotion():
-    (promotion,) = effects(promoted_units=300, shelf_mate_units=20)
-    assert promotion.diverted_profit == pytest.approx(160 * 4, rel=0.15)
-    assert promotion.extra_profit < 0
+def test_sales_taken_from_the_next_bottle_count_against_the_promotion(effect):
+    found = effect(shelf_mate_units=20)
+    assert found.diverted_profit == pytest.approx(160 * 4, rel=0.15)
+    assert found.extra_profit < 0
 
 
-def test_a_cut_of_the_list_price_is_no_promotion():
+def test_a_cut_of_the_list_price_is_no_discount(effect):
     eves = [datetime.fromisoformat(f"{monday(week) - timedelta(1)}T12:00") for week in (20, 22)]
-    assert effects(300, changes=[change(1, eves[0], 1, price=8.0), change(2, eves[1], 1, price=10.0)]) == []
+    found = effect(changes=[change(1, eves[0], 1, price=8.0), change(2, eves[1], 1, price=10.0)])
+    assert (found.discount_pct, found.baseline_profit) == pytest.approx((0, 200 * 2))
+
+
+def test_a_promotion_that_doubles_a_slow_seller_is_recovered(spark, tmp_path):
+    # The product sells in one week out of five, so a baseline that skipped idle weeks would be five times too high.
+    chance, stores, weeks, sales = np.random.default_rng(1), range(600), (20, 21, 22), []
+    for store in stores:
+        for week in range(10, 33):
+            rate, price = (0.4, 8.0) if week in weeks else (0.2, 10.0)
+            sales += sold(1, week, chance.poisson(rate), price, store) + sold(3, week, 1, store=store)
+    data_dir = folder(tmp_path, sales, {1: "Gin", 3: "Rum"}, [offer(1, weeks, 1, store) for store in stores])
+    (found,) = jobs.promotion_effects(spark, data_dir).collect()
+    assert found.units / found.baseline_units == pytest.approx(2, rel=0.1)
+    assert abs(found.extra_profit) < 2 * found.standard_error < 0.2 * found.profit_net

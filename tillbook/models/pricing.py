@@ -1,14 +1,15 @@
 """How demand reacts to price, and the shelf prices that follow from it."""
 
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillbook.functions.calendar import TRADING_YEAR, Calendar, week_start
+from tillbook.functions.calendar import week_start
 from tillbook.functions.measures import HALF_CENT, clamp, sums, total
-from tillbook.models.weekly import product_days, with_discount, with_families, with_season
+from tillbook.inventory.movements import ITEM
+from tillbook.models.trials import diversion
 from tillbook.operators.joins import lookup
-from tillbook.plans.costing import UnitCosts
-from tillbook.plans.silver import counted, enrich_sales
 from tillbook.reports.prices import paid_sales
 from tillbook.sinks.scratch import stage
 
@@ -25,14 +26,15 @@ _MIN_ELASTICITY_SPREAD = 0.2
 # What is assumed, give or take 1, before any price has moved.
 _DEFAULT_ELASTICITY = -1.5
 
+# The likelihood is nearly quadratic, so this many steps settle an elasticity to about 0.01.
+_NEWTON_STEPS = 3
+
 # A slope with less precision than this comes from rounding noise in a constant price.
 _MIN_PRECISION = 1e-9
 
 # The highest price of an item's last selling weeks is its regular one; promotions are shorter than this.
 _REGULAR_PRICE_DAYS = 28
 
-_ITEM = ("store", "brand")
-
 
 def price_elasticity(sales: DataFrame) -> DataFrame:
     """Per product, the least-squares line of log weekly units on log weekly price."""
@@ -55,38 +57,76 @@ def price_elasticity(sales: DataFrame) -> DataFrame:
     )
 
 
-def pooled_elasticity(sales: DataFrame, catalog: DataFrame, calendar: Calendar = TRADING_YEAR) -> DataFrame:
-    """An ``elasticity`` for every sold product that is safe to set prices by.
+@dataclass(frozen=True)
+class DemandCurves:
+    """Constant-elasticity demand: the ``common`` elasticity, and that of each of the ``products`` with promotions.
 
-    Each product's slope, net of season, is pulled towards that of all products by how little evidence
-    it has. ``own_weight``, from 0 to 1, is the part that rests on the product's own sales.
+    A product's own estimate is pulled towards the common one by how little evidence it has. Its
+    ``own_weight``, from 0 to 1, is the part that rests on its own sales.
     """
-    lines = paid_sales(sales, "brand").filter(calendar.covers("sales_date"))
-    weeks = (
-        product_days(lines, sales)
-        .groupBy("brand", week_start("sales_date"))
-        .agg(*sums("lines", "units"), F.expr("sum(level_dollars) / sum(units) AS price"))
-    )
-    points = "ln(units / season), ln(price)"
-    # Log units vary by about 2 / lines. A week is seen only if it has a line, so its first tells nothing.
-    fits = stage(
-        with_season(with_families(with_discount(weeks, F.col("price")), catalog))
-        .groupBy("brand")
-        .agg(
-            F.expr(f"regr_sxx({points}) * (avg(lines) - 1) / 2 AS precision"),
-            F.expr(f"regr_sxy({points}) * (avg(lines) - 1) / 2 AS weighted_slope"),
-        )
-    )
-    common, variance = _population(fits.filter(F.col("precision") > _MIN_PRECISION))
-    prior = 1 / max(variance, _MIN_ELASTICITY_SPREAD**2)
-    certainty = F.col("precision") + prior
-    return fits.select(
+
+    common: float
+    products: DataFrame
+
+    @classmethod
+    def fit(cls, trials: DataFrame) -> "DemandCurves":
+        """From how the units of each promotion that was run divide between its days and the regular ones.
+
+        That split is binomial with odds of ``busyness`` times the price ratio to the power of the elasticity,
+        whatever the product usually sells, so slow sellers and their idle weeks bias nothing.
+        """
+        cuts = stage(_price_cuts(trials))
+        curves = cls._refined(cuts.withColumn("elasticity", F.lit(_DEFAULT_ELASTICITY)))
+        for _ in range(_NEWTON_STEPS - 1):
+            curves = cls._refined(curves.attach(cuts))
+        return curves
+
+    @classmethod
+    def _refined(cls, cuts: DataFrame) -> "DemandCurves":
+        """One Newton step from each product's ``elasticity``. A line, not a unit, counts as one observation."""
+        share, lines_per_unit = _offered_share(F.col("elasticity")), F.sum("n_lines") / F.sum("all_units")
+        precision = lines_per_unit * F.sum(F.col("log_ratio") ** 2 * F.col("all_units") * share * (1 - share))
+        score = lines_per_unit * F.sum(F.col("log_ratio") * (F.col("units") - F.col("all_units") * share))
+        weighted_slope = (F.max("elasticity") * precision + score).alias("weighted_slope")
+        fits = stage(cuts.groupBy("brand").agg(precision.alias("precision"), weighted_slope))
+
+        common, variance = _population(fits.filter(F.col("precision") > _MIN_PRECISION))
+        prior = 1 / max(variance, _MIN_ELASTICITY_SPREAD**2)
+        certainty = F.col("precision") + prior
+        elasticity = F.least((F.col("weighted_slope") + prior * common) / certainty, F.lit(0)).alias("elasticity")
+        own_weight = (F.col("precision") / certainty).alias("own_weight")
+        return cls(min(common, 0.0), fits.select("brand", elasticity, own_weight))
+
+    def attach(self, rows: DataFrame) -> DataFrame:
+        """Add ``elasticity`` and ``own_weight`` to rows that have a ``brand``."""
+        return lookup(rows, self.products, "brand").fillna({"elasticity": self.common, "own_weight": 0.0})
+
+    def log_losses(self, held_back: DataFrame) -> tuple[float, float]:
+        """The log loss per unit on other trials: of these curves, and of assuming that price has no effect."""
+
+        def loss(elasticity: Column) -> Column:
+            share, regular_units = _offered_share(elasticity), F.col("all_units") - F.col("units")
+            return -F.sum(F.col("units") * F.log(share) + regular_units * F.log(1 - share)) / F.sum("all_units")
+
+        return tuple(self.attach(_price_cuts(held_back)).agg(loss(F.col("elasticity")), loss(F.lit(0))).first())
+
+
+def _price_cuts(trials: DataFrame) -> DataFrame:
+    run = trials.filter("NOT is_cancelled AND promo_price > 0 AND regular_price > 0 AND own.units + usual.units > 0")
+    return run.selectExpr(
         "brand",
-        F.least((F.col("weighted_slope") + prior * common) / certainty, F.lit(0)).alias("elasticity"),
-        (F.col("precision") / certainty).alias("own_weight"),
+        "busyness",
+        "ln(promo_price / regular_price) AS log_ratio",
+        "own.units",
+        "own.units + usual.units AS all_units",
+        "own.n_lines + usual.n_lines AS n_lines",
     )
 
 
+def _offered_share(elasticity: Column) -> Column:
+    return 1 - 1 / (1 + F.col("busyness") * F.exp(elasticity * F.col("log_ratio")))
+
+
 def _population(fits: DataFrame) -> tuple[float, float]:
     """The mean and variance of the true slopes behind noisy ones (DerSimonian and Laird, 1986)."""
     n_fits, weight, weight_squares, slopes, slope_squares = fits.agg(
@@ -103,52 +143,46 @@ def _population(fits: DataFrame) -> tuple[float, float]:
     return mean, beyond_noise * weight / (weight**2 - weight_squares)
 
 
-def propose_prices(
-    sales: DataFrame,
-    costs: UnitCosts,
-    catalog: DataFrame,
-    calendar: Calendar = TRADING_YEAR,
-    max_change: float = MAX_PRICE_CHANGE,
-) -> DataFrame:
-    """A new shelf price for each store and product whose expected net profit it raises.
+def propose_prices(days: DataFrame, trials: DataFrame, max_change: float = MAX_PRICE_CHANGE) -> DataFrame:
+    """A new shelf price for each store and product of the ``item_days`` where it raises the shelf's expected profit.
 
-    With constant elasticity e, profit peaks at cost plus tax times e / (1 + e), and keeps rising if
-    demand is inelastic. The proposal is the price ending in 9 cents nearest to that peak within
-    ``max_change`` of the regular price. Both profits are for a period like the calendar; products are
-    priced one by one, so sales that shift between them are not counted.
+    With constant elasticity e, profit peaks at the cost of a sale times e / (1 + e), and keeps rising if demand is
+    inelastic. That cost is goods and tax plus what shelf mates would have earned from the same customer, so a shelf is
+    priced twice: at its products' present margins and then at their new ones. The proposal is the price ending in
+    9 cents nearest to the peak within ``max_change`` of the regular price; ``is_at_limit`` says that the peak lies
+    beyond, where demand was not observed. All profits are for a period like the calendar.
     """
-    items = _current_prices(paid_sales(counted(enrich_sales(sales, costs), calendar), *_ITEM, "profit_net"))
+    items = stage(DemandCurves.fit(trials).attach(_current_prices(days)).withColumn("price", F.col("current_price")))
+    diverted = diversion(trials)
+    for _ in range(2):
+        items = stage(_with_forgone_margin(items, diverted).withColumn("price", _best_price(max_change)))
     return (
-        lookup(items, pooled_elasticity(sales, catalog, calendar), "brand", "inner", keys_from=sales)
-        .withColumn("proposed_price", _best_price(max_change))
-        .selectExpr("*", "units * pow(proposed_price / current_price, elasticity) AS expected_units")
+        items.withColumn("is_at_limit", F.abs(_peak() / F.col("current_price") - 1) > max_change)
+        .selectExpr("*", "units * pow(price / current_price, elasticity) AS expected_units")
         .selectExpr(
-            *_ITEM,
+            *ITEM,
             "current_price",
-            "proposed_price",
+            "price AS proposed_price",
+            "is_at_limit",
             "unit_outlay",
             "elasticity",
             "own_weight",
             "units",
             "expected_units",
             "units * (current_price - unit_outlay) AS current_profit",
-            "expected_units * (proposed_price - unit_outlay) AS expected_profit",
+            "expected_units * (price - unit_outlay) AS expected_profit",
+            "(units - expected_units) * forgone_margin AS shelf_mate_profit",
         )
-        .filter(f"expected_profit > current_profit + {HALF_CENT}")
+        .filter(f"expected_profit + shelf_mate_profit > current_profit + {HALF_CENT}")
     )
 
 
-def _current_prices(lines: DataFrame) -> DataFrame:
+def _current_prices(days: DataFrame) -> DataFrame:
     """Per item its regular ``current_price``, its ``units``, and the cost and tax of one as ``unit_outlay``."""
-    weeks = lines.groupBy(*_ITEM, week_start("sales_date")).agg(
-        F.sum("sales_quantity").alias("units"),
-        F.expr("sum(total_cost + excise_tax) AS outlay"),
-        F.max("sales_price").alias("price"),
-    )
-    last_week = F.max("week_start").over(Window.partitionBy(*_ITEM))
+    last_day = F.max("day").over(Window.partitionBy(*ITEM))
     return (
-        weeks.withColumn("is_recent", F.datediff(last_week, "week_start") <= _REGULAR_PRICE_DAYS)
-        .groupBy(*_ITEM)
+        days.withColumn("is_recent", last_day - F.col("day") <= _REGULAR_PRICE_DAYS)
+        .groupBy(*ITEM, "shelf")
         .agg(
             F.expr("max(price) FILTER (WHERE is_recent) AS current_price"),
             *sums("units"),
@@ -157,6 +191,20 @@ def _current_prices(lines: DataFrame) -> DataFrame:
     )
 
 
+def _with_forgone_margin(items: DataFrame, diverted: float) -> DataFrame:
+    """Set what the shelf mates, at their ``price``, lose on each unit that an item sells."""
+    profit = F.expr("units * (coalesce(price, current_price) - unit_outlay)")
+    shelves = items.groupBy("store", "shelf").agg(F.sum(profit).alias("all_profit"), F.sum("units").alias("all_units"))
+    margin = F.try_divide(F.col("all_profit") - profit, F.col("all_units") - F.col("units"))
+    forgone = diverted * F.greatest(margin, F.lit(0))
+    return lookup(items, shelves, ["store", "shelf"]).withColumn("forgone_margin", forgone).drop(*shelves.columns[2:])
+
+
+def _peak() -> Column:
+    peak = "(unit_outlay + forgone_margin) * elasticity / (1 + elasticity)"
+    return F.expr(f"IF(elasticity < -1, {peak}, double('Infinity'))")
+
+
 def _best_price(max_change: float) -> Column:
     """The allowed price nearest to the peak of profit, or null if none within ``max_change`` ends in 9 cents."""
 
@@ -165,6 +213,5 @@ def _best_price(max_change: float) -> Column:
 
     lowest = F.ceil(dimes(F.col("current_price") * (1 - max_change)))
     highest = F.floor(dimes(F.col("current_price") * (1 + max_change)))
-    peak = F.expr("IF(elasticity < -1, unit_outlay * elasticity / (1 + elasticity), double('Infinity'))")
-    chosen = clamp(F.rint(dimes(peak)), lowest, highest)
+    chosen = clamp(F.rint(dimes(_peak())), lowest, highest)
     return F.when(lowest <= highest, (10 * chosen - 1) / 100)

@@ -1,116 +1,38 @@
-"""What each price promotion earned.
+"""What each price promotion earned."""
 
-Promotions are not recorded, so they are found in the sales: weeks in which a product was charged well
-below its usual share of the list price. A cut of the list price itself is therefore no promotion.
-"""
-
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.functions.calendar import TRADING_YEAR, Calendar, week_start
-from tillbook.functions.measures import sums
-from tillbook.models.weekly import MIN_DISCOUNT, product_days, with_discount, with_families, with_season
-from tillbook.operators.joins import lookup
-from tillbook.plans.costing import UnitCosts
-from tillbook.plans.silver import counted, enrich_sales
-from tillbook.reports.prices import paid_sales, with_list_price
-from tillbook.sinks.scratch import stage
-
-# A week is compared with the regular weeks within this range of days around it, if there are any.
-_NEARBY = (-56, 56)
-
-# Discounted weeks this many days apart, with no sale between them, are still one promotion.
-_MAX_PAUSE_DAYS = 14
+from tillbook.models.trials import diversion
 
-# A family's diversion is taken at half its fitted value when the squared weekly uplifts sum to this.
-_DIVERSION_EVIDENCE = 10_000
 
-
-def promotion_effects(
-    sales: DataFrame,
-    costs: UnitCosts,
-    catalog: DataFrame,
-    changes: DataFrame,
-    calendar: Calendar = TRADING_YEAR,
-    min_discount: float = MIN_DISCOUNT,
-) -> DataFrame:
-    """One row per promotion, a run of discounted weeks of one product, with its ``extra_profit``.
+def promotion_effects(trials: DataFrame) -> DataFrame:
+    """One row per promotion of the ``promotion_trials``, with its ``extra_profit`` over all its stores.
 
     That is the profit made, less ``baseline_profit``, what the product would have made at its regular
     price in that season, less ``diverted_profit``, what its extra units took from others on its shelf.
-    ``standard_error`` is how far as many regular weeks miss their baseline by chance.
+    ``standard_error`` is how far chance alone moves the estimate.
 
-    Weeks without sales show no price, so they count neither for a promotion nor for its baseline. That
-    understates the effect on a product that is idle most weeks.
+    Cancelled promotions are estimated like the others. Nothing happened in them, so they are a placebo:
+    their effects should average zero, and show how large a real one must be to stand out.
     """
-    lines = paid_sales(counted(enrich_sales(sales, costs), calendar), "brand", "profit_net")
-    weeks = (
-        with_list_price(stage(product_days(lines, sales, "profit_net")), catalog, changes)
-        .filter("list_price > 0")
-        .groupBy("brand", week_start("sales_date"))
-        .agg(*sums("units", "profit_net"), F.expr("sum(level_dollars) / sum(units * list_price) AS share"))
-    )
-    weeks = with_discount(weeks, F.col("share"), min_discount)
-    promoted = _with_diversion(_with_baseline(with_season(with_families(weeks, catalog))))
-
-    timeline = Window.partitionBy("brand").orderBy("week_start")
-    goes_on = (F.lag("week_no").over(timeline) == F.col("week_no") - 1) & (
-        F.datediff("week_start", F.lag("week_start").over(timeline)) <= _MAX_PAUSE_DAYS
-    )
+    baseline_units = "busyness * usual.units"
+    # The list price may have changed between the regular days and the promotion.
+    baseline_profit = f"busyness * usual.profit_net + coalesce({baseline_units} * (regular_price - usual_price), 0)"
+    # A period without sales shows no spread, so the larger of the two periods' estimates counts.
+    variance = "greatest(own.profit_squares, busyness * usual.profit_squares) + pow(busyness, 2) * usual.profit_squares"
+    diverted_profit = f"{diversion(trials)}d * (own.units - {baseline_units}) * coalesce(mate_margin, 0)"
     return (
-        promoted.withColumn("starts", ~goes_on.eqNullSafe(True))
-        .withColumn("promotion", F.count_if("starts").over(timeline))
-        .groupBy("brand", "promotion")
+        trials.groupBy("promotion_id", "brand", "first_date", "last_date", "is_cancelled")
         .agg(
-            F.min("week_start").alias("first_week"),
-            F.max("week_start").alias("last_week"),
-            F.expr("100 * sum(discount * units) / sum(units) AS discount_pct"),
-            *sums("units", "baseline_units", "profit_net", "baseline_profit", "diverted_profit"),
-            F.sqrt(F.sum("weekly_variance")).alias("standard_error"),
+            F.expr("count(*) AS n_stores"),
+            F.expr("100 * avg(1 - try_divide(promo_price, regular_price)) AS discount_pct"),
+            F.expr("bigint(sum(own.units)) AS units"),
+            F.expr(f"sum({baseline_units}) AS baseline_units"),
+            F.expr("sum(own.profit_net) AS profit_net"),
+            F.expr(f"sum({baseline_profit}) AS baseline_profit"),
+            F.expr(f"sum({diverted_profit}) AS diverted_profit"),
+            F.expr(f"sqrt(sum({variance})) AS standard_error"),
         )
-        .withColumn("diverted_profit", F.greatest("diverted_profit", F.lit(0.0)))
-        .selectExpr("* EXCEPT (promotion)", "profit_net - baseline_profit - diverted_profit AS extra_profit")
-    )
-
-
-def _with_baseline(weeks: DataFrame) -> DataFrame:
-    """Add the units and profit to expect of each product week at the regular price, and that profit's variance."""
-    product = Window.partitionBy("brand")
-    timeline = product.orderBy(F.unix_date("week_start"))
-    nearby = timeline.rangeBetween(*_NEARBY)
-
-    def expected(figure: str) -> Column:
-        made, seasons = (F.sum(F.when(F.col("is_regular"), F.col(name))) for name in (figure, "season"))
-        return F.col("season") * F.coalesce(*(made.over(span) / seasons.over(span) for span in (nearby, product)))
-
-    baselines = {"baseline_units": expected("units"), "baseline_profit": expected("profit_net")}
-    variance = F.expr("var_samp(IF(is_regular, profit_net - baseline_profit, NULL))").over(product)
-    numbered = weeks.withColumns({**baselines, "week_no": F.row_number().over(timeline)})
-    return stage(numbered.withColumn("weekly_variance", variance))
-
-
-def _with_diversion(weeks: DataFrame) -> DataFrame:
-    """The promoted weeks, each with the profit that its extra units took from regular-priced shelf mates.
-
-    One week's dip on a shelf is mostly chance. So the share of extra units that is diverted is fitted
-    per family, by regressing the shelf mates' shortfall on the promoted uplift over all its shelf weeks.
-    """
-    nearby = Window.partitionBy("shelf").orderBy(F.unix_date("week_start")).rangeBetween(*_NEARBY)
-    shelves = stage(
-        weeks.filter("shelf IS NOT NULL")
-        .groupBy("family", "shelf", "week_start")
-        .agg(
-            F.expr("sum(IF(is_regular, 0, units - baseline_units)) AS uplift"),
-            F.expr("sum(IF(is_regular, baseline_units - units, NULL)) AS shortfall"),
-            F.expr("sum(IF(is_regular, baseline_profit, NULL)) / sum(IF(is_regular, baseline_units, NULL)) AS margin"),
-        )
-        .filter("shortfall IS NOT NULL")
-        # A shortfall is measured against nearby weeks, dips included, so the uplift must be too.
-        .withColumn("surge", F.col("uplift") - F.avg("uplift").over(nearby))
-    )
-    slope = f"sum(shortfall * surge) / (sum(surge * surge) + {_DIVERSION_EVIDENCE})"
-    families = shelves.groupBy("family").agg(F.expr(f"least(greatest({slope}, 0), 1) AS diversion"))
-    losses = lookup(shelves, families, "family").selectExpr("shelf", "week_start", "diversion * margin AS unit_loss")
-    return lookup(weeks.filter("NOT is_regular"), losses, ["shelf", "week_start"]).selectExpr(
-        "*", "coalesce(unit_loss, 0) * (units - baseline_units) AS diverted_profit"
+        .selectExpr("*", "profit_net - baseline_profit - diverted_profit AS extra_profit")
     )
