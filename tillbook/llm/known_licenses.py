@@ -1,10 +1,11 @@
 """The default catalogue of licence texts and notices, under their SPDX identifiers."""
 
+import json
 from collections.abc import Iterator
 from itertools import product
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 # The standard wording of short licences and of the usual file headers of long ones.
 MIT = """
@@ -121,8 +122,8 @@ _OPENINGS = (
 
 def known_licenses(spark: SparkSession) -> DataFrame:
     """``license_id`` and ``text``, one row for each wording. Add rows of your own to recognise more."""
-    license_ids, texts = zip(*_wordings())
-    return spark.createDataFrame(pa.table({"license_id": license_ids, "text": texts}))
+    entries = json.dumps([{"license_id": license_id, "text": text} for license_id, text in _wordings()])
+    return spark.tvf.inline(F.from_json(F.lit(entries), "array<struct<license_id: string, text: string>>"))
 
 
 def _wordings() -> Iterator[tuple[str, str]]:
