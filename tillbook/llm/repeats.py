@@ -85,12 +85,10 @@ def _windows_with_shared_anchors(texts: DataFrame, min_bytes: int) -> DataFrame:
 
 def _distinct_segments(texts: DataFrame, suspects: DataFrame, min_bytes: int) -> DataFrame:
     """The earliest copy of each segment within the bounds, with the ``shard`` of its anchor that it goes to."""
-    runs = lookup(texts, suspects, "doc_id", "inner").selectExpr(
-        "doc_id",
-        f"""inline(transform(sequence(0, size(bounds) - 1, 2), i -> named_struct(
-            'start', bounds[i], 'text', substring(text, bounds[i] + 1, bounds[i + 1] - bounds[i] + {min_bytes - 1})
-        )))""",
-    )
+    starts, ends = (F.filter("bounds", lambda _, i: i % 2 == side) for side in (0, 1))
+    pieces = _pieces(starts, F.transform(ends, lambda end: end + min_bytes - 1))
+    run = F.inline(F.arrays_zip(starts, pieces)).alias("start", "text")
+    runs = lookup(texts, suspects, "doc_id", "inner").select("doc_id", run)
     copies = _segments(runs, min_bytes, with_text=True).groupBy("anchor", "is_periodic", "text")
     segments = stage(copies.agg(F.min(F.struct("doc_id", "start")).alias("first")))
     crowded = segments.groupBy("anchor").agg(F.ceil(F.count("*") / _SHARD_SEGMENTS).alias("n_shards"))
@@ -135,8 +133,16 @@ def _covered_spans(bounds: Column, min_bytes: int) -> Column:
 def _outside_spans() -> Column:
     starts = F.array_prepend(F.col("spans.end"), 0)
     ends = F.array_append(F.col("spans.start"), F.octet_length("text"))
-    pieces = F.zip_with(starts, ends, lambda start, end: F.substring("text", start + 1, end - start).cast("string"))
-    return F.array_join(pieces, "").cast("binary")
+    return F.array_join(_pieces(starts, ends).cast("array<string>"), "").cast("binary")
+
+
+def _pieces(starts: Column, ends: Column) -> Column:
+    """These parts of ``text``. It is bound to a variable first, as Spark copies a binary column at every use."""
+
+    def cut(text: Column) -> Column:
+        return F.zip_with(starts, ends, lambda start, end: F.substring(text, start + 1, end - start))
+
+    return F.transform(F.array("text"), cut)[0]
 
 
 def _segments(pieces: DataFrame, min_bytes: int, with_text: bool) -> DataFrame:

@@ -1,7 +1,7 @@
 """Finding and redacting credentials. A trigram index decides which rules are worth running on which documents."""
 
 import re
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 
 import pyarrow as pa
@@ -14,6 +14,8 @@ from tillbook.operators.joins import lookup
 
 MASK = "[SECRET]"
 
+Span = tuple[str, int, int]
+
 _SPANS = "array<struct<kind: string, start: int, end: int>>"
 _ARROW_SPANS = pa.list_(pa.struct({"kind": pa.string(), "start": pa.int32(), "end": pa.int32()}))
 
@@ -64,7 +66,13 @@ def find_secrets(docs: DataFrame, rules: Sequence[Rule] = RULES, index: DataFram
     A null text has no spans. A row with a null id is scanned with all rules, and repeated rows each get their result.
     Other columns are ignored, and an empty table gives an empty one.
     """
-    return _with_spans(texts_of(docs), rules, index).select("doc_id", "spans")
+
+    @F.arrow_udf(_SPANS)
+    def spans(texts: pa.Array, kinds: pa.Array) -> pa.Array:
+        return pa.array([found for _, found in _verified(texts, kinds, rules)], _ARROW_SPANS)
+
+    nominated = _with_kinds(texts_of(docs), rules, postings(docs, _trigrams(rules)) if index is None else index)
+    return nominated.select("doc_id", spans(F.make_valid_utf8("text"), "kinds").alias("spans"))
 
 
 def redact_secrets(docs: DataFrame, rules: Sequence[Rule] = RULES, mask: str = MASK) -> DataFrame:
@@ -72,47 +80,51 @@ def redact_secrets(docs: DataFrame, rules: Sequence[Rule] = RULES, mask: str = M
 
     A null text stays null. An integer column ``n_chars`` is kept in step with the texts that change.
     """
-    found = _with_spans(docs.select("doc_id", "text", F.struct("*").alias("row")), rules, None)
-    is_changed = F.size("spans") > 0
-    row = F.col("row").withField("text", F.col("masked"))
+
+    @F.arrow_udf("string")
+    def masked(texts: pa.Array, kinds: pa.Array) -> pa.Array:
+        changed = (_masked(text, found, mask) if found else None for text, found in _verified(texts, kinds, rules))
+        return pa.array(changed, pa.string())
+
+    row = F.col("row").withField("text", F.coalesce("masked", "row.text"))
     if (count_type := dict(docs.dtypes).get("n_chars")) in ("int", "bigint"):
-        n_chars = F.when(is_changed, F.length("masked").cast(count_type)).otherwise(F.col("row.n_chars"))
-        row = row.withField("n_chars", n_chars)
-    masked = found.withColumn("masked", F.when(is_changed, _masked(mask)).otherwise(F.col("text")))
-    return masked.select(row.alias("row")).select("row.*")
+        row = row.withField("n_chars", F.coalesce(F.length("masked").cast(count_type), "row.n_chars"))
+    nominated = _with_kinds(docs.select("doc_id", F.struct("*").alias("row")), rules, postings(docs, _trigrams(rules)))
+    found = nominated.withColumn("masked", masked(F.make_valid_utf8("row.text"), "kinds"))
+    return found.select(row.alias("row")).select("row.*")
 
 
-def _with_spans(rows: DataFrame, rules: Sequence[Rule], index: DataFrame | None) -> DataFrame:
-    if len({rule.kind for rule in rules}) < len(rules):
-        raise ValueError("Every rule needs a kind of its own")
-    queries = {rule.kind: query for rule in rules if (query := Query.of(rule.pattern)).trigrams}
-    if index is None:
-        index = postings(rows, only={trigram for query in queries.values() for trigram in query.trigrams})
-    unindexed = {rule.kind for rule in rules} - queries.keys()
+def _trigrams(rules: Sequence[Rule]) -> set[str]:
+    return {trigram for rule in rules for trigram in Query.of(rule.pattern).trigrams}
 
-    def spans_of(text: str, kinds: set[str]) -> list[tuple[str, int, int]]:
-        found = [(rule.kind, *span) for rule in rules if rule.kind in kinds for span in rule.spans(text)]
-        return sorted(found, key=lambda span: span[1])
 
-    @F.arrow_udf(_SPANS)
-    def verify(texts: pa.Array, nominated: pa.Array) -> pa.Array:
-        kinds = (unindexed.union(names or ()) for names in nominated.to_pylist())
-        return pa.array([spans_of(text.as_py() or "", some) for text, some in zip(texts, kinds)], _ARROW_SPANS)
+def _with_kinds(rows: DataFrame, rules: Sequence[Rule], index: DataFrame) -> DataFrame:
+    """Add the ``kinds`` of the rules that the index cannot rule out for each ``doc_id``."""
+    queries = {rule.kind: Query.of(rule.pattern) for rule in rules}
+    if len(queries) < len(rules):
+        raise ValueError("Every rule needs a kind of its own")
+    indexed = {kind: query for kind, query in queries.items() if query.trigrams}
+    nominated = F.when(F.isnull("doc_id"), _array_of(indexed)).otherwise(F.coalesce("names", F.array()))
+    kinds = F.concat(nominated, _array_of(queries.keys() - indexed.keys()))
+    return lookup(rows, candidates(index, indexed), "doc_id").withColumn("kinds", kinds)
+
 
-    nominated = F.when(F.col("doc_id").isNull(), F.lit(list(queries)).cast("array<string>")).otherwise(F.col("names"))
-    joined = lookup(rows, candidates(index, queries), "doc_id")
-    return joined.withColumn("spans", verify(F.make_valid_utf8("text"), nominated))
+def _array_of(names: Iterable[str]) -> Column:
+    return F.lit(sorted(names)).cast("array<string>")
 
 
-def _masked(mask: str) -> Column:
-    def advance(done: Column, span: Column) -> Column:
-        between = F.substring("text", done["end"] + 1, span["start"] - done["end"])
-        is_apart = (span["start"] > done["end"]) | (F.size(done["pieces"]) == 0)
-        pieces = F.when(is_apart, F.array_append(done["pieces"], between)).otherwise(done["pieces"])
-        return F.struct(pieces.alias("pieces"), F.greatest(done["end"], span["end"]).alias("end"))
+def _verified(texts: pa.Array, kinds: pa.Array, rules: Sequence[Rule]) -> Iterator[tuple[str, list[Span]]]:
+    """Each text with what the rules nominated for it find."""
+    for value, nominated in zip(texts, kinds.to_pylist()):
+        text = value.as_py() or ""
+        found = [(rule.kind, *span) for rule in rules if rule.kind in nominated for span in rule.spans(text)]
+        yield text, sorted(found, key=lambda span: span[1])
 
-    def finish(done: Column) -> Column:
-        return F.array_join(F.array_append(done["pieces"], F.substr("text", done["end"] + 1)), mask)
 
-    nothing = F.struct(F.array().cast("array<string>").alias("pieces"), F.lit(0).alias("end"))
-    return F.aggregate("spans", nothing, advance, finish)
+def _masked(text: str, spans: list[Span], mask: str) -> str:
+    pieces, done = [], 0
+    for _, start, end in spans:
+        if start > done or not pieces:
+            pieces.append(text[done:start])
+        done = max(done, end)
+    return mask.join([*pieces, text[done:]])
