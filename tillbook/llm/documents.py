@@ -30,6 +30,15 @@ def later_copies(digests: DataFrame) -> DataFrame:
     return stage(stack(copies, per_id.filter("digest IS NULL")).select("doc_id", "original_id"))
 
 
+def first_drawn(rows: DataFrame, key: str, n_rows: int, n_wanted: int) -> DataFrame:
+    """Of ``n_rows`` rows with a unique ``key``, the ``n_wanted`` with the lowest hash of it: a repeatable sample.
+
+    Only hashes that can be among the lowest, with a wide margin, are sorted, however many partitions there are.
+    """
+    draw, share = F.xxhash64(key), min((2 * n_wanted + 100) / max(n_rows, 1), 1)
+    return rows.filter(draw <= min(int(2**64 * share) - 2**63, 2**63 - 1)).orderBy(draw, key).limit(n_wanted)
+
+
 def number_within(rows: DataFrame, group: str, lane: str, order: list[str], name: str) -> DataFrame:
     """Number the rows of each group from 0 without gaps, by ``lane`` and then ``order``, however large the group.
 

@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.llm.arrays import as_lists, flat_lists, offsets_of
+from tillbook.llm.documents import first_drawn
 from tillbook.operators.joins import stack
 from tillbook.operators.ordering import first_per_key, top_k
 from tillbook.sinks.scratch import stage
@@ -48,15 +49,15 @@ class PermutationIndex:
     ) -> "PermutationIndex":
         """Index every row of ``vec_id`` and ``embedding`` under its ``prefix`` nearest pivots.
 
-        The pivots are a repeatable random sample of ``n_pivots`` distinct vectors; nothing else is sampled.
+        The pivots are the distinct vectors of a repeatable sample of ``n_pivots`` rows; nothing else is sampled.
         """
         usable = stage(_usable(rows))
         commonest = usable.groupBy(F.size("vector").alias("length")).count().orderBy(F.desc("count"), "length").first()
         length, n_rows = commonest or (1, 0)
         n_segments = max(ceil(n_rows / segment_rows), 1)
         vectors = usable.filter(F.size("vector") == length)
-        drawn = vectors.select("vector").distinct().orderBy(F.xxhash64("vector"), "vector").limit(n_pivots).toArrow()
-        pivots = _matrix(drawn["vector"], length)
+        drawn = first_drawn(vectors, "vec_id", n_rows, n_pivots).toArrow()
+        pivots = np.unique(_matrix(drawn["vector"], length), axis=0)
         prefix = min(prefix, len(pivots))
 
         vectors = vectors.withColumn("segment", F.pmod(F.xxhash64("vec_id"), F.lit(n_segments)))

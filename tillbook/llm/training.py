@@ -9,8 +9,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.llm.arrays import list_sums, offsets_of
-from tillbook.llm.documents import texts_of
+from tillbook.llm.documents import first_drawn, texts_of
 from tillbook.operators.ordering import first_per_key
+from tillbook.sinks.scratch import stage
 
 
 @dataclass(frozen=True)
@@ -26,10 +27,11 @@ class SampleBound:
         ``labels`` has one row for each ``doc_id``, whose other columns come along. A text that would exceed the
         bound is passed over rather than cut. Null ids are never drawn, and a repeated id at most once.
         """
-        texts, shuffled = texts_of(docs).dropna(), [F.xxhash64("doc_id"), "doc_id"]
+        texts = texts_of(docs).dropna()
         sizes = texts.groupBy("doc_id").agg(F.max(F.octet_length("text")).alias("size"))
-        drawn = (sizes if labels is None else sizes.join(labels, "doc_id")).orderBy(*shuffled).limit(self.max_rows)
-        offered, taken, room = drawn.toArrow(), [], self.max_bytes
+        eligible = stage(sizes if labels is None else sizes.join(labels, "doc_id"))
+        offered = first_drawn(eligible, "doc_id", eligible.count(), self.max_rows).toArrow()
+        taken, room = [], self.max_bytes
         for row, size in enumerate(offered["size"].to_pylist()):
             if size <= room:
                 taken.append(row)
@@ -37,7 +39,7 @@ class SampleBound:
 
         chosen = docs.sparkSession.createDataFrame(offered.take(pa.array(taken, pa.int64())))
         sample = first_per_key(texts.join(F.broadcast(chosen), "doc_id"), ["doc_id"], ["text"])
-        rows = sample.withColumn("draw", shuffled[0]).toArrow().sort_by("draw")
+        rows = sample.withColumn("draw", F.xxhash64("doc_id")).toArrow().sort_by("draw")
         return pa.record_batch([column.combine_chunks() for column in rows.columns], rows.column_names)
 
 
