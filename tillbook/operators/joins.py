@@ -7,6 +7,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillbook.functions.text import quoted
 from tillbook.operators.sizes import broadcast_threshold, estimated_bytes, fits_broadcast
 from tillbook.sinks.scratch import stage
 
@@ -103,7 +104,8 @@ def salted_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str
 
     by_hash = F.create_map(*(F.lit(number).cast("long") for entry in salts.items() for number in entry))
     n_salts = F.coalesce(by_hash[_key_hash(rows, keys)], F.lit(1))
-    draw = F.xxhash64(F.spark_partition_id(), *(name for name, kind in rows.dtypes if kind in _SALT_TYPES))
+    numbers = (quoted(name) for name, kind in rows.dtypes if kind in _SALT_TYPES)
+    draw = F.spark_partition_id() + F.hash(*keys, *numbers).cast("long")
     copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), n_salts - 1)))
     return rows.withColumn("_salt", F.pmod(draw, n_salts)).join(copies, [*keys, "_salt"], how).drop("_salt")
 
