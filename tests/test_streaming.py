@@ -89,6 +89,15 @@ def test_each_landed_file_is_loaded_once_or_refused_by_name(spark, tmp_path, out
     assert "refused 1 files" in caplog.text and "live/retail_sales_files" in caplog.text
 
 
+def test_the_chunks_of_a_file_share_its_header_and_its_verdict(spark, tmp_path, output_dir):
+    # The last chunk of the second file is spoiled on purpose.
+    for name, last in (("good.csv", sale(11)), ("bad.csv", sale(11, sales_price="12,99"))):
+        for number, line in enumerate(csv_text("retail_sales", [*map(sale, range(2, 11)), last]), 1):
+            write_csv(tmp_path / "landing" / name / str(number), [line])
+    rows = live_bronze(spark, str(tmp_path / "landing"), output_dir, chunked=True).catch_up()
+    assert_rows(rows.select("line_no", "store"), [(n, n) for n in range(2, 12)])
+
+
 def test_a_running_stream_picks_up_new_files(spark, tmp_path, output_dir):
     data = DataFolder(spark, write_folder(tmp_path / "data", purchases=[purchase(price=4.0)]))
     live = live_purchase_cost(data.stream("purchases"), output_dir)

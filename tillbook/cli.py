@@ -75,7 +75,7 @@ def _check(options: argparse.Namespace) -> int:
 
 def _land(options: argparse.Namespace) -> None:
     """Append the CSV files that have landed since the last run to a bronze table, each exactly once."""
-    live = live_bronze(_session(options), options.landing_dir, options.output_dir, options.source)
+    live = live_bronze(_session(options), options.landing_dir, options.output_dir, options.source, options.chunked)
     if options.every:
         live.follow(options.every).awaitTermination()
     else:
@@ -151,6 +151,7 @@ def _parser() -> argparse.ArgumentParser:
 
     land = add(_land, "landing_dir", "output_dir")
     land.add_argument("--source", choices=SOURCES, default="retail_sales")
+    land.add_argument("--chunked", action="store_true", help="each file lands as a folder of numbered chunks")
     land.add_argument("--every", metavar="INTERVAL", help="keep running and look this often, e.g. '1 minute'")
 
     run = add(_run, parents=[calendar])

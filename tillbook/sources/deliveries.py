@@ -116,11 +116,15 @@ def _slots(schema: StructType) -> dict[str, StructField]:
     return {f"{kind}_{kinds[:place].count(kind)}": column for place, (kind, column) in enumerate(zip(kinds, schema))}
 
 
-def with_origin(text: DataFrame) -> DataFrame:
-    """Rows of Spark's text source, batch or stream, with the file and the block that each came from."""
-    return text.selectExpr(
-        "_metadata.file_path AS file_name", "_metadata.file_block_start AS block", "value AS line_text"
-    )
+def with_origin(text: DataFrame, chunked: bool = False) -> DataFrame:
+    """Rows of Spark's text source, batch or stream, with the file and the block that each came from.
+
+    If ``chunked``, each folder is one file, and the numbered files in it are its consecutive chunks.
+    """
+    path, start = "_metadata.file_path", "_metadata.file_block_start"
+    file_name = f"regexp_replace({path}, '/[^/]*$', '')" if chunked else path
+    block = f"struct(length({path}), {path}, {start})" if chunked else start
+    return text.selectExpr(f"{file_name} AS file_name", f"{block} AS block", "value AS line_text")
 
 
 def number_lines(text: DataFrame) -> DataFrame:

@@ -29,14 +29,18 @@ ALERT_MIN_LINES = 3
 ALERT_MIN_PERCENT = 1
 
 
-def live_bronze(spark: SparkSession, landing_dir: str, output_dir: str, source: str = "retail_sales") -> LiveTable:
+def live_bronze(
+    spark: SparkSession, landing_dir: str, output_dir: str, source: str = "retail_sales", chunked: bool = False
+) -> LiveTable:
     """The typed rows of every faultless CSV file that lands, whole, anywhere under ``landing_dir``.
 
     A file with a bad line loads nothing. It is counted in the log and named in the table ``<source>_files``.
+    If ``chunked``, a file lands as a folder of numbered chunks, so that its sender can write them side by side.
+    A batch then takes in everything that is waiting, since a limit on its size could part the chunks of a file.
     """
     table = StoredTable(spark, f"{output_dir}/live/{source}")
     files = StoredTable(spark, f"{output_dir}/live/{source}_files")
-    text = spark.readStream.option("maxBytesPerTrigger", BYTES_PER_BATCH).text(landing_dir, recursiveFileLookup=True)
+    reader = spark.readStream if chunked else spark.readStream.option("maxBytesPerTrigger", BYTES_PER_BATCH)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         lines = number_lines(batch).withColumn("source_name", F.lit(source))
@@ -45,7 +49,7 @@ def live_bronze(spark: SparkSession, landing_dir: str, output_dir: str, source:
         log_refusals(verdicts, files)
         append_once(table, rows_of(accepted, source, SOURCES[source]), batch_id)
 
-    return LiveTable(table, with_origin(text), apply)
+    return LiveTable(table, with_origin(reader.text(landing_dir, recursiveFileLookup=True), chunked), apply)
 
 
 def live_fact(sales: DataFrame, costs: UnitCosts, output_dir: str, calendar: Calendar = TRADING_YEAR) -> LiveTable:
