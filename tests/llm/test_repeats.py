@@ -52,6 +52,7 @@ def test_a_repeat_needs_a_hundred_bytes_within_one_document(spark):
 
 @pytest.mark.parametrize("min_bytes", [1, 12])
 def test_random_texts_on_few_letters_match_brute_force(spark, monkeypatch, min_bytes):
+    monkeypatch.setattr(repeats, "_HASHING_BYTES", 70)
     monkeypatch.setattr(repeats, "_WORKING_BYTES", 2000)
     monkeypatch.setattr(repeats, "_LOCKSTEP_BYTES", 3000)
     rng = random.Random(min_bytes)

@@ -33,7 +33,8 @@ MIN_BYTES = 100
 # An anchor with more distinct segments than this is split into shards of about this many.
 _SHARD_SEGMENTS = 16
 
-# A task takes in this much text at a time, and builds suffix arrays in step over this much of it.
+# How much text a task hashes at a time however long a document, holds of its shards, and sorts in step.
+_HASHING_BYTES = 2**18
 _WORKING_BYTES = 2**24
 _LOCKSTEP_BYTES = 2**20
 
@@ -152,18 +153,21 @@ def _segments(pieces: DataFrame, min_bytes: int, with_text: bool) -> DataFrame:
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches):
             data, offsets = utf8(batch["text"])
-            starts, n_windows, anchors, is_periodic = _anchor_runs(data, offsets, min_bytes)
-            piece = np.searchsorted(offsets, starts, "right") - 1
-            columns = {
-                "doc_id": batch["doc_id"].take(piece),
-                "start": (batch["start"].to_numpy()[piece] + starts - offsets[piece]).astype(np.int32),
-                "n_windows": n_windows.astype(np.int32),
-                "anchor": anchors.view(np.int64),
-                "is_periodic": is_periodic,
-            }
-            if with_text:
-                columns["text"] = _substrings(data, starts, n_windows + min_bytes - 1)
-            yield pa.record_batch(columns)
+            for skipped in range(0, len(data) - min_bytes + 1, _HASHING_BYTES):
+                part = data[skipped : skipped + _HASHING_BYTES + min_bytes - 1]
+                borders = offsets - skipped
+                starts, n_windows, anchors, is_periodic = _anchor_runs(part, borders.clip(0, len(part)), min_bytes)
+                piece = np.searchsorted(borders, starts, "right") - 1
+                columns = {
+                    "doc_id": batch["doc_id"].take(piece),
+                    "start": (batch["start"].to_numpy()[piece] + starts - borders[piece]).astype(np.int32),
+                    "n_windows": n_windows.astype(np.int32),
+                    "anchor": anchors.view(np.int64),
+                    "is_periodic": is_periodic,
+                }
+                if with_text:
+                    columns["text"] = _substrings(part, starts, n_windows + min_bytes - 1)
+                yield pa.record_batch(columns)
 
     return pieces.mapInArrow(cut, schema)
 
