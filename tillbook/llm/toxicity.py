@@ -46,12 +46,14 @@ _SCORING_BYTES = 2**21
 class Training:
     """The bound on the labelled sample, the size of the model and how it is trained.
 
-    A subword gets an embedding of its own only if a G-test of the texts that hold it against their labels reaches
-    ``min_evidence``. All others share the zero vector, which keeps the model from learning texts by heart.
+    Subwords are ranked by a G-test of the texts that hold them against their labels. Those that reach ``min_evidence``
+    get an embedding of their own, but no fewer or more than the two bounds. All others share the zero vector, which
+    keeps the model from learning texts by heart.
     """
 
     sample: SampleBound = SampleBound()
-    min_evidence: float = 10.8
+    min_evidence: float = 15.0
+    min_subwords: int = 1000
     max_subwords: int = 50_000
     n_dimensions: int = 8
     n_steps: int = 300
@@ -126,7 +128,8 @@ class _Bags:
 
     def distinct_per_text(self) -> tuple[np.ndarray, np.ndarray]:
         """The buckets that each text holds, and their offsets."""
-        return distinct_lists(*self._per_text(self.buckets, self.word_offsets))
+        once = _Bags(*distinct_lists(self.words, self.text_offsets), self.buckets, self.word_offsets)
+        return distinct_lists(*once._per_text(self.buckets, self.word_offsets))
 
     def shares(self, known: np.ndarray) -> SparseRows:
         """How many in a thousand of each text's subwords fall into each of the ``known`` buckets."""
@@ -176,7 +179,7 @@ def _telling_subwords(texts: pa.Array, is_toxic: np.ndarray, training: Training)
         expected = observed.sum(axis=0) * n_texts / max(len(texts), 1)
         evidence += 2 * np.sum(observed * np.log((observed + 1e-9) / (expected + 1e-9)), axis=0)
     best = np.argsort(-evidence, kind="stable")[: training.max_subwords]
-    return seen[best[evidence[best] >= training.min_evidence]]
+    return seen[best[: max(np.sum(evidence >= training.min_evidence), training.min_subwords)]]
 
 
 def _train(texts: pa.Array, is_toxic: np.ndarray, training: Training) -> ToxicityModel:
