@@ -16,10 +16,10 @@ from tillbook.sinks.scratch import stage
 
 # A year, sign or placeholder must follow, since a wrapped licence text can also start a line with "copyright".
 _COPYRIGHT_LINE = (
-    r"(?m)^[^\p{L}\p{N}\n(©]*+(?:copyright[: ]*+(?:\(c\)|©|[\d\[<{])|©|\(c\) *+\d{4}).*+"
+    r"(?m)^[^\p{L}\p{N}\v(©]*+(?:copyright[: ]*+(?:\(c\)|©|[\d\[<{])|©|\(c\) *+\d{4}).*+"
     r"(?:[^\p{L}\p{N}]++all rights reserved)?"
 )
-_LIST_MARKER = r"(?m)^[^\p{L}\p{N}\n]*+(?:\d{1,2}|[a-z])[.)](?= )"
+_LIST_MARKER = r"(?m)^[^\p{L}\p{N}\v]*+(?:\d{1,2}|[a-z])[.)](?= )"
 _NOT_WORDING = r"[^\p{L}\p{N}\n]++"
 
 # What must be spelled out while signs and spaces are still there, lest "a GPL" become another licence.
