@@ -49,6 +49,15 @@ def test_ties_among_many_copies_go_to_the_smaller_ids_across_segments_and_blocks
     assert_rows(index.search(rows.filter("vec_id = 1"), k=1, skip_own_id=False), [(1, 1, 1, 0.0)])
 
 
+def test_a_third_of_the_rows_in_one_tight_crowd_costs_no_recall(spark):
+    points = np.random.default_rng(1).normal(size=(4000, 64))
+    points[::3] = points[0] + 1e-3 * points[::3]
+    rows = vectors_frame(spark, list(enumerate(points.tolist())))
+    found = PermutationIndex.build(rows).search(rows.filter("vec_id < 60")).select("query_id", "vec_id").collect()
+    true = {(i, j) for i in range(60) for j in np.linalg.norm(points - points[i], axis=1).argsort()[1:11]}
+    assert len(true.intersection(map(tuple, found))) >= 0.9 * len(true)
+
+
 def test_unusable_vectors_take_no_part(spark):
     usable = [(1, [1.0, 1.0]), (2, [4.0, 5.0]), (2, [4.0, 5.0]), (2, [9.0, 9.0])]
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, float("nan")], [float("-inf"), 1.0], [1.0, 2.0, 3.0]]

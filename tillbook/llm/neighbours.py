@@ -27,6 +27,12 @@ from tillbook.sinks.scratch import stage
 
 _BLOCK_QUERIES = 1024
 
+# The pivots are chosen among this many times as many sampled rows.
+PIVOT_SAMPLE_FACTOR = 4
+
+# Footrule distances that differ by less than this share of the largest possible one tell nothing apart.
+_NEAR_TIE = 0.02
+
 
 @dataclass(frozen=True)
 class PermutationIndex:
@@ -49,15 +55,15 @@ class PermutationIndex:
     ) -> "PermutationIndex":
         """Index every row of ``vec_id`` and ``embedding`` under its ``prefix`` nearest pivots.
 
-        The pivots are the distinct vectors of a repeatable sample of ``n_pivots`` rows; nothing else is sampled.
+        The pivots come from a repeatable sample of ``PIVOT_SAMPLE_FACTOR * n_pivots`` rows; nothing else is sampled.
         """
         usable = stage(_usable(rows))
         commonest = usable.groupBy(F.size("vector").alias("length")).count().orderBy(F.desc("count"), "length").first()
         length, n_rows = commonest or (1, 0)
         n_segments = max(ceil(n_rows / segment_rows), 1)
         vectors = usable.filter(F.size("vector") == length)
-        drawn = first_drawn(vectors, "vec_id", n_rows, n_pivots).toArrow()
-        pivots = np.unique(_matrix(drawn["vector"], length), axis=0)
+        drawn = first_drawn(vectors, "vec_id", n_rows, PIVOT_SAMPLE_FACTOR * n_pivots).toArrow()
+        pivots = _farthest_first(_matrix(drawn["vector"], length), n_pivots)
         prefix = min(prefix, len(pivots))
 
         vectors = vectors.withColumn("segment", F.pmod(F.xxhash64("vec_id"), F.lit(n_segments)))
@@ -67,12 +73,12 @@ class PermutationIndex:
         )
         return cls(pivots, prefix, n_segments, stage(inverted_files), vectors)
 
-    def search(self, queries: DataFrame, k: int = 10, rerank: int = 20, skip_own_id: bool = True) -> DataFrame:
+    def search(self, queries: DataFrame, k: int = 10, rerank: int = 10, skip_own_id: bool = True) -> DataFrame:
         """The ``k`` nearest vectors found for each query, by Euclidean distance in double precision.
 
         ``queries`` has ``vec_id`` and ``embedding``. In each segment the ``rerank * k`` vectors with the smallest
-        footrule distance are measured. Returns ``query_id``, ``rank`` from 1, ``vec_id`` and ``distance``; ties go to
-        the smaller ``vec_id``.
+        footrule distance are measured, and all that nearly tie with them, as a crowd of near copies does. Returns
+        ``query_id``, ``rank`` from 1, ``vec_id`` and ``distance``; ties go to the smaller ``vec_id``.
         """
         asked = stage(_usable(queries).filter(F.size("vector") == self.pivots.shape[1]))
         n_blocks = max(ceil(asked.count() / _BLOCK_QUERIES), 1)
@@ -105,6 +111,15 @@ def _matrix(vectors: pa.ChunkedArray, length: int) -> np.ndarray:
     return flat_lists(vectors.combine_chunks())[0].reshape(-1, length)
 
 
+def _farthest_first(sample: np.ndarray, n_pivots: int) -> np.ndarray:
+    """Distinct vectors, each as far as possible from those before, so that a crowd of copies yields only one."""
+    chosen, gaps = [], np.full(len(sample), np.inf)
+    while len(chosen) < n_pivots and gaps.any():
+        chosen.append(gaps.argmax())
+        gaps = np.minimum(gaps, np.square(sample - sample[chosen[-1]]).sum(axis=1))
+    return sample[chosen]
+
+
 def _post(vectors: np.ndarray, pivots: np.ndarray, prefix: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """For each pivot, under the returned offsets, the vectors that count it among their nearest, and at which rank."""
     centre = pivots.mean(axis=0)
@@ -150,15 +165,15 @@ def _search(tile: pa.Table, pivots: np.ndarray, prefix: int, k: int, depth: int,
     ids, query_ids = rows["vec_id"].to_numpy(), asked["query_id"].to_numpy()
     vectors, queries = _matrix(rows["vector"], pivots.shape[1]), _matrix(asked["vector"], pivots.shape[1])
 
-    by_footrule = _footrule(files, len(ids), queries, pivots, prefix).astype(np.int64) << 32 | np.arange(len(ids))
-    shortlists = np.sort(np.sort(by_footrule, axis=1)[:, : depth + 1].astype(np.int32), axis=1)
-    distances = np.empty(shortlists.shape)
-    for number, query in enumerate(queries):
-        distances[number] = np.sqrt(np.square(vectors[shortlists[number]] - query).sum(axis=1))
-    is_own = skip_own & (ids[shortlists] == query_ids[:, None])
-    distances[is_own] = np.nan
+    footrules = _footrule(files, len(ids), queries, pivots, prefix)
+    closest = np.sort(footrules, axis=1)[:, : depth + 1]
+    cutoffs = closest.max(axis=1, keepdims=True, initial=0) + _NEAR_TIE * prefix * (prefix + 1)
+    is_shortlisted = (footrules <= cutoffs) & ~(skip_own & (ids == query_ids[:, None]))
+    distances = np.full(footrules.shape, np.nan)
+    for query, shortlist, measured in zip(queries, is_shortlisted, distances):
+        measured[shortlist] = np.sqrt(np.square(vectors[shortlist] - query).sum(axis=1))
 
     best = np.argsort(distances, axis=1, kind="stable")[:, :k]
-    asker, place = np.repeat(np.arange(len(queries)), best.shape[1]), best.ravel()
-    found = {"query_id": query_ids[asker], "vec_id": ids[shortlists[asker, place]], "distance": distances[asker, place]}
-    return pa.table(found).filter(~is_own[asker, place])
+    asker, row = np.repeat(np.arange(len(queries)), best.shape[1]), best.ravel()
+    found = pa.table({"query_id": query_ids[asker], "vec_id": ids[row], "distance": distances[asker, row]})
+    return found.filter(is_shortlisted[asker, row])
