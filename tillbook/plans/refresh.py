@@ -2,7 +2,7 @@
 
 import logging
 from collections.abc import Collection, Mapping
-from functools import partial
+from functools import cache, partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -50,17 +50,20 @@ def full_refresh(
     bronze = load_exports(spark, input_dir, output_dir, dialect)
     sales, catalog = bronze["retail_sales"], bronze["price_catalog"]
     costs = UnitCosts.of(bronze["purchases"], catalog)
-    # The vendors and the count of items by cost source both come from this one summary of the sales.
-    items = stage(sales.select("inventory_id", "brand", "vendor_no", "vendor_name").distinct())
-    dimensions = star.dimensions(items, catalog, bronze["beg_inv"], bronze["end_inv"], calendar)
+    dimensions = star.dimensions(sales, catalog, bronze["beg_inv"], bronze["end_inv"], calendar)
+
+    @cache
+    def items() -> DataFrame:
+        """The one summary of the sales from which both the vendors and the items per cost source come."""
+        return stage(sales.select("inventory_id", "brand", "vendor_no", "vendor_name").distinct())
 
     def write_silver_and_fact() -> ParquetPath:
         lines = silver_table(spark, output_dir).replace(enrich_sales(sales, costs))
         return store_fact(lines, output_dir, calendar)
 
     warehouse = open_warehouse(spark, output_dir, database)
-    warehouse.publish({star.FACT: write_silver_and_fact, **dimensions})
-    steps = [StoredSums(warehouse).refresh, partial(_log_counts, warehouse, items, costs)]
+    warehouse.publish({star.FACT: write_silver_and_fact, **dimensions, "dim_vendor": lambda: star.dim_vendor(items())})
+    steps = [StoredSums(warehouse).refresh, partial(_log_counts, warehouse, items(), costs)]
     run_together(spark, lambda step: step(), steps)
     return warehouse
 

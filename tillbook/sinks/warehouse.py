@@ -37,7 +37,7 @@ class ParquetPath:
         return self.schema is None or spark.read.schema(self.schema).parquet(self.path).columns == self.schema.names
 
 
-Source = DataFrame | ParquetPath | Callable[[], ParquetPath]
+Source = DataFrame | ParquetPath | Callable[[], DataFrame | ParquetPath]
 
 
 class Warehouse:
@@ -55,7 +55,7 @@ class Warehouse:
         self._registered: dict[str, dict] = {}
 
     def publish(self, tables: Mapping[str, Source]) -> None:
-        """Create or replace tables, each from rows, a Parquet path, or a function that writes to one.
+        """Create or replace tables, each from rows, a Parquet path, or a function that gives either.
 
         The tables are written side by side and then replace the earlier ones together, so a failure
         leaves all of them as they were. Tables that are not named stay.
