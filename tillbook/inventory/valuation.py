@@ -2,7 +2,7 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillbook.functions.calendar import TRADING_YEAR, Calendar, month_start
@@ -79,8 +79,9 @@ def fifo_cost_of_sales(
     """Monthly cost of goods sold per item when the oldest units go first. Returns are ignored.
 
     An item's units queue up in layers: opening stock at catalog cost, then priced deliveries by day,
-    cheaper first. A month sells a stretch of that queue, and pays for its overlap with each layer, so
-    units are never enumerated. Units past the queue's end, or without a price, stay uncosted.
+    cheaper first. A month sells a stretch of that queue, and pays the queue's running cost at its end
+    less that at its start, so months and layers are merged, never paired. Units past the queue's end, or
+    without a price, stay uncosted.
     """
     moves = moves.filter(calendar.covers("day"))
     counted = with_catalog_cost(counted_units(opening, "received"), catalog)
@@ -88,25 +89,50 @@ def fifo_cost_of_sales(
         counted.withColumnRenamed("cost_catalog", "purchase_price"), moves.filter(present("purchase_price"))
     )
     item = Window.partitionBy(*ITEM)
+    queue, by_month = item.orderBy(F.asc_nulls_first("day"), "purchase_price"), item.orderBy("month")
     layers = (
         arrivals.filter("received > 0")
         .groupBy(*ITEM, "day", "purchase_price")
         .agg(*sums("received"))
-        .withColumn("layer_end", F.sum("received").over(item.orderBy(F.asc_nulls_first("day"), "purchase_price")))
+        .withColumn("priced", F.expr("IF(purchase_price IS NULL, 0, 1)"))
+        .select(
+            *ITEM,
+            F.sum("received").over(queue).alias("place"),
+            F.struct(
+                F.sum("received").over(queue).alias("end"),
+                F.expr("sum(received * priced)").over(queue).alias("units"),
+                F.expr("sum(received * coalesce(purchase_price, 0))").over(queue).alias("cost"),
+                "priced",
+                F.expr("coalesce(purchase_price, 0) AS price"),
+            ).alias("layer"),
+        )
     )
     months = (
         moves.filter("sold > 0")
         .groupBy(*ITEM, F.month("day").alias("month"))
         .agg(F.sum("sold").alias("units_sold"))
-        .withColumn("sold_end", F.sum("units_sold").over(item.orderBy("month")))
+        .withColumn("place", F.sum("units_sold").over(by_month))
     )
-    overlap = "least(sold_end, layer_end) - greatest(sold_end - units_sold, layer_end - received)"
-    # Both sides are already sorted by item, and a layer meets at most twelve months.
+    # A month ends within the first layer that does not end before it, or else past the last one.
+    from_the_back = item.orderBy(F.desc("place"), "month").rowsBetween(Window.unboundedPreceding, 0)
+    reached = F.coalesce(F.last("layer", ignorenulls=True).over(from_the_back), F.max("layer").over(item))
+    unsold = "greatest(layer.end - place, 0)"
+
+    def in_month(so_far: str) -> Column:
+        running = F.expr(f"coalesce({so_far}, 0)")
+        return running - F.lag(running, 1, 0).over(by_month)
+
     return (
-        months.join(layers.hint("merge"), ITEM, "left")
-        .selectExpr("*", f"IF(purchase_price IS NOT NULL AND {overlap} > 0, {overlap}, NULL) AS taken")
-        .groupBy(*ITEM, "month", "units_sold")
-        .agg(total("taken").alias("costed_units"), total(F.expr("taken * purchase_price")).alias("fifo_cost"))
+        stack(months, layers)
+        .withColumn("layer", reached)
+        .filter(present("month"))
+        .select(
+            *ITEM,
+            "month",
+            "units_sold",
+            in_month(f"layer.units - {unsold} * layer.priced").alias("costed_units"),
+            in_month(f"layer.cost - {unsold} * layer.price").alias("fifo_cost"),
+        )
     )
 
 
