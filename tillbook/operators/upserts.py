@@ -25,6 +25,7 @@ class KeyedTable:
         self.stored = StoredTable(spark, path, F.when(F.col(_REVISION) == 0, _BASE).otherwise(_CHANGES))
         self.spark, self.path = spark, self.stored.path
         self._keys = list(keys)
+        self._n_base_rows: int | None = None
 
     @property
     def exists(self) -> bool:
@@ -51,7 +52,8 @@ class KeyedTable:
             changes = stack(changes, deleting.select(*self._keys, F.lit(True).alias(_DELETED)))
         changes = changes.withColumn(_REVISION, F.lit(revision)).select(*self.stored.schema.names)
         self.stored.append(changes, {_REVISION: revision})
-        if self.stored.read([_CHANGES]).count() > FOLD_SHARE * self.stored.read([_BASE]).count():
+        self._n_base_rows = self._n_base_rows or self.stored.read([_BASE]).count()
+        if self.stored.read([_CHANGES]).count() > FOLD_SHARE * self._n_base_rows:
             self.compact()
 
     def compact(self) -> None:
@@ -60,3 +62,4 @@ class KeyedTable:
 
     def _rebase(self, rows: DataFrame) -> None:
         self.stored.replace(rows.withColumns({_DELETED: F.lit(False), _REVISION: F.lit(0)}), {_REVISION: 0})
+        self._n_base_rows = None
