@@ -8,8 +8,6 @@ up as rows without a batch. Rows with a null id are filtered by their text but n
 that is repeated, one stays from the second stage on.
 """
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 
 from tillbook.llm.decontamination import drop_contaminated
@@ -58,7 +56,12 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to ``documents``. Each result is written as Parquet to the shared folder and read back."""
-    docs = read_table(spark, sf_dir, "documents")
-    for _, step in STAGES:
-        docs = settle(spark, partial(step, spark, docs, sf_dir))
-    return docs
+    return _after(len(STAGES), spark, sf_dir)
+
+
+def _after(n_stages: int, spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The result of the first stages. The files of each are freed once the next has been written."""
+    if n_stages == 0:
+        return read_table(spark, sf_dir, "documents")
+    _, step = STAGES[n_stages - 1]
+    return settle(spark, lambda: step(spark, _after(n_stages - 1, spark, sf_dir), sf_dir))
