@@ -49,6 +49,15 @@ def test_no_link_is_lost_in_crowds_around_the_threshold(spark, monkeypatch):
     assert_rows(near_duplicates(frame(spark, rows), Forest(85)), expected)
 
 
+def test_variants_of_one_text_are_settled_without_any_tile(spark, monkeypatch):
+    compared, tiles = [], crowds._tiles
+    monkeypatch.setattr(crowds, "_tiles", lambda members: compared.append(tiles(members).count()) or tiles(members))
+    original = prose(1, 200)
+    rows = [(i, edited(original, i, 1 + i % 6)) for i in range(300)] + [(300, original)]
+    assert_rows(near_duplicates(frame(spark, rows), Forest(85)), brute_force(rows, 85))
+    assert compared == [0]
+
+
 def test_trees_go_deeper_only_where_a_region_is_crowded(spark):
     paths = {1: 1 << 16, 2: 1 << 16 | 0xFFFF, 3: 2 << 16, 4: 2 << 16 | 0x3000, 5: 2 << 16 | 0x4000, 6: 3 << 16}
     members = spark.createDataFrame([(i, 10, [path]) for i, path in paths.items()], ["doc_id", "n_shingles", "paths"])

@@ -1,19 +1,21 @@
 """The exact search for the links that an LSH forest passes over where its regions are crowded.
 
-In a crowd, a document is compared with its closest neighbours only. Usually that settles it: near copies end up in
-one component, and pages that merely share boilerplate have too much text of their own to link with anything else.
-What neither test clears is compared exactly, in tiles of bounded size that emit a spanning forest and never the
-pairs. Only that remainder costs more than linear time, and its largest component is never compared with itself.
+In a crowd, a document is compared with its closest neighbours only. Three steps of linear cost settle nearly all
+that this leaves open: pages that merely share boilerplate have too much text of their own to link with anything else,
+variants of one text link with the most typical of them, and variants too far from it fall short of any member's size.
+The remainder is compared exactly, in tiles of bounded size that emit a spanning forest and never the pairs. Only that
+can cost more than linear time, and a family's largest component is never compared with itself.
 """
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.llm.arrays import flat_lists, owners_of, run_offsets
 from tillbook.operators.components import connected_components
 from tillbook.operators.joins import lookup
+from tillbook.operators.ordering import first_per_key
 from tillbook.sinks.scratch import stage
 
 # A block weighs about this many shingles. The weight added for each document keeps it to about 1,000 of them.
@@ -37,30 +39,59 @@ def missing_links(crowds: DataFrame, sets: DataFrame, percent: int) -> DataFrame
     suspects = stage(_in_mixed_regions(unsettled.drop("lowest").join(hopeful, "doc_id")))
 
     families = connected_components(suspects.select("component", "lowest")).toDF("component", "family")
-    placed = lookup(suspects.select("doc_id", "component", "n_shingles").distinct(), families, "component")
-    tiles = _tiles(stage(placed.withColumn("family", F.coalesce("family", "component"))))
+    placed = lookup(suspects.drop("region", "lowest").distinct(), families, "component")
+    placed = stage(placed.withColumn("family", F.coalesce("family", "component")))
+    central = stage(_linked_to_centre(placed, sets, percent))
+    tiles = _tiles(stage(_large_enough(moved(placed, "component", central), percent)))
     filled = tiles.join(sets, "doc_id").select("family", F.inline("tiles"), "component", "shingles")
-    return filled.groupBy("family", "first_block", "second_block").applyInArrow(
-        lambda tile: _link_tile(tile, percent), "component long, lowest long"
-    )
+    by_tile = filled.groupBy("family", "first_block", "second_block")
+    return central.union(by_tile.applyInArrow(lambda tile: _link_tile(tile, percent), "component long, lowest long"))
+
+
+def are_similar(one: str, other: str, percent: int) -> Column:
+    """Whether two sets have a Jaccard similarity of at least ``percent`` in a hundred."""
+    n_shared, n_both = F.size(F.array_intersect(one, other)), F.size(one) + F.size(other)
+    return (100 + percent) * n_shared.cast("long") >= percent * n_both.cast("long")
+
+
+def moved(rows: DataFrame, column: str, moves: DataFrame) -> DataFrame:
+    """``rows`` with the id in ``column`` replaced as the two-column table ``moves`` says."""
+    joined = lookup(rows, moves.toDF(column, "moved_to"), column)
+    return joined.withColumn(column, F.coalesce("moved_to", column)).drop("moved_to")
 
 
 def _mixed(rows: DataFrame, key: str) -> DataFrame:
-    """The values of ``key`` that several components have, each with the ``lowest`` of them."""
-    spans = rows.groupBy(key).agg(F.min("component").alias("lowest"), F.max("component").alias("highest"))
-    return spans.filter("lowest < highest").drop("highest")
+    """The values of ``key`` that several components have, each with the ``lowest`` of them and its ``n_uses``."""
+    figures = F.min("component").alias("lowest"), F.max("component").alias("highest"), F.count("*").alias("n_uses")
+    return rows.groupBy(key).agg(*figures).filter("lowest < highest").drop("highest")
 
 
 def _in_mixed_regions(crowds: DataFrame) -> DataFrame:
-    return lookup(crowds, _mixed(crowds, "region"), "region", "inner")
+    return lookup(crowds, _mixed(crowds, "region").drop("n_uses"), "region", "inner")
 
 
 def _sharing_enough(members: DataFrame, percent: int) -> DataFrame:
     """The documents with at least ``percent`` of their shingles in other components, as any new link needs."""
     uses = members.select("doc_id", "component", F.explode("shingles").alias("shingle"))
     marked = lookup(uses, _mixed(uses, "shingle"), "shingle")
-    counts = marked.groupBy("doc_id").agg(F.count("*").alias("n_shingles"), F.count("lowest").alias("n_shared"))
-    return counts.filter(100 * F.col("n_shared") >= percent * F.col("n_shingles")).drop("n_shared")
+    counts = marked.groupBy("doc_id").agg(
+        F.count("*").alias("n_shingles"), F.count("lowest").alias("n_shared"), F.sum("n_uses").alias("n_uses")
+    )
+    return counts.filter(100 * F.col("n_shared") >= percent * F.col("n_shingles"))
+
+
+def _linked_to_centre(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The components linked to the member of their family whose shingles are commonest, and that member's component."""
+    centres = first_per_key(members, ["family"], [-F.col("n_uses") / F.col("n_shingles"), "doc_id"])
+    centres = centres.join(sets, "doc_id").selectExpr("family", "component AS centre", "shingles AS centre_shingles")
+    pairs = lookup(members.join(sets, "doc_id"), centres, "family", keys_from=members).filter("component != centre")
+    return pairs.filter(are_similar("shingles", "centre_shingles", percent)).select("component", "centre").distinct()
+
+
+def _large_enough(members: DataFrame, percent: int) -> DataFrame:
+    """The members whose shared shingles would suffice for a link with the smallest set of their family."""
+    sized = lookup(members, members.groupBy("family").agg(F.min("n_shingles").alias("smallest")), "family")
+    return sized.filter((100 + percent) * F.col("n_shared") >= percent * (F.col("n_shingles") + F.col("smallest")))
 
 
 def _tiles(members: DataFrame) -> DataFrame:
@@ -75,7 +106,7 @@ def _tiles(members: DataFrame) -> DataFrame:
         F.ceil(F.max("weight")).alias("n_core"),
         F.ceil(F.sum("weight") - F.max("weight")).alias("n_rest"),
     )
-    blocks = lookup(members, families, "family").selectExpr(
+    blocks = lookup(members, families.filter("n_rest > 0"), "family", "inner").selectExpr(
         "doc_id",
         "family",
         "component",

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillbook.llm.arrays import as_lists, list_sums, mix, text_function
-from tillbook.llm.crowds import missing_links
+from tillbook.llm.crowds import are_similar, missing_links, moved
 from tillbook.llm.documents import later_copies, texts_of
 from tillbook.llm.forest import SHARED_REGIONS, Forest, search_trees
 from tillbook.llm.words import SHINGLE_WORDS, Words
@@ -76,12 +76,12 @@ def _roots(texts: DataFrame, sketches: DataFrame, forest: Forest, width: int) ->
     sets = stage(wanted.select("doc_id", shingles("text").alias("shingles")))
 
     found = connected_components(_confirmed(pairs, sets, forest.percent))
-    crowds = stage(_moved(crowds.selectExpr("doc_id", "region", "doc_id AS component"), "component", found))
+    crowds = stage(moved(crowds.selectExpr("doc_id", "region", "doc_id AS component"), "component", found))
     merged = connected_components(missing_links(crowds, sets, forest.percent))
 
     roots = copies.dropna().toDF("node", "root")
     for step in (found, merged):
-        roots = stack(_moved(roots, "root", step), step)
+        roots = stack(moved(roots, "root", step), step)
     return roots.selectExpr("node AS doc_id", "root")
 
 
@@ -95,14 +95,7 @@ def _candidates(neighbours: DataFrame) -> DataFrame:
 def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs that are similar enough. The leaf size bounds a document's partners, so no key is hot."""
     both = pairs.join(sets.toDF("high", "high_set"), "high").join(sets.toDF("low", "low_set"), "low")
-    n_shared, n_both = F.size(F.array_intersect("high_set", "low_set")), F.size("high_set") + F.size("low_set")
-    return both.filter((100 + percent) * n_shared.cast("long") >= percent * n_both.cast("long")).select("high", "low")
-
-
-def _moved(rows: DataFrame, column: str, components: DataFrame) -> DataFrame:
-    """``rows`` with the id in ``column`` replaced by the root of its component."""
-    moved = lookup(rows, components.toDF(column, "new_root"), column)
-    return moved.withColumn(column, F.coalesce("new_root", column)).drop("new_root")
+    return both.filter(are_similar("high_set", "low_set", percent)).select("high", "low")
 
 
 def _sets(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
