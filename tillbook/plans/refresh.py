@@ -2,7 +2,8 @@
 
 import logging
 from collections.abc import Collection, Mapping
-from functools import cache, partial
+from functools import partial
+from operator import call
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -52,27 +53,28 @@ def full_refresh(
     costs = UnitCosts.of(bronze["purchases"], catalog)
     dimensions = star.dimensions(sales, catalog, bronze["beg_inv"], bronze["end_inv"], calendar)
 
-    @cache
-    def items() -> DataFrame:
-        """The one summary of the sales from which both the vendors and the items per cost source come."""
-        return stage(sales.select("inventory_id", "brand", "vendor_no", "vendor_name").distinct())
+    def vendors() -> DataFrame:
+        # The vendors and the items per cost source both come from this one summary of the sales.
+        items = stage(sales.select("inventory_id", "brand", "vendor_no", "vendor_name").distinct())
+        if log.isEnabledFor(logging.INFO):
+            for source, n_items in cost_source_counts(cost_basis(items, costs)).collect():
+                log.info("cost source %s: %d items", source, n_items)
+        return star.dim_vendor(items)
 
     def write_silver_and_fact() -> ParquetPath:
         lines = silver_table(spark, output_dir).replace(enrich_sales(sales, costs))
         return store_fact(lines, output_dir, calendar)
 
     warehouse = open_warehouse(spark, output_dir, database)
-    warehouse.publish({star.FACT: write_silver_and_fact, **dimensions, "dim_vendor": lambda: star.dim_vendor(items())})
-    steps = [StoredSums(warehouse).refresh, partial(_log_counts, warehouse, items(), costs)]
-    run_together(spark, lambda step: step(), steps)
+    warehouse.publish({star.FACT: write_silver_and_fact, **dimensions, "dim_vendor": vendors})
+    steps = [partial(StoredSums(warehouse).refresh, calendar), partial(_log_sizes, warehouse, dimensions)]
+    run_together(spark, call, steps)
     return warehouse
 
 
-def _log_counts(warehouse: Warehouse, items: DataFrame, costs: UnitCosts) -> None:
+def _log_sizes(warehouse: Warehouse, names: Collection[str]) -> None:
     if log.isEnabledFor(logging.INFO):
-        for source, n_items in cost_source_counts(cost_basis(items, costs)).collect():
-            log.info("cost source %s: %d items", source, n_items)
-        for name, rows in warehouse.open(*(dimension.table for dimension in star.DIMENSIONS)).items():
+        for name, rows in warehouse.open(*names).items():
             log.info("%s: %d rows", name, rows.count())
 
 

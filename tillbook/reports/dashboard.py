@@ -9,7 +9,7 @@ from tillbook.functions.calendar import Calendar
 from tillbook.functions.measures import sums
 from tillbook.operators.joins import stack
 from tillbook.plans.star import FACT, calendar_of, fact_lines
-from tillbook.plans.sums import StoredSums
+from tillbook.plans.sums import StoredSums, over_days
 from tillbook.reports import rankings, scopes
 from tillbook.reports.headline import FIGURES, headline_figures, headline_per_scope, stored_figures
 from tillbook.reports.rankings import SUBJECTS, TOP_N
@@ -81,15 +81,12 @@ class Dashboard:
 
     def top(self, group_by: str, rank_by: str, scope: Scope = EVERYTHING, n: int = TOP_N) -> DataFrame:
         """One ranking: ``"product"`` or ``"vendor"``, by ``"profit"`` or ``"margin"``."""
-        now, subject = self._current(), SUBJECTS[group_by]
+        now = self._current()
         if not (now.daily and scope.has_all_stores):
-            counted = now.lines(scope)
-        elif scope.days(now.calendar) == EVERYTHING.days(now.calendar):
-            return rankings.best_of(now.totals[group_by].filter("in_dimension AND n_counted > 0"), rank_by, n)
-        else:
-            days = scope.narrow(now.daily[group_by].filter("n_counted > 0"), now.calendar)
-            counted = days.withColumnsRenamed({"group_key": subject.key, "units_sold": "sales_quantity"})
-        return rankings.top_n(counted, now.tables[subject.dimension], group_by, rank_by, n)
+            return rankings.top_n(now.lines(scope), now.tables[SUBJECTS[group_by].dimension], group_by, rank_by, n)
+        has_all_days = scope.days(now.calendar) == EVERYTHING.days(now.calendar)
+        totals = now.totals[group_by] if has_all_days else over_days(scope.narrow(now.daily[group_by], now.calendar))
+        return rankings.best_of(totals.filter("in_dimension AND n_counted > 0"), rank_by, n)
 
     def rankings(self, scope: Scope = EVERYTHING, n: int = TOP_N) -> DataFrame:
         """All four rankings of a selection from one scan."""
