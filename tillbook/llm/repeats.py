@@ -7,7 +7,7 @@ corpus, so it is built in shards such that equal windows always fall into the sa
    windows mostly share their anchor and travel together as one *segment* of text.
 2. Segments whose anchor occurs only once in the corpus hold no repeat and are left where they are.
 3. The distinct segments of an anchor get a suffix array, in which equal windows lie side by side. An anchor with
-   many segments is salted into several arrays, whose first occurrences are then merged.
+   many segments is salted into several arrays, whose first occurrences are merged by a 128-bit hash.
 
 Sets of windows are passed on as *bounds*: the places where their runs begin and end. Uniting disjoint sets and
 taking away a subset are then the same step, keeping the places that occur an odd number of times.
@@ -38,7 +38,8 @@ _HASHING_BYTES = 2**18
 _WORKING_BYTES = 2**24
 _LOCKSTEP_BYTES = 2**20
 
-_BYTE_HASHES = mix(np.arange(256))
+# Two independent random values for each byte.
+_BYTE_HASHES = mix(np.arange(512)).reshape(2, 256)
 
 
 def remove_repeats(docs: DataFrame, min_bytes: int = MIN_BYTES) -> DataFrame:
@@ -106,11 +107,11 @@ def _distinct_segments(texts: DataFrame, suspects: DataFrame, min_bytes: int) ->
 def _first_occurrences(segments: DataFrame, min_bytes: int) -> DataFrame:
     """The bounds of the windows of ``segments`` that occur nowhere earlier."""
     shards = segments.repartition("anchor", "shard").sortWithinPartitions("anchor", "shard", "doc_id", "start")
-    schema = "doc_id long, start int, n_windows int, window binary"
+    schema = "doc_id long, start int, n_windows int, hash_a long, hash_b long"
     firsts = stage(shards.mapInArrow(partial(_search_shards, min_bytes=min_bytes), schema))
-    contenders = firsts.filter("window IS NOT NULL").groupBy(F.xxhash64("window"), "window")
+    contenders = firsts.filter("hash_a IS NOT NULL").groupBy("hash_a", "hash_b")
     merged = contenders.agg(F.min(F.struct("doc_id", "start", "n_windows")).alias("first")).select("first.*")
-    return _as_bounds(stack(firsts.filter("window IS NULL"), merged))
+    return _as_bounds(stack(firsts.filter("hash_a IS NULL"), merged))
 
 
 def _as_bounds(runs: DataFrame) -> DataFrame:
@@ -176,7 +177,7 @@ def _anchor_runs(data: np.ndarray, offsets: np.ndarray, min_bytes: int) -> tuple
     """The start, number of windows and anchor of each segment, and whether it may hold one window twice."""
     anchor_bytes = max(min_bytes // 3, 1)
     n_choices = min_bytes - anchor_bytes + 1
-    hashes = _sliding(_BYTE_HASHES.take(data), anchor_bytes, chain)
+    hashes = _sliding(_BYTE_HASHES[0].take(data), anchor_bytes, chain)
     # The place in the low half breaks ties to the left, and tells afterwards which substring was chosen.
     ranks = hashes << np.uint64(32) | np.arange(len(hashes), dtype=np.uint64)
     chosen = _sliding(ranks, n_choices, np.minimum).astype(np.uint32)
@@ -208,7 +209,7 @@ def _substrings(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> pa
 
 
 def _search_shards(batches: Iterable[pa.RecordBatch], min_bytes: int) -> Iterator[pa.RecordBatch]:
-    """The runs of windows that are first in their shard. Those of split anchors come singly, with their bytes."""
+    """The runs of windows that are first in their shard. Those of split anchors come singly, with two hashes."""
     for segments in _lockstep_batches(_whole_shards(batches)):
         data, offsets = utf8(segments["text"])
         firsts = _first_windows(segments, data, offsets, min_bytes)
@@ -216,17 +217,19 @@ def _search_shards(batches: Iterable[pa.RecordBatch], min_bytes: int) -> Iterato
         is_split = segments["is_split"].to_numpy(zero_copy_only=False)[owner[firsts]]
         settled, contenders = firsts[~is_split], firsts[is_split]
         runs = run_offsets(settled - np.arange(len(settled)), owner[settled])
-        for starts, n_windows, windows in (
-            (settled[runs[:-1]], np.diff(runs), pa.nulls(len(runs) - 1, pa.binary())),
-            (contenders, np.ones_like(contenders), _substrings(data, contenders, np.full_like(contenders, min_bytes))),
-        ):
+        found = [(settled[runs[:-1]], np.diff(runs), [pa.nulls(len(runs) - 1, pa.int64())] * 2)]
+        if len(contenders):
+            hashes = [_sliding(table.take(data), min_bytes, chain)[contenders].view(np.int64) for table in _BYTE_HASHES]
+            found.append((contenders, np.ones_like(contenders), hashes))
+        for starts, n_windows, (hash_a, hash_b) in found:
             segment = owner[starts]
             yield pa.record_batch(
                 {
                     "doc_id": segments["doc_id"].take(segment),
                     "start": (segments["start"].to_numpy()[segment] + starts - offsets[segment]).astype(np.int32),
                     "n_windows": n_windows.astype(np.int32),
-                    "window": windows,
+                    "hash_a": hash_a,
+                    "hash_b": hash_b,
                 }
             )
 
