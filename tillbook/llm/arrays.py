@@ -44,13 +44,21 @@ def text_function(
 
     @F.arrow_udf(result_type)
     def per_text(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([work(texts[rows]) for rows in text_slices(texts, limit)])
+        results = pa.concat_arrays([work(texts[rows]) for rows in text_slices(texts, limit)])
+        release_memory()
+        return results
 
     # Spark would otherwise copy the call into each filter on its result, and so do the work twice.
     once_per_text = per_text.asNondeterministic()
     return lambda text: once_per_text(F.make_valid_utf8(text))
 
 
+def release_memory() -> None:
+    """Hand freed memory back to the system. A long-lived process would otherwise keep its peak for good."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def utf8(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of all texts and their offsets. A null is an empty text."""
     texts = texts.cast(pa.large_binary()).fill_null(b"")

@@ -26,7 +26,7 @@ _LONG_BLANK = re.compile(r"(?<!\s)\s{100000,}")
 _BLANK_PART = 100_000
 
 # Each distinct word of a slice is tokenized only once, so large slices pay.
-_COUNTING_BYTES = 2**23
+_COUNTING_BYTES = 2**22
 
 
 class Tokenizer:

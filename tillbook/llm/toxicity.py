@@ -19,6 +19,7 @@ from tillbook.llm.arrays import (
     offsets_of,
     owners_of,
     ranges,
+    release_memory,
     span_hashes,
     text_function,
     text_slices,
@@ -39,7 +40,7 @@ _TOXIC_LESS_CLEAN = np.array([-1.0, 1.0])
 _NEUTRAL_SUBWORDS = 2000
 
 # Subwords are worked out once for each distinct word of a slice, so large slices pay.
-_SCORING_BYTES = 2**21
+_SCORING_BYTES = 2**20
 
 
 @dataclass(frozen=True)
@@ -47,14 +48,14 @@ class Training:
     """The bound on the labelled sample, the size of the model and how it is trained.
 
     Subwords are ranked by a G-test of the texts that hold them against their labels. Those that reach ``min_evidence``
-    get an embedding of their own, but no fewer or more than the two bounds. All others share the zero vector, which
-    keeps the model from learning texts by heart.
+    get an embedding of their own, and at least ``min_subwords``, as long as their pairs with the texts that hold them
+    stay within ``max_cells``. All others share the zero vector, which keeps the model from learning texts by heart.
     """
 
     sample: SampleBound = SampleBound()
     min_evidence: float = 15.0
     min_subwords: int = 1000
-    max_subwords: int = 50_000
+    max_cells: int = 2_000_000
     n_dimensions: int = 8
     n_steps: int = 300
     learning_rate: float = 0.05
@@ -89,7 +90,9 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, training: Training = Traini
     """
     marks = labels.groupBy("doc_id").agg(F.max(F.col("toxic").cast("int")).alias("toxic")).dropna()
     sample = training.sample.draw(docs, marks)
-    return _train(sample["text"], sample["toxic"].to_numpy() > 0, training)
+    model = _train(sample["text"], sample["toxic"].to_numpy() > 0, training)
+    release_memory()
+    return model
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD) -> DataFrame:
@@ -172,13 +175,14 @@ def _telling_subwords(texts: pa.Array, is_toxic: np.ndarray, training: Training)
     for rows in text_slices(texts):
         buckets, offsets = _Bags.of(texts[rows]).distinct_per_text()
         np.add.at(holding.ravel(), np.repeat(is_toxic[rows] << _BUCKET_BITS, np.diff(offsets)) + buckets, np.int32(1))
-    seen = np.flatnonzero(holding.sum(axis=0) > 1)
+    seen = np.flatnonzero(holding[0] + holding[1] > 1)
     n_texts = np.bincount(is_toxic, minlength=2)[:, None]
     evidence = np.zeros(len(seen))
     for observed in (holding[:, seen], n_texts - holding[:, seen]):
         expected = observed.sum(axis=0) * n_texts / max(len(texts), 1)
         evidence += 2 * np.sum(observed * np.log((observed + 1e-9) / (expected + 1e-9)), axis=0)
-    best = np.argsort(-evidence, kind="stable")[: training.max_subwords]
+    best = np.argsort(-evidence, kind="stable")
+    best = best[np.cumsum(holding[:, seen[best]].sum(axis=0)) <= training.max_cells]
     return seen[best[: max(np.sum(evidence >= training.min_evidence), training.min_subwords)]]
 
 

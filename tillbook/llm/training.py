@@ -8,7 +8,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.llm.arrays import list_sums, offsets_of
+from tillbook.llm.arrays import list_sums, offsets_of, release_memory
 from tillbook.llm.documents import first_drawn, texts_of
 from tillbook.operators.ordering import first_per_key
 from tillbook.sinks.scratch import stage
@@ -39,8 +39,13 @@ class SampleBound:
 
         chosen = docs.sparkSession.createDataFrame(offered.take(pa.array(taken, pa.int64())))
         sample = first_per_key(texts.join(F.broadcast(chosen), "doc_id"), ["doc_id"], ["text"])
-        rows = sample.withColumn("draw", F.xxhash64("doc_id")).toArrow().sort_by("draw")
-        return pa.record_batch([column.combine_chunks() for column in rows.columns], rows.column_names)
+        return _in_one_batch(sample.withColumn("draw", F.xxhash64("doc_id")), "draw")
+
+
+def _in_one_batch(rows: DataFrame, order: str) -> pa.RecordBatch:
+    batch = pa.record_batch([column.combine_chunks() for column in rows.toArrow().sort_by(order).columns], rows.columns)
+    release_memory()
+    return batch
 
 
 @dataclass(frozen=True)
