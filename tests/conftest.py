@@ -9,6 +9,7 @@ from pyspark.sql import SparkSession
 
 from tests.messy import messy_tables
 from tests.rows import write_folder
+from tillbook.operators import sizes
 from tillbook.session import build_session, using
 
 
@@ -36,6 +37,14 @@ def no_broadcast(spark: SparkSession) -> Iterator[None]:
         yield
 
 
+@pytest.fixture
+def large_tables(spark: SparkSession, monkeypatch: pytest.MonkeyPatch) -> Iterator[None]:
+    """Makes every table count as too large to broadcast, while broadcasts of a fixed size stay allowed."""
+    monkeypatch.setattr(sizes, "BROADCAST_LIMIT", -1)
+    with using(spark, {"spark.sql.autoBroadcastJoinThreshold": "1"}):
+        yield
+
+
 @pytest.fixture
 def output_dir(tmp_path: Path) -> str:
     return str(tmp_path / "output")

@@ -6,6 +6,8 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+_SCAN = "Scan parquet"
+
 
 @contextmanager
 def executions(spark: SparkSession) -> Iterator[list]:
@@ -18,16 +20,25 @@ def executions(spark: SparkSession) -> Iterator[list]:
 
 def n_scans(spark: SparkSession, ran: list, table: str) -> int:
     """How often the queries scanned a table."""
-    return sum(f"/{table}.parquet]" in scan.desc() for query in ran for scan in _scans(spark, query))
+    return sum(f"/{table}.parquet]" in scan.desc() for query in ran for scan in _nodes(spark, query, _SCAN))
 
 
 def rows_scanned(spark: SparkSession, ran: list) -> int:
     """How many rows the queries took from Parquet files."""
+    return _total(spark, ran, _SCAN, "number of output rows")
+
+
+def rows_shuffled(spark: SparkSession, ran: list) -> int:
+    """How many rows the queries wrote to shuffles."""
+    return _total(spark, ran, "Exchange", "shuffle records written")
+
+
+def _total(spark: SparkSession, ran: list, kind: str, name: str) -> int:
     total = 0
     for query in ran:
         values = {entry._1(): entry._2() for entry in _items(_history(spark).executionMetrics(query.executionId()))}
-        metrics = (metric for scan in _scans(spark, query) for metric in _items(scan.metrics()))
-        counts = (values[metric.accumulatorId()] for metric in metrics if metric.name() == "number of output rows")
+        metrics = (metric for node in _nodes(spark, query, kind) for metric in _items(node.metrics()))
+        counts = (values[metric.accumulatorId()] for metric in metrics if metric.name() == name)
         total += sum(int(re.sub(r"\D", "", count)) for count in counts)
     return total
 
@@ -37,9 +48,9 @@ def _history(spark: SparkSession):
     return spark._jsparkSession.sharedState().statusStore()
 
 
-def _scans(spark: SparkSession, query) -> list:
+def _nodes(spark: SparkSession, query, kind: str) -> list:
     nodes = _items(_history(spark).planGraph(query.executionId()).allNodes())
-    return [node for node in nodes if node.name().startswith("Scan parquet")]
+    return [node for node in nodes if node.name().startswith(kind)]
 
 
 def _items(collection) -> Iterator:

@@ -3,6 +3,7 @@
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -21,6 +22,12 @@ _SALTS_PER_TASK = 8
 # A salt is drawn from the columns of these types: they are cheap to read, and no retry can change their last digit.
 _SALT_TYPES = ("tinyint", "smallint", "int", "bigint", "date")
 
+# A block of a Bloom filter is eight words, and a key sets one bit in each. With 32 keys to a block, about one
+# absent key in a thousand passes. The most blocks take 64 MB, and let one in a hundred pass at 50 million keys.
+_BLOOM_WORDS = 8
+_KEYS_PER_BLOCK = 32
+_MAX_BLOCKS = 2**20
+
 # How many salts each hot key gets, by the hash of the key.
 Salts = dict[int, int]
 
@@ -67,6 +74,33 @@ def lookup(
     return salted_join(rows, table.rows, keys, how, salts)
 
 
+def sparse_lookup(rows: DataFrame, table: DataFrame, on: str, how: str = "left") -> DataFrame:
+    """``lookup`` for heavy ``rows`` of which few find a match, so that the others need not be shuffled.
+
+    Where ``table`` is too large to broadcast, a Bloom filter of its keys is broadcast instead. Only the rows that
+    pass it enter the join; a left or anti join reads ``rows`` a second time for the rest. The filter's size is
+    bounded: an overfull one lets more rows through to the shuffle, and the result is the same.
+    """
+    measured = LookupTable.of(table)
+    if measured.is_small or broadcast_threshold(rows.sparkSession) <= 0:
+        return lookup(rows, measured, on, how)
+    blocks, passes = _bloom_filter(measured.rows, _key_hash(rows, [on]))
+    joined = lookup(rows.join(blocks, passes, "left_semi"), measured, on, how)
+    return joined if how in ("inner", "left_semi") else stack(joined, rows.join(blocks, passes, "left_anti"))
+
+
+def _bloom_filter(table: DataFrame, key_hash: Column) -> tuple[DataFrame, Column]:
+    """The blocks of a split-block Bloom filter, and the join condition that a key which may be in ``table`` meets."""
+    n_blocks = min(table.count() // _KEYS_PER_BLOCK + 1, _MAX_BLOCKS)
+    block = F.pmod(F.xxhash64(key_hash), F.lit(n_blocks))
+    places = {f"_word{i}": F.shiftright(key_hash, 6 * i).bitwiseAND(63).cast("int") for i in range(_BLOOM_WORDS)}
+    one = F.lit(1).cast("long")
+    words = (F.bit_or(F.call_function("shiftleft", one, place)).alias(word) for word, place in places.items())
+    blocks = stage(table.groupBy(block.alias("_block")).agg(*words))
+    bits = (F.getbit(word, place) == 1 for word, place in places.items())
+    return F.broadcast(blocks), reduce(and_, bits, block == F.col("_block"))
+
+
 def lookup_each(rows: DataFrame, tables: Mapping[str, LookupTable]) -> DataFrame:
     """Left-join ``rows`` to one table for each key. The hot values of all those keys are found in a single pass."""
     large = [key for key, table in tables.items() if not table.is_small]
