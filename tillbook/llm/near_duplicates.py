@@ -14,7 +14,7 @@ from tillbook.llm.documents import later_copies, texts_of
 from tillbook.llm.forest import SHARED_REGIONS, Forest, search_trees
 from tillbook.llm.words import SHINGLE_WORDS, Words
 from tillbook.operators.components import connected_components
-from tillbook.operators.joins import lookup, stack
+from tillbook.operators.joins import lookup, sparse_lookup, stack
 from tillbook.operators.ordering import first_per_key
 from tillbook.sinks.scratch import settle, stage
 
@@ -53,10 +53,10 @@ def drop_near_duplicates(docs: DataFrame, forest: Forest = Forest(), shingle_wor
     groups = near_duplicates(docs, forest, shingle_words).filter("doc_id IS NOT NULL")
     affected = stage(groups.groupBy("doc_id", "kept").count().filter("NOT kept OR count > 1"))
     rows = docs.select("doc_id", F.struct("*").alias("row"))
-    survivors = lookup(rows, affected.select("doc_id"), "doc_id", "left_anti")
+    survivors = sparse_lookup(rows, affected.select("doc_id"), "doc_id", "left_anti")
     repeated = affected.filter("kept").select("doc_id")
     if not repeated.isEmpty():
-        repeats = lookup(rows, repeated, "doc_id", "left_semi")
+        repeats = sparse_lookup(rows, repeated, "doc_id", "left_semi")
         survivors = stack(survivors, first_per_key(repeats, ["doc_id", "row.text"], [F.to_json("row")]))
     return survivors.select("row.*")
 
@@ -72,7 +72,7 @@ def _roots(texts: DataFrame, sketches: DataFrame, forest: Forest, width: int) ->
 
     involved = stack(pairs.selectExpr("explode(array(high, low)) AS doc_id"), crowds.select("doc_id")).distinct()
     shingles = text_function(partial(_set_column, width=width), "array<long>")
-    wanted = lookup(texts, involved, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    wanted = sparse_lookup(texts, involved, "doc_id", "left_semi").dropDuplicates(["doc_id"])
     sets = stage(wanted.select("doc_id", shingles("text").alias("shingles")))
 
     found = connected_components(_confirmed(pairs, sets, forest.percent))

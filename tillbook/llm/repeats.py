@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from tillbook.llm.arrays import chain, mix, offsets_of, owners_of, ranges, run_offsets, small_batches, utf8
 from tillbook.llm.documents import later_copies, texts_of
 from tillbook.llm.suffix_arrays import suffix_arrays
-from tillbook.operators.joins import lookup, stack
+from tillbook.operators.joins import lookup, sparse_lookup, stack
 from tillbook.sinks.scratch import settle, stage
 
 MIN_BYTES = 100
@@ -61,7 +61,7 @@ def remove_repeats(docs: DataFrame, min_bytes: int = MIN_BYTES) -> DataFrame:
     n_windows = F.octet_length("text") - min_bytes + 1
     bounds = F.when(F.col("original_id").isNotNull() & (n_windows > 0), F.array(F.lit(0), n_windows))
     spans = _covered_spans(F.coalesce(bounds, "bounds", F.array()), min_bytes)
-    with_spans = lookup(texts, repeats, "doc_id").withColumn("spans", spans)
+    with_spans = sparse_lookup(texts, repeats, "doc_id").withColumn("spans", spans)
     return with_spans.select(
         "doc_id", F.octet_length("text").cast("long").alias("n_bytes"), "spans", _outside_spans().alias("kept")
     )
@@ -71,7 +71,7 @@ def _repeats_per_document(texts: DataFrame, min_bytes: int) -> DataFrame:
     """``doc_id`` with the ``bounds`` of its repeated windows, or with the ``original_id`` of which it is a copy."""
     spark = texts.sparkSession
     copies = later_copies(texts.select("doc_id", F.unhex(F.sha2("text", 256)).alias("digest")))
-    originals = lookup(texts.filter("doc_id IS NOT NULL"), copies, "doc_id", "left_anti")
+    originals = sparse_lookup(texts.filter("doc_id IS NOT NULL"), copies, "doc_id", "left_anti")
     suspects = settle(spark, lambda: _windows_with_shared_anchors(originals, min_bytes))
     firsts = _first_occurrences(_distinct_segments(texts, suspects, min_bytes), min_bytes)
     return stack(_odd_bounds(stack(suspects, firsts)), copies)
@@ -82,7 +82,7 @@ def _windows_with_shared_anchors(texts: DataFrame, min_bytes: int) -> DataFrame:
     segments = stage(_segments(texts.withColumn("start", F.lit(0)), min_bytes, with_text=False))
     uses = segments.groupBy("anchor").agg(F.sum(1 + F.col("is_periodic").cast("int")).alias("n_uses"))
     shared = uses.filter("n_uses > 1").select("anchor")
-    return _odd_bounds(_as_bounds(lookup(segments, shared, "anchor", "left_semi")))
+    return _odd_bounds(_as_bounds(sparse_lookup(segments, shared, "anchor", "left_semi")))
 
 
 def _distinct_segments(texts: DataFrame, suspects: DataFrame, min_bytes: int) -> DataFrame:
@@ -90,7 +90,7 @@ def _distinct_segments(texts: DataFrame, suspects: DataFrame, min_bytes: int) ->
     starts, ends = (F.filter("bounds", lambda _, i: i % 2 == side) for side in (0, 1))
     pieces = _pieces(starts, F.transform(ends, lambda end: end + min_bytes - 1))
     run = F.inline(F.arrays_zip(starts, pieces)).alias("start", "text")
-    runs = lookup(texts, suspects, "doc_id", "inner").select("doc_id", run)
+    runs = sparse_lookup(texts, suspects, "doc_id", "inner").select("doc_id", run)
     copies = _segments(runs, min_bytes, with_text=True).groupBy("anchor", "is_periodic", "text")
     segments = stage(copies.agg(F.min(F.struct("doc_id", "start")).alias("first")))
     crowded = segments.groupBy("anchor").agg(F.ceil(F.count("*") / _SHARD_SEGMENTS).alias("n_shards"))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tillbook.llm.documents import texts_of
 from tillbook.llm.trigrams import Query, candidates, postings
-from tillbook.operators.joins import lookup
+from tillbook.operators.joins import sparse_lookup
 
 MASK = "[SECRET]"
 
@@ -106,7 +106,7 @@ def _with_kinds(rows: DataFrame, rules: Sequence[Rule], index: DataFrame) -> Dat
     indexed = {kind: query for kind, query in queries.items() if query.trigrams}
     nominated = F.when(F.isnull("doc_id"), _array_of(indexed)).otherwise(F.coalesce("names", F.array()))
     kinds = F.concat(nominated, _array_of(queries.keys() - indexed.keys()))
-    return lookup(rows, candidates(index, indexed), "doc_id").withColumn("kinds", kinds)
+    return sparse_lookup(rows, candidates(index, indexed), "doc_id").withColumn("kinds", kinds)
 
 
 def _array_of(names: Iterable[str]) -> Column:
