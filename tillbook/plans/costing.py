@@ -65,6 +65,11 @@ class UnitCosts:
         by_item = purchase_cost(purchases).drop("total_quantity")
         return cls(LookupTable.of(by_item), LookupTable.of(product_costs(catalog)))
 
+    @property
+    def are_small(self) -> bool:
+        """Whether both sources are broadcast, so that costing a line does not move it."""
+        return self.by_item.is_small and self.by_product.is_small
+
     def resolve(self, rows: DataFrame, *, summed: bool = False) -> DataFrame:
         """Add ``cost_unit`` and ``cost_source``, from whichever of a row's two ids finds a cost.
 
@@ -73,7 +78,7 @@ class UnitCosts:
         lines are staged first, so that this pass does not read the lines again.
         """
         tables = {"inventory_id": self.by_item, "brand": self.by_product}
-        if summed and not all(table.is_small for table in tables.values()):
+        if summed and not self.are_small:
             rows = stage(rows)
         return lookup_each(rows, tables).selectExpr(
             *rows.columns,

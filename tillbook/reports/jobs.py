@@ -103,7 +103,9 @@ def summary_metrics(
     if built_dir:
         return _dashboard(spark, built_dir).saved_summaries(*_saved_scopes(data))
     day = ["store", "sales_date"]
-    items = silver.costed_totals(data.sales.filter(calendar.covers("sales_date")), silver.costs_of(data), day)
+    sales, costs = data.sales.filter(calendar.covers("sales_date")), silver.costs_of(data)
+    # An item has few lines a day, so adding them up first pays only where costing shuffles them anyway.
+    items = silver.enrich_sales(sales, costs) if costs.are_small else silver.costed_totals(sales, costs, day)
     return headline.headline_per_scope(stage(headline.headline_figures(items, *day)), *_saved_scopes(data), calendar)
 
 
