@@ -45,6 +45,12 @@ def test_rebalancing_edits_the_map_and_keeps_old_versions(spark, output_dir):
     assert [SlotMap.load(spark, output_dir, version) for version in (1, 2, None)] == [first, grown, shrunk]
 
 
+def test_a_third_of_the_rows_without_an_id_leave_the_shards_even(spark, output_dir):
+    docs = frame(spark, [(i if i % 3 else None, f"text {i}") for i in range(9000)])
+    assigned = assign_shards(docs, rebalance(docs, output_dir, 8)).collect()
+    assert spread_of(assigned) == (8, pytest.approx(1, abs=0.005))
+
+
 def test_odd_rows_survive_a_round_trip_through_shard_files(spark, output_dir):
     rows = [(1, "é"), (1, "é"), (2, None), (3, ""), (None, "a"), (None, "b"), (4, "long " * 400_000)]
     docs = frame(spark, rows)

@@ -36,15 +36,15 @@ class SlotMap:
         record = manifest.record if version is None else manifest.read(version)
         return cls(record["version"], record["n_shards"], tuple(record["shards"])) if record else None
 
-    def shard(self, doc_id: str) -> Column:
-        """The shard of a document."""
-        shards = F.from_json(F.lit(json.dumps(self.shards)), "array<int>")
-        return F.get(shards, virtual_slot(doc_id, len(self.shards)))
+    def shard(self, slot: Column | str) -> Column:
+        """The shard that holds a virtual slot."""
+        return F.get(F.from_json(F.lit(json.dumps(self.shards)), "array<int>"), slot)
 
 
-def virtual_slot(doc_id: str, n_slots: int) -> Column:
-    """The slot of an id. Equal texts do not matter, so no group of copies can fill a slot."""
-    return F.pmod(F.xxhash64(F.col(doc_id).cast("long")), F.lit(n_slots)).cast("int")
+def virtual_slot(n_slots: int) -> Column:
+    """A document's slot: by ``doc_id``, so that no group of copies can fill one, and without an id by ``text``."""
+    doc_id = F.col("doc_id").cast("long")
+    return F.pmod(F.xxhash64(doc_id, F.when(doc_id.isNull(), F.col("text"))), F.lit(n_slots)).cast("int")
 
 
 def rebalance(docs: DataFrame, folder: str, n_shards: int, n_slots: int = N_SLOTS, tolerance: float = 0.002) -> SlotMap:
@@ -71,10 +71,10 @@ def assign_shards(docs: DataFrame, slot_map: SlotMap) -> DataFrame:
     """For each row ``doc_id``, ``size``, ``text_crc32``, ``virtual_slot``, ``shard`` and ``position`` in it from 0.
 
     The size is the text's UTF-8 bytes, however many, plus 8; a null text is an empty one. A shard is ordered by slot,
-    id and checksum. Repeated rows lie side by side, and so do all rows with a null id. Other columns are ignored,
-    and an empty table gives an empty one.
+    id and checksum. Repeated rows lie side by side, and rows with a null id are placed by their text. Other columns
+    are ignored, and an empty table gives an empty one.
     """
-    records = stage(_records(docs, len(slot_map.shards)).withColumn("shard", slot_map.shard("doc_id")))
+    records = stage(_records(docs, len(slot_map.shards)).withColumn("shard", slot_map.shard("virtual_slot")))
     numbered = number_within(records, "shard", "virtual_slot", ["doc_id", "text_crc32", "size"], "position")
     return numbered.select(*records.columns, "position")
 
@@ -84,8 +84,9 @@ def write_shards(docs: DataFrame, slot_map: SlotMap, folder: str) -> None:
 
     Tasks take ranges of slots, so a large shard is several files and is written by several tasks.
     """
-    order = ["shard", virtual_slot("doc_id", len(slot_map.shards)), "doc_id"]
-    placed = texts_of(docs).withColumn("shard", slot_map.shard("doc_id")).repartitionByRange(*order)
+    slot = virtual_slot(len(slot_map.shards))
+    order = ["shard", slot, "doc_id"]
+    placed = texts_of(docs).withColumn("shard", slot_map.shard(slot)).repartitionByRange(*order)
     placed.sortWithinPartitions(*order, F.crc32("text")).write.partitionBy("shard").parquet(folder)
 
 
@@ -98,7 +99,7 @@ def _records(docs: DataFrame, n_slots: int) -> DataFrame:
         "doc_id",
         (F.octet_length("text").cast("long") + RECORD_BYTES).alias("size"),
         F.crc32("text").alias("text_crc32"),
-        virtual_slot("doc_id", n_slots).alias("virtual_slot"),
+        virtual_slot(n_slots).alias("virtual_slot"),
     )
 
 
