@@ -38,7 +38,7 @@ def _total(spark: SparkSession, ran: list, kind: str, name: str) -> int:
     for query in ran:
         values = {entry._1(): entry._2() for entry in _items(_history(spark).executionMetrics(query.executionId()))}
         metrics = (metric for node in _nodes(spark, query, kind) for metric in _items(node.metrics()))
-        counts = (values[metric.accumulatorId()] for metric in metrics if metric.name() == name)
+        counts = (values.get(metric.accumulatorId(), "0") for metric in metrics if metric.name() == name)
         total += sum(int(re.sub(r"\D", "", count)) for count in counts)
     return total
 
