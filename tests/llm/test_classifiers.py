@@ -5,11 +5,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.compare import assert_rows
-from tests.llm.corpus import frame, prose, table_rows, with_clashes
+from tests.llm.corpus import edited, frame, prose, table_rows, with_clashes
 from tillbook.llm import jobs
 from tillbook.llm.labellers import LabelModel
 from tillbook.llm.quality import fit_quality, score_quality
-from tillbook.llm.toxicity import drop_toxic, fit_toxicity, score_toxicity
+from tillbook.llm.toxicity import Training, drop_toxic, fit_toxicity, score_toxicity
 from tillbook.llm.training import SampleBound
 
 
@@ -56,6 +56,46 @@ def test_toxicity_on_held_out_documents(spark, medium_dir):
     assert recall >= 0.85 and false_alarms <= 0.02
 
 
+@pytest.mark.parametrize("n_edits", [0, 2], ids=["exact", "near"])
+@pytest.mark.parametrize("copied", [[0], [1], [0, 1]], ids=["clean", "toxic", "both"])
+def test_toxicity_when_a_third_of_the_labelled_rows_are_copies(spark, medium_dir, copied, n_edits):
+    texts = dict(table_rows(medium_dir, "documents", "doc_id", "text"))
+    labels = sorted(row for row in table_rows(medium_dir, "labels", "doc_id", "toxic") if None not in row)
+    held_out, examples = dict(labels[::4]), [(texts[i], toxic) for n, (i, toxic) in enumerate(labels) if n % 4]
+    n_copies = len(examples) // 2 // len(copied)
+    for label in copied:
+        original = next(text for text, toxic in examples if toxic == label and 2500 < len(text or "") < 4000)
+        # The copies and the edits in them are made up for the test.
+        examples += [(edited(original, seed, n_edits), label) for seed in range(n_copies)]
+
+    known_texts, known_labels = zip(*examples)
+    model = fit_toxicity(frame(spark, enumerate(known_texts)), labels_frame(spark, list(enumerate(known_labels))))
+    scored = score_toxicity(frame(spark, [(i, texts[i]) for i in held_out]), model).collect()
+    recall, false_alarms = recall_and_false_alarms({row.doc_id: row.is_toxic for row in scored}, held_out)
+    assert recall >= 0.85 and false_alarms <= 0.02
+
+
+def test_every_telling_subword_gets_an_embedding(spark):
+    # Shuffling made-up insults gives texts that share some 14,000 subwords without being near copies.
+    insults, rng = prose(1000, 900).split(), np.random.default_rng(0)
+    rows = [(i, " ".join(rng.permutation(insults)) if i % 2 else str(i)) for i in range(400)]
+
+    def subwords(n_texts):
+        labels = labels_frame(spark, [(i, i % 2) for i in range(n_texts)])
+        return set(fit_toxicity(frame(spark, rows), labels).subwords)
+
+    few, many = subwords(20), subwords(400)
+    assert len(few) > 10_000 and len(few - many) == 0
+
+
+def test_equal_texts_are_one_example_with_the_label_of_most(spark):
+    rows = [(i, prose(i % 100, 60) + " dunderhead" * 2 * (i % 5 == 0)) for i in range(300)]
+    labels = [(i, int(i % 5 == 0)) for i in range(200)] + [(i, int(i % 5 != 0)) for i in range(200, 300)]
+    training = Training(sample=SampleBound(max_rows=100))
+    once, thrice = (fit_toxicity(frame(spark, rows[:n]), labels_frame(spark, labels), training) for n in (100, 300))
+    assert np.array_equal(once.subwords, thrice.subwords) and np.array_equal(once.embeddings, thrice.embeddings)
+
+
 def test_held_out_labels_change_no_score(spark, tiny_dir, output_dir):
     flipped = F.expr("IF(crc32(string(doc_id)) % 4 = 2, 1 - toxic, toxic)")
     labels = jobs.read_table(spark, tiny_dir, "labels")

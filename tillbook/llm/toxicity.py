@@ -24,9 +24,9 @@ from tillbook.llm.arrays import (
     text_function,
     text_slices,
 )
-from tillbook.llm.documents import texts_of
+from tillbook.llm.documents import later_copies, texts_of
 from tillbook.llm.training import SampleBound, SparseRows, logistic, minimise
-from tillbook.llm.words import Words
+from tillbook.llm.words import Words, minhashes
 
 THRESHOLD = 0.3
 
@@ -42,20 +42,23 @@ _NEUTRAL_SUBWORDS = 2000
 # Subwords are worked out once for each distinct word of a slice, so large slices pay.
 _SCORING_BYTES = 2**20
 
+# Texts are near copies if they share about half of their runs of this many words, judged by this many minhashes.
+_COPY_WORDS = 3
+_COPY_MINHASHES = 64
+
 
 @dataclass(frozen=True)
 class Training:
     """The bound on the labelled sample, the size of the model and how it is trained.
 
-    Subwords are ranked by a G-test of the texts that hold them against their labels. Those that reach ``min_evidence``
-    get an embedding of their own, and at least ``min_subwords``, as long as their pairs with the texts that hold them
-    stay within ``max_cells``. All others share the zero vector, which keeps the model from learning texts by heart.
+    Subwords are ranked by a G-test of the texts that hold them against their labels, a family of near copies weighing
+    as much as one text. All that reach ``min_evidence`` get an embedding of their own, and at least ``min_subwords``.
+    The others share the zero vector, which keeps the model from learning texts by heart.
     """
 
     sample: SampleBound = SampleBound()
     min_evidence: float = 15.0
     min_subwords: int = 1000
-    max_cells: int = 2_000_000
     n_dimensions: int = 8
     n_steps: int = 300
     learning_rate: float = 0.05
@@ -85,11 +88,11 @@ class ToxicityModel:
 def fit_toxicity(docs: DataFrame, labels: DataFrame, training: Training = Training()) -> ToxicityModel:
     """Train on a sample, within ``training.sample``, of the documents that ``labels`` marks ``toxic`` 0 or 1.
 
-    Null ids and labels are ignored, and a document with conflicting labels is toxic. Without any example the model
-    calls every text clean.
+    Null ids and labels are ignored, and a document with conflicting labels is toxic. Equal texts are one example, toxic
+    if at least half of them are. Without any example the model calls every text clean.
     """
     marks = labels.groupBy("doc_id").agg(F.max(F.col("toxic").cast("int")).alias("toxic")).dropna()
-    sample = training.sample.draw(docs, marks)
+    sample = training.sample.draw(docs, _one_mark_per_text(docs, marks))
     model = _train(sample["text"], sample["toxic"].to_numpy() > 0, training)
     release_memory()
     return model
@@ -110,6 +113,14 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHO
     return docs.filter(model.score("text") < threshold)
 
 
+def _one_mark_per_text(docs: DataFrame, marks: DataFrame) -> DataFrame:
+    """``marks`` with those of equal texts merged under their smallest id, so that copies cannot fill the sample."""
+    digests = texts_of(docs).select("doc_id", F.unhex(F.sha2("text", 256)).alias("digest"))
+    copies = later_copies(digests.join(marks.select("doc_id"), "doc_id"))
+    by_text = marks.join(copies, "doc_id", "left").groupBy(F.coalesce("original_id", "doc_id").alias("doc_id"))
+    return by_text.agg((2 * F.count_if(F.col("toxic") > 0) >= F.count("*")).cast("int").alias("toxic"))
+
+
 @dataclass(frozen=True)
 class _Bags:
     """The subwords of some texts in two steps: texts hold ``words``, and each distinct word holds ``buckets``."""
@@ -169,37 +180,62 @@ def _subwords(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, hashes: np
     return subwords, offsets
 
 
+def _evidence_weights(texts: pa.Array, is_toxic: np.ndarray) -> np.ndarray:
+    """For each text, one over the size of its family of near copies with the same label.
+
+    Near copies are not independent evidence: counted one by one, they make every word of theirs look telling.
+    """
+    shingles = (Words.plain(texts[rows]).shingles(_COPY_WORDS) for rows in text_slices(texts))
+    signatures = np.hstack([minhashes(*part, _COPY_MINHASHES) for part in shingles])
+    families = np.arange(len(texts))
+    for values in signatures:
+        _, firsts, groups = np.unique(values.astype(np.int64) << 1 | is_toxic, return_index=True, return_inverse=True)
+        earlier = firsts[groups]
+        is_near = (signatures == signatures[:, earlier]).mean(axis=0) >= 0.5
+        np.minimum(families, earlier, out=families, where=is_near)
+    while (families != families[families]).any():
+        families = families[families]
+    return 1 / np.bincount(families)[families]
+
+
 def _telling_subwords(texts: pa.Array, is_toxic: np.ndarray, training: Training) -> np.ndarray:
     """The buckets whose presence in a text depends most clearly on its label."""
-    holding = np.zeros((2, 2**_BUCKET_BITS), np.int32)
+    weights = _evidence_weights(texts, is_toxic)
+    holding, n_holders = np.zeros((2, 2**_BUCKET_BITS)), np.zeros(2**_BUCKET_BITS, np.int32)
     for rows in text_slices(texts):
         buckets, offsets = _Bags.of(texts[rows]).distinct_per_text()
-        np.add.at(holding.ravel(), np.repeat(is_toxic[rows] << _BUCKET_BITS, np.diff(offsets)) + buckets, np.int32(1))
-    seen = np.flatnonzero(holding[0] + holding[1] > 1)
-    n_texts = np.bincount(is_toxic, minlength=2)[:, None]
+        holders = rows.start + owners_of(offsets)
+        np.add.at(holding.ravel(), (is_toxic[holders] << _BUCKET_BITS) + buckets, weights[holders])
+        np.add.at(n_holders, buckets, np.int32(1))
+    seen = np.flatnonzero(n_holders > 1)
+    n_texts = np.bincount(is_toxic, weights, minlength=2)[:, None]
     evidence = np.zeros(len(seen))
-    for observed in (holding[:, seen], n_texts - holding[:, seen]):
-        expected = observed.sum(axis=0) * n_texts / max(len(texts), 1)
+    for observed in (holding[:, seen], np.maximum(n_texts - holding[:, seen], 0)):
+        expected = observed.sum(axis=0) * n_texts / max(n_texts.sum(), 1)
         evidence += 2 * np.sum(observed * np.log((observed + 1e-9) / (expected + 1e-9)), axis=0)
     best = np.argsort(-evidence, kind="stable")
-    best = best[np.cumsum(holding[:, seen[best]].sum(axis=0)) <= training.max_cells]
     return seen[best[: max(np.sum(evidence >= training.min_evidence), training.min_subwords)]]
 
 
 def _train(texts: pa.Array, is_toxic: np.ndarray, training: Training) -> ToxicityModel:
     """Gradient descent on the cross-entropy, for the embeddings and the softmax layer together."""
     subwords = _telling_subwords(texts, is_toxic, training)
-    shares = SparseRows.stacked([_Bags.of(texts[rows]).shares(subwords) for rows in text_slices(texts)])
+    batches = [(_Bags.of(texts[rows]).shares(subwords), is_toxic[rows]) for rows in text_slices(texts)]
 
     def gradients(embeddings: np.ndarray, weights: np.ndarray, biases: np.ndarray) -> tuple[np.ndarray, ...]:
         # Averaging and the linear layer commute, and applying the layer first leaves one axis to average.
-        log_odds = shares.times(embeddings @ weights @ _TOXIC_LESS_CLEAN) + biases @ _TOXIC_LESS_CLEAN
-        errors = logistic(log_odds) - is_toxic
-        blame = np.outer(shares.transposed_times(errors, len(subwords)), _TOXIC_LESS_CLEAN)
+        log_odds, bias = embeddings @ weights @ _TOXIC_LESS_CLEAN, biases @ _TOXIC_LESS_CLEAN
+        subword_errors, total_error = np.zeros(len(subwords)), 0.0
+        # Summing batch by batch gives the whole gradient without temporary arrays the size of the whole matrix.
+        for shares, labels in batches:
+            errors = logistic(shares.times(log_odds) + bias) - labels
+            subword_errors += shares.transposed_times(errors, len(subwords))
+            total_error += errors.sum()
+        blame = np.outer(subword_errors, _TOXIC_LESS_CLEAN)
         return (
             blame @ weights.T + training.weight_decay * embeddings,
             embeddings.T @ blame + training.weight_decay * weights,
-            errors.sum() * _TOXIC_LESS_CLEAN,
+            total_error * _TOXIC_LESS_CLEAN,
         )
 
     random = np.random.default_rng(0)
