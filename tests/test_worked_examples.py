@@ -137,8 +137,14 @@ def test_a_profile_describes_cleaned_values(run):
     assert figures["invoices", "freight"] == (0, 0, 0, 0, 0, None, None, None, None, None)
 
 
-def test_a_profile_of_a_table_larger_than_its_sample_stays_close(spark):
+def test_a_profile_of_many_distinct_values_stays_close(spark):
     rows = spark.range(2_000_000).selectExpr("IF(id % 4 = 0, -1, id) AS n")
-    profile = profile_tables({"numbers": rows}, top_count_rows=1_000_000).first()
+    profile = profile_tables({"numbers": rows}).first()
     assert profile.approx_distinct == pytest.approx(1_500_001, rel=0.02)
-    assert profile.approx_top_count == pytest.approx(500_000, abs=2000)
+    assert profile.approx_top_count == 500_000
+
+
+def test_a_profile_counts_the_commonest_value_over_all_rows_of_a_large_table(spark):
+    rows = spark.range(20_000_000).selectExpr("id % 1000 AS even", "IF(id < 1000, id, NULL) AS unique")
+    profile = profile_tables({"numbers": rows})
+    assert_rows(profile.select("column_name", "approx_top_count"), [("even", 20_000), ("unique", 1)])

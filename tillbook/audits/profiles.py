@@ -12,24 +12,19 @@ from tillbook.operators.joins import stack
 # Distinct values are counted in a sketch of two to this power registers, which is off by about 0.4%.
 _SKETCH_BITS = 16
 
-# A share estimated from this many rows has a standard error of at most 0.016% of the table.
-TOP_COUNT_ROWS = 10_000_000
 
-
-def profile_tables(tables: Mapping[str, DataFrame], top_count_rows: int = TOP_COUNT_ROWS) -> DataFrame:
+def profile_tables(tables: Mapping[str, DataFrame]) -> DataFrame:
     """One row per raw table and column. All figures but ``n_cleaned`` describe the values once they are cleaned.
 
     One pass over all rows, without a shuffle, gives the exact figures and ``approx_distinct``. ``approx_top_count``,
-    the rows of the commonest value, is scaled up from a random sample of about ``top_count_rows`` rows, which bounds
-    the shuffle; it is exact for a table no larger than that.
+    the rows of the commonest value, is counted over all rows in a second pass. Each task counts the 64-bit hashes of
+    its own values before the shuffle, so a common value sends few rows.
     """
 
     def profile(name: str) -> DataFrame:
         rows = tables[name]
-        share = min(top_count_rows / max(rows.count(), 1), 1.0)
-        sample = clean_text(rows.sample(share, seed=0))
-        columns = _one_pass_figures(rows).join(_top_counts(sample), "column_name", "left")
-        top_count = f"least(bigint(round(greatest(top_count / {share}d, 1))), n_rows - n_nulls) AS approx_top_count"
+        columns = _one_pass_figures(rows).join(_top_counts(clean_text(rows)), "column_name", "left")
+        top_count = "coalesce(top_count, 0) AS approx_top_count"
         return columns.selectExpr(
             f"{literal(name)} AS source_name",
             *("column_name", "n_rows", "n_cleaned", "n_nulls", "approx_distinct", top_count),
