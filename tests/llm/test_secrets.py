@@ -31,7 +31,7 @@ def base_spans(text):
         ("hex", "[0-9a-f]+", 0, 32),
     )
     found = [
-        (kind, *match.span(group))
+        (kind, *match.span())
         for kind, pattern, group, least in patterns
         for match in re.finditer(pattern, text or "")
         if len(match[group]) >= least
@@ -106,6 +106,14 @@ def test_job_matches_the_plain_patterns(spark, small_dir, output_dir):
     assert_rows(jobs.secret_spans(spark, output_dir).drop("spans"), expected)
 
 
+def test_the_job_reports_an_assignment_from_its_name_on_and_judges_it_by_its_value(spark, output_dir):
+    rows = [(1, f"😀 Token: '{HEX}'"), (2, "password=1234567"), (3, "token=token = long_enough")]
+    frame(spark, rows).write.parquet(f"{output_dir}/documents.parquet")
+    listed = {1: "assign:2:42,hex:10:42", 2: "", 3: ""}
+    expected = [(doc_id, spans, hashlib.sha256(spans.encode()).hexdigest()) for doc_id, spans in listed.items()]
+    assert_rows(jobs.secret_spans(spark, output_dir).select("doc_id", "spans", "base_sha256"), expected)
+
+
 def test_odd_rows(spark):
     text, long_text = f"😀 token={HEX}", prose(1, 200_000)
     rows = [(1, text), (1, text), (None, text), (2, None), (3, ""), (4, f"{long_text}{ACCESS}")]

@@ -24,6 +24,7 @@ _ARROW_SPANS = pa.list_(pa.struct({"kind": pa.string(), "start": pa.int32(), "en
 class Rule:
     """A ``kind`` of secret: ``group`` of each leftmost, non-overlapping match, if it has ``min_length`` characters.
 
+    With ``whole_match``, ``group`` still decides whether a match counts, but the span is all of the match.
     Character classes and case folding in ``pattern`` cover ASCII only.
     """
 
@@ -31,11 +32,13 @@ class Rule:
     pattern: str
     group: int = 0
     min_length: int = 1
+    whole_match: bool = False
 
     def spans(self, text: str) -> Iterator[tuple[int, int]]:
         """The start and end of each secret in a text."""
-        spans = (match.span(self.group) for match in re.finditer(self.pattern, text, re.ASCII))
-        return (span for span in spans if span[1] - span[0] >= self.min_length)
+        for match in re.finditer(self.pattern, text, re.ASCII):
+            if match.end(self.group) - match.start(self.group) >= self.min_length:
+                yield match.span(0 if self.whole_match else self.group)
 
 
 BASE_RULES = (
