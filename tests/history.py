@@ -33,6 +33,11 @@ def rows_shuffled(spark: SparkSession, ran: list) -> int:
     return _total(spark, ran, "Exchange", "shuffle records written")
 
 
+def rows_broadcast(spark: SparkSession, ran: list) -> int:
+    """How many rows the queries sent to every executor."""
+    return _total(spark, ran, "BroadcastExchange", "number of output rows")
+
+
 def _total(spark: SparkSession, ran: list, kind: str, name: str) -> int:
     total = 0
     for query in ran:

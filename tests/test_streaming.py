@@ -5,6 +5,7 @@ from pathlib import Path
 import pytest
 
 from tests.compare import assert_matches_sql, assert_rows
+from tests.history import executions, rows_broadcast
 from tests.messy import messy_tables
 from tests.rows import add_rows, csv_text, invoice, listing, on, purchase, rows_on_disk, sale, write_csv, write_folder
 from tests.stops import stopping_at
@@ -54,6 +55,14 @@ def test_an_alert_is_withdrawn_when_late_sales_dilute_it(spark, tmp_path, output
     assert_rows(jobs.stream_zero_price_alerts(spark, data_dir, output_dir), [])
 
 
+def test_alerts_broadcast_fewer_rows_than_there_are_store_days(spark, tmp_path, output_dir):
+    sales = [sale(store, price=0.0, day=on(3, day)) for store in range(5) for day in range(1, 32)]
+    data_dir = write_folder(tmp_path / "data", retail_sales=sales)
+    with executions(spark) as ran:
+        assert jobs.stream_zero_price_alerts(spark, data_dir, output_dir).count() == 5 * 33
+    assert rows_broadcast(spark, ran) < len(sales) / 2
+
+
 def test_a_return_lets_the_eleventh_product_into_the_ranking(spark, tmp_path, output_dir):
     sales = [sale(brand=n, quantity=n) for n in range(1, 12)] + [sale(brand=1, day=on(2, 1))]
     data_dir = write_folder(tmp_path / "data", retail_sales=sales, price_catalog=map(listing, range(1, 12)))

@@ -4,11 +4,12 @@ Costing happens per micro-batch with the batch code, so its joins are guarded ag
 the same way. Columns are chosen on the stream, because Spark cannot prune through ``foreachBatch``.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.functions.calendar import TRADING_YEAR, Calendar
 from tillbook.functions.measures import is_zero_price, present, profit_totals, sums
+from tillbook.operators.joins import lookup, stack
 from tillbook.operators.upserts import KeyedTable
 from tillbook.plans.bronze import log_refusals, rows_of, screen_files
 from tillbook.plans.costing import UnitCosts
@@ -116,17 +117,19 @@ def live_zero_price_alerts(sales: DataFrame, output_dir: str) -> LiveTable:
         .agg(F.count("*").alias("n_lines"), F.count_if(is_zero_price()).alias("n_anomalies"))
     )
     is_alert = F.expr(f"n_anomalies >= {ALERT_MIN_LINES} AND 100 * n_anomalies >= {ALERT_MIN_PERCENT} * n_lines")
-
-    def days_around(after: int) -> Column:
-        return F.explode(F.sequence(F.date_sub("sales_date", ALERT_DAYS - 1), F.date_add("sales_date", after)))
+    week = F.floor(F.unix_date("sales_date") / ALERT_DAYS)
+    window_starts = F.explode(F.sequence(F.date_sub("sales_date", ALERT_DAYS - 1), "sales_date"))
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         changed = stage(batch)
         days.upsert(changed)
-        touched = changed.select("store", days_around(0).alias("window_start"))
-        nearby = days.read().join(changed.select("store", days_around(ALERT_DAYS - 1).alias("sales_date")), day, "semi")
-        members = nearby.withColumn("window_start", days_around(0)).join(touched, window, "semi")
-        windows = stage(members.groupBy(*window).agg(*sums("n_lines", "n_anomalies")))
+        # The windows around a day lie within its own week and the two next to it. These are staged, since
+        # Spark takes exploded rows to be as few as before and would broadcast any number of them.
+        weeks = stage(changed.select("store", F.explode(F.sequence(week - 1, week + 1)).alias("week")).distinct())
+        nearby = lookup(days.read().withColumn("week", week), weeks, ["store", "week"], "left_semi")
+        members = stack(nearby, changed.selectExpr(*day, "true AS is_new")).withColumn("window_start", window_starts)
+        totals = members.groupBy(*window).agg(*sums("n_lines", "n_anomalies"), F.bool_or("is_new").alias("is_touched"))
+        windows = stage(totals.filter("is_touched").drop("is_touched"))
         withdrawn = alerts.read().join(windows.filter(~is_alert), window, "semi") if alerts.exists else None
         alerts.upsert(windows.filter(is_alert), deleting=withdrawn)
 
