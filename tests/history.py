@@ -23,6 +23,11 @@ def n_scans(spark: SparkSession, ran: list, table: str) -> int:
     return sum(f"/{table}.parquet]" in scan.desc() for query in ran for scan in _nodes(spark, query, _SCAN))
 
 
+def plans(ran: list) -> str:
+    """The physical plans of the queries."""
+    return "\n".join(query.physicalPlanDescription() for query in ran)
+
+
 def rows_scanned(spark: SparkSession, ran: list) -> int:
     """How many rows the queries took from Parquet files."""
     return _total(spark, ran, _SCAN, "number of output rows")

@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 
 from tests.compare import assert_rows
+from tests.history import executions, plans
 from tests.rows import change, listing, on, promotion, sale, table, write_folder
 from tillbook.models import jobs, pricing, promotions, trials
 from tillbook.sinks.scratch import stage
@@ -160,3 +161,22 @@ def test_a_promotion_that_doubles_a_slow_seller_is_recovered(spark, tmp_path):
     (found,) = jobs.promotion_effects(spark, data_dir).collect()
     assert found.units / found.baseline_units == pytest.approx(2, rel=0.1)
     assert abs(found.extra_profit) < 2 * found.standard_error < 0.2 * found.profit_net
+
+
+def test_trials_sum_exactly_their_own_days_without_collecting_histories(spark, tmp_path):
+    # The first and last day of each promotion, and whether it was cancelled.
+    periods = [(-3, 2, False), (63, 64, False), (60, 127, True), (128, 260, False), (360, 370, False)]
+    dates = {day: on(1, 1) + timedelta(day) for day in range(-3, 371)}
+    offers = [promotion(n, dates[first], dates[last], cancelled=off) for n, (first, last, off) in enumerate(periods)]
+    sales = [sale(quantity=day + 1, day=dates[day]) for day in range(366)]
+    data = DataFolder(spark, folder(tmp_path, sales, {100: "Gin"}, offers))
+    taken = {day for first, last, off in periods if not off for day in range(first, last + 1)}
+    expected = []
+    for n, (first, last, _) in enumerate(periods):
+        offered = {day for day in range(366) if first <= day <= last}
+        regular = {day for day in range(366) if first - 56 <= day <= last + 56} - offered - taken
+        expected.append((n, sum(offered) + len(offered), sum(regular) + len(regular), len(offered) / len(regular)))
+    with executions(spark) as ran:
+        found = trials.promotion_trials(data, trials.item_days(data))
+        assert_rows(found.select("promotion_id", "own.units", "usual.units", "busyness"), expected)
+    assert "collect_list" not in plans(ran)

@@ -14,7 +14,7 @@ from tillbook.functions.calendar import TRADING_YEAR, Calendar
 from tillbook.functions.measures import present, sums, total
 from tillbook.functions.text import comparable
 from tillbook.inventory.movements import ITEM
-from tillbook.operators.joins import lookup
+from tillbook.operators.joins import LookupTable, lookup
 from tillbook.plans.catalog_feed import starting_prices
 from tillbook.plans.silver import costed_totals, costs_of
 from tillbook.plans.star import dim_product
@@ -30,6 +30,14 @@ _DIVERSION_SPREAD = 0.5
 
 _FIGURES = ("n_lines", "units", "dollars", "listed_dollars", "list_value", "profit_net")
 
+# The figures that are needed of the rest of a product's shelf and class.
+_WIDER_FIGURES = {"shelf": ("n_lines", "units", "profit_net"), "class": ("n_lines", "listed_dollars", "list_value")}
+
+_PERIODS = ("offered", "regular")
+
+# A set of days is held in blocks of this many, as the bits of a long.
+_BLOCK_DAYS = 64
+
 
 def shelves(catalog: DataFrame) -> DataFrame:
     """Each product's ``class`` and ``shelf``, which it shares with the products that a customer might take instead.
@@ -77,18 +85,29 @@ def promotion_trials(data: DataFolder, days: DataFrame, calendar: Calendar = TRA
     many units fewer than expected its shelf mates sold, and ``regular_price`` what it would have been sold at.
     """
     trials = _planned(data, calendar)
-    for level, keys in (("item", ITEM), ("shelf", ["store", "shelf"]), ("class", ["store", "class"])):
-        trials = stage(_with_sums(trials, days, keys, level))
+    periods = stage(_periods(trials, calendar))
+    own_days = days.selectExpr(*ITEM, "day", *_FIGURES, "profit_net * profit_net AS profit_squares")
+    per_trial = [
+        periods.groupBy("trial").agg(*(F.expr(f"int(sum(bit_count({name}))) AS n_{name}") for name in _PERIODS)),
+        _period_sums(periods, own_days, ITEM, "item"),
+        *(
+            _period_sums(periods, days.groupBy("store", level, "day").agg(*sums(*figures)), ["store", level], level)
+            for level, figures in _WIDER_FIGURES.items()
+        ),
+    ]
+    for totals in per_trial:
+        trials = trials.join(totals.hint("merge"), "trial", "left")
+    trials = stage(trials)
 
     def rest(period: str) -> str:
         # The days count for a trace of trade, so that a store that sells nothing else is compared by its days.
-        return f"(class_{period}.n_lines - shelf_{period}.n_lines + 0.001 * size({period}))"
+        return f"(class_{period}.n_lines - shelf_{period}.n_lines + 0.001 * n_{period})"
 
     def mates(period: str, figure: str) -> str:
         return f"(shelf_{period}.{figure} - item_{period}.{figure})"
 
     shares = (f"try_divide({level}_regular.listed_dollars, {level}_regular.list_value)" for level in ("item", "class"))
-    return trials.filter("size(regular) > 0").selectExpr(
+    return trials.filter("n_regular > 0").selectExpr(
         *("promotion_id", *ITEM, "first_date", "last_date", "is_cancelled", "promo_price"),
         "item_offered AS own",
         "item_regular AS usual",
@@ -124,40 +143,61 @@ def _placed(rows: DataFrame, data: DataFolder) -> DataFrame:
 
 
 def _planned(data: DataFolder, calendar: Calendar) -> DataFrame:
-    """Each promotion in each store, with the ids of its ``offered`` days and of the ``regular`` ones nearby."""
+    """Each promotion in each store, numbered in ``trial``."""
     promotions = data.table("promotions").filter(present("brand", "first_date", "last_date"))
+    first, last = F.col("first_date"), F.col("last_date")
+    stores = data.table("promotion_stores").filter(present("store")).groupBy("promotion_id", "store")
+    in_calendar = promotions.filter((first <= last) & (last >= calendar.first_day) & (first <= calendar.last_day))
+    plans = stage(lookup(stores.agg(F.max("promo_price").alias("promo_price")), in_calendar, "promotion_id", "inner"))
+    placed = _placed(plans.withColumn("sales_date", first), data)
+    return stage(placed.withColumn("trial", F.monotonically_increasing_id()))
+
+
+def _periods(plans: DataFrame, calendar: Calendar) -> DataFrame:
+    """Each trial in each ``block`` of days around it, with a bit for every ``offered`` and every ``regular`` day."""
     first, last = (F.datediff(day, F.lit(calendar.first_day)).cast("long") for day in ("first_date", "last_date"))
 
-    def days_within(margin: int) -> Column:
-        return F.sequence(F.greatest(first - margin, F.lit(0)), F.least(last + margin, F.lit(calendar.n_days - 1)))
+    def days_within(margin: int) -> tuple[Column, Column]:
+        return F.greatest(first - margin, F.lit(0)), F.least(last + margin, F.lit(calendar.n_days - 1))
 
-    stores = data.table("promotion_stores").filter(present("store")).groupBy("promotion_id", "store")
-    in_calendar = promotions.filter((first <= last) & (last >= 0) & (first < calendar.n_days))
-    plans = stage(lookup(stores.agg(F.max("promo_price").alias("promo_price")), in_calendar, "promotion_id", "inner"))
-    run = plans.filter("NOT is_cancelled").select(*ITEM, F.explode(days_within(0)).alias("day"))
+    def blocks_within(margin: int) -> DataFrame:
+        return plans.withColumn("block", F.explode(F.sequence(*map(_block_of, days_within(margin)))))
+
+    def bits_within(margin: int) -> Column:
+        low, high = ((day - _BLOCK_DAYS * F.col("block")).cast("int") for day in days_within(margin))
+        ones = F.lit(-1).cast("long")
+        from_low = F.call_function("shiftleft", ones, F.greatest(low, F.lit(0)))
+        up_to_high = F.call_function("shiftrightunsigned", ones, F.greatest(_BLOCK_DAYS - 1 - high, F.lit(0)))
+        return F.when((low < _BLOCK_DAYS) & (high >= 0), from_low.bitwiseAND(up_to_high)).otherwise(0)
+
+    run = blocks_within(0).filter("NOT is_cancelled")
+    taken = run.groupBy(*ITEM, "block").agg(F.bit_or(bits_within(0)).alias("taken"))
     return (
-        _placed(plans.withColumn("sales_date", F.col("first_date")), data)
-        .join(run.groupBy(*ITEM).agg(F.collect_set("day").alias("taken")), ITEM, "left")
-        .withColumn("offered", days_within(0))
-        .withColumn("regular", F.array_except(days_within(_NEARBY_DAYS), F.expr("offered || coalesce(taken, array())")))
-        .drop("taken")
+        blocks_within(_NEARBY_DAYS)
+        .select("trial", *ITEM, "shelf", "class", "block", "first_date", "last_date")
+        .join(taken.hint("merge"), [*ITEM, "block"], "left")
+        .withColumns({"offered": bits_within(0), "nearby": bits_within(_NEARBY_DAYS)})
+        .withColumn("regular", F.expr("nearby & ~(offered | coalesce(taken, 0))"))
+        .select("trial", *ITEM, "shelf", "class", "block", *_PERIODS)
     )
 
 
-def _with_sums(trials: DataFrame, days: DataFrame, keys: Sequence[str], level: str) -> DataFrame:
-    """Add the sums of ``days`` per ``keys`` over both periods. A key's history is an array that the calendar bounds."""
-    daily = days.groupBy(*keys, "day").agg(*sums(*_FIGURES))
-    figures = dict(zip(_FIGURES, _FIGURES), profit_squares="pow(profit_net, 2)")
-    entry = F.struct("day", *(F.expr(f"double({value}) AS {name}") for name, value in figures.items()))
-    histories = daily.groupBy(*keys).agg(F.collect_list(entry).alias("history"))
-    zeros = ", ".join(f"0d AS {name}" for name in figures)
-    added = ", ".join(f"so_far.{name} + entry.{name} AS {name}" for name in figures)
-    periods = {
-        f"{level}_{period}": F.expr(
-            f"""aggregate(filter(history, entry -> array_contains({period}, entry.day)),
-                          struct({zeros}), (so_far, entry) -> struct({added}))"""
-        )
-        for period in ("offered", "regular")
-    }
-    joined = lookup(trials, histories, keys).withColumn("history", F.coalesce("history", F.array()))
-    return joined.withColumns(periods).drop("history")
+def _block_of(day: Column) -> Column:
+    return F.floor(day / _BLOCK_DAYS)
+
+
+def _period_sums(periods: DataFrame, daily: DataFrame, keys: Sequence[str], level: str) -> DataFrame:
+    """Per trial, the sums over both periods of the figures in ``daily``, which has one row per ``keys`` and ``day``.
+
+    A trial meets only the days of its own blocks, so its work depends neither on the calendar nor on other trials.
+    """
+    figures = [name for name in daily.columns if name not in (*keys, "day")]
+    by_block = LookupTable(daily.withColumn("block", _block_of(F.col("day"))), is_small=False)
+
+    def sums_over(period: str) -> Column:
+        counts = f"(shiftright({period}, int(day % {_BLOCK_DAYS})) & 1) = 1"
+        return F.struct(*(F.expr(f"sum(IF({counts}, double({name}), 0d)) AS {name}") for name in figures))
+
+    # The left join gives zeros to a trial without any sales.
+    joined = lookup(periods.select("trial", *keys, "block", *_PERIODS), by_block, [*keys, "block"])
+    return joined.groupBy("trial").agg(*(sums_over(period).alias(f"{level}_{period}") for period in _PERIODS))
