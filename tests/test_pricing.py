@@ -180,3 +180,11 @@ def test_trials_sum_exactly_their_own_days_without_collecting_histories(spark, t
         found = trials.promotion_trials(data, trials.item_days(data))
         assert_rows(found.select("promotion_id", "own.units", "usual.units", "busyness"), expected)
     assert "collect_list" not in plans(ran)
+
+
+def test_prices_are_proposed_without_searching_lists_of_days(spark, tmp_path):
+    sales = [line for week in WEEKS for line in sold(1, week, 10, 8.0 if week in PROMOTED else 10.0)]
+    data_dir = folder(tmp_path, sales, {1: "Gin"}, [offer(1, PROMOTED, 1)])
+    with executions(spark) as ran:
+        assert_rows(jobs.price_optimization(spark, data_dir).select("brand", "proposed_price"), [(1, 10.99)])
+    assert "array_contains" not in plans(ran)
