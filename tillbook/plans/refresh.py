@@ -9,10 +9,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillbook.functions.calendar import TRADING_YEAR, Calendar
 from tillbook.operators.joins import stack
+from tillbook.operators.tasks import in_bounded_tasks
 from tillbook.plans import star
 from tillbook.plans.bronze import load_exports
 from tillbook.plans.costing import UnitCosts, cost_basis, cost_source_counts
-from tillbook.plans.silver import costed_sales, enrich_sales
+from tillbook.plans.silver import costs_of, enrich_sales
 from tillbook.plans.sums import StoredSums
 from tillbook.session import run_together
 from tillbook.sinks.scratch import new_folder, stage
@@ -62,8 +63,9 @@ def full_refresh(
         return star.dim_vendor(items)
 
     def write_silver_and_fact() -> ParquetPath:
-        lines = silver_table(spark, output_dir).replace(enrich_sales(sales, costs))
-        return store_fact(lines, output_dir, calendar)
+        silver = silver_table(spark, output_dir).replace(enrich_sales(sales, costs))
+        with in_bounded_tasks(silver) as lines:
+            return store_fact(lines, output_dir, calendar)
 
     warehouse = open_warehouse(spark, output_dir, database)
     warehouse.publish({star.FACT: write_silver_and_fact, **dimensions, "dim_vendor": vendors})
@@ -82,6 +84,7 @@ def store_fact(lines: DataFrame, output_dir: str, calendar: Calendar) -> Parquet
     """Replace the stored fact with that of the silver ``lines``.
 
     Each file is sorted by day, so that Parquet's statistics let a report on some dates skip the others.
+    A task sorts all its lines, so a large table should come from ``in_bounded_tasks``.
     """
     table = StoredTable(lines.sparkSession, f"{output_dir}/gold/{star.FACT}")
     table.replace(star.fact_sales(lines, calendar).sortWithinPartitions("date_fk"))
@@ -90,7 +93,9 @@ def store_fact(lines: DataFrame, output_dir: str, calendar: Calendar) -> Parquet
 
 def build_fact(data: DataFolder, output_dir: str, calendar: Calendar = TRADING_YEAR) -> ParquetPath:
     """Replace the stored fact straight from a folder of typed sources, without a silver table."""
-    return store_fact(costed_sales(data), output_dir, calendar)
+    costs = costs_of(data)
+    with in_bounded_tasks(data.sales) as sales:
+        return store_fact(enrich_sales(sales, costs), output_dir, calendar)
 
 
 def publish_star(
