@@ -19,6 +19,7 @@ N_LINES = 12 * TASK_ROWS
 # The jobs that store a fact, and the name of its folder.
 FACT_WRITERS = {
     "audit_table_counts": "fact_sales",
+    "ranking_report": "fact_sales",
 }
 
 
