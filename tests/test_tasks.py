@@ -20,6 +20,7 @@ N_LINES = 12 * TASK_ROWS
 FACT_WRITERS = {
     "audit_table_counts": "fact_sales",
     "ranking_report": "fact_sales",
+    "warehouse_acceptance": "fact_sales",
 }
 
 
