@@ -21,6 +21,7 @@ FACT_WRITERS = {
     "audit_table_counts": "fact_sales",
     "ranking_report": "fact_sales",
     "warehouse_acceptance": "fact_sales",
+    "warehouse_fault_report": "fact_sales",
 }
 
 
