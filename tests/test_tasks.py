@@ -22,6 +22,7 @@ FACT_WRITERS = {
     "ranking_report": "fact_sales",
     "warehouse_acceptance": "fact_sales",
     "warehouse_fault_report": "fact_sales",
+    "fact_sales": "fact_sales",
 }
 
 
