@@ -23,6 +23,7 @@ FACT_WRITERS = {
     "warehouse_acceptance": "fact_sales",
     "warehouse_fault_report": "fact_sales",
     "fact_sales": "fact_sales",
+    "incremental_fact_load": "monthly_fact",
 }
 
 

@@ -5,6 +5,7 @@ one it stored, and loads the months that are new or have changed. An item's cost
 so a new delivery also changes the profit of lines that were loaded long ago. These are restated in the same step.
 """
 
+from contextlib import ExitStack
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
@@ -12,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tillbook.functions.calendar import TRADING_YEAR, Calendar
 from tillbook.operators.joins import LookupTable, lookup, stack
+from tillbook.operators.tasks import in_bounded_tasks
 from tillbook.plans.costing import UnitCosts, product_costs, receipt_totals, receipts
 from tillbook.plans.silver import COSTING_COLUMNS, enrich_sales, with_measures
 from tillbook.plans.star import fact_lines, fact_sales
@@ -76,10 +78,15 @@ class IncrementalFact:
         if marks.items() <= self.fact.marks.items():
             return
         costs = self._costs()
-        lines = enrich_sales(sales.filter(F.col("month").isin(*changed)), costs)
-        if stale := self._stale_months([month for month in self.fact.parts if month not in changed], catalog_checksum):
-            lines = stack(lines, _restated(fact_lines(self.fact.read(stale), self._calendar), costs))
-        self.fact.replace_parts([*changed, *stale], fact_sales(lines, self._calendar), marks)
+        stale = self._stale_months([month for month in self.fact.parts if month not in changed], catalog_checksum)
+        # To write its lines, each task sorts them by month.
+        with ExitStack() as blocks:
+            sales = blocks.enter_context(in_bounded_tasks(sales))
+            lines = enrich_sales(sales.filter(F.col("month").isin(*changed)), costs)
+            if stale:
+                stored = blocks.enter_context(in_bounded_tasks(self.fact.read(stale)))
+                lines = stack(lines, _restated(fact_lines(stored, self._calendar), costs))
+            self.fact.replace_parts([*changed, *stale], fact_sales(lines, self._calendar), marks)
 
     def _costs(self) -> UnitCosts:
         cost = F.expr("sum(goods_cost) / sum(total_quantity) AS cost_purch")
