@@ -24,6 +24,7 @@ FACT_WRITERS = {
     "warehouse_fault_report": "fact_sales",
     "fact_sales": "fact_sales",
     "incremental_fact_load": "monthly_fact",
+    "publish_dashboard": "fact_sales",
 }
 
 
