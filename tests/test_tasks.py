@@ -1,11 +1,13 @@
 """Steps that hold a task's rows in memory get more tasks as the input grows, not larger ones."""
 
+import re
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from tests.compare import assert_rows
 from tests.history import executions, plans
 from tests.rows import listing, sale, write_folder
 from tillbook import registry
@@ -56,3 +58,13 @@ def test_no_task_sorts_much_more_than_its_share_of_the_fact(spark, tmp_path, nam
     sizes = [pq.read_metadata(path).num_rows for path in fact_files() - earlier]
     assert sum(sizes) == N_LINES
     assert max(sizes) <= 2 * TASK_ROWS
+
+
+def test_votes_for_products_are_counted_in_as_many_tasks_as_they_fill(spark, tmp_path):
+    stores = range(11)
+    sales = [sale(store, brand) for store in stores for brand in stores if brand != store]
+    with executions(spark) as ran:
+        advice = registry.jobs()["assortment_recommendations"](spark, write_folder(tmp_path, retail_sales=sales))
+        assert_rows(advice, [(store, 1, store, False) for store in stores])
+    n_tasks = re.findall(r"hashpartitioning\(store#\w+, brand#\w+, (\d+)\)", plans(ran))
+    assert max(map(int, n_tasks)) >= 10 * len(sales) / TASK_ROWS
