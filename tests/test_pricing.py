@@ -8,8 +8,8 @@ import numpy as np
 import pytest
 
 from tests.compare import assert_rows
-from tests.history import executions, plans
-from tests.rows import change, listing, on, promotion, sale, table, write_folder
+from tests.history import executions, plans, rows_shuffled
+from tests.rows import change, listing, on, promotion, purchase, sale, table, write_folder
 from tillbook.models import jobs, pricing, promotions, trials
 from tillbook.sinks.scratch import stage
 from tillbook.sources.folder import DataFolder
@@ -188,3 +188,33 @@ def test_prices_are_proposed_without_searching_lists_of_days(spark, tmp_path):
     with executions(spark) as ran:
         assert_rows(jobs.price_optimization(spark, data_dir).select("brand", "proposed_price"), [(1, 10.99)])
     assert "array_contains" not in plans(ran)
+
+
+def test_prices_are_proposed_from_few_shuffles_of_the_item_days(spark, tmp_path):
+    names = {brand: f"Kind{brand}" for brand in range(20)}
+    sales = [sale(brand=brand, day=on(1, 1) + timedelta(day)) for brand in names for day in range(366)]
+    data_dir = folder(tmp_path, sales, names, [offer(brand, PROMOTED, brand) for brand in names])
+    with executions(spark) as ran:
+        assert len(jobs.price_optimization(spark, data_dir).collect()) == len(names)
+    assert rows_shuffled(spark, ran) < 5 * len(sales)
+
+
+def test_each_item_day_is_valued_once_at_the_list_price_of_that_day(spark, tmp_path):
+    changes = [
+        change(1, datetime(2016, 1, 2, 9), 1, price=11.0),
+        change(2, datetime(2016, 1, 2, 17), 1, price=12.0),
+        change(3, datetime(2016, 1, 3, 9), 1, price=12.0),
+        change(4, datetime(2016, 1, 4, 9), 1, deleted=True),
+        change(5, datetime(2016, 1, 5, 9), 1, price=10.0),
+        change(6, datetime(2016, 1, 3, 9), 2, price=7.0),
+    ]
+    values = {1: (10, 10, 12, 12, 0, 10), 2: (0, 0, 0, 7, 7, 7), 3: (0,) * 6}
+    data_dir = write_folder(
+        tmp_path,
+        retail_sales=[sale(brand=brand, day=on(1, 1 + day)) for brand in values for day in range(6)],
+        purchases=[purchase(brand=brand) for brand in values],
+        price_catalog=[listing(1)],
+        catalog_changes=changes,
+    )
+    expected = [(brand, day, float(value)) for brand, daily in values.items() for day, value in enumerate(daily)]
+    assert_rows(trials.item_days(DataFolder(spark, data_dir)).select("brand", "day", "list_value"), expected)

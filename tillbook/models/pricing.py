@@ -179,9 +179,12 @@ def propose_prices(days: DataFrame, trials: DataFrame, max_change: float = MAX_P
 
 def _current_prices(days: DataFrame) -> DataFrame:
     """Per item its regular ``current_price``, its ``units``, and the cost and tax of one as ``unit_outlay``."""
+    # Only the last day at each price matters, so an item's few prices are sorted instead of its days.
+    prices = days.repartition(*ITEM).groupBy(*ITEM, "shelf", "price")
     last_day = F.max("day").over(Window.partitionBy(*ITEM))
     return (
-        days.withColumn("is_recent", last_day - F.col("day") <= _REGULAR_PRICE_DAYS)
+        prices.agg(F.max("day").alias("day"), *sums("units", "outlay"))
+        .withColumn("is_recent", last_day - F.col("day") <= _REGULAR_PRICE_DAYS)
         .groupBy(*ITEM, "shelf")
         .agg(
             F.expr("max(price) FILTER (WHERE is_recent) AS current_price"),

@@ -7,7 +7,7 @@ which the store was shut or sent nothing. The periods come from the promotion ca
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.functions.calendar import TRADING_YEAR, Calendar
@@ -16,9 +16,10 @@ from tillbook.functions.text import comparable
 from tillbook.inventory.movements import ITEM
 from tillbook.operators.joins import LookupTable, lookup
 from tillbook.plans.catalog_feed import starting_prices
-from tillbook.plans.silver import costed_totals, costs_of
+from tillbook.plans.silver import costs_of, enrich_sales
 from tillbook.plans.star import dim_product
-from tillbook.reports.prices import paid_sales, with_list_price
+from tillbook.reports.prices import list_price_periods, paid_sales
+from tillbook.session import SHORT_METHODS, using
 from tillbook.sinks.scratch import stage
 from tillbook.sources.folder import DataFolder
 
@@ -28,10 +29,12 @@ _NEARBY_DAYS = 56
 # How much of a product's extra units are expected to come from its shelf mates, give or take, before any evidence.
 _DIVERSION_SPREAD = 0.5
 
-_FIGURES = ("n_lines", "units", "dollars", "listed_dollars", "list_value", "profit_net")
-
-# The figures that are needed of the rest of a product's shelf and class.
-_WIDER_FIGURES = {"shelf": ("n_lines", "units", "profit_net"), "class": ("n_lines", "listed_dollars", "list_value")}
+# What is summed for a trial in its store: the column that a level's products share, and the figures needed of them.
+_LEVELS = {
+    "item": ("brand", ("n_lines", "units", "dollars", "listed_dollars", "list_value", "profit_net", "profit_squares")),
+    "shelf": ("shelf", ("n_lines", "units", "profit_net")),
+    "class": ("class", ("n_lines", "listed_dollars", "list_value")),
+}
 
 _PERIODS = ("offered", "regular")
 
@@ -52,29 +55,29 @@ def shelves(catalog: DataFrame) -> DataFrame:
 
 
 def item_days(data: DataFolder, calendar: Calendar = TRADING_YEAR) -> DataFrame:
-    """The paid and costed sales of each store, product and day, from one pass over the sales."""
+    """The paid and costed sales of each store, product and day, summed in one shuffle and stored once."""
     paid = paid_sales(data.sales.filter(calendar.covers("sales_date")), *ITEM)
-    days = stage(
-        costed_totals(paid, costs_of(data), ["store", "sales_date", "sales_price"])
+    days = (
+        enrich_sales(paid, costs_of(data))
         .filter(present("profit_net"))
         .groupBy(*ITEM, "sales_date")
         .agg(
-            *sums("n_lines", "profit_net"),
+            F.count("*").alias("n_lines"),
+            *sums("profit_net"),
             F.sum("sales_quantity").alias("units"),
             F.expr("sum(sales_quantity * sales_price) AS dollars"),
             F.expr("sum(total_cost + excise_tax) AS outlay"),
             F.max("sales_price").alias("price"),
         )
     )
-    return stage(
-        _placed(days, data).withColumns(
-            {
-                "day": calendar.id_of("sales_date"),
-                "listed_dollars": F.expr("IF(list_price > 0, dollars, 0)"),
-                "list_value": F.expr("IF(list_price > 0, units * list_price, 0)"),
-            }
-        )
+    placed = _placed(days, data, keys_from=paid).withColumns(
+        {
+            "day": calendar.id_of("sales_date"),
+            "listed_dollars": F.expr("IF(list_price > 0, dollars, 0)"),
+            "list_value": F.expr("IF(list_price > 0, units * list_price, 0)"),
+        }
     )
+    return stage(placed.drop("sales_date", "list_price"))
 
 
 def promotion_trials(data: DataFolder, days: DataFrame, calendar: Calendar = TRADING_YEAR) -> DataFrame:
@@ -84,20 +87,21 @@ def promotion_trials(data: DataFolder, days: DataFrame, calendar: Calendar = TRA
     ``busyness`` is the rest of the store's trade in the first period over that in the second. ``shortfall`` is how
     many units fewer than expected its shelf mates sold, and ``regular_price`` what it would have been sold at.
     """
-    trials = _planned(data, calendar)
-    periods = stage(_periods(trials, calendar))
-    own_days = days.selectExpr(*ITEM, "day", *_FIGURES, "profit_net * profit_net AS profit_squares")
-    per_trial = [
-        periods.groupBy("trial").agg(*(F.expr(f"int(sum(bit_count({name}))) AS n_{name}") for name in _PERIODS)),
-        _period_sums(periods, own_days, ITEM, "item"),
-        *(
-            _period_sums(periods, days.groupBy("store", level, "day").agg(*sums(*figures)), ["store", level], level)
-            for level, figures in _WIDER_FIGURES.items()
-        ),
-    ]
-    for totals in per_trial:
-        trials = trials.join(totals.hint("merge"), "trial", "left")
-    trials = stage(trials)
+    plans = _planned(data, calendar)
+    with using(data.spark, SHORT_METHODS):
+        periods = stage(_with_periods(plans, calendar))
+    daily = {
+        "item": days.withColumn("profit_squares", F.expr("profit_net * profit_net")),
+        # Shelf mates seldom sell on the same day, so their days are added up in the shuffle that the join needs anyway.
+        "shelf": _per_day(days.repartition("shelf", "store"), "shelf"),
+        "class": _per_day(days, "class"),
+    }
+    trials = periods
+    for level, (_, figures) in _LEVELS.items():
+        no_sales = F.struct(*(F.lit(0.0).alias(name) for name in figures))
+        totals = {f"{level}_{period}": F.coalesce(f"{level}_{period}", no_sales) for period in _PERIODS}
+        trials = trials.join(_period_sums(periods, daily[level], level).hint("merge"), "trial", "left")
+        trials = trials.withColumns(totals)
 
     def rest(period: str) -> str:
         # The days count for a trace of trade, so that a store that sells nothing else is compared by its days.
@@ -107,7 +111,7 @@ def promotion_trials(data: DataFolder, days: DataFrame, calendar: Calendar = TRA
         return f"(shelf_{period}.{figure} - item_{period}.{figure})"
 
     shares = (f"try_divide({level}_regular.listed_dollars, {level}_regular.list_value)" for level in ("item", "class"))
-    return trials.filter("n_regular > 0").selectExpr(
+    compared = trials.selectExpr(
         *("promotion_id", *ITEM, "first_date", "last_date", "is_cancelled", "promo_price"),
         "item_offered AS own",
         "item_regular AS usual",
@@ -119,6 +123,8 @@ def promotion_trials(data: DataFolder, days: DataFrame, calendar: Calendar = TRA
         "try_divide(item_regular.dollars, item_regular.units) AS usual_price",
         f"coalesce(nullif(list_price, 0) * coalesce({', '.join(shares)}), usual_price) AS regular_price",
     )
+    with using(data.spark, SHORT_METHODS):
+        return stage(compared)
 
 
 def diversion(trials: DataFrame) -> float:
@@ -134,70 +140,93 @@ def diversion(trials: DataFrame) -> float:
     return min(max(shortfall * uplift / (uplift**2 + variance / _DIVERSION_SPREAD**2), 0.0), 1.0) if uplift else 0.0
 
 
-def _placed(rows: DataFrame, data: DataFolder) -> DataFrame:
-    """Add the list price on ``sales_date``, class and shelf. An unlisted product has a shelf to itself."""
-    priced = with_list_price(rows, data.catalog, data.table("catalog_changes"))
-    return lookup(priced, shelves(data.catalog), "brand", keys_from=rows).withColumns(
-        {"class": F.expr("coalesce(class, 0)"), "shelf": F.expr("coalesce(shelf, xxhash64(brand))")}
+def _placed(rows: DataFrame, data: DataFolder, keys_from: DataFrame) -> DataFrame:
+    """Add the list price on ``sales_date``, class and shelf. An unlisted product has a shelf to itself.
+
+    All three come from one table whose size follows the catalog and its price changes, not the days with sales.
+    """
+    prices = list_price_periods(data.catalog, data.table("catalog_changes"))
+    return (
+        lookup(rows, prices.join(shelves(data.catalog), "brand", "left"), "brand", keys_from=keys_from)
+        .filter("(sales_date < listed_from OR sales_date >= listed_until) IS NOT TRUE")
+        .drop("listed_from", "listed_until")
+        .withColumns({"class": F.expr("coalesce(class, 0)"), "shelf": F.expr("coalesce(shelf, xxhash64(brand))")})
     )
 
 
 def _planned(data: DataFolder, calendar: Calendar) -> DataFrame:
-    """Each promotion in each store, numbered in ``trial``."""
+    """Each promotion in each store."""
     promotions = data.table("promotions").filter(present("brand", "first_date", "last_date"))
     first, last = F.col("first_date"), F.col("last_date")
     stores = data.table("promotion_stores").filter(present("store")).groupBy("promotion_id", "store")
     in_calendar = promotions.filter((first <= last) & (last >= calendar.first_day) & (first <= calendar.last_day))
-    plans = stage(lookup(stores.agg(F.max("promo_price").alias("promo_price")), in_calendar, "promotion_id", "inner"))
-    placed = _placed(plans.withColumn("sales_date", first), data)
-    return stage(placed.withColumn("trial", F.monotonically_increasing_id()))
-
-
-def _periods(plans: DataFrame, calendar: Calendar) -> DataFrame:
-    """Each trial in each ``block`` of days around it, with a bit for every ``offered`` and every ``regular`` day."""
-    first, last = (F.datediff(day, F.lit(calendar.first_day)).cast("long") for day in ("first_date", "last_date"))
-
-    def days_within(margin: int) -> tuple[Column, Column]:
-        return F.greatest(first - margin, F.lit(0)), F.least(last + margin, F.lit(calendar.n_days - 1))
+    plans = lookup(stores.agg(F.max("promo_price").alias("promo_price")), in_calendar, "promotion_id", "inner")
+    return stage(_placed(plans.withColumn("sales_date", first), data, keys_from=plans).drop("sales_date"))
 
-    def blocks_within(margin: int) -> DataFrame:
-        return plans.withColumn("block", F.explode(F.sequence(*map(_block_of, days_within(margin)))))
 
-    def bits_within(margin: int) -> Column:
-        low, high = ((day - _BLOCK_DAYS * F.col("block")).cast("int") for day in days_within(margin))
-        ones = F.lit(-1).cast("long")
-        from_low = F.call_function("shiftleft", ones, F.greatest(low, F.lit(0)))
-        up_to_high = F.call_function("shiftrightunsigned", ones, F.greatest(_BLOCK_DAYS - 1 - high, F.lit(0)))
-        return F.when((low < _BLOCK_DAYS) & (high >= 0), from_low.bitwiseAND(up_to_high)).otherwise(0)
+def _with_periods(plans: DataFrame, calendar: Calendar) -> DataFrame:
+    """The plans that have regular days, numbered in ``trial``.
 
-    run = blocks_within(0).filter("NOT is_cancelled")
-    taken = run.groupBy(*ITEM, "block").agg(F.bit_or(bits_within(0)).alias("taken"))
+    A trial is offered from ``first_day`` to ``last_day``, and ``regular`` has a bit for each day of the calendar.
+    """
+    starts = range(0, calendar.n_days, _BLOCK_DAYS)
+
+    def blocks_within(margin: int) -> list[str]:
+        low, high = f"first_day - {margin}", f"least(last_day + {margin}, {calendar.n_days - 1})"
+        return [_bits_sql(f"({low} - {start})", f"({high} - {start})") for start in starts]
+
+    days = {f"{end}_day": F.datediff(f"{end}_date", F.lit(calendar.first_day)) for end in ("first", "last")}
+    dated, offered = plans.withColumns(days), blocks_within(0)
+    run = dated.filter("NOT is_cancelled").groupBy(*ITEM)
+    taken = run.agg(F.array(*(F.expr(f"bit_or({block})") for block in offered)).alias("taken"))
+    regular = (
+        F.expr(f"{nearby} & ~({offered[i]} | coalesce(taken[{i}], 0))")
+        for i, nearby in enumerate(blocks_within(_NEARBY_DAYS))
+    )
     return (
-        blocks_within(_NEARBY_DAYS)
-        .select("trial", *ITEM, "shelf", "class", "block", "first_date", "last_date")
-        .join(taken.hint("merge"), [*ITEM, "block"], "left")
-        .withColumns({"offered": bits_within(0), "nearby": bits_within(_NEARBY_DAYS)})
-        .withColumn("regular", F.expr("nearby & ~(offered | coalesce(taken, 0))"))
-        .select("trial", *ITEM, "shelf", "class", "block", *_PERIODS)
+        dated.join(taken.hint("merge"), list(ITEM), "left")
+        .select(*dated.columns, F.array(*regular).alias("regular"))
+        .withColumn("n_offered", F.expr(f"least(last_day + 1, {calendar.n_days}) - greatest(first_day, 0)"))
+        .withColumn("n_regular", F.expr(" + ".join(f"bit_count(regular[{i}])" for i in range(len(starts)))))
+        .withColumn("trial", F.monotonically_increasing_id())
+        .filter("n_regular > 0")
     )
 
 
-def _block_of(day: Column) -> Column:
-    return F.floor(day / _BLOCK_DAYS)
+def _bits_sql(low: str, high: str) -> str:
+    """A block with its bits from ``low`` to ``high`` set. Either end may lie outside it."""
+    ones = f"shiftleft(-1L, greatest({low}, 0)) & shiftrightunsigned(-1L, greatest({_BLOCK_DAYS - 1} - {high}, 0))"
+    return f"IF({low} < {_BLOCK_DAYS} AND {high} >= 0, {ones}, 0L)"
+
+
+def _per_day(days: DataFrame, level: str) -> DataFrame:
+    key, figures = _LEVELS[level]
+    return days.groupBy(key, "store", "day").agg(*sums(*figures))
 
 
-def _period_sums(periods: DataFrame, daily: DataFrame, keys: Sequence[str], level: str) -> DataFrame:
-    """Per trial, the sums over both periods of the figures in ``daily``, which has one row per ``keys`` and ``day``.
+def _period_sums(periods: DataFrame, daily: DataFrame, level: str) -> DataFrame:
+    """Per trial with sales nearby, the sums over both periods of ``daily``, which has a row per store, key and day.
 
-    A trial meets only the days of its own blocks, so its work depends neither on the calendar nor on other trials.
+    A trial is shuffled as one row and meets at most one for each day of the calendar, however many others there are.
     """
-    figures = [name for name in daily.columns if name not in (*keys, "day")]
-    by_block = LookupTable(daily.withColumn("block", _block_of(F.col("day"))), is_small=False)
+    key, figures = _LEVELS[level]
 
-    def sums_over(period: str) -> Column:
-        counts = f"(shiftright({period}, int(day % {_BLOCK_DAYS})) & 1) = 1"
-        return F.struct(*(F.expr(f"sum(IF({counts}, double({name}), 0d)) AS {name}") for name in figures))
+    def sums_over(period: str) -> str:
+        totals = ", ".join(f"sum(IF(is_{period}, double({name}), 0d)) AS {name}" for name in figures)
+        return f"struct({totals}) AS {level}_{period}"
 
-    # The left join gives zeros to a trial without any sales.
-    joined = lookup(periods.select("trial", *keys, "block", *_PERIODS), by_block, [*keys, "block"])
-    return joined.groupBy("trial").agg(*(sums_over(period).alias(f"{level}_{period}") for period in _PERIODS))
+    # A merge join gives a trial its days one after another. Broadcast trials would have partial sums in every task.
+    trials = periods.select("trial", key, "store", "first_day", "last_day", "regular").hint("merge")
+    sold = LookupTable(daily.select(key, "store", "day", *figures), is_small=False)
+    return (
+        lookup(trials, sold, [key, "store"], "inner")
+        .filter(f"day BETWEEN first_day - {_NEARBY_DAYS} AND last_day + {_NEARBY_DAYS}")
+        .selectExpr(
+            "trial",
+            *figures,
+            "day BETWEEN first_day AND last_day AS is_offered",
+            f"getbit(regular[int(day DIV {_BLOCK_DAYS})], int(day % {_BLOCK_DAYS})) = 1 AS is_regular",
+        )
+        .groupBy("trial")
+        .agg(*(F.expr(sums_over(period)) for period in _PERIODS))
+    )

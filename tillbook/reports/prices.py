@@ -50,14 +50,34 @@ def with_list_price(sales: DataFrame, catalog: DataFrame, changes: DataFrame) ->
 
     A change applies from the day after it was made. A deleted product has no list price.
     """
+    return as_of_join(sales, _list_prices(catalog, changes), ["brand"], "sales_date")
+
+
+def list_price_periods(catalog: DataFrame, changes: DataFrame) -> DataFrame:
+    """The prices of ``with_list_price`` as periods, from the day ``listed_from`` to the eve of ``listed_until``.
+
+    A null end is open. Any day lies in exactly one period of a product, which has no price while it is not listed.
+    """
+    not_yet_listed = changes.select("brand").distinct().join(catalog, "brand", "left_anti")
+    timeline = Window.partitionBy("brand").orderBy("sales_date")
+    return (
+        stack(_list_prices(catalog, changes), not_yet_listed)
+        .withColumn("price_before", F.lag("list_price").over(timeline))
+        .filter("sales_date IS NULL OR list_price IS DISTINCT FROM price_before")
+        .withColumn("listed_until", F.lead("sales_date").over(timeline))
+        .selectExpr("brand", "list_price", "sales_date AS listed_from", "listed_until")
+    )
+
+
+def _list_prices(catalog: DataFrame, changes: DataFrame) -> DataFrame:
+    """Each product's ``list_price`` from a ``sales_date`` on, which is null for the starting catalog."""
     dated = changes.withColumn("sales_date", F.date_add(F.col("changed_at").cast("date"), 1))
-    history = stack(
+    return stack(
         starting_prices(catalog).selectExpr("brand", "price AS list_price"),
         first_per_key(dated, ["brand", "sales_date"], newest_first()).selectExpr(
             "brand", "IF(is_deleted, NULL, price) AS list_price", "sales_date"
         ),
     )
-    return as_of_join(sales, history, ["brand"], "sales_date")
 
 
 def discount_against_list(sales: DataFrame, catalog: DataFrame, changes: DataFrame) -> DataFrame:
