@@ -68,3 +68,23 @@ def test_votes_for_products_are_counted_in_as_many_tasks_as_they_fill(spark, tmp
         assert_rows(advice, [(store, 1, store, False) for store in stores])
     n_tasks = re.findall(r"hashpartitioning\(store#\w+, brand#\w+, (\d+)\)", plans(ran))
     assert max(map(int, n_tasks)) >= 10 * len(sales) / TASK_ROWS
+
+
+@pytest.fixture
+def many_products(tmp_path):
+    """A data folder in which every line sells another product."""
+    sales, catalog = zip(*((sale(brand=brand), listing(brand)) for brand in range(N_LINES)))
+    everything = {"scope_id": 1, "date_from": None, "date_to": None}
+    return write_folder(tmp_path / "data", retail_sales=sales, price_catalog=catalog, report_scopes=[everything])
+
+
+@pytest.mark.parametrize("name", ["fact_sales"])
+def test_the_fact_is_sorted_in_bounded_tasks_after_a_join_with_large_costs(spark, many_products, no_broadcast, name):
+    def fact_files():
+        return set(Path(shared_folder(spark)).glob("*/gold/fact_sales/**/*.parquet"))
+
+    earlier = fact_files()
+    registry.jobs()[name](spark, many_products)
+    sizes = [pq.read_metadata(path).num_rows for path in fact_files() - earlier]
+    assert sum(sizes) == N_LINES
+    assert max(sizes) <= 2 * TASK_ROWS

@@ -94,7 +94,7 @@ def store_fact(lines: DataFrame, output_dir: str, calendar: Calendar) -> Parquet
 def build_fact(data: DataFolder, output_dir: str, calendar: Calendar = TRADING_YEAR) -> ParquetPath:
     """Replace the stored fact straight from a folder of typed sources, without a silver table."""
     costs = costs_of(data)
-    with in_bounded_tasks(data.sales) as sales:
+    with in_bounded_tasks(data.sales, shuffled=not costs.are_small) as sales:
         return store_fact(enrich_sales(sales, costs), output_dir, calendar)
 
 
