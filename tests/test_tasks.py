@@ -7,13 +7,15 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from tests.compare import assert_rows
+from tests.compare import assert_matches_sql, assert_rows
 from tests.history import executions, plans
 from tests.rows import listing, sale, write_folder
 from tillbook import registry
 from tillbook.operators import tasks
+from tillbook.plans.refresh import publish_star
 from tillbook.session import using
 from tillbook.sinks.scratch import shared_folder
+from tillbook.sources.folder import DataFolder
 
 TASK_ROWS = 50
 N_LINES = 12 * TASK_ROWS
@@ -29,6 +31,11 @@ FACT_WRITERS = {
     "publish_dashboard": "fact_sales",
 }
 
+# The jobs that sum a stored fact by keys that grow with it, and those keys.
+FACT_READERS = {
+    "ranking_report": ("sales_date", "brand", "vendor_no"),
+}
+
 
 @pytest.fixture(autouse=True)
 def small_tasks(monkeypatch):
@@ -88,3 +95,14 @@ def test_the_fact_is_sorted_in_bounded_tasks_after_a_join_with_large_costs(spark
     sizes = [pq.read_metadata(path).num_rows for path in fact_files() - earlier]
     assert sum(sizes) == N_LINES
     assert max(sizes) <= 2 * TASK_ROWS
+
+
+@pytest.mark.parametrize("name", FACT_READERS)
+def test_a_stored_fact_is_summed_in_as_many_tasks_as_it_fills(spark, many_products, output_dir, name):
+    publish_star(DataFolder(spark, many_products), output_dir)
+    with executions(spark) as ran:
+        found = registry.jobs()[name](spark, many_products, output_dir)
+        assert_matches_sql(found, many_products, registry.statements()[name])
+    keys = "".join(rf"{key}#\w+, " for key in FACT_READERS[name])
+    n_tasks = re.findall(rf"hashpartitioning\({keys}(\d+)\)", plans(ran))
+    assert min(map(int, n_tasks)) >= N_LINES / TASK_ROWS

@@ -1,6 +1,6 @@
 """Everything that a profitability dashboard shows, read from a published warehouse."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tillbook.functions.calendar import Calendar
 from tillbook.functions.measures import sums
 from tillbook.operators.joins import stack
+from tillbook.operators.tasks import in_bounded_tasks
 from tillbook.plans.star import FACT, calendar_of, fact_lines
 from tillbook.plans.sums import StoredSums, over_days
 from tillbook.reports import rankings, scopes
@@ -15,6 +16,7 @@ from tillbook.reports.headline import FIGURES, headline_figures, headline_per_sc
 from tillbook.reports.rankings import SUBJECTS, TOP_N
 from tillbook.reports.scopes import EVERYTHING, Scope
 from tillbook.session import run_together
+from tillbook.sinks.scratch import stage
 from tillbook.sinks.stored import StoredTable
 from tillbook.sinks.warehouse import Warehouse
 
@@ -105,11 +107,17 @@ class Dashboard:
         return headline_per_scope(days, saved, scope_stores, now.calendar)
 
     def saved_rankings(self, saved: DataFrame, scope_stores: DataFrame, n: int = TOP_N) -> DataFrame:
-        """All four rankings of every saved selection. Only those that list stores meet single lines."""
-        now = self._current()
-        of_chain = scopes.in_chain_scopes(_subject_days(now), saved, scope_stores, now.calendar)
-        of_stores = scopes.in_store_scopes(now.lines(), saved, scope_stores, now.calendar)
-        return rankings.all_rankings(stack(of_chain, rankings.subject_totals(of_stores, "scope_id")), now.tables, n)
+        """All four rankings of every saved selection. Only those that list stores meet single lines.
+
+        A task holds a total for each product and day that it reads, so they are computed at once, in bounded tasks.
+        """
+        latest = self._current()
+        with in_bounded_tasks(latest.tables[FACT]) as fact:
+            now = replace(latest, tables={**latest.tables, FACT: fact})
+            of_chain = scopes.in_chain_scopes(_subject_days(now), saved, scope_stores, now.calendar)
+            of_stores = scopes.in_store_scopes(now.lines(), saved, scope_stores, now.calendar)
+            totals = stack(of_chain, rankings.subject_totals(of_stores, "scope_id"))
+            return stage(rankings.all_rankings(totals, now.tables, n))
 
     def _current(self) -> _Publication:
         if self._opened.version != self._warehouse.version():
