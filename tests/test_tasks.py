@@ -34,6 +34,7 @@ FACT_WRITERS = {
 # The jobs that sum a stored fact by keys that grow with it, and those keys.
 FACT_READERS = {
     "ranking_report": ("sales_date", "brand", "vendor_no"),
+    "publish_dashboard": ("group_by", "group_key", "date_fk"),
 }
 
 
