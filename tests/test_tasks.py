@@ -9,10 +9,10 @@ from pyspark.sql import functions as F
 
 from tests.compare import assert_matches_sql, assert_rows
 from tests.history import executions, plans
-from tests.rows import listing, sale, write_folder
+from tests.rows import listing, sale, write_exports, write_folder
 from tillbook import registry
 from tillbook.operators import tasks
-from tillbook.plans.refresh import publish_star
+from tillbook.plans.refresh import full_refresh, publish_star
 from tillbook.session import using
 from tillbook.sinks.scratch import shared_folder
 from tillbook.sources.folder import DataFolder
@@ -107,3 +107,13 @@ def test_a_stored_fact_is_summed_in_as_many_tasks_as_it_fills(spark, many_produc
     keys = "".join(rf"{key}#\w+, " for key in FACT_READERS[name])
     n_tasks = re.findall(rf"hashpartitioning\({keys}(\d+)\)", plans(ran))
     assert min(map(int, n_tasks)) >= N_LINES / TASK_ROWS
+
+
+def test_a_refresh_writes_its_lines_in_bounded_tasks_and_compressed(spark, tmp_path, output_dir, no_broadcast):
+    sales = [sale(brand=brand) for brand in range(N_LINES)]
+    full_refresh(spark, write_exports(tmp_path / "exports", retail_sales=sales), output_dir)
+    for folder in ("silver/sales", "gold/fact_sales"):
+        files = [pq.read_metadata(path) for path in Path(output_dir, folder).rglob("*.parquet")]
+        assert sum(file.num_rows for file in files) == N_LINES
+        assert max(file.num_rows for file in files) <= 2 * TASK_ROWS
+        assert {file.row_group(0).column(0).compression for file in files if file.num_rows} == {"ZSTD"}
