@@ -86,7 +86,7 @@ def many_products(tmp_path):
     return write_folder(tmp_path / "data", retail_sales=sales, price_catalog=catalog, report_scopes=[everything])
 
 
-@pytest.mark.parametrize("name", ["fact_sales", "warehouse_acceptance"])
+@pytest.mark.parametrize("name", ["fact_sales", "warehouse_acceptance", "warehouse_fault_report"])
 def test_the_fact_is_sorted_in_bounded_tasks_after_a_join_with_large_costs(spark, many_products, no_broadcast, name):
     def fact_files():
         return set(Path(shared_folder(spark)).glob("*/gold/fact_sales/**/*.parquet"))
