@@ -35,6 +35,9 @@ FACT_WRITERS = {
 FACT_READERS = {
     "ranking_report": ("sales_date", "brand", "vendor_no"),
     "publish_dashboard": ("group_by", "group_key", "date_fk"),
+    "warehouse_acceptance": ("fk_name", "key_value"),
+    "warehouse_fault_report": ("fk_name", "key_value"),
+    "audit_orphan_keys": ("fk_name", "key_value"),
 }
 
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tillbook.functions.measures import HALF_CENT, is_unflagged, is_zero_price, sums, total
 from tillbook.operators.joins import LookupTable, lookup_each, stack
+from tillbook.operators.tasks import in_bounded_tasks
 from tillbook.plans.star import DIMENSIONS, FACT, STAR_TABLES, Dimension
 from tillbook.sinks.scratch import stage
 from tillbook.sinks.warehouse import Warehouse
@@ -42,13 +43,18 @@ def key_counts(tables: Tables) -> DataFrame:
 def orphan_keys(fact: DataFrame, dimensions: Tables) -> DataFrame:
     """The foreign key values that have no dimension row, null among them, with their lines and revenue.
 
-    All four keys are summed in one pass over the fact before any dimension is joined.
+    All four keys are summed in one pass over the fact before any dimension is joined. The result is computed at once.
     """
-    return _key_totals(fact, dimensions, *sums("revenue_gross")).filter("is_orphan").drop("is_orphan")
+    with in_bounded_tasks(fact, shuffled=True) as lines:
+        return stage(_key_totals(lines, dimensions, *sums("revenue_gross")).filter("is_orphan").drop("is_orphan"))
 
 
 def _key_totals(fact: DataFrame, dimensions: Tables, *figures: Column) -> DataFrame:
-    """``n_lines`` and other ``figures`` for every value of every foreign key, and whether it ``is_orphan``."""
+    """``n_lines`` and other ``figures`` for every value of every foreign key, and whether it ``is_orphan``.
+
+    A task holds a total for each value that it meets, and any line may bring a new one. So a large ``fact`` should
+    come from ``in_bounded_tasks``, as one that is shuffled.
+    """
     known = stack(
         *(dimensions[d.table].selectExpr(f"'{d.foreign_key}' AS fk_name", f"{d.key} AS key_value") for d in DIMENSIONS)
     )
@@ -114,9 +120,15 @@ def acceptance(warehouse: Warehouse, sales: DataFrame) -> DataFrame:
     """The checks that a warehouse built from ``sales`` should pass, one row per check and table.
 
     ``not_empty`` applies to all five tables, ``unique_key`` and ``no_orphans`` to each dimension, and
-    ``row_count`` and ``gross_covers_net`` to the fact, which is read once. Only a missing table raises an error.
+    ``row_count`` and ``gross_covers_net`` to the fact, whose columns are read once. The checks run at once, in
+    bounded tasks. Only a missing table raises an error.
     """
     tables = warehouse.open(*STAR_TABLES)
+    with in_bounded_tasks(tables[FACT], shuffled=True) as fact:
+        return stage(_check_results({**tables, FACT: fact}, sales))
+
+
+def _check_results(tables: Tables, sales: DataFrame) -> DataFrame:
     dimensions = {dimension.table: tables[dimension.table] for dimension in DIMENSIONS}
     keys = _key_totals(tables[FACT], tables, F.count_if(is_unflagged() & _gross_below_net()).alias("n_violations"))
     # Every line is under one value of each foreign key, so those of any one key also add up to the whole fact.
@@ -156,7 +168,7 @@ def faulty_rows(warehouse: Warehouse) -> DataFrame:
     has only that ``key_value``. The fact is first summed to find the few orphaned keys, and only these are joined.
     """
     tables = warehouse.open(*STAR_TABLES)
-    orphans = stage(orphan_keys(tables[FACT], tables))
+    orphans = orphan_keys(tables[FACT], tables)
     keys = [dimension.foreign_key for dimension in DIMENSIONS]
 
     def orphaned(key: str) -> LookupTable:
