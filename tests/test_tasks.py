@@ -112,6 +112,21 @@ def test_a_stored_fact_is_summed_in_as_many_tasks_as_it_fills(spark, many_produc
     assert min(map(int, n_tasks)) >= N_LINES / TASK_ROWS
 
 
+def test_lines_meet_orphans_too_many_to_broadcast_in_bounded_tasks(spark, tmp_path, output_dir, monkeypatch):
+    data_dir = write_folder(tmp_path / "data", retail_sales=[sale(brand=brand) for brand in range(N_LINES)])
+    publish_star(DataFolder(spark, data_dir), output_dir)
+    # The one uncounted store still fits a broadcast, but the unlisted products do not.
+    monkeypatch.setattr("tillbook.operators.sizes.BROADCAST_LIMIT", N_LINES)
+    with using(spark, {"spark.sql.autoBroadcastJoinThreshold": "1"}), executions(spark) as ran:
+        faults = registry.jobs()["warehouse_fault_report"](spark, data_dir, output_dir)
+        assert_matches_sql(faults, data_dir, registry.statements()["warehouse_fault_report"])
+    by_product = r"hashpartitioning\(product_fk#\w+, (\d+)\)"
+    joins = plans([query for query in ran if re.search(by_product, plans([query]))])
+    assert min(map(int, re.findall(by_product, joins))) >= N_LINES / TASK_ROWS
+    assert "AQEShuffleRead coalesced" not in joins
+    assert_rows(faults.groupBy("table_name").count(), [("dim_product", N_LINES), ("dim_store", N_LINES)])
+
+
 def test_a_refresh_writes_its_lines_in_bounded_tasks_and_compressed(spark, tmp_path, output_dir, no_broadcast):
     sales = [sale(brand=brand) for brand in range(N_LINES)]
     full_refresh(spark, write_exports(tmp_path / "exports", retail_sales=sales), output_dir)

@@ -187,7 +187,13 @@ def faulty_rows(warehouse: Warehouse) -> DataFrame:
         for dimension, key in zip(DIMENSIONS, keys)
     ]
     faults.append(F.when(is_unflagged() & _gross_below_net(), F.struct(*fault("gross_covers_net", FACT, F.lit(None)))))
-    lines = lookup_each(tables[FACT], {key: orphaned(key) for key in keys}).select(
-        F.inline(F.array_compact(F.array(*faults))), "inventory_fk", *keys, "is_return", "revenue_gross", "excise_tax"
-    )
+    each_fault = F.inline(F.array_compact(F.array(*faults)))
+    columns = (each_fault, "inventory_fk", *keys, "is_return", "revenue_gross", "excise_tax")
+    bad_keys = {key: orphaned(key) for key in keys}
+    if all(table.is_small for table in bad_keys.values()):
+        lines = lookup_each(tables[FACT], bad_keys).select(*columns)
+    else:
+        # Orphans that are too many to broadcast take a shuffled join, in which a task sorts all its lines.
+        with in_bounded_tasks(tables[FACT], shuffled=True) as fact:
+            lines = stage(lookup_each(fact, bad_keys).select(*columns))
     return stack(lines, *map(repeats, DIMENSIONS))
