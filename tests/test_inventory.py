@@ -62,6 +62,28 @@ def test_later_purchases_do_not_change_the_cost_of_earlier_sales():
     assert_rows(months.select("month_start", "total_cost"), [(on(1, 1), 4.0), (on(2, 1), 6.0), (on(3, 1), 8.0)])
 
 
+@pytest.mark.parametrize("catalog_is_large", [False, True])
+def test_odd_lines_are_costed_as_of_their_day(request, catalog_is_large):
+    if catalog_is_large:
+        request.getfixturevalue("large_tables")
+    item = sale()["inventory_id"]
+    # One item is rung up under two listed products, an unlisted one and none, before and on its delivery day.
+    mixed = [sale(brand=b, day=on(month, 10), inventory_id=item) for b in (100, 100, 200, 9, None) for month in (1, 2)]
+    incomplete = [sale(inventory_id=None), sale(day=None), sale(quantity=None)]
+    sales = table("retail_sales", [*mixed, *incomplete, sale(quantity=-2, day=on(4, 1)), sale(brand=9)])
+    delivered = [purchase(price=price, day=on(2, 10)) for price in (9.0, 9.0, None)] + [purchase(day=on(3, 1))]
+    purchases = table("purchases", [*delivered, purchase(day=None), purchase(quantity=0), purchase(inventory_id=None)])
+    listings = table("price_catalog", [listing(cost=3.0), listing(cost=5.0), listing(200, 7.0), listing(None)])
+    expected = [
+        (item, on(1, 1), 5, 0, 2, 2 * 4.0 + 7.0),
+        (item, on(2, 1), 5, 5, 0, 5 * 6.0),
+        (item, on(4, 1), 1, 1, 0, -2 * 6.0),
+        ("1_TOWN_9", on(1, 1), 1, 0, 1, None),
+    ]
+    assert_rows(valuation.cost_as_of_sale(sales, purchases, listings), expected)
+    assert_rows(valuation.cost_as_of_sale(table("retail_sales", []), purchases, listings), [])
+
+
 def test_fifo_sells_opening_stock_first_and_leaves_oversold_units_uncosted():
     bought = [purchase(quantity=2, price=9.0), purchase(quantity=2, price=6.0)]
     sold = [sale(quantity=6), sale(quantity=-3), sale(quantity=5, day=on(2, 1)), sale(day=on(3, 1))]

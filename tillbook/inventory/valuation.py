cost_as_of_sale: shuffle item days twice instead of three times

Symptom: cost_as_of_sale wrote and read 247 MB of shuffle for 56 MB of input.
Evidence: Nearly the same rows moved three times: by item, product and day (61 MB), by item and day (90 MB) and by item (95 MB).
Fix: Add the catalog cost during the scan while the catalog measures small, sum sales and deliveries straight to item days, and let the running cost bring them together. A large catalog is still joined by shuffle, after summing.
Effect: at 1 GB of input CPU 582 -> 526 s, shuffle 3.02 -> 2.01 GB, spill 0.00 -> 0.00 GB, read 0.26 -> 0.26 GB, longest task 12 -> 14 s, peak JVM execution memory of a task 652 -> 436 MB; at 6 GB of input CPU 2171 -> 1753 s, shuffle 19.38 -> 12.92 GB, spill 0.00 -> 0.00 GB, read 1.54 -> 1.54 GB, longest task 18 -> 15 s, peak JVM execution memory of a task 930 -> 628 MB; with hot keys, at 1 GB of input CPU 564 -> 449 s, shuffle 3.06 -> 1.99 GB, spill 0.00 -> 0.00 GB, read 0.25 -> 0.25 GB, longest task 11 -> 11 s, peak JVM execution memory of a task 720 -> 436 MB.

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from tillbook.functions.calendar import TRADING_YEAR, Calendar, month_start
 from tillbook.functions.measures import HALF_CENT, present, sums, total
 from tillbook.inventory.movements import ITEM, counted_units
-from tillbook.operators.joins import stack
-from tillbook.plans.costing import UnitCosts, receipt_totals, receipts, with_catalog_cost
+from tillbook.operators.joins import LookupTable, stack
+from tillbook.plans.costing import UnitCosts, product_costs, receipt_totals, receipts, with_catalog_cost
 
 
 def turnover(
@@ -36,39 +36,40 @@ def cost_as_of_sale(sales: DataFrame, purchases: DataFrame, catalog: DataFrame)
     """Monthly cost of sales per ``inventory_id``, from only the purchases received by each day of sale.
 
     Later buying therefore never shifts a closed month. Until an item's first delivery the catalog
-    cost applies. Sales and deliveries are merged into one row per item and day, never paired.
+    cost applies. Sales and deliveries are each summed to one row per item and day and sorted together, never paired.
     """
-    item_days = (
-        sales.filter(present("inventory_id", "sales_date", "sales_quantity"))
-        .groupBy("inventory_id", "brand", "sales_date")
-        .agg(F.count("*").alias("n_lines"), *sums("sales_quantity"))
-    )
-    sold = with_catalog_cost(item_days, catalog, keys_from=sales)
-    bought = receipts(purchases).filter(present("receiving_date"))
-    days = (
-        stack(
-            sold.selectExpr("inventory_id", "sales_date AS day", "n_lines", "sales_quantity", "cost_catalog"),
-            bought.selectExpr("inventory_id", "receiving_date AS day", "quantity", "purchase_price"),
-        )
-        .groupBy("inventory_id", "day")
+    lines = sales.filter(present("inventory_id", "sales_date", "sales_quantity")).withColumn("n_lines", F.lit(1))
+    catalog_costs = LookupTable.of(product_costs(catalog))
+    # Summing by product takes a shuffle of its own, which pays only if the join would otherwise move every line.
+    if not catalog_costs.is_small:
+        lines = lines.groupBy("inventory_id", "brand", "sales_date").agg(*sums("n_lines", "sales_quantity"))
+    sold = (
+        with_catalog_cost(lines, catalog_costs, keys_from=sales)
+        .groupBy(F.col("sales_date").alias("day"), "inventory_id")
         .agg(
-            *receipt_totals(),
-            F.expr("coalesce(sum(n_lines), 0) AS lines"),
-            F.expr("sum(sales_quantity) AS units"),
-            F.expr("sum(IF(cost_catalog IS NULL, 0, n_lines)) AS listed_lines"),
             F.expr("sum(sales_quantity * cost_catalog) AS listed_cost"),
+            *sums("sales_quantity", "n_lines"),
+            F.expr("sum(IF(cost_catalog IS NULL, n_lines, 0)) AS unlisted_lines"),
         )
     )
-    so_far = Window.partitionBy("inventory_id").orderBy("day").rowsBetween(Window.unboundedPreceding, 0)
+    bought = (
+        receipts(purchases)
+        .filter(present("receiving_date"))
+        .groupBy(F.col("receiving_date").alias("day"), "inventory_id")
+        .agg(*receipt_totals())
+    )
+    # A range takes in the deliveries of the day of sale, wherever they sort within that day.
+    so_far = Window.partitionBy("inventory_id").orderBy("day").rangeBetween(Window.unboundedPreceding, 0)
     return (
-        days.withColumn("cost", F.sum("goods_cost").over(so_far) / F.sum("total_quantity").over(so_far))
-        .filter("lines > 0")
+        stack(sold, bought)
+        .withColumn("cost", F.sum("goods_cost").over(so_far) / F.sum("total_quantity").over(so_far))
+        .filter(present("n_lines"))
         .groupBy("inventory_id", month_start("day"))
         .agg(
-            F.expr("sum(lines) AS n_lines"),
-            F.expr("sum(IF(cost IS NULL, 0, lines)) AS n_from_purchases"),
-            F.expr("sum(IF(cost IS NULL, lines - listed_lines, 0)) AS n_uncosted"),
-            F.expr("sum(coalesce(cost * units, listed_cost)) AS total_cost"),
+            *sums("n_lines"),
+            F.expr("sum(IF(cost IS NULL, 0, n_lines)) AS n_from_purchases"),
+            F.expr("sum(IF(cost IS NULL, unlisted_lines, 0)) AS n_uncosted"),
+            F.expr("sum(coalesce(cost * sales_quantity, listed_cost)) AS total_cost"),
         )
     )
 

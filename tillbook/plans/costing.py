@@ -47,9 +47,12 @@ def product_costs(catalog: DataFrame) -> DataFrame:
     return catalog_cost(catalog).drop("n_listings")
 
 
-def with_catalog_cost(rows: DataFrame, catalog: DataFrame, keys_from: DataFrame | None = None) -> DataFrame:
-    """Add ``cost_catalog`` to rows that have a ``brand``."""
-    return lookup(rows, product_costs(catalog), "brand", keys_from=keys_from)
+def with_catalog_cost(
+    rows: DataFrame, catalog: DataFrame | LookupTable, keys_from: DataFrame | None = None
+) -> DataFrame:
+    """Add ``cost_catalog`` to rows that have a ``brand``, from the catalog or its measured ``product_costs``."""
+    costs = catalog if isinstance(catalog, LookupTable) else product_costs(catalog)
+    return lookup(rows, costs, "brand", keys_from=keys_from)
 
 
 @dataclass(frozen=True)
