@@ -170,6 +170,19 @@ def test_a_one_off_discount_opens_no_price_spell():
     assert_rows(spells.drop("store", "brand"), expected)
 
 
+@pytest.mark.parametrize("busy_stores", [(), (1,), (1, 2, 3, 4)])
+def test_price_spells_of_busy_and_quiet_items_count_repeats_and_skip_odd_lines(busy_stores):
+    charged = [(1, 10.0), (2, 12.0), (2, 12.0), (2, 10.0), (3, 12.0), (3, 13.0), *((d, 10.0) for d in range(5, 15))]
+    stores = (1, 2, 3, 4)
+    sales = [sale(store, day=on(1, day), price=price) for store in stores + busy_stores * 30 for day, price in charged]
+    incomplete = [sale(None), sale(brand=None), sale(day=None), sale(price=None), sale(quantity=None)]
+    unpaid = [sale(price=0.0), sale(price=3.0, quantity=-1)]
+    spells = [(on(1, 1), on(1, 1), 10.0, 1, None), (on(1, 2), on(1, 3), 12.0, 2, 10), (on(1, 5), on(1, 14), 10, 10, 12)]
+    expected = [(store, 100, *spell) for store in stores for spell in spells]
+    assert_rows(prices.shelf_price_spells(table("retail_sales", sales + incomplete + unpaid)), expected)
+    assert_rows(prices.shelf_price_spells(table("retail_sales", incomplete + unpaid)), [])
+
+
 def test_a_list_price_applies_from_the_day_after_it_was_changed():
     changes = [change(1, datetime(2016, 1, 2), price=12.0), change(2, datetime(2016, 1, 3, 9), deleted=True)]
     sales = table("retail_sales", [sale(day=on(1, day)) for day in (2, 3, 4)])

shelf_price_spells: shuffle ordinary sales lines once, by item

Symptom: shelf_price_spells wrote and read 106 MB of shuffle for 44 MB of input.
Evidence: Summing hardly shrank the 3.2 million lines, so 2.5 million rows moved three times: by price (38 MB), by day (43 MB) and by item (25 MB).
Fix: Shuffle the lines by item and find day prices and spells in one sort. A first pass finds the partitions with a hot item or many lines a day; those are still summed beforehand, so a hot item's lines never meet in one task.
Effect: at 1 GB of input CPU 404 -> 313 s, shuffle 1.19 -> 0.36 GB, spill 0.00 -> 0.00 GB, read 0.12 -> 0.24 GB, longest task 10 -> 13 s, peak JVM execution memory of a task 436 -> 336 MB; at 6 GB of input CPU 1495 -> 845 s, shuffle 7.66 -> 2.17 GB, spill 0.00 -> 0.00 GB, read 0.71 -> 1.42 GB, longest task 15 -> 20 s, peak JVM execution memory of a task 772 -> 638 MB; with hot keys, at 1 GB of input CPU 397 -> 284 s, shuffle 1.15 -> 0.36 GB, spill 0.00 -> 0.00 GB, read 0.12 -> 0.23 GB, longest task 9 -> 12 s, peak JVM execution memory of a task 436 -> 369 MB.

@@ -4,10 +4,10 @@ Spark sizes tasks by compressed bytes and by the number of cores, which can give
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.operators.sizes import estimated_bytes
@@ -19,6 +19,9 @@ TASK_ROWS = 500_000
 # Files are cut only between row groups, so a task may get this many times its share before a shuffle is worth it.
 _TOLERANCE = 3
 
+# Sums are shuffled at least twice where the rows themselves would be shuffled once, so summing must halve them to pay.
+_ROWS_PER_SUM = 2
+
 
 def tasks_for(spark: SparkSession, n_rows: int) -> int:
     """How many tasks keep every core busy and give each at most ``TASK_ROWS`` of the rows."""
@@ -48,3 +51,19 @@ def in_bounded_tasks(rows: DataFrame, *, shuffled: bool = False) -> Iterator[Dat
     with using(spark, settings):
         (largest,) = rows.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()
         yield rows if largest <= _TOLERANCE * TASK_ROWS else rows.repartition(n_tasks, F.monotonically_increasing_id())
+
+
+def worth_summing(rows: DataFrame, keys: Sequence[str], per: str) -> Column:
+    """Whether a row should be summed by ``keys`` and ``per`` before it is shuffled by ``keys`` alone. Runs a job.
+
+    One pass estimates how far summing would shrink each partition of that shuffle. It pays where a key is hot or most
+    rows are repeats; any other partition holds at most about twice as many rows as its sums would. All rows of a key
+    get the same answer.
+    """
+    n_partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    partition = F.pmod(F.hash(*keys), F.lit(n_partitions))
+    n_sums = F.approx_count_distinct(F.xxhash64(*keys, per), rsd=0.1)
+    partitions = rows.groupBy(partition).agg(F.count("*") > _ROWS_PER_SUM * n_sums).collect()
+    crowded = [number for number, pays in partitions if pays]
+    # A constant lets Spark drop the scan for a side that has no rows.
+    return partition.isin(crowded) if 0 < len(crowded) < len(partitions) else F.lit(bool(crowded))

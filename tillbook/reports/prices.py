@@ -7,6 +7,7 @@ from tillbook.functions.calendar import month_start
 from tillbook.functions.measures import present
 from tillbook.operators.joins import as_of_join, stack
 from tillbook.operators.ordering import first_per_key
+from tillbook.operators.tasks import worth_summing
 from tillbook.plans.catalog_feed import newest_first, starting_prices
 
 
@@ -19,15 +20,16 @@ def shelf_price_spells(sales: DataFrame) -> DataFrame:
     """Each store's price for a product as spells of successive selling days at one price.
 
     A day's price is the one on most lines, ties to the lower, so a one-off discount opens no spell.
+    Lines are shuffled once, by item. Those of busy items are first cut down to one a day, at the day's price.
     """
     item = ("store", "brand")
-    days = (
-        paid_sales(sales, *item)
-        .groupBy(*item, "sales_date", "sales_price")
-        .count()
-        .groupBy(*item, "sales_date")
-        .agg(F.expr("min(struct(-count, sales_price)).sales_price AS price"))
-    )
+    lines = paid_sales(sales, *item).select(*item, "sales_date", "sales_price")
+    is_busy = worth_summing(lines, item, per="sales_date")
+    busy_days = _commonest_price(lines.filter(is_busy).groupBy(*lines.columns).count())
+    by_item = stack(lines.filter(~is_busy), busy_days).repartition(*item)
+    # Counting in a window uses the sort that the spells need anyway, where grouping would add hash tables.
+    counted = by_item.withColumn("count", F.count("*").over(Window.partitionBy(*lines.columns)))
+    days = _commonest_price(counted).withColumnRenamed("sales_price", "price")
     timeline = Window.partitionBy(*item).orderBy("sales_date")
     days = days.withColumn("price_before", F.lag("price").over(timeline))
     n_changes = F.expr("count_if(price IS DISTINCT FROM price_before)")
@@ -45,6 +47,12 @@ def shelf_price_spells(sales: DataFrame) -> DataFrame:
     )
 
 
+def _commonest_price(counted: DataFrame) -> DataFrame:
+    """The ``sales_price`` with the highest ``count`` for each store, product and day, ties to the lower."""
+    commonest = F.expr("min(struct(-count, sales_price)).sales_price AS sales_price")
+    return counted.groupBy("store", "brand", "sales_date").agg(commonest)
+
+
 def with_list_price(sales: DataFrame, catalog: DataFrame, changes: DataFrame) -> DataFrame:
     """Add the ``list_price`` in force as the day began to rows with a ``brand`` and a ``sales_date``.
 
