@@ -1,5 +1,7 @@
 """The permutation index against measuring every distance."""
 
+import tracemalloc
+
 import numpy as np
 import pyarrow as pa
 import pytest
@@ -38,6 +40,33 @@ def test_inverted_files_give_the_footrule_distance():
     assert (found == np.abs(ranks[:3, None] - ranks).sum(axis=2)).all()
 
 
+@pytest.mark.parametrize("prefix", [1, 15, 16, 255, 256, 400])
+def test_footrule_distances_do_not_overflow_at_any_prefix(prefix):
+    points = np.random.default_rng(1).normal(size=(440, 5))
+    pivots, vectors = points[:400], points[400:]
+    segment = pa.table({"segment": [0] * 40, "vec_id": range(40), "vector": vectors.tolist()})
+    found = neighbours._footrule(neighbours._invert(segment, pivots, prefix), 40, vectors, pivots, prefix)
+    ranks = np.linalg.norm(vectors[:, None] - pivots, axis=2).argsort().argsort().clip(max=prefix)
+    assert (found == np.abs(ranks[:, None] - ranks).sum(axis=2)).all()
+
+
+def test_reranking_keeps_no_distance_for_pairs_off_the_shortlist():
+    points, prefix = np.random.default_rng(1).normal(size=(1000, 8)), 16
+    pivots = points[:64]
+    segment = pa.table({"segment": [0] * 1000, "vec_id": range(1000), "vector": points.tolist()})
+    asked = pa.table({"query_id": range(1000), "vector": points.tolist()})
+    tile = pa.concat_tables([neighbours._invert(segment, pivots, prefix), segment, asked], promote_options="default")
+    tracemalloc.start()
+    try:
+        found = neighbours._search(tile, pivots, prefix, k=3, depth=30, skip_own=True)
+        kept, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert found.num_rows == 3 * len(points)
+    # A distance and a place in the order for every pair would take 16 bytes.
+    assert peak - kept < 16 * len(points) ** 2
+
+
 def test_ties_among_many_copies_go_to_the_smaller_ids_across_segments_and_blocks(spark, monkeypatch):
     monkeypatch.setattr(neighbours, "_BLOCK_QUERIES", 1)
     points = np.random.default_rng(1).normal(size=(900, 8))

nearest_embeddings: score one query at a time within a segment

Symptom: The nearest-neighbour search took 1,062 Python CPU seconds a GB.
Evidence: The search stage ran for 18 task seconds, only 3 of them in the JVM. It rewrote rows of a queries-by-vectors matrix for every pivot, then sorted a full matrix of distances that was mostly empty.
Fix: Spread the inverted files into one narrow table of weights, add up each query's own pivots from it, and sort only that query's shortlist. Footrule distances, shortlists and ties are unchanged.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 222 -> 179 s, shuffle 0.16 -> 0.07 GB, spill 0.00 -> 0.00 GB, read 0.19 -> 0.14 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 68 -> 68 MB; at 6 GB of input CPU 2901 -> 1156 s, shuffle 8.10 -> 3.31 GB, spill 0.00 -> 0.00 GB, read 1.93 -> 1.41 GB, longest task 24 -> 21 s, peak JVM execution memory of a task 180 -> 193 MB; with hot keys, at 0.6 GB of input CPU 195 -> 188 s, shuffle 0.13 -> 0.06 GB, spill 0.00 -> 0.00 GB, read 0.17 -> 0.12 GB, longest task 3 -> 5 s, peak JVM execution memory of a task 68 -> 68 MB.

@@ -19,7 +19,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.llm.arrays import as_lists, flat_lists, offsets_of
+from tillbook.llm.arrays import as_lists, flat_lists, offsets_of, owners_of
 from tillbook.llm.documents import first_drawn
 from tillbook.operators.joins import stack
 from tillbook.operators.ordering import first_per_key, top_k
@@ -120,11 +120,16 @@ def _farthest_first(sample: np.ndarray, n_pivots: int) -> np.ndarray:
     return sample[chosen]
 
 
-def _post(vectors: np.ndarray, pivots: np.ndarray, prefix: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """For each pivot, under the returned offsets, the vectors that count it among their nearest, and at which rank."""
+def _nearest_pivots(vectors: np.ndarray, pivots: np.ndarray, prefix: int) -> np.ndarray:
+    """The ``prefix`` nearest pivots of each vector, nearest first."""
     centre = pivots.mean(axis=0)
     remoteness = np.square(pivots - centre).sum(axis=1) - 2 * (vectors - centre) @ (pivots - centre).T
-    nearest = np.argsort(remoteness, axis=1)[:, :prefix].ravel()
+    return np.argsort(remoteness, axis=1)[:, :prefix].astype(np.min_scalar_type(len(pivots)))
+
+
+def _post(vectors: np.ndarray, pivots: np.ndarray, prefix: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For each pivot, under the returned offsets, the vectors that count it among their nearest, and at which rank."""
+    nearest = _nearest_pivots(vectors, pivots, prefix).ravel()
     members, ranks = np.divmod(np.argsort(nearest, kind="stable").astype(np.int32), prefix)
     return members, ranks, offsets_of(np.bincount(nearest, minlength=len(pivots)))
 
@@ -147,16 +152,16 @@ def _footrule(files: pa.Table, n_vectors: int, queries: np.ndarray, pivots: np.n
 
     Orders with no pivot in common are the furthest apart, and each shared pivot takes something off.
     """
+    furthest = prefix * (prefix + 1)
     members, offsets = flat_lists(files["members"].combine_chunks())
-    askers, asked_ranks, asked_offsets = _post(queries, pivots, prefix)
-    weights, asked_weights = prefix - flat_lists(files["ranks"].combine_chunks())[0], prefix - asked_ranks
-    shared = np.zeros((len(queries), n_vectors), np.int32)
-    for pivot in np.flatnonzero(np.diff(asked_offsets)):
-        posted, asking = slice(*offsets[pivot : pivot + 2]), slice(*asked_offsets[pivot : pivot + 2])
-        by_vector = np.zeros(n_vectors, np.int32)
-        by_vector[members[posted]] = weights[posted]
-        shared[askers[asking]] += np.minimum(asked_weights[asking, None], by_vector)
-    return prefix * (prefix + 1) - 2 * shared
+    # Every query reads these weights, so they get the narrowest type that holds their sums.
+    weights = np.zeros((len(pivots), n_vectors), np.min_scalar_type(furthest))
+    weights[owners_of(offsets), members] = prefix - flat_lists(files["ranks"].combine_chunks())[0]
+    asked_weights = (prefix - np.arange(prefix))[:, None].astype(weights.dtype)
+    shared = np.empty((len(queries), n_vectors), np.int32)
+    for asker, nearest in enumerate(_nearest_pivots(queries, pivots, prefix)):
+        shared[asker] = np.minimum(weights[nearest], asked_weights).sum(axis=0, dtype=weights.dtype)
+    return furthest - 2 * shared
 
 
 def _search(tile: pa.Table, pivots: np.ndarray, prefix: int, k: int, depth: int, skip_own: bool) -> pa.Table:
@@ -169,11 +174,13 @@ def _search(tile: pa.Table, pivots: np.ndarray, prefix: int, k: int, depth: int,
     closest = np.sort(footrules, axis=1)[:, : depth + 1]
     cutoffs = closest.max(axis=1, keepdims=True, initial=0) + _NEAR_TIE * prefix * (prefix + 1)
     is_shortlisted = (footrules <= cutoffs) & ~(skip_own & (ids == query_ids[:, None]))
-    distances = np.full(footrules.shape, np.nan)
-    for query, shortlist, measured in zip(queries, is_shortlisted, distances):
-        measured[shortlist] = np.sqrt(np.square(vectors[shortlist] - query).sum(axis=1))
-
-    best = np.argsort(distances, axis=1, kind="stable")[:, :k]
-    asker, row = np.repeat(np.arange(len(queries)), best.shape[1]), best.ravel()
-    found = pa.table({"query_id": query_ids[asker], "vec_id": ids[row], "distance": distances[asker, row]})
-    return found.filter(is_shortlisted[asker, row])
+
+    places = np.full((len(queries), min(k, len(ids))), -1)
+    distances = np.empty(places.shape)
+    for asker, query in enumerate(queries):
+        shortlist = np.flatnonzero(is_shortlisted[asker])
+        measured = np.sqrt(np.square(vectors[shortlist] - query).sum(axis=1))
+        best = np.argsort(measured, kind="stable")[:k]
+        places[asker, : len(best)], distances[asker, : len(best)] = shortlist[best], measured[best]
+    found = np.nonzero(places >= 0)
+    return pa.table({"query_id": query_ids[found[0]], "vec_id": ids[places[found]], "distance": distances[found]})
