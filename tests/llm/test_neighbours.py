@@ -7,6 +7,7 @@ import pyarrow as pa
 import pytest
 
 from tests.compare import assert_rows
+from tests.history import executions, plans
 from tests.llm.corpus import table_rows, with_clashes
 from tillbook.llm import jobs, neighbours
 from tillbook.llm.neighbours import PermutationIndex
@@ -55,7 +56,7 @@ def test_reranking_keeps_no_distance_for_pairs_off_the_shortlist():
     pivots = points[:64]
     segment = pa.table({"segment": [0] * 1000, "vec_id": range(1000), "vector": points.tolist()})
     asked = pa.table({"query_id": range(1000), "vector": points.tolist()})
-    tile = pa.concat_tables([neighbours._invert(segment, pivots, prefix), segment, asked], promote_options="default")
+    tile = pa.concat_tables([segment, asked], promote_options="default")
     tracemalloc.start()
     try:
         found = neighbours._search(tile, pivots, prefix, k=3, depth=30, skip_own=True)
@@ -78,6 +79,13 @@ def test_ties_among_many_copies_go_to_the_smaller_ids_across_segments_and_blocks
     assert_rows(index.search(rows.filter("vec_id = 1"), k=1, skip_own_id=False), [(1, 1, 1, 0.0)])
 
 
+def test_inverted_files_never_leave_the_task_that_searches_them(spark):
+    rows = vectors_frame(spark, list(enumerate(np.random.default_rng(1).normal(size=(50, 4)).tolist())))
+    with executions(spark) as ran:
+        assert len(PermutationIndex.build(rows).search(rows, k=1).collect()) == 50
+    assert "FlatMapGroupsInArrow" in plans(ran) and "members" not in plans(ran)
+
+
 def test_a_third_of_the_rows_in_one_tight_crowd_costs_no_recall(spark):
     points = np.random.default_rng(1).normal(size=(4000, 64))
     points[::3] = points[0] + 1e-3 * points[::3]

nearest_embeddings: build inverted files in the task that searches them

Symptom: The nearest-neighbour search took 1,340 JVM CPU seconds a GB and shuffled 104 MB for 21 MB of vectors.
Evidence: The vectors were shuffled once just to be inverted (21 MB, then 10 task seconds), and the inverted files, 256 numbers a vector, were stored, read back and shuffled with the vectors for each block of queries (61 MB).
Fix: Shuffle only vectors and queries, and build a segment's complete inverted files where they are searched. PermutationIndex no longer has an inverted_files field.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 222 -> 179 s, shuffle 0.16 -> 0.07 GB, spill 0.00 -> 0.00 GB, read 0.19 -> 0.14 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 68 -> 68 MB; at 6 GB of input CPU 2901 -> 1156 s, shuffle 8.10 -> 3.31 GB, spill 0.00 -> 0.00 GB, read 1.93 -> 1.41 GB, longest task 24 -> 21 s, peak JVM execution memory of a task 180 -> 193 MB; with hot keys, at 0.6 GB of input CPU 195 -> 188 s, shuffle 0.13 -> 0.06 GB, spill 0.00 -> 0.00 GB, read 0.17 -> 0.12 GB, longest task 3 -> 5 s, peak JVM execution memory of a task 68 -> 68 MB.

@@ -6,7 +6,8 @@ footrule, and measures the best exactly. See Amato, Gennaro and Savino, "MI-File
 Approximate Similarity Search" (2014).
 
 The index is split by a hash of the id into segments of bounded size, so neither a popular pivot nor a vector with
-very many copies makes a task large. Each segment meets the queries in blocks of bounded size.
+very many copies makes a task large. Each segment meets the queries in blocks of bounded size. Its inverted files are
+built in the task that searches them, because building them takes less work than storing and shuffling them.
 """
 
 from dataclasses import dataclass
@@ -36,7 +37,7 @@ _NEAR_TIE = 0.02
 
 @dataclass(frozen=True)
 class PermutationIndex:
-    """The ``pivots``, their ``inverted_files`` in each segment, and the ``vectors`` for reranking.
+    """The ``pivots``, and the ``vectors`` of each segment, which a search posts in the pivots' inverted files.
 
     Vectors that are null or zero, hold a null or non-finite component, lack an id or have another length than most
     take no part, neither in the index nor as queries. Of rows that share an id, the vector that sorts first counts.
@@ -46,7 +47,6 @@ class PermutationIndex:
     pivots: np.ndarray
     prefix: int
     n_segments: int
-    inverted_files: DataFrame
     vectors: DataFrame
 
     @classmethod
@@ -67,11 +67,7 @@ class PermutationIndex:
         prefix = min(prefix, len(pivots))
 
         vectors = vectors.withColumn("segment", F.pmod(F.xxhash64("vec_id"), F.lit(n_segments)))
-        inverted_files = vectors.groupBy("segment").applyInArrow(
-            lambda segment: _invert(segment, pivots, prefix),
-            "segment long, pivot int, members array<int>, ranks array<int>",
-        )
-        return cls(pivots, prefix, n_segments, stage(inverted_files), vectors)
+        return cls(pivots, prefix, n_segments, vectors)
 
     def search(self, queries: DataFrame, k: int = 10, rerank: int = 10, skip_own_id: bool = True) -> DataFrame:
         """The ``k`` nearest vectors found for each query, by Euclidean distance in double precision.
@@ -82,7 +78,7 @@ class PermutationIndex:
         """
         asked = stage(_usable(queries).filter(F.size("vector") == self.pivots.shape[1]))
         n_blocks = max(ceil(asked.count() / _BLOCK_QUERIES), 1)
-        index = stack(self.inverted_files, self.vectors).withColumn("block", _each_of(n_blocks))
+        index = self.vectors.withColumn("block", _each_of(n_blocks))
         blocks = asked.select(
             F.col("vec_id").alias("query_id"),
             "vector",
@@ -135,16 +131,9 @@ def _post(vectors: np.ndarray, pivots: np.ndarray, prefix: int) -> tuple[np.ndar
 
 
 def _invert(segment: pa.Table, pivots: np.ndarray, prefix: int) -> pa.Table:
-    """The inverted files of one segment. They name a vector by its place among the segment's ids."""
+    """The inverted files of one segment, a row per pivot. They name a vector by its place among the segment's ids."""
     members, ranks, offsets = _post(_matrix(segment.sort_by("vec_id")["vector"], pivots.shape[1]), pivots, prefix)
-    return pa.table(
-        {
-            "segment": pa.repeat(segment["segment"][0], len(pivots)),
-            "pivot": np.arange(len(pivots), dtype=np.int32),
-            "members": as_lists(members, offsets),
-            "ranks": as_lists(ranks, offsets),
-        }
-    )
+    return pa.table({"members": as_lists(members, offsets), "ranks": as_lists(ranks, offsets)})
 
 
 def _footrule(files: pa.Table, n_vectors: int, queries: np.ndarray, pivots: np.ndarray, prefix: int) -> np.ndarray:
@@ -166,11 +155,11 @@ def _footrule(files: pa.Table, n_vectors: int, queries: np.ndarray, pivots: np.n
 
 def _search(tile: pa.Table, pivots: np.ndarray, prefix: int, k: int, depth: int, skip_own: bool) -> pa.Table:
     """The best ``k`` of one segment for each query of one block."""
-    files, rows, asked = (tile.filter(pc.field(key).is_valid()).sort_by(key) for key in ("pivot", "vec_id", "query_id"))
+    rows, asked = (tile.filter(pc.field(key).is_valid()).sort_by(key) for key in ("vec_id", "query_id"))
     ids, query_ids = rows["vec_id"].to_numpy(), asked["query_id"].to_numpy()
     vectors, queries = _matrix(rows["vector"], pivots.shape[1]), _matrix(asked["vector"], pivots.shape[1])
 
-    footrules = _footrule(files, len(ids), queries, pivots, prefix)
+    footrules = _footrule(_invert(rows, pivots, prefix), len(ids), queries, pivots, prefix)
     closest = np.sort(footrules, axis=1)[:, : depth + 1]
     cutoffs = closest.max(axis=1, keepdims=True, initial=0) + _NEAR_TIE * prefix * (prefix + 1)
     is_shortlisted = (footrules <= cutoffs) & ~(skip_own & (ids == query_ids[:, None]))
